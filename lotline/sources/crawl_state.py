@@ -72,8 +72,7 @@ def _write_json_files(rows: DataFrame, entry: Column, brackets: str, folder: str
         .repartition("file")
         .groupBy("file")
         .agg(F.concat(F.lit(f"{brackets[0]}\n  "), entries, F.lit(f"\n{brackets[1]}")).alias("text"))
-        .select("text")
-        .write.option("maxRecordsPerFile", 1)
+        .write.partitionBy("file")
         .text(folder)
     )
 
@@ -99,7 +98,7 @@ def _read_json_files(spark: SparkSession, path: str, form: type) -> DataFrame:
                     yield pa.record_batch(columns, names=["list_id", "raw_json", "is_receipt"])
 
     # Each sound file adds a receipt row. Counting them also catches empty files, which Spark does not read at all.
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     rows = files.select("content").mapInArrow(unpack, schemas.ddl({**schemas.RAW_AD, "is_receipt": "boolean"}))
     sound = Observation()
     rows = materialize(rows.observe(sound, F.count_if("is_receipt").alias("files")))
