@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.functions.frames import with_costly_columns
 
 _END = "end_of_text_5c1f"
 _MARKER = f'{{"{_END}":true}}'
@@ -20,11 +21,6 @@ def _framed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{_MARKER}]"))
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps later filters from each getting their own copy of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value of any type. Never null."""
     return F.get(F.from_json(_framed(text), "array<string>", _STRICT), 1).eqNullSafe(_MARKER)
@@ -33,23 +29,34 @@ def is_json(text: Column) -> Column:
 def with_json_object(rows: DataFrame, name: str, text: Column, members: schemas.Schema) -> DataFrame:
     """Add a struct of the object's named members, null unless the text is one complete JSON object."""
     parsed = F.from_json(_framed(text), f"array<struct<{schemas.ddl(members)}, {_END} boolean>>", _STRICT)
-    return _evaluated_once(rows, name, parsed).withColumn(name, F.when(F.get(name, 1)[_END], F.get(name, 0)))
+    return with_costly_columns(rows, {name: parsed}).withColumn(name, F.when(F.get(name, 1)[_END], F.get(name, 0)))
+
+
+def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add JSON of unknown shape in the form that :func:`json_at` reads, null unless it is one complete value."""
+    parsed = with_costly_columns(rows, {name: F.try_parse_json(_framed(text))})
+    return parsed.withColumn(name, F.when(F.try_variant_get(name, f"$[1].{_END}", "boolean"), F.col(name)))
+
 
+def json_at(parsed: Column | str, path: str, kind: str = "variant") -> Column:
+    """The value at a path such as ``$.ad.title``, or null if it is absent or cannot be cast to ``kind``.
 
-def with_json_value(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as a variant, null unless it is one complete JSON value."""
-    complete = F.try_variant_get(name, f"$[1].{_END}", "boolean")
-    parsed = _evaluated_once(rows, name, F.try_parse_json(_framed(text)))
-    return parsed.withColumn(name, F.when(complete, member(F.col(name), "$[0]")))
+    As a variant, a JSON ``null`` is not a null, so it can be told from an absent member.
+    """
+    return F.try_variant_get(parsed, path.replace("$", "$[0]", 1), kind)
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at a JSON path. It is null when absent, but not when the JSON holds a ``null`` there."""
-    return F.try_variant_get(value, path, "variant")
+def is_object_at(parsed: Column | str, path: str) -> Column:
+    return json_at(parsed, path, f"struct<{_END}: boolean>").isNotNull()
 
 
-def is_object(value: Column) -> Column:
-    return F.try_variant_get(value, "$", f"struct<{_END}: boolean>").isNotNull()
+def is_array_at(parsed: Column | str, path: str) -> Column:
+    return json_at(parsed, path, "array<boolean>").isNotNull()
+
+
+def string_at(parsed: Column | str, path: str) -> Column:
+    """The text at a path if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(json_at(parsed, path)) == "STRING", json_at(parsed, path, "string"))
 
 
 def json_type(value: Column) -> Column:
@@ -60,11 +67,6 @@ def json_type(value: Column) -> Column:
     return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def if_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def json_string(text: Column) -> Column:
     """The text as a quoted JSON string, with non-ASCII characters left as they are."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -30,9 +30,14 @@ def extract_area(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(AREA_PATTERN)).try_cast("bigint")
 
 
+def lower_location(location: Column) -> Column:
+    """Lower the only letters that a numbered district has, which is much cheaper than full Unicode case mapping."""
+    return F.translate(location, "QUẬN", "quận")
+
+
 def extract_location(text: Column) -> Column:
     """The district as written, in lower case and with its spacing kept."""
-    return F.translate(F.regexp_substr(text, F.lit(LOCATION_PATTERN)), "QUẬN", "quận")
+    return lower_location(F.regexp_substr(text, F.lit(LOCATION_PATTERN)))
 
 
 def listing_metadata(text: Column) -> dict[str, Column]:

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions.prompts import ADVISER_PROMPT
+from lotline.functions.prompts import ADVISER_PROMPT, NO_DATA, NO_MATCHING_DATA
+from lotline.jobs.cell_index import open_cell_index
 from lotline.models.encoders import Encoder
 from lotline.models.generators import Generator
-from lotline.operators.answers import answers
+from lotline.operators.answers import SHOWN, answers, prompts
 from lotline.operators.inference import embed
 from lotline.operators.scoring import Search
-from lotline.sources.collection import Collection, OpenCollection, with_space
+from lotline.operators.search import nearest_chunks
+from lotline.sources.collection import Collection, with_space
 from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import Snapshot, Table
 
@@ -22,43 +24,65 @@ QUESTION_VECTORS = Table("question_vectors", {"question_id": "bigint", "embeddin
 
 
 @dataclass(frozen=True)
-class Adviser:
-    """How questions are answered. Without an ``encoder``, they must bring their own ``embedding``."""
+class Answering:
+    """How questions are answered.
+
+    search: how many chunks a question gets (``k``) and whether its filters apply.
+    encoder: embeds the questions. Without one, they must bring their own ``embedding``.
+    cell_index_dir: a saved cell index to retrieve from. Without one, the search is exact.
+    """
 
     generator: Generator
     search: Search = Search()
     template: str = ADVISER_PROMPT
     encoder: Encoder | None = None
+    cell_index_dir: str | None = None
 
-    def open(self, spark: SparkSession, collection: Collection) -> OpenCollection:
-        return collection.open(spark, self.encoder.space if self.encoder else None)
 
-    def answer(self, questions: DataFrame, opened: OpenCollection) -> DataFrame:
-        if self.encoder:
-            questions = materialize(with_question_vectors(questions, self.encoder))
-        return answers(questions, opened, self.generator, self.search, self.template)
-
-    def ask(
-        self, opened: OpenCollection, question: str, location: str | None = None, max_price: float | None = None
-    ) -> str:
-        """Answer one question by its text. The filters apply if the adviser's search is a filtered one."""
-        asked = opened.chunks.sparkSession.range(0, 1, numPartitions=1).select(
+class Adviser:
+    """Answers any number of questions from a collection that it opens once."""
+
+    def __init__(self, spark: SparkSession, collection: Collection, settings: Answering):
+        self._spark, self._settings = spark, settings
+        self._opened = collection.open(spark, settings.encoder.space if settings.encoder else None)
+        self._index = open_cell_index(self._opened, settings.cell_index_dir) if settings.cell_index_dir else None
+
+    def retrieve(self, questions: DataFrame) -> DataFrame:
+        """Each question's hits with their text and metadata."""
+        if self._settings.encoder:
+            questions = materialize(with_question_vectors(questions, self._settings.encoder))
+        if self._index:
+            return self._index.search(questions, self._settings.search, SHOWN)
+        return nearest_chunks(questions, self._opened.chunks, self._opened.space.size, self._settings.search, SHOWN)
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """One row per question, with its ``hit_count``, ``sources`` and ``answer``."""
+        prompted = prompts(questions, self.retrieve(questions), self._settings.template)
+        return answers(prompted, self._settings.generator, NO_MATCHING_DATA if self._settings.search.filtered else NO_DATA)
+
+    def ask(self, question: str, location: str | None = None, max_price: float | None = None) -> str:
+        """Answer one question by its text, which takes an encoder. Filters take a filtered search."""
+        if not self._settings.encoder:
+            raise ValueError("A question given as text needs an encoder.")
+        if (location or max_price) and not self._settings.search.filtered:
+            raise ValueError("A location or a price cap needs Search(filtered=True).")
+        asked = self._spark.range(0, 1, numPartitions=1).select(
             F.col("id").alias("question_id"),
             F.lit(question).alias("question"),
             F.lit(location).cast("string").alias("q_location"),
             F.lit(max_price).cast("double").alias("max_price"),
         )
-        return self.answer(asked, opened).first()["answer"]
+        return self.answer(asked).first()["answer"]
 
 
 def with_question_vectors(questions: DataFrame, encoder: Encoder) -> DataFrame:
     return questions.withColumn("embedding", embed(F.col("question"), encoder))
 
 
-def answer_all(collection: Collection, questions: DataFrame, adviser: Adviser, answers_dir: str) -> DataFrame:
+def answer_all(collection: Collection, questions: DataFrame, settings: Answering, answers_dir: str) -> DataFrame:
     """Open the collection once, answer every question, and return the saved answers."""
     spark = questions.sparkSession
-    answered = adviser.answer(questions, adviser.open(spark, collection))
+    answered = Adviser(spark, collection, settings).answer(questions)
     return Snapshot.latest(spark, answers_dir).rewrite(ANSWERS, answered).commit().read(ANSWERS)
 
 

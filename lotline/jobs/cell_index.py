@@ -17,7 +17,7 @@ from lotline.operators.approx_search import TARGET_RECALL, Router, near_chunks
 from lotline.operators.cells import Clustering, cluster, nearest_cell
 from lotline.operators.scoring import Search, as_matrix, as_vectors
 from lotline.operators.search import CHUNK_KEY, usable
-from lotline.sources.collection import MissingCollectionError, OpenCollection, require_space, space_of, with_space
+from lotline.sources.collection import OpenCollection, require_space, with_space
 from lotline.sources.snapshots import Snapshot, Table
 
 log = logging.getLogger(__name__)
@@ -29,52 +29,66 @@ CELLS = Table("cells", {"cell": "int", **{name: schemas.CHUNK[name] for name in
 SAMPLE = Table("sample", {"cell": "int", "location": "string", "price": "double"})
 
 
+class StaleIndexError(ValueError):
+    """The collection has changed since its cell index was built."""
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """A collection's usable vectors, stored in cell order so that a search skips the cells it does not visit."""
 
+    collection: OpenCollection
     cells: DataFrame
     router: Router
 
     def search(self, questions: DataFrame, search: Search = Search(), details: Sequence[str] = ()) -> DataFrame:
-        return near_chunks(questions, self.cells, self.router, search, details)
+        """Approximate hits, in the same form as the exact ones of ``nearest_chunks``."""
+        return near_chunks(questions, self.cells, self.router, search, self.collection.chunks.select(*CHUNK_KEY, *details))
 
 
-def _with_centres(collection: OpenCollection, folder: str, centres: np.ndarray) -> Snapshot:
-    spark = collection.chunks.sparkSession
-    rows = spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "centre": as_vectors(centres)}))
-    return with_space(Snapshot.latest(spark, folder).emptied(), collection.space).append(CENTRES, rows.coalesce(1))
+def _fresh(collection: OpenCollection, folder: str) -> Snapshot:
+    empty = Snapshot.latest(collection.chunks.sparkSession, folder).emptied()
+    return with_space(empty, collection.space).with_properties(collection_version=collection.version)
+
+
+def _centre_rows(spark: SparkSession, centres: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "centre": as_vectors(centres)})).coalesce(1)
 
 
 def build_cell_index(collection: OpenCollection, folder: str, recall: float = TARGET_RECALL) -> CellIndex:
     """Build and save the structure for approximate search, replacing an earlier one."""
+    spark = collection.chunks.sparkSession
     chunks = usable(collection.chunks, collection.space.size).select(*_SEARCHED)
     router = Router.train(chunks, collection.space.size, recall)
     placed = chunks.withColumn("cell", nearest_cell(F.col("embedding"), router.centres))
-    saved = (
-        _with_centres(collection, folder, router.centres)
-        .append(SAMPLE, chunks.sparkSession.createDataFrame(router.sample).coalesce(1))
-        .append(CELLS, placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-        .with_properties(probes=router.probes)
-        .commit()
-    )
+    tables = {
+        CELLS: placed.hint("rebalance", "cell").sortWithinPartitions("cell"),
+        CENTRES: _centre_rows(spark, router.centres),
+        SAMPLE: spark.createDataFrame(router.sample).coalesce(1),
+    }
+    saved = _fresh(collection, folder).append_all(tables).with_properties(probes=router.probes).commit()
     log.info("Built %d cells, of which a question without filters visits %d", len(router.centres), router.probes)
-    return CellIndex(saved.read(CELLS), router)
+    return CellIndex(collection, saved.read(CELLS), router)
 
 
-def open_cell_index(spark: SparkSession, folder: str, query_space: VectorSpace) -> CellIndex:
-    saved = Snapshot.latest(spark, folder)
-    if space_of(saved) is None or "probes" not in saved.properties:
-        raise MissingCollectionError(f"There is no cell index in {folder}")
-    require_space(saved, query_space)
+def open_cell_index(collection: OpenCollection, folder: str) -> CellIndex:
+    """Open a saved index, which must have been built from this very version of the collection."""
+    saved = Snapshot.latest(collection.chunks.sparkSession, folder)
+    if "probes" not in saved.properties:
+        raise FileNotFoundError(f"There is no cell index in {folder}")
+    require_space(saved, collection.space)
+    if saved.properties["collection_version"] != collection.version:
+        raise StaleIndexError(f"Build the cell index in {folder} again: its collection has changed")
     centres = as_matrix(saved.read(CENTRES).toArrow().sort_by("cell")["centre"])
-    return CellIndex(saved.read(CELLS), Router(centres, saved.read(SAMPLE).toArrow(), saved.properties["probes"]))
+    router = Router(centres, saved.read(SAMPLE).toArrow(), saved.properties["probes"])
+    return CellIndex(collection, saved.read(CELLS), router)
 
 
 def build_segments(collection: OpenCollection, folder: str, cell_count: int = 16) -> Clustering:
     """Split the collection into a few stable market segments, and save their centres and the passes that it took."""
     chunks = usable(collection.chunks, collection.space.size).select(*CHUNK_KEY, "embedding")
     segments = cluster(chunks, cell_count)
-    _with_centres(collection, folder, segments.centres).with_properties(passes=segments.passes).commit()
+    centres = _centre_rows(chunks.sparkSession, segments.centres)
+    _fresh(collection, folder).append(CENTRES, centres).with_properties(passes=segments.passes).commit()
     log.info("%d cells settled after %d passes", len(segments.centres), segments.passes)
     return segments

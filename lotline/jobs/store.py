@@ -4,30 +4,26 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.lookup import Lookup
-from lotline.operators.messages import decode_messages, valid_documents
-from lotline.sources.document_store import DOCUMENTS, QUARANTINE, files_per_domain, stamped, with_documents
+from lotline.operators.messages import accepted, decode_messages
+from lotline.sources.document_store import DOCUMENTS, QUARANTINE, for_quarantine, for_storage, rows_in_files, stamped
 from lotline.sources.snapshots import Snapshot
 
 TARGET_FILE_BYTES = 128 << 20
 
 
-def with_rejects(store: Snapshot, messages: DataFrame) -> Snapshot:
-    """Keep the invalid messages, with their raw key and value, so that they can be repaired and sent again."""
-    rejected = decode_messages(messages).where(F.isnotnull("reason"))
-    return store.append(QUARANTINE, rejected.hint("rebalance")).fold(QUARANTINE)
-
-
 def backfill(
     messages: DataFrame, store_dir: str, quarantine: bool = False, processed_at: datetime | None = None
 ) -> Snapshot:
     """Append all valid documents as one batch and, if asked, the other messages to the quarantine in the same save."""
-    store = Snapshot.latest(messages.sparkSession, store_dir)
-    store = with_documents(store, stamped(valid_documents(messages), processed_at))
-    return (with_rejects(store, messages) if quarantine else store).commit()
+    decoded = decode_messages(messages)
+    additions = {DOCUMENTS: for_storage(stamped(accepted(decoded), processed_at))}
+    if quarantine:
+        additions[QUARANTINE] = for_quarantine(decoded)
+    return Snapshot.latest(messages.sparkSession, store_dir).append_all(additions).commit()
 
 
 def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES, recent_only: bool = False) -> Snapshot:
@@ -39,9 +35,18 @@ def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES, recent_onl
     settled, recent = store.split_recent(DOCUMENTS) if recent_only else (store.without(DOCUMENTS), store)
     if not recent.parts_of(DOCUMENTS):
         return store
-    file_count = F.least("files", F.ceil(F.col("bytes") / target_bytes)).alias("file_count")
-    large_domains = Lookup.of(files_per_domain(recent).select("domain_text", file_count).where("file_count > 1"))
+    rows = rows_in_files(recent)
+    files = rows.select("domain", "data_file", "file_bytes").distinct()
+    file_count = F.least(F.count("*"), F.ceil(F.sum("file_bytes") / target_bytes)).alias("file_count")
+    planned = Observation()
+    large_domains = files.groupBy("domain").agg(file_count).where(F.col("file_count") > 1)
+    plan = Lookup.of(large_domains.observe(planned, F.zeroifnull(F.sum("file_count")).alias("files")))
     # Hashing a row's place rather than its content spreads even a mass of identical rows.
-    rows = recent.read(DOCUMENTS).withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    rows = large_domains.attach_to(rows, "domain_text", "left")
-    return settled.append(DOCUMENTS, rows.repartition("domain", F.pmod("place", "file_count")))
+    new_file = F.pmod(F.xxhash64("data_file", "row"), F.coalesce("file_count", F.lit(1)))
+    tasks = store.spark.sparkContext.defaultParallelism + planned.get["files"]
+    return settled.append(DOCUMENTS, plan.attach_to(rows, "domain", "left").repartition(tasks, "domain", new_file))
+
+
+def compact(spark: SparkSession, store_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+    """Compact a whole store that no ingest is writing to. The old files stay, as ``Snapshot.unused_folders``."""
+    return compacted(Snapshot.latest(spark, store_dir), target_bytes).commit()

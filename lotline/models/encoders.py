@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lotline.functions.text import WHITE_SPACE
 
@@ -32,18 +33,19 @@ class Encoder:
 
 def token_count_encoder(size: int = 64) -> Encoder:
     """A stand-in that needs no model: it counts lower-cased words in hashed buckets, and knows nothing of meaning."""
-    words_in = re.compile(f"[^{WHITE_SPACE}]+").findall
+    wide_spaces = "".join(space for space in WHITE_SPACE if not space.isascii())
 
-    class Buckets(dict):
-        def __missing__(self, word: str) -> int:
-            return self.setdefault(word, int(hashlib.md5(word.lower().encode()).hexdigest()[:8], 16) % size)
+    def bucket(word: str) -> int:
+        """Splitting leaves empty words at the ends of a text. They go to a spare bucket that is cut off."""
+        return int(hashlib.md5(word.lower().encode()).hexdigest()[:8], 16) % size if word else size
 
     def encode(texts: Sequence[str]) -> np.ndarray:
-        bucket_of = Buckets().__getitem__
-        counts = np.zeros((len(texts), size), np.float32)
-        for row, text in enumerate(texts):
-            counts[row] = np.bincount(np.fromiter(map(bucket_of, words_in(text)), np.intp), minlength=size)
-        return counts
+        spaced = pc.replace_substring_regex(pa.array(texts, pa.large_string()), f"[{wide_spaces}]", " ")
+        words = pc.ascii_split_whitespace(spaced)
+        vocabulary = words.flatten().dictionary_encode()
+        buckets = np.fromiter(map(bucket, vocabulary.dictionary.to_pylist()), np.intp)[vocabulary.indices.to_numpy()]
+        places = words.value_parent_indices().to_numpy() * (size + 1) + buckets
+        return np.bincount(places, minlength=len(texts) * (size + 1)).reshape(-1, size + 1)[:, :size]
 
     return Encoder(VectorSpace("token-counts", size), lambda: encode, batch_size=10_000)
 

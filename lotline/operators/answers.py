@@ -1,31 +1,23 @@
-"""From a table of embedded questions to contexts, prompts and answers."""
+"""From questions and their hits to contexts, prompts and answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.prompts import ADVISER_PROMPT, NO_DATA, NO_MATCHING_DATA, context_block, prompt_text
+from lotline.functions.prompts import ADVISER_PROMPT, context_block, prompt_text
 from lotline.models.generators import Generator
 from lotline.operators.inference import generate
-from lotline.operators.scoring import Search
-from lotline.operators.search import nearest_chunks
-from lotline.sources.collection import OpenCollection
 
-_SHOWN = ("source", "location", "price", "area", "chunk_text")
+# The chunk columns that hits must carry to be shown to the model.
+SHOWN = ("source", "location", "price", "area", "chunk_text")
 
 
-def context_blocks(questions: DataFrame, collection: OpenCollection, search: Search = Search()) -> DataFrame:
-    """Each hit as the ``block`` of text that the model will read."""
-    hits = nearest_chunks(questions, collection.chunks, collection.space.size, search, _SHOWN)
-    return hits.select("question_id", "rank", "doc_path", context_block().alias("block"))
-
-
-def contexts(questions: DataFrame, collection: OpenCollection, search: Search = Search()) -> DataFrame:
+def contexts(hits: DataFrame) -> DataFrame:
     """Per question with hits: ``hit_count``, the hits' paths as ``sources``, and their blocks as one ``context``."""
     # A group holds k rows at most.
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_path", "block")))
-    grouped = context_blocks(questions, collection, search).groupBy("question_id").agg(in_order.alias("hits"))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "doc_path", context_block().alias("block"))))
+    grouped = hits.groupBy("question_id").agg(in_order.alias("hits"))
     return grouped.select(
         "question_id",
         F.size("hits").alias("hit_count"),
@@ -34,12 +26,10 @@ def contexts(questions: DataFrame, collection: OpenCollection, search: Search =
     )
 
 
-def prompts(
-    questions: DataFrame, collection: OpenCollection, search: Search = Search(), template: str = ADVISER_PROMPT
-) -> DataFrame:
+def prompts(questions: DataFrame, hits: DataFrame, template: str = ADVISER_PROMPT) -> DataFrame:
     """Every question with its ``hit_count``, ``sources`` and ``prompt``. Without hits, the prompt is null."""
     asked = questions.select("question_id", "question")
-    return asked.join(contexts(questions, collection, search), "question_id", "left").select(
+    return asked.join(contexts(hits), "question_id", "left").select(
         "question_id",
         F.zeroifnull("hit_count").alias("hit_count"),
         F.coalesce("sources", F.array()).alias("sources"),
@@ -47,21 +37,12 @@ def prompts(
     )
 
 
-def answers(
-    questions: DataFrame,
-    collection: OpenCollection,
-    generator: Generator,
-    search: Search = Search(),
-    template: str = ADVISER_PROMPT,
-) -> DataFrame:
-    """Every question with its ``hit_count``, ``sources`` and ``answer``.
+def answers(prompted: DataFrame, generator: Generator, fallback: str) -> DataFrame:
+    """Replace each of the :func:`prompts` by its ``answer``. A question without hits gets ``fallback`` at no call.
 
-    A question without hits gets a fixed reply and costs no call. Save the result before using it twice, since Spark
-    would otherwise ask the model again.
+    Save the result before using it twice, since Spark would otherwise ask the model again.
     """
-    prompted = prompts(questions, collection, search, template)
     if generator.tasks:
         prompted = prompted.repartition(generator.tasks, "question_id")
-    fallback = F.lit(NO_MATCHING_DATA if search.filtered else NO_DATA)
     answer = F.when(F.col("hit_count") == 0, fallback).otherwise(generate(F.col("prompt"), generator))
-    return prompted.select("question_id", "hit_count", "sources", answer.alias("answer"))
+    return prompted.withColumn("answer", answer).drop("prompt")

@@ -6,7 +6,6 @@ Which chunks are considered is approximate. Scores and filters are exact, and ev
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,8 +98,27 @@ def _probes_needed(points: np.ndarray, centres: np.ndarray, recall: float) -> in
 
 
 def near_chunks(
-    questions: DataFrame, cells: DataFrame, router: Router, search: Search = Search(), details: Sequence[str] = ()
+    questions: DataFrame, cells: DataFrame, router: Router, search: Search = Search(), details: DataFrame | None = None
 ) -> DataFrame:
-    """Hits in the form of :func:`lotline.operators.search.nearest_chunks`, from chunks that know their ``cell``."""
+    """Hits in the form of :func:`lotline.operators.search.search_cells`, from chunks that know their ``cell``."""
     routed = usable(questions, router.centres.shape[1]).withColumn("cells", router.cells_to_visit(search))
-    return search_cells(materialize(routed), cells, search, cells.select(*CHUNK_KEY, *details))
+    return search_cells(materialize(routed), cells, search, details)
+
+
+def recall_by_filter(questions: DataFrame, exact: DataFrame, found: DataFrame) -> DataFrame:
+    """Per combination of active filters, the share of the exact hits for which ``found`` has one that is as good."""
+    bars = exact.groupBy("question_id").agg(F.count("*").alias("exact_hits"), F.min("score").alias("bar"))
+    per_question = (
+        bars.join(found, "question_id", "left")
+        .groupBy("question_id", "exact_hits")
+        .agg(F.count_if(F.col("score") >= F.col("bar")).alias("good_hits"))
+    )
+    return (
+        per_question.join(questions.select("question_id", *filter_columns()), "question_id")
+        .groupBy((F.col("scope") != ANYWHERE).alias("by_location"), F.isnotnull("cap").alias("by_price"))
+        .agg(
+            F.count("*").alias("question_count"),
+            F.sum("exact_hits").alias("exact_hits"),
+            (F.sum("good_hits") / F.sum("exact_hits")).alias("recall"),
+        )
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.scoring import as_matrix, as_vectors, unit_rows
+from lotline.operators.search import CHUNK_KEY
 
 SAMPLE_PER_CELL = 256
 _MOST_SAMPLED = 65_536
@@ -22,12 +23,16 @@ _MOST_PASSES = 200
 _SAME_DIRECTION = 1 - 1e-12
 
 
-def hashed_sample(rows: DataFrame, total: int, limit: int) -> pa.Table:
-    """Fetch at most ``limit`` of ``total`` rows to train on. Tasks thin out their rows before any are exchanged."""
+def hashed_share(*key: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the key."""
+    return F.xxhash64(*key) / 2.0**64 + 0.5
+
+
+def hashed_sample(chunks: DataFrame, total: int, limit: int) -> pa.Table:
+    """Fetch at most ``limit`` of ``total`` chunks to train on. Tasks thin out their rows before any are exchanged."""
     limit = min(limit, _MOST_SAMPLED)
-    draw = F.xxhash64(*rows.columns)
-    likely = rows.where(draw / 2.0**64 + 0.5 <= 2 * limit / max(total, 1))
-    return likely.orderBy(draw).limit(limit).toArrow()
+    likely = chunks.withColumn("_draw", hashed_share(*CHUNK_KEY)).where(F.col("_draw") <= 2 * limit / max(total, 1))
+    return likely.orderBy("_draw").limit(limit).drop("_draw").toArrow()
 
 
 def _cell_sums(points: np.ndarray, cells: np.ndarray, cell_count: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.vectors import vector_fingerprint
 from lotline.operators.approx_search import Router
+from lotline.operators.cells import hashed_share
 from lotline.operators.filtering import first_chunks
 from lotline.operators.lookup import Lookup
 from lotline.operators.ordered import top_per_group
@@ -64,8 +65,8 @@ def _in_finer_cells(routed: DataFrame, share: float, probes: int) -> DataFrame:
     Repeating the step keeps cells small at any scale. Each present cell gives at least ``probes`` centres if it can,
     so that no listing ends up with too few cells to fill its places.
     """
-    originals = _originals(routed).withColumns({"cell": F.get("cells", 0), "draw": F.xxhash64("question_id")})
-    is_drawn = F.col("draw") / 2.0**64 + 0.5 < share
+    originals = _originals(routed).withColumns({"cell": F.get("cells", 0), "draw": hashed_share("question_id")})
+    is_drawn = F.col("draw") < share
     reserves = top_per_group(originals, ["cell"], ["draw"], probes).where(~is_drawn).drop("rank")
     nearest = _search(routed, Search(probes), among=originals.where(is_drawn).unionByName(reserves))
     in_order = F.sort_array(F.collect_list(F.struct("rank", F.xxhash64("doc_path").alias("cell"))))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.frames import with_costly_columns
 from lotline.functions.listing import listing_metadata
 from lotline.functions.text import decode_leniently, decode_strictly, file_name, parent_name, unix_newlines
 from lotline.sources.file_tree import FileTree
@@ -13,10 +14,11 @@ from lotline.sources.file_tree import FileTree
 def tree_documents(tree: FileTree) -> DataFrame:
     """Every ``*.txt`` file as a document whose domain is its folder. ``content`` is null unless it is valid UTF-8."""
     path = F.col("file_path")
-    return tree.files(path.endswith(".txt")).select(
+    text = unix_newlines(decode_strictly(F.col("content")))
+    return with_costly_columns(tree.files(path.endswith(".txt")), {"text": text}).select(
         parent_name(path, tree.root_name).alias("domain"),
         file_name(path).alias("filename"),
-        unix_newlines(decode_strictly(F.col("content"))).alias("content"),
+        F.col("text").alias("content"),
         "file_path",
     )
 
@@ -46,7 +48,7 @@ def unreadable(texts: DataFrame) -> DataFrame:
 
 def with_listing_metadata(texts: DataFrame) -> DataFrame:
     """Add ``price``, ``area`` and ``location``, each read from the whole ``text``."""
-    return texts.withColumns(listing_metadata(F.col("text")))
+    return with_costly_columns(texts, listing_metadata(F.col("text")))
 
 
 def publish_counts(documents: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lotline.functions.text import digest
 from lotline.functions.utc import micros_between
 from lotline.operators.frontier import attempts_per, still_open
+from lotline.operators.lookup import Lookup
+from lotline.sources.scratch import materialize
 from lotline.operators.ordered import BLOCK, in_range_blocks, running_max, running_min, running_sum, with_preceding
 from lotline.operators.responses import (
     NOT_FOUND,
@@ -17,7 +19,7 @@ from lotline.operators.responses import (
     planned_pages,
     with_outcome,
 )
-from lotline.schemas import stack
+from lotline.functions.frames import stack
 
 # What can happen to an ad, in the order that applies to events at the same instant.
 _SAVED, _LISTED, _FETCHED, _REMOVED = range(4)
@@ -26,23 +28,18 @@ _SAVED, _LISTED, _FETCHED, _REMOVED = range(4)
 def new_ids_per_page(pages: DataFrame, known: DataFrame) -> DataFrame:
     """For each good page in fetch order, the IDs that it showed first and the size of the ID set after it."""
     page, order = ["run_id", "page"], ["fetched_at", "run_id", "page"]
-    sightings = (
-        parse_pages(pages.where(F.col("status") < 400))
-        .where("is_good")
-        .select(*order, F.explode_outer("ids").alias("list_id"))
-        .groupBy(*page, "list_id")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
-    first_fetches = sightings.groupBy(*page).agg(F.min("fetched_at").alias("fetched_at"))
+    good = materialize(parse_pages(pages.where(F.col("status") < 400)).where("is_good").select(*order, "ids"))
+    first_fetches = Lookup.of(good.groupBy(*page).agg(F.min("fetched_at").alias("fetched_at")))
+    sightings = first_fetches.attach_to(good.drop("fetched_at"), page).select(*order, F.explode("ids").alias("list_id"))
     # Known IDs count as shown by a page of nulls, which sorts before all others and so opens the running total.
     discoveries = (
-        stack(sightings.drop("fetched_at").join(first_fetches, page), known.select("list_id"))
+        stack(sightings, known.select("list_id"))
         .where(F.isnotnull("list_id"))
         .groupBy("list_id")
         .agg(F.min(F.struct(*order)).alias("first"))
         .select("first.*", "list_id")
     )
-    counts = stack(discoveries, first_fetches).groupBy(*order).agg(F.count("list_id").alias("new_ids"))
+    counts = stack(discoveries, first_fetches.rows).groupBy(*order).agg(F.count("list_id").alias("new_ids"))
     return (
         with_preceding(in_range_blocks(counts, *order), [], order, earlier_ids=running_sum("new_ids"))
         .where(F.isnotnull("run_id"))

@@ -47,9 +47,9 @@ def combined_size_stats(stats: DataFrame, group: Sequence[str] = (), *extra: Col
     )
 
 
-def rank_domains(documents: DataFrame) -> DataFrame:
-    """Each domain's :func:`size_stats` and its ``rank`` by number of documents. Ties go by name."""
-    ranked = with_overall_rank(size_stats(documents, "domain"), F.desc("doc_count"), "domain")
+def rank_domains(domains: DataFrame) -> DataFrame:
+    """Give each domain's :func:`size_stats` a ``rank`` by number of documents. Ties go by name."""
+    ranked = with_overall_rank(domains, F.desc("doc_count"), "domain")
     return ranked.select("domain", "rank", "doc_count", "min_size", "max_size", "total_size", "avg_size")
 
 

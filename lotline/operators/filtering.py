@@ -21,7 +21,7 @@ from lotline.operators.ordered import (
     with_preceding,
     with_smallest_preceding,
 )
-from lotline.schemas import stack
+from lotline.functions.frames import stack
 
 
 def filter_columns() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.ordered import top_per_group
 from lotline.operators.responses import NOT_FOUND, is_payload, listed_ids, with_outcome
-from lotline.schemas import stack
+from lotline.functions.frames import stack
 
 
 def memberships(**id_tables: DataFrame) -> DataFrame:

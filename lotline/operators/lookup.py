@@ -36,23 +36,26 @@ class Lookup:
     def where(self, condition: Column) -> Lookup:
         return replace(self, rows=self.rows.where(condition))
 
-    def attach_to(self, large: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def attach_to(self, large: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
         """Join onto a table whose keys may be hot: by broadcast if this side is small, else by a salted shuffle."""
-        return large.join(F.broadcast(self.rows), key, how) if self.is_small else salted_join(large, self.rows, key, how)
+        if self.is_small:
+            return large.join(F.broadcast(self.rows), key, how)
+        return salted_join(large, self.rows, key, how)
 
     def select_from(self, large: DataFrame, key: str | list[str]) -> DataFrame:
         """The rows of ``large`` whose key occurs here. A small lookup spares ``large`` the shuffle."""
         return large.join(F.broadcast(self.rows) if self.is_small else self.rows, key, "left_semi")
 
 
-def salted_join(skewed: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(skewed: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """An inner or left join that shares each of the hottest keys among several tasks.
 
     Only those keys' rows of ``other`` are copied. All remaining keys join in the ordinary way.
     """
+    key = [key] if isinstance(key, str) else key
     salts = skewed.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hottest = F.broadcast(materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
     salt_count = F.coalesce("_salts", F.lit(1))
     left = skewed.join(hottest, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
     right = other.join(hottest, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return left.drop("_salts").join(right.drop("_salts"), [*key, "_salt"], how).drop("_salt")

@@ -19,7 +19,8 @@ from lotline.functions.utc import utc_week
 from lotline.operators.lookup import Lookup
 from lotline.operators.messages import VERSION_ORDER
 from lotline.operators.ordered import exact_quantiles, in_range_blocks, last_per_group, running_max, with_preceding
-from lotline.schemas import METADATA, stack
+from lotline.schemas import METADATA
+from lotline.functions.frames import stack, with_costly_columns
 from lotline.sources.scratch import cached
 
 
@@ -56,9 +57,8 @@ def weekly_prices(versions: DataFrame) -> DataFrame:
 
 def price_changes(versions: DataFrame) -> DataFrame:
     """Every version of a file whose price differs from that of the priced version before it."""
-    # The inner generator reads the price once; a plain filter would get its own copy of the pattern search.
-    prices = versions.select("file_path", *VERSION_ORDER, F.explode(F.array(extract_price(F.col("content")))).alias("price"))
-    with cached(prices.where(F.isnotnull("price"))) as priced:
+    prices = with_costly_columns(versions, {"price": extract_price(F.col("content"))})
+    with cached(prices.select("file_path", *VERSION_ORDER, "price").where(F.isnotnull("price"))) as priced:
         blocked = in_range_blocks(priced, "file_path", *VERSION_ORDER)
     previous = running_max(F.struct(*VERSION_ORDER, "price"))
     return (

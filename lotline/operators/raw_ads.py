@@ -5,53 +5,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import if_string, json_type, member, with_json_value
-from lotline.functions.listing import listing_metadata
+from lotline.functions.json_text import json_at, json_type, string_at, with_parsed_json
+from lotline.functions.listing import listing_metadata, lower_location
+from lotline.operators.ordered import last_per_group
+from lotline.operators.responses import NOT_FOUND, with_outcome
 from lotline.sources.scratch import materialize
 
 # Milliseconds since 1970 at the start of year 1 and at the end of year 9999.
 _CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def _with_ad(ads: DataFrame) -> DataFrame:
-    return with_json_value(ads, "ad", F.col("raw_json")).withColumn("ad", member(F.col("ad"), "$.ad"))
+def _parsed(ads: DataFrame) -> DataFrame:
+    return with_parsed_json(ads, "payload", F.col("raw_json"))
 
 
-def _field(name: str) -> Column:
-    return member(F.col("ad"), f"$.{name}")
+def _member(name: str, kind: str = "variant") -> Column:
+    return json_at("payload", f"$.ad.{name}", kind)
 
 
 def _text(name: str) -> Column:
-    return if_string(_field(name))
+    return string_at("payload", f"$.ad.{name}")
 
 
 def _number(name: str) -> Column:
     """A JSON number, or a string of digits, which some sellers' ads have instead."""
-    is_numeric = (json_type(_field(name)) == "number") | _text(name).rlike(r"\A[0-9]+\z")
-    return F.when(is_numeric, _field(name).cast("string").try_cast("double"))
+    is_numeric = (json_type(_member(name)) == "number") | _member(name, "string").rlike(r"\A[0-9]+\z")
+    return F.when(is_numeric, _member(name, "double"))
 
 
 def _moment(name: str) -> Column:
-    millis = F.when(F.schema_of_variant(_field(name)) == "BIGINT", _field(name).try_cast("bigint"))
+    millis = F.when(F.schema_of_variant(_member(name)) == "BIGINT", _member(name, "bigint"))
     return F.timestamp_millis(F.when(millis.between(*_CALENDAR_MS), millis))
 
 
+def with_ad_texts(ads: DataFrame) -> DataFrame:
+    """Add each payload's ``title`` and ``description``, where they are strings."""
+    return _parsed(ads).withColumns({name: _text(name) for name in ("title", "description")}).drop("payload")
+
+
 def flatten_ads(ads: DataFrame) -> DataFrame:
     """One typed row per stored ad. A member that is absent or has another type is null."""
-    return _with_ad(ads).select(
+    return _parsed(ads).select(
         "list_id",
         *(_text(name).alias(name) for name in ("title", "kind", "district")),
         *(_number(name).alias(name) for name in ("price", "area_m2")),
         _moment("posted_ms").alias("posted_at"),
-        F.array_size(F.try_variant_get("ad", "$.photos", "array<variant>")).alias("photo_count"),
+        F.array_size(_member("photos", "array<variant>")).alias("photo_count"),
     )
 
 
 def field_profile(ads: DataFrame) -> DataFrame:
     """How many payloads, and what share, have each member of ``ad`` with each JSON type."""
-    members = F.map_entries(F.try_variant_get("ad", "$", "map<string, variant>"))
+    members = F.map_entries(json_at("payload", "$.ad", "map<string, variant>"))
     # One null entry per payload makes the same pass count the payloads.
-    entries = _with_ad(ads).select(F.inline(F.array_append(members, F.lit(None))))
+    entries = _parsed(ads).select(F.inline(F.array_append(members, F.lit(None))))
     typed = entries.groupBy(F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
     counts = materialize(typed.agg(F.count("*").alias("ad_count")))
     payloads = counts.where(F.isnull("field")).select("ad_count").scalar()
@@ -61,22 +68,22 @@ def field_profile(ads: DataFrame) -> DataFrame:
 def ad_documents(ads: DataFrame, domain: str) -> DataFrame:
     """Each ad as a document made of its title and description. ``content`` is null without a description."""
     filename = F.concat("list_id", F.lit(".txt"))
-    heading = F.coalesce(F.concat(_text("title"), F.lit("\n")), F.lit(""))
-    return _with_ad(ads).select(
+    heading = F.coalesce(F.concat("title", F.lit("\n")), F.lit(""))
+    return with_ad_texts(ads).select(
         F.lit(domain).alias("domain"),
         filename.alias("filename"),
-        F.concat(heading, _text("description")).alias("content"),
+        F.concat(heading, "description").alias("content"),
         F.concat(F.lit(f"{domain}/"), filename).alias("file_path"),
     )
 
 
 def extraction_audit(ads: DataFrame) -> DataFrame:
     """Count how the values read from each ad's description compare with the ones that the ad states."""
-    stated = _with_ad(ads).select(
+    stated = _parsed(ads).select(
         _text("description").alias("description"),
         _number("price").alias("stated_price"),
         _number("area_m2").alias("stated_area"),
-        F.lower(_text("district")).alias("stated_location"),
+        lower_location(_text("district")).alias("stated_location"),
     )
     compared = stated.where(F.isnotnull("description")).withColumns(listing_metadata(F.col("description")))
 
@@ -93,3 +100,23 @@ def extraction_audit(ads: DataFrame) -> DataFrame:
     fields = ["price", "area", "location"]
     verdicts = compared.select(*(verdict(name).alias(name) for name in fields)).unpivot([], fields, "field", "verdict")
     return verdicts.groupBy("field", "verdict").agg(F.count("*").alias("ad_count"))
+
+
+def stale_ads(ads: DataFrame, responses: DataFrame) -> DataFrame:
+    """Stored ads whose latest telling response says that they are ``removed`` or ``repriced``.
+
+    The store never changes a payload, so without this check such ads look current for ever.
+    """
+    telling = with_outcome(responses).where(F.col("outcome") != "retry")
+    fetched = _parsed(telling.withColumn("raw_json", F.when(F.col("status") != NOT_FOUND, F.col("body"))))
+    news = fetched.select(
+        "list_id",
+        F.col("fetched_at").alias("checked_at"),
+        (F.col("status") == NOT_FOUND).alias("is_removed"),
+        _number("price").alias("latest_price"),
+    )
+    latest = last_per_group(news, ["list_id"], ["checked_at", "is_removed", "latest_price"])
+    stored = _parsed(ads).select("list_id", _number("price").alias("stored_price"))
+    change = F.when(F.col("is_removed"), "removed").when(~F.equal_null("stored_price", "latest_price"), "repriced")
+    compared = stored.join(latest, "list_id").withColumn("change", change).where(F.isnotnull("change"))
+    return compared.select("list_id", "change", "stored_price", "latest_price", "checked_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import is_json, is_object, member, with_json_value
+from lotline.functions.json_text import is_array_at, is_json, is_object_at, json_at, with_parsed_json
 
 NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
@@ -43,14 +43,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A good response has no HTTP error and is a JSON object whose ``ads``, if present, is an array.
     """
-    page = F.col("_page")
-    ids = F.try_variant_get(page, "$.ads", "array<struct<list_id: string>>")["list_id"]
-    return (
-        with_json_value(pages, "_page", F.when(F.col("status") < 400, F.col("body")))
-        .withColumn("ids", ids)
-        .withColumn("is_good", F.isnotnull("ids") | (is_object(page) & member(page, "$.ads").isNull()))
-        .drop("_page")
-    )
+    has_no_ads = is_object_at("_page", "$") & json_at("_page", "$.ads").isNull()
+    ids = json_at("_page", "$.ads", "array<struct<list_id: string>>")["list_id"]
+    parsed = with_parsed_json(pages, "_page", F.when(F.col("status") < 400, F.col("body")))
+    return parsed.withColumns({"ids": ids, "is_good": is_array_at("_page", "$.ads") | has_no_ads}).drop("_page")
 
 
 def listed_ids(pages: DataFrame) -> DataFrame:

@@ -7,20 +7,24 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import if_string, member, with_json_value
 from lotline.jobs import crawl
 from lotline.operators import crawl_history, frontier, raw_ads, responses
-from lotline.plans.inputs import tables
 from lotline.plans.rehearsal import PlannedStop, deliveries, play, stop_after
 from lotline.sources.crawl_state import CrawlState, adopt_crawl_state, export_json, import_json, read_crawl_state
 from lotline.sources.scratch import materialize, scratch_folder
-from lotline.sources.tables import read_table, table_path
+from lotline.sources.tables import read_table, spread, table_path
 from lotline.streaming.ad_payloads import start_payload_merge
 
 BASE_URL = "https://listings.example/ads"
 _STATE_AND_RESPONSES = ("known_ids", "raw_ads", "listing_pages", "detail_responses")
 
 
+def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Listing pages are few rows with much to parse in each, so they are spread over the cores."""
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return [spread(rows) if name == "listing_pages" else rows for name, rows in tables.items()]
+
+
 def _starting_state(spark: SparkSession, data_dir: str) -> str:
     """A new state folder that holds ``known_ids`` and ``raw_ads``."""
     state_dir = scratch_folder(spark, "crawl-state")
@@ -39,19 +43,19 @@ def _ids_and_ads(state: CrawlState) -> DataFrame:
 
 def refresh_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl job: every ID that is known or stored after a refresh, with its payload if it has one."""
-    fetched = tables(spark, data_dir, "listing_pages", "detail_responses")
+    fetched = _tables(spark, data_dir, "listing_pages", "detail_responses")
     return _ids_and_ads(crawl.refresh(_starting_state(spark, data_dir), *fetched))
 
 
 def collect_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ID set after adding the IDs on the listing pages, and which of them are new."""
-    known, pages = tables(spark, data_dir, "known_ids", "listing_pages")
+    known, pages = _tables(spark, data_dir, "known_ids", "listing_pages")
     return _with_is_new(crawl.collect_ids(_starting_state(spark, data_dir), pages).ids, known)
 
 
 def resume_crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload store after the detail stage was stopped between two saves and started again."""
-    ads, pages, details = tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
+    ads, pages, details = _tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
     state_dir = _starting_state(spark, data_dir)
     crawl.collect_ids(state_dir, pages)
     with suppress(PlannedStop):
@@ -61,7 +65,7 @@ def resume_crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload store after the detail responses were streamed into it, with a restart halfway."""
-    ads, pages, details = tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
+    ads, pages, details = _tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
     state_dir = _starting_state(spark, data_dir)
     crawl.collect_ids(state_dir, pages)
     arrivals = deliveries(details, F.unix_micros("fetched_at"))
@@ -72,14 +76,10 @@ def stream_merge_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_state_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl state after export to JSON files and import from them, with each ad's title and description."""
     work = scratch_folder(spark, "crawl-json")
-    export_json(CrawlState(*tables(spark, data_dir, "known_ids", "raw_ads")), f"{work}/ids", f"{work}/ads")
+    export_json(CrawlState(*_tables(spark, data_dir, "known_ids", "raw_ads")), f"{work}/ids", f"{work}/ads")
     imported = _ids_and_ads(import_json(spark, f"{work}/ids", f"{work}/ads"))
-    return with_json_value(imported, "payload", F.col("raw_json")).select(
-        "list_id",
-        "is_known",
-        F.isnotnull("raw_json").alias("is_stored"),
-        *(if_string(member(F.col("payload"), f"$.ad.{name}")).alias(name) for name in ("title", "description")),
-    )
+    is_stored = F.isnotnull("raw_json").alias("is_stored")
+    return raw_ads.with_ad_texts(imported).select("list_id", "is_known", is_stored, "title", "description")
 
 
 def plan_listing_requests(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
@@ -89,13 +89,13 @@ def plan_listing_requests(spark: SparkSession, data_dir: str, base_url: str = BA
 
 def crawl_frontier(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """The ads whose details still have to be fetched, with their URLs."""
-    pending = frontier.pending_ids(*tables(spark, data_dir, "known_ids", "listing_pages", "raw_ads"))
+    pending = frontier.pending_ids(*_tables(spark, data_dir, "known_ids", "listing_pages", "raw_ads"))
     return responses.detail_requests(pending, base_url)
 
 
 def extract_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ID on every usable page response, with its position. Nothing is deduplicated."""
-    return responses.listed_ids(read_table(spark, data_dir, "listing_pages"))
+    return responses.listed_ids(spread(read_table(spark, data_dir, "listing_pages")))
 
 
 def route_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,49 +106,54 @@ def route_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs known, payloads stored and work pending, before and after a refresh."""
-    return frontier.refresh_counts(*tables(spark, data_dir, *_STATE_AND_RESPONSES))
+    return frontier.refresh_counts(*_tables(spark, data_dir, *_STATE_AND_RESPONSES))
 
 
 def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that a refresh leaves pending, with their failed attempts."""
-    return frontier.retry_backlog(*tables(spark, data_dir, *_STATE_AND_RESPONSES))
+    return frontier.retry_backlog(*_tables(spark, data_dir, *_STATE_AND_RESPONSES))
 
 
 def new_ids_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unseen IDs each page brought and how the ID set grew, to judge how deep to crawl."""
-    return crawl_history.new_ids_per_page(*tables(spark, data_dir, "listing_pages", "known_ids"))
+    return crawl_history.new_ids_per_page(*_tables(spark, data_dir, "listing_pages", "known_ids"))
 
 
 def replay_crawl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's state after all responses in time order, where a removed ad can be listed again."""
-    return crawl_history.replay_history(*tables(spark, data_dir, *_STATE_AND_RESPONSES))
+    return crawl_history.replay_history(*_tables(spark, data_dir, *_STATE_AND_RESPONSES))
 
 
 def missing_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned pages that never came back usable and should be fetched again."""
-    return crawl_history.missing_pages(*tables(spark, data_dir, "crawl_runs", "listing_pages"))
+    return crawl_history.missing_pages(*_tables(spark, data_dir, "crawl_runs", "listing_pages"))
 
 
 def crawl_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's page and detail requests fared, to spot blocking and outages."""
-    return crawl_history.run_health(*tables(spark, data_dir, "crawl_runs", "listing_pages", "detail_responses"))
+    return crawl_history.run_health(*_tables(spark, data_dir, "crawl_runs", "listing_pages", "detail_responses"))
 
 
 def listing_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ad first and last appeared, in how many runs, and when it was found removed."""
-    return crawl_history.time_on_market(*tables(spark, data_dir, "listing_pages", "detail_responses"))
+    return crawl_history.time_on_market(*_tables(spark, data_dir, "listing_pages", "detail_responses"))
 
 
 def raw_ad_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the stored payloads hold, and how common each is."""
-    return raw_ads.field_profile(read_table(spark, data_dir, "raw_ads"))
+    return raw_ads.field_profile(spread(read_table(spark, data_dir, "raw_ads")))
 
 
 def flatten_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ads written as a typed table, read back."""
-    return materialize(raw_ads.flatten_ads(read_table(spark, data_dir, "raw_ads")))
+    return materialize(raw_ads.flatten_ads(spread(read_table(spark, data_dir, "raw_ads"))))
 
 
 def audit_metadata_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the price, area and district read from an ad's text agree with its own fields."""
-    return raw_ads.extraction_audit(read_table(spark, data_dir, "raw_ads"))
+    return raw_ads.extraction_audit(spread(read_table(spark, data_dir, "raw_ads")))
+
+
+def stale_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ads that later responses show to be removed or repriced, which the insert-only store hides."""
+    return raw_ads.stale_ads(*_tables(spark, data_dir, "raw_ads", "detail_responses"))

@@ -168,3 +168,13 @@ EXTRACTION_AUDIT = f"""
     SELECT field, CASE WHEN unread AND unstated THEN 'both_missing' WHEN unread THEN 'not_extracted'
         WHEN unstated THEN 'not_stated' WHEN agrees THEN 'agree' ELSE 'differ' END AS verdict, count(*) AS ad_count
     FROM checks GROUP BY ALL"""
+
+STALE_ADS = f"""
+    WITH latest AS (
+        SELECT list_id, outcome, fetched_at AS checked_at, {_number("price")} AS latest_price
+        FROM (SELECT *, if(outcome = 'ok', body, NULL) AS j FROM {_RESPONSES} WHERE outcome <> 'retry')
+        QUALIFY row_number() OVER (
+            PARTITION BY list_id ORDER BY checked_at DESC, outcome, latest_price DESC NULLS LAST) = 1)
+    SELECT list_id, if(outcome = 'gone', 'removed', 'repriced') AS change, {_number("price")} AS stored_price,
+        latest_price, checked_at
+    FROM {_PAYLOADS} JOIN latest USING (list_id) WHERE outcome = 'gone' OR stored_price IS DISTINCT FROM latest_price"""

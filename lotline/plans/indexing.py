@@ -15,7 +15,7 @@ from lotline.operators import chunking, corpus
 from lotline.operators.search import vector_states
 from lotline.plans.inputs import GIVEN_SPACE, listing_tree, new_collection
 from lotline.plans.rehearsal import play, topic_deliveries
-from lotline.schemas import stack
+from lotline.functions.frames import stack
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table
 from lotline.streaming.index_updates import start_index_updates

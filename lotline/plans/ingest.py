@@ -10,19 +10,13 @@ from pyspark.sql import functions as F
 
 from lotline.functions.text import text_size
 from lotline.jobs.publish import publish_tree
-from lotline.jobs.store import backfill, compacted
+from lotline.jobs.store import backfill, compact
 from lotline.operators import document_stats
 from lotline.operators.topic_audit import with_sequence
 from lotline.plans.inputs import listing_tree, messages_to_parse, tables
 from lotline.plans.rehearsal import await_planned_stop, deliveries, play, stop_after, topic_deliveries
 from lotline.schemas import DOCUMENT
-from lotline.sources.document_store import (
-    append_documents,
-    documents_in,
-    files_per_domain,
-    read_documents,
-    read_quarantine,
-)
+from lotline.sources.document_store import append_documents, documents_in, read_documents, read_quarantine, rows_in_files
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table, table_path
 from lotline.sources.topics import FolderTopic, offsets_at
@@ -150,16 +144,17 @@ def compact_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = scratch_folder(spark, "store")
     for rows in deliveries(read_table(spark, data_dir, "stored_documents"), F.unix_micros("processed_at"), 3):
         before = append_documents(rows, store_dir)
-    after = compacted(before).commit()
-    per_domain = documents_in(after).groupBy("domain")
+    after = compact(spark, store_dir)
+    domain, files = F.col("domain_text").alias("domain"), F.count_distinct("data_file")
+    per_domain = rows_in_files(after).groupBy(domain)
     summary = per_domain.agg(
         F.count("*").alias("doc_count"),
         F.sum(text_size("content")).alias("total_size"),
         F.max("processed_at").alias("last_processed_at"),
+        files.alias("files_after"),
     )
-    for name, store in {"files_before": before, "files_after": after}.items():
-        summary = summary.join(files_per_domain(store).selectExpr("domain_text as domain", f"files as {name}"), "domain")
-    return summary
+    summary = summary.join(rows_in_files(before).groupBy(domain).agg(files.alias("files_before")), "domain")
+    return summary.select("domain", "doc_count", "total_size", "last_processed_at", "files_before", "files_after")
 
 
 def stored_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.sources.scratch import scratch_folder
-from lotline.sources.tables import stream_parquet
+from lotline.sources.tables import SMALL_ROW_GROUPS, stream_parquet
 from lotline.sources.topics import offset_in_partition
 from lotline.streaming.batches import Schedule
 
@@ -68,6 +68,6 @@ def play(parts: Sequence[DataFrame], start: Callable[[DataFrame, Schedule], Stre
     spark = parts[0].sparkSession
     work = scratch_folder(spark, "rehearsal")
     for number, rows in enumerate(parts):
-        rows.write.parquet(f"{work}/inbox/{number}")
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(f"{work}/inbox/{number}")
         stream = stream_parquet(spark, f"{work}/inbox", dict(rows.dtypes))
         start(stream, Schedule(f"{work}/checkpoint", drain=True)).awaitTermination()

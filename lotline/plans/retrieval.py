@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.prompts import PROMPT_FRAME
-from lotline.jobs.answer import Adviser, answer_all, read_answers, with_question_vectors
+from lotline.jobs.answer import Answering, answer_all, read_answers, with_question_vectors
 from lotline.jobs.cell_index import build_cell_index, build_segments
-from lotline.jobs.index import reembed
+from lotline.jobs.index import index_tree, reembed
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.models.generators import Generator, digest_generator
 from lotline.operators import answers
+from lotline.operators.approx_search import recall_by_filter
 from lotline.operators.comparables import similar_listings
 from lotline.operators.scoring import Search
 from lotline.operators.search import nearest_chunks
-from lotline.plans.inputs import GIVEN_SPACE, given_chunks, given_collection, new_collection, tables
+from lotline.plans.inputs import GIVEN_SPACE, given_chunks, given_collection, listing_tree, new_collection, tables
 from lotline.plans.rehearsal import deliveries, play
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table, spread
@@ -23,16 +26,15 @@ from lotline.streaming.answering import start_answering
 
 STAND_IN_ENCODER = token_count_encoder()
 STAND_IN_GENERATOR = digest_generator()
-_FILTERED_ON = ("location", "price")
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions")
 
 
-def _exact(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
+def _exact(spark: SparkSession, data_dir: str, search: Search, details: Sequence[str] = ()) -> DataFrame:
     questions, chunks = tables(spark, data_dir, "questions", "indexed_chunks")
-    return nearest_chunks(questions, chunks, GIVEN_SPACE.size, search, _FILTERED_ON if search.filtered else ())
+    return nearest_chunks(questions, chunks, GIVEN_SPACE.size, search, details)
 
 
 def _approximate(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
@@ -40,9 +42,9 @@ def _approximate(spark: SparkSession, data_dir: str, search: Search) -> DataFram
     return index.search(_questions(spark, data_dir), search)
 
 
-def _answered(spark: SparkSession, data_dir: str, adviser: Adviser) -> DataFrame:
+def _answered(spark: SparkSession, data_dir: str, settings: Answering) -> DataFrame:
     collection, questions = given_collection(spark, data_dir), _questions(spark, data_dir)
-    return answer_all(collection, questions, adviser, scratch_folder(spark, "answers")).drop("sources")
+    return answer_all(collection, questions, settings, scratch_folder(spark, "answers")).drop("sources")
 
 
 def similarity_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -52,7 +54,7 @@ def similarity_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def filtered_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exactly the nearest chunks among those that fit each question's district and price cap."""
-    return _exact(spark, data_dir, Search(k, filtered=True))
+    return _exact(spark, data_dir, Search(k, filtered=True), ["location", "price"])
 
 
 def top_k_listings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -70,6 +72,13 @@ def approx_filtered_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return _approximate(spark, data_dir, Search(k, filtered=True))
 
 
+def approx_search_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """How many of the exact hits the cell index finds for each kind of filter, to decide whether to rely on it."""
+    search = Search(k, filtered=True)
+    exact, found = _exact(spark, data_dir, search), _approximate(spark, data_dir, search)
+    return recall_by_filter(_questions(spark, data_dir), exact, found)
+
+
 def approx_similar_listings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Comparable listings for every listing, for recommendations and price comparisons."""
     return similar_listings(read_table(spark, data_dir, "indexed_chunks"), GIVEN_SPACE.size, k)
@@ -93,32 +102,42 @@ def reembed_and_search(spark: SparkSession, data_dir: str, encoder: Encoder = ST
 
 def assemble_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's hits with their metadata, as the text that the language model reads."""
-    return answers.contexts(_questions(spark, data_dir), given_chunks(spark, data_dir)).drop("sources")
+    return answers.contexts(_exact(spark, data_dir, Search(), answers.SHOWN)).drop("sources")
 
 
 def render_prompt(spark: SparkSession, data_dir: str, template: str = PROMPT_FRAME) -> DataFrame:
     """The complete prompt of every filtered question that has hits, ready for batch inference."""
-    questions, collection = _questions(spark, data_dir), given_chunks(spark, data_dir)
-    prompts = answers.prompts(questions, collection, Search(filtered=True), template)
+    hits = _exact(spark, data_dir, Search(filtered=True), answers.SHOWN)
+    prompts = answers.prompts(_questions(spark, data_dir), hits, template)
     return prompts.where(F.col("hit_count") > 0).select("question_id", "prompt")
 
 
 def answer_questions(spark: SparkSession, data_dir: str, generator: Generator = STAND_IN_GENERATOR) -> DataFrame:
     """The whole answer job: every question's saved answer from its five nearest chunks."""
-    return _answered(spark, data_dir, Adviser(generator, Search(), PROMPT_FRAME))
+    return _answered(spark, data_dir, Answering(generator, Search(), PROMPT_FRAME))
 
 
 def answer_questions_filtered(
     spark: SparkSession, data_dir: str, generator: Generator = STAND_IN_GENERATOR
 ) -> DataFrame:
     """The answer job with each question's district and price cap applied before retrieval."""
-    return _answered(spark, data_dir, Adviser(generator, Search(filtered=True), PROMPT_FRAME))
+    return _answered(spark, data_dir, Answering(generator, Search(filtered=True), PROMPT_FRAME))
+
+
+def index_and_answer(
+    spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN_ENCODER, generator: Generator = STAND_IN_GENERATOR
+) -> DataFrame:
+    """The index and answer jobs back to back: the listing files are indexed, and the questions answered by their text."""
+    collection = new_collection(spark)
+    index_tree(spark, listing_tree(spark, data_dir), collection, encoder)
+    settings = Answering(generator, Search(filtered=True), encoder=encoder)
+    return answer_all(collection, _questions(spark, data_dir), settings, scratch_folder(spark, "answers"))
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str, generator: Generator = STAND_IN_GENERATOR) -> DataFrame:
     """The answers and their sources after the questions were served as a stream, with a restart halfway."""
     collection, answers_dir = given_collection(spark, data_dir), scratch_folder(spark, "answers")
-    adviser = Adviser(generator, Search(filtered=True), PROMPT_FRAME)
+    settings = Answering(generator, Search(filtered=True), PROMPT_FRAME)
     parts = deliveries(_questions(spark, data_dir), F.col("question_id"))
-    play(parts, lambda stream, schedule: start_answering(stream, collection, adviser, answers_dir, schedule))
+    play(parts, lambda stream, schedule: start_answering(stream, collection, settings, answers_dir, schedule))
     return read_answers(spark, answers_dir).drop("hit_count")

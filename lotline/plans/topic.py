@@ -10,7 +10,7 @@ from lotline.operators import corpus, document_stats, messages, topic_audit
 from lotline.plans.inputs import listing_tree, messages_to_parse
 from lotline.schemas import DOCUMENT
 from lotline.sources.scratch import scratch_folder
-from lotline.sources.tables import read_table
+from lotline.sources.tables import read_table, spread
 from lotline.sources.topics import FolderTopic
 
 ADS_DOMAIN = "listings.example"
@@ -31,7 +31,7 @@ def publish_text_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_raw_ads(spark: SparkSession, data_dir: str, domain: str = ADS_DOMAIN) -> DataFrame:
     """Each stored ad's title and description as a message, read back from the topic."""
     topic = FolderTopic(f"{scratch_folder(spark, 'publish')}/topic")
-    publish_ads(read_table(spark, data_dir, "raw_ads"), domain, topic)
+    publish_ads(spread(read_table(spark, data_dir, "raw_ads")), domain, topic)
     return _read_back(spark, topic)
 
 
@@ -59,7 +59,8 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains ranked by the valid documents that they sent, with the sizes of those documents."""
-    return document_stats.rank_domains(messages.valid_documents(messages_to_parse(spark, data_dir)))
+    documents = messages.valid_documents(messages_to_parse(spark, data_dir))
+    return document_stats.rank_domains(document_stats.size_stats(documents, "domain"))
 
 
 def sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,3 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(0).selectExpr(*(f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())).limit(0)
-
-
-def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows of several tables, matched by column name. Columns that a table lacks are null."""
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    return first

@@ -34,6 +34,7 @@ class OpenCollection:
 
     chunks: DataFrame
     space: VectorSpace
+    version: int = 0
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Collection:
             raise MissingCollectionError(f"There is no collection '{self.name}' in {self.folder}")
         if query_space:
             require_space(snapshot, query_space)
-        return OpenCollection(_current(snapshot.read(CHUNKS), snapshot).drop("revision"), space)
+        return OpenCollection(_current(snapshot.read(CHUNKS), snapshot).drop("revision"), space, snapshot.number)
 
     def stage(self, chunks: DataFrame, space: VectorSpace) -> Snapshot:
         """Write a whole new version beside the one in use. Readers see it only once the result is committed."""

@@ -29,19 +29,24 @@ def stamped(documents: DataFrame, processed_at: datetime | None = None) -> DataF
     return documents.withColumns({"kafka_timestamp": F.col("msg_timestamp"), "processed_at": moment})
 
 
-def with_documents(store: Snapshot, documents: DataFrame) -> Snapshot:
-    """Write stamped documents without committing them.
+def for_storage(documents: DataFrame) -> DataFrame:
+    """Stamped documents as rows of ``DOCUMENTS``.
 
     Rebalancing gives a small domain one file per batch and shares a large one among many tasks.
     """
     unknown_origin = {name: F.lit(None) for name in _ORIGIN if name not in documents.columns}
     named = documents.withColumns({"domain_text": F.col("domain"), **unknown_origin})
-    return store.append(DOCUMENTS, named.withColumn("domain", folder_name(F.col("domain"))).hint("rebalance", "domain"))
+    return named.withColumn("domain", folder_name(F.col("domain"))).hint("rebalance", "domain")
+
+
+def for_quarantine(decoded: DataFrame) -> DataFrame:
+    """The invalid messages as rows of ``QUARANTINE``, with their raw key and value, to be repaired and sent again."""
+    return decoded.where(F.isnotnull("reason")).hint("rebalance")
 
 
 def append_documents(documents: DataFrame, store_dir: str) -> Snapshot:
     """Add stamped documents as one batch. Earlier rows stay as they are, and nothing is deduplicated."""
-    return with_documents(Snapshot.latest(documents.sparkSession, store_dir), documents).commit()
+    return Snapshot.latest(documents.sparkSession, store_dir).append(DOCUMENTS, for_storage(documents)).commit()
 
 
 def documents_in(store: Snapshot, domain: str | None = None) -> DataFrame:
@@ -61,9 +66,10 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return Snapshot.latest(spark, store_dir).read(QUARANTINE)
 
 
-def files_per_domain(store: Snapshot) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` for each ``domain_text``."""
+def rows_in_files(store: Snapshot) -> DataFrame:
+    """The rows of ``DOCUMENTS``, each with its ``data_file``, that file's ``file_bytes`` and its ``row`` in the file."""
+    rows = store.read(DOCUMENTS)
+    place = {"data_file": "file_path", "file_bytes": "file_size", "row": "row_index"}
     if not store.parts_of(DOCUMENTS):
-        return schemas.no_rows(store.spark, {"domain_text": "string", "files": "bigint", "bytes": "bigint"})
-    files = store.read(DOCUMENTS).select("domain_text", "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("domain_text").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        return rows.withColumns(dict.fromkeys(place, F.lit(0)))
+    return rows.withColumns({name: F.col(f"_metadata.{field}") for name, field in place.items()})

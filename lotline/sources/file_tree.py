@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.functions.frames import stack
 from lotline.sources.filesystem import Location
 from lotline.sources.scratch import materialize
 from lotline.sources.tables import spread
@@ -72,7 +73,7 @@ class FolderTree:
             levels.append(materialize(listing.observe(seen, *totals)))
             cost += seen.get["cost"] or 0
             if not seen.get["folders"]:
-                return schemas.stack(*levels).where(~F.col("is_folder")).select("file_path"), cost
+                return stack(*levels).where(~F.col("is_folder")).select("file_path"), cost
             tasks = min(seen.get["folders"], self.spark.sparkContext.defaultParallelism)
             folders = levels[-1].where("is_folder").select("file_path").repartition(tasks)
 

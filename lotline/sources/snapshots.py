@@ -10,9 +10,11 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ class CorruptStateError(ValueError):
     """Saved state exists but cannot be read. Treating it as empty would lose data."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A saved table. ``combine`` makes it a keyed one: it reduces any rows to one per key, in any grouping."""
 
@@ -89,17 +91,19 @@ class Snapshot:
 
     def append(self, table: Table, rows: DataFrame) -> Snapshot:
         """Add rows to a table. In a keyed table they update the rows that share their key."""
-        name = f"{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        rows = schemas.conform(rows, table.schema)
-        rows = (table.combine(rows) if table.combine else rows).observe(written, F.count("*").alias("rows"))
-        if table.partition_by:
-            writer = rows.withColumn("part", F.lit(name)).write.partitionBy(table.partition_by, "part")
-            writer.mode("append").parquet(f"{self.root}/{table.name}")
-        else:
-            rows.write.parquet(f"{self.root}/{table.name}/part={name}")
-        part = Part(name, written.get["rows"], self.number + 1)
-        return self._with_parts(table, [*self.parts_of(table), part]) if part.rows else self
+        return self._with_written(table, self._write(table, rows))
+
+    def append_all(self, additions: Mapping[Table, DataFrame]) -> Snapshot:
+        """Append to several tables side by side, so that small writes do not wait for each other."""
+        with ThreadPoolExecutor(len(additions)) as pool:
+            writes = {
+                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
+                for table, rows in additions.items()
+            }
+        snapshot = self
+        for table, write in writes.items():
+            snapshot = snapshot._with_written(table, write.result())
+        return snapshot
 
     def rewrite(self, table: Table, rows: DataFrame) -> Snapshot:
         """Make ``rows`` the whole table. They may be computed from its present rows."""
@@ -155,6 +159,21 @@ class Snapshot:
     def _with_parts(self, table: Table, parts: Sequence[Part]) -> Snapshot:
         return replace(self, parts={**self.parts, table.name: parts})
 
+    def _with_written(self, table: Table, part: Part) -> Snapshot:
+        return self._with_parts(table, [*self.parts_of(table), part]) if part.rows else self
+
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        name = f"{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        written = Observation()
+        rows = schemas.conform(rows, table.schema)
+        rows = (table.combine(rows) if table.combine else rows).observe(written, F.count("*").alias("rows"))
+        if table.partition_by:
+            writer = rows.withColumn("part", F.lit(name)).write.partitionBy(table.partition_by, "part")
+            writer.mode("append").parquet(f"{self.root}/{table.name}")
+        else:
+            rows.write.parquet(f"{self.root}/{table.name}/part={name}")
+        return Part(name, written.get["rows"], self.number + 1)
+
     def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return schemas.no_rows(self.spark, table.schema)

@@ -21,6 +21,9 @@ INPUT_TABLES = {
     "question_log": schemas.LOGGED_QUESTION,
 }
 
+# A micro-batch holds few files, so files that a stream will read should be easy to split among tasks.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

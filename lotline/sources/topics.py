@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.sources.filesystem import Location
-from lotline.sources.tables import stream_parquet
+from lotline.sources.tables import SMALL_ROW_GROUPS, stream_parquet
 
 # "earliest", "latest", or the first offset to read in each partition. Partitions without an offset are not read.
 StartingOffsets = str | Mapping[int, int]
@@ -102,7 +102,7 @@ class FolderTopic:
     def append(self, records: DataFrame) -> None:
         """Add records that already have their time, partition and offset."""
         writer = schemas.conform(records, schemas.MESSAGE).write.option("maxRecordsPerFile", self.segment_size or 0)
-        writer.parquet(f"{self.path}/{uuid.uuid4().hex}")
+        writer.options(**SMALL_ROW_GROUPS).parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def append_segments(self, records: DataFrame) -> None:
         """Add records in the fewest files that keep to ``segment_size``, given their ``sequence`` in their partition."""
@@ -133,9 +133,8 @@ Topic = KafkaTopic | FolderTopic
 
 def offset_in_partition(offsets: Mapping[int, int]) -> Column:
     """The offset given for a record's partition, or null."""
-    return F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>").cast("map<int, bigint>")[
-        F.col("msg_partition")
-    ]
+    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>").cast("map<int, bigint>")
+    return by_partition[F.col("msg_partition")]
 
 
 def offsets_at(messages: DataFrame, moment: datetime) -> dict[int, int]:

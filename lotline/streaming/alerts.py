@@ -15,7 +15,7 @@ from lotline.functions.listing import extract_location, extract_price
 from lotline.operators.filtering import in_scopes, question_filters
 from lotline.operators.lookup import Lookup
 from lotline.operators.messages import file_versions
-from lotline.schemas import stack
+from lotline.functions.frames import stack
 from lotline.sources.snapshots import Snapshot, Table
 from lotline.sources.tables import spread
 from lotline.streaming.batches import Schedule, start_batches
@@ -71,9 +71,9 @@ def start_alerts(messages: DataFrame, questions: DataFrame, alerts_dir: str, sch
             .agg(F.min("msg_timestamp").alias("offered_at"))
         )
         alerts = due_alerts(offers.rows, offers.select_from(output.read(LOWEST_OFFERS), "file_path"), standing)
-        output = output.append(ALERTS, alerts.withColumn("batch_id", F.lit(batch_id))).fold(ALERTS)
-        output = output.append(LOWEST_OFFERS, offers.rows).fold(LOWEST_OFFERS)
-        return output.append(FIRST_OFFERS, offers.rows).fold(FIRST_OFFERS)
+        alerts = alerts.withColumn("batch_id", F.lit(batch_id))
+        output = output.append_all({ALERTS: alerts, LOWEST_OFFERS: offers.rows, FIRST_OFFERS: offers.rows})
+        return output.fold(ALERTS).fold(LOWEST_OFFERS).fold(FIRST_OFFERS)
 
     return start_batches(messages, alerts_dir, step, schedule)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.jobs.answer import ANSWERS, Adviser
+from lotline.jobs.answer import ANSWERS, Adviser, Answering
 from lotline.operators.lookup import Lookup
 from lotline.sources.collection import Collection
 from lotline.sources.scratch import materialize
@@ -14,15 +14,15 @@ from lotline.streaming.batches import Schedule, start_batches
 
 
 def start_answering(
-    questions: DataFrame, collection: Collection, adviser: Adviser, answers_dir: str, schedule: Schedule
+    questions: DataFrame, collection: Collection, settings: Answering, answers_dir: str, schedule: Schedule
 ) -> StreamingQuery:
     """Append each batch's answers to a saved table. A ``question_id`` is answered once, even if it arrives again."""
-    opened = adviser.open(questions.sparkSession, collection)
+    adviser = Adviser(questions.sparkSession, collection, settings)
 
     def step(saved: Snapshot, batch: DataFrame, _: int) -> Snapshot:
         earlier = saved.read(ANSWERS).select("question_id")
         repeated = Lookup.of(batch.select("question_id")).select_from(earlier, "question_id")
         fresh = materialize(batch.dropDuplicates(["question_id"]).join(repeated, "question_id", "left_anti"))
-        return saved.append(ANSWERS, adviser.answer(fresh, opened)).fold(ANSWERS)
+        return saved.append(ANSWERS, adviser.answer(fresh)).fold(ANSWERS)
 
     return start_batches(questions, answers_dir, step, schedule)

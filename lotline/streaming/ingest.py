@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.jobs.store import compacted, with_rejects
-from lotline.operators.messages import valid_documents
-from lotline.sources.document_store import DOCUMENTS, stamped, with_documents
+from lotline.jobs.store import compacted
+from lotline.operators.messages import accepted, decode_messages
+from lotline.sources.document_store import DOCUMENTS, QUARANTINE, for_quarantine, for_storage, stamped
+from lotline.sources.scratch import cached
 from lotline.sources.snapshots import Snapshot
 from lotline.sources.tables import spread
 from lotline.sources.topics import StartingOffsets, Topic
 from lotline.streaming.batches import Schedule, start_batches
-from lotline.streaming.reports import with_intake, with_reported_documents
-from lotline.streaming.resends import without_resends
+from lotline.streaming.reports import BATCH_INTAKE, batch_intake, batch_report
+from lotline.streaming.resends import with_fingerprint, without_resends
 
 log = logging.getLogger(__name__)
 
@@ -47,22 +51,12 @@ def start_ingest(
     spark: SparkSession, topic: Topic, store_dir: str, schedule: Schedule, options: IngestOptions = IngestOptions()
 ) -> StreamingQuery:
     """Start the ingest. Everything that a batch writes becomes visible together."""
+    is_read_again = options.drop_resends or options.quarantine or options.report or options.record_intake
 
     def step(store: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
-        messages = spread(batch)
-        if options.record_intake:
-            store = with_intake(store, messages, batch_id)
-        if options.quarantine:
-            store = with_rejects(store, messages)
-        if valid_documents(batch).isEmpty():
-            return store
-        if options.drop_resends:
-            store, messages = without_resends(store, messages)
-        documents = stamped(valid_documents(messages))
-        if options.report:
-            store = with_reported_documents(store, documents, batch_id)
-        else:
-            store = with_documents(store, documents)
+        decoded = _decoded(spread(batch), options)
+        with cached(decoded) if is_read_again else nullcontext():
+            store = _with_batch(store, decoded, batch_id, options)
         log.info("Batch %d stored %d documents", batch_id, store.added_count(DOCUMENTS))
         if options.compact_every and (batch_id + 1) % options.compact_every == 0:
             store = compacted(store, recent_only=True)
@@ -70,3 +64,22 @@ def start_ingest(
 
     cap = max(1, int(options.max_rate * schedule.interval_seconds)) if options.max_rate else None
     return start_batches(topic.stream(spark, options.starting_offsets, cap), store_dir, step, schedule)
+
+
+def _decoded(messages: DataFrame, options: IngestOptions) -> DataFrame:
+    """Parse a batch. Only invalid messages keep their raw value, so a cached batch holds each text once."""
+    decoded = decode_messages(with_fingerprint(messages) if options.drop_resends else messages)
+    return decoded.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
+
+
+def _with_batch(store: Snapshot, decoded: DataFrame, batch_id: int, options: IngestOptions) -> Snapshot:
+    documents = stamped(accepted(decoded))
+    if options.drop_resends:
+        store, documents = without_resends(store, documents)
+    records = batch_report(documents) if options.report else {}
+    if options.record_intake:
+        records[BATCH_INTAKE] = batch_intake(decoded)
+    if options.quarantine:
+        records[QUARANTINE] = for_quarantine(decoded)
+    numbered = {table: rows.withColumn("batch_id", F.lit(batch_id)) for table, rows in records.items()}
+    return reduce(Snapshot.fold, records, store.append_all({DOCUMENTS: for_storage(documents), **numbered}))

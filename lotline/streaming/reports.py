@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.document_stats import combined_size_stats, first_documents, rank_domains
-from lotline.operators.messages import decode_messages
-from lotline.sources.document_store import DOCUMENTS, with_documents
-from lotline.sources.scratch import cached
+from lotline.operators.document_stats import combined_size_stats, first_documents, rank_domains, size_stats
 from lotline.sources.snapshots import Snapshot, Table
 
 _BATCH = {"batch_id": "bigint"}
@@ -23,34 +20,23 @@ BATCH_INTAKE = Table(
 )
 
 
-def _record(store: Snapshot, table: Table, rows: DataFrame, batch_id: int) -> Snapshot:
-    return store.append(table, rows.withColumn("batch_id", F.lit(batch_id)))
+def batch_report(documents: DataFrame) -> dict[Table, DataFrame]:
+    """A batch's totals, its ranked domains and a few samples. A batch without documents has no rows in any of them."""
+    domains = size_stats(documents, "domain")
+    return {
+        BATCH_TOTALS: combined_size_stats(domains).where(F.col("doc_count") > 0),
+        BATCH_DOMAINS: rank_domains(domains),
+        BATCH_SAMPLES: first_documents(documents),
+    }
 
 
-def with_reported_documents(store: Snapshot, documents: DataFrame, batch_id: int) -> Snapshot:
-    """Write a batch's documents, its ranked domains, its totals and a few samples."""
-    with cached(documents.drop("msg_key", "msg_value")) as batch:
-        store = with_documents(store, batch)
-        if not store.added_count(DOCUMENTS):
-            return store
-        store = _record(store, BATCH_DOMAINS, rank_domains(batch), batch_id)
-        store = _record(store, BATCH_SAMPLES, first_documents(batch), batch_id)
-    store = _record(store, BATCH_TOTALS, combined_size_stats(store.added(BATCH_DOMAINS)), batch_id)
-    return store.fold(BATCH_DOMAINS).fold(BATCH_SAMPLES).fold(BATCH_TOTALS)
-
-
-def with_intake(store: Snapshot, messages: DataFrame, batch_id: int) -> Snapshot:
-    """Write what a batch took from each partition, invalid messages included."""
-    intake = (
-        decode_messages(messages)
-        .groupBy("msg_partition")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.isnull("reason")).alias("doc_count"),
-            F.max("msg_offset").alias("last_offset"),
-        )
+def batch_intake(decoded: DataFrame) -> DataFrame:
+    """What a batch took from each partition, invalid messages included."""
+    return decoded.groupBy("msg_partition").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.isnull("reason")).alias("doc_count"),
+        F.max("msg_offset").alias("last_offset"),
     )
-    return _record(store, BATCH_INTAKE, intake, batch_id).fold(BATCH_INTAKE)
 
 
 def combined_report(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -21,13 +21,17 @@ SEEN = Table(
 )
 
 
+def with_fingerprint(messages: DataFrame) -> DataFrame:
+    """Add a digest of key and value. Messages are copies if this and their timestamp are equal."""
+    key = F.coalesce(F.sha2("msg_key", 256), F.lit("none")).cast("binary")
+    return messages.withColumn("fingerprint", digest(F.concat(key, "msg_value")))
+
+
 def without_resends(store: Snapshot, messages: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Note a batch's messages as seen and return those that are new, one per set of copies."""
-    key_and_value = F.concat(F.coalesce(F.sha2("msg_key", 256), F.lit("-")).cast("binary"), "msg_value")
+    """Note a batch's fingerprinted messages as seen and return those that are new, one per set of copies."""
     span = Observation()
     arrivals = Lookup.of(
-        messages.where(F.isnotnull("msg_value"))
-        .groupBy(F.unix_micros("msg_timestamp").alias("sent_micros"), digest(key_and_value).alias("fingerprint"))
+        messages.groupBy(F.unix_micros("msg_timestamp").alias("sent_micros"), "fingerprint")
         .agg(F.min(F.struct(*_POSITION)).alias("first"))
         .select(*_IDENTITY, "first.*")
         .observe(span, F.min("sent_micros").alias("start"), F.max("sent_micros").alias("end"))

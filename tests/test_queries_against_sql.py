@@ -38,6 +38,7 @@ STATEMENTS = {
     crawl.raw_ad_field_profile: crawl_sql.FIELD_PROFILE,
     crawl.flatten_raw_ads: crawl_sql.FLAT_ADS,
     crawl.audit_metadata_extraction: crawl_sql.EXTRACTION_AUDIT,
+    crawl.stale_raw_ads: crawl_sql.STALE_ADS,
     topic.publish_text_tree: topic_sql.TREE_MESSAGES,
     topic.publish_raw_ads: topic_sql.AD_MESSAGES,
     topic.publish_summary: topic_sql.PUBLISH_COUNTS,
