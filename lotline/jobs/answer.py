@@ -19,7 +19,9 @@ from lotline.sources.collection import Collection, with_space
 from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import Snapshot, Table
 
-ANSWERS = Table("answers", {"question_id": "bigint", "hit_count": "int", "sources": "array<string>", "answer": "string"})
+ANSWERS = Table(
+    "answers", {"question_id": "bigint", "hit_count": "int", "sources": "array<string>", "answer": "string"}
+)
 QUESTION_VECTORS = Table("question_vectors", {"question_id": "bigint", "embedding": "array<float>"})
 
 
@@ -58,7 +60,8 @@ class Adviser:
     def answer(self, questions: DataFrame) -> DataFrame:
         """One row per question, with its ``hit_count``, ``sources`` and ``answer``."""
         prompted = prompts(questions, self.retrieve(questions), self._settings.template)
-        return answers(prompted, self._settings.generator, NO_MATCHING_DATA if self._settings.search.filtered else NO_DATA)
+        fallback = NO_MATCHING_DATA if self._settings.search.filtered else NO_DATA
+        return answers(prompted, self._settings.generator, fallback)
 
     def ask(self, question: str, location: str | None = None, max_price: float | None = None) -> str:
         """Answer one question by its text, which takes an encoder. Filters take a filtered search."""

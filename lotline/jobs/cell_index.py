@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
-from lotline.models.encoders import VectorSpace
 from lotline.operators.approx_search import TARGET_RECALL, Router, near_chunks
 from lotline.operators.cells import Clustering, cluster, nearest_cell
 from lotline.operators.scoring import Search, as_matrix, as_vectors
@@ -43,7 +42,8 @@ class CellIndex:
 
     def search(self, questions: DataFrame, search: Search = Search(), details: Sequence[str] = ()) -> DataFrame:
         """Approximate hits, in the same form as the exact ones of ``nearest_chunks``."""
-        return near_chunks(questions, self.cells, self.router, search, self.collection.chunks.select(*CHUNK_KEY, *details))
+        wanted = self.collection.chunks.select(*CHUNK_KEY, *details)
+        return near_chunks(questions, self.cells, self.router, search, wanted)
 
 
 def _fresh(collection: OpenCollection, folder: str) -> Snapshot:

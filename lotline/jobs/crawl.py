@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.frontier import candidate_ids, first_payloads, memberships, without_gone_ids
+from lotline.operators.frontier import candidate_ids, first_payloads, unstored_ids, without_gone_ids
 from lotline.sources.crawl_state import ADS, IDS, CrawlState, read_crawl_state
 from lotline.sources.snapshots import Snapshot
 
@@ -21,7 +21,7 @@ def refresh(state_dir: str, pages: DataFrame, responses: DataFrame) -> CrawlStat
     Stored payloads are neither changed nor rewritten, and repeating a refresh changes nothing.
     """
     state = _with_listed_ids(Snapshot.latest(pages.sparkSession, state_dir), pages)
-    state = _with_payloads(state, responses, _unstored_ids(state))
+    state = _with_payloads(state, responses, unstored_ids(state.read(IDS), state.read(ADS)))
     _without_gone_ids(state, responses).commit()
     return read_crawl_state(pages.sparkSession, state_dir)
 
@@ -41,7 +41,7 @@ def store_details(
     continues with the IDs that it has not stored yet.
     """
     state = Snapshot.latest(responses.sparkSession, state_dir)
-    pending = _unstored_ids(state)
+    pending = unstored_ids(state.read(IDS), state.read(ADS))
     for save in range(saves):
         is_due = F.pmod(F.xxhash64("list_id"), F.lit(saves)) == save
         state = _with_payloads(state, responses.where(is_due), pending.where(is_due)).commit()
@@ -51,10 +51,6 @@ def store_details(
     return read_crawl_state(responses.sparkSession, state_dir)
 
 
-def _unstored_ids(state: Snapshot) -> DataFrame:
-    return memberships(known=state.read(IDS), stored=state.read(ADS)).where(~F.col("stored")).select("list_id")
-
-
 def _with_listed_ids(state: Snapshot, pages: DataFrame) -> Snapshot:
     state = state.rewrite(IDS, candidate_ids(state.read(IDS), pages))
     log.info("%d IDs are known or listed", state.added_count(IDS))

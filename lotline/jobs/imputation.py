@@ -139,8 +139,9 @@ def estimate_prices(collection: OpenCollection, model_dir: str) -> Imputation:
     model = PriceModel(_fit_log_price(train, size, count), size, lowest, highest)
     estimated = model.apply(listings)
     guesses = {"model": F.col("estimated_price"), "baseline": F.lit(median)}
-    misses = (F.percentile_approx(F.abs(F.ln(guess / F.col("price"))), 0.5).alias(name) for name, guess in guesses.items())
-    errors = estimated.where(F.col("role") == "test").agg(*misses).first().asDict()
+    misses = {name: F.abs(F.ln(guess) - F.ln("price")) for name, guess in guesses.items()}
+    medians = (F.percentile_approx(miss, 0.5).alias(name) for name, miss in misses.items())
+    errors = estimated.where(F.col("role") == "test").agg(*medians).first().asDict()
     _save(collection, model_dir, model.regression, price_range=[lowest, highest], errors=errors)
     log.info("Median log error of prices on test listings: %s", errors)
     return Imputation(estimated, errors)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.models.encoders import Encoder
 from lotline.operators.chunking import Chunking, chunk_documents
-from lotline.operators.corpus import tree_texts, unreadable, with_listing_metadata
+from lotline.operators.corpus import readable, tree_texts, unreadable, with_listing_metadata
 from lotline.operators.inference import embed
 from lotline.operators.ordered import last_per_group
 from lotline.sources.collection import CHUNKS, Collection
@@ -30,6 +30,14 @@ class IndexReport:
     skipped: DataFrame | None = None
 
 
+def read_corpus(spark: SparkSession, root: FileTree | str) -> DataFrame:
+    """The texts that :func:`index_tree` would index. Files that cannot be opened are skipped and counted in the log."""
+    texts = tree_texts(open_tree(spark, root))
+    if skipped := unreadable(texts).count():
+        log.warning("Skipped %d files that could not be opened", skipped)
+    return readable(texts)
+
+
 def embedded_chunks(texts: DataFrame, encoder: Encoder, chunking: Chunking = Chunking()) -> DataFrame:
     """From ``doc_path``, ``source`` and ``text`` to chunks with metadata and vectors, without a shuffle."""
     chunks = chunk_documents(with_listing_metadata(texts), chunking)

@@ -17,7 +17,7 @@ Generate = Callable[[Sequence[str]], Sequence[str]]
 
 @dataclass(frozen=True)
 class Generator:
-    """``tasks`` is how many tasks share the prompts, and so sets the load on a model server. By default Spark decides."""
+    """``tasks`` is how many tasks share the prompts, which sets a model server's load. By default Spark decides."""
 
     load: Callable[[], Generate]
     batch_size: int = 64

@@ -21,9 +21,9 @@ from lotline.operators.search import CHUNK_KEY, search_cells, usable
 from lotline.sources.scratch import materialize
 
 MOST_CELLS = 2048
-TARGET_RECALL = 0.95
+TARGET_RECALL = 0.97
 _SAMPLE_PER_CELL = 32
-_FEWEST_PROBES = 6
+_FEWEST_PROBES = 8
 _TRIAL_QUESTIONS = 256
 _TRIAL_NEIGHBOURS = 10
 

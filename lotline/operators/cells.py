@@ -131,10 +131,11 @@ def _tally(vectors: DataFrame, centres: np.ndarray, dividers: np.ndarray | None)
 
     schema = "cell int, sum array<double>, moved bigint, worst_fit double, worst array<double>"
     vector_sum = F.expr(f"array({', '.join(f'sum(sum[{axis}])' for axis in range(centres.shape[1]))})")
+    misfit = F.min(F.struct("worst_fit", "worst"))
     return (
         vectors.mapInArrow(tally, schema)
         .groupBy("cell")
-        .agg(vector_sum.alias("sum"), F.sum("moved").alias("moved"), F.min(F.struct("worst_fit", "worst")).alias("misfit"))
+        .agg(vector_sum.alias("sum"), F.sum("moved").alias("moved"), misfit.alias("misfit"))
         .select("cell", "sum", "moved", "misfit.*")
         .toArrow()
         .sort_by("cell")

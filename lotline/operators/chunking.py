@@ -66,7 +66,7 @@ def chunk_text(text: Column, chunking: Chunking = Chunking()) -> Column:
 
 
 def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Replace ``text`` by one row per chunk, numbered from 0. Other columns are copied, and blank texts give no rows."""
+    """Replace ``text`` by one row per chunk, numbered from 0. Other columns are copied; blank texts give no rows."""
     chunks = F.posexplode(chunk_text(F.col("text"), chunking)).alias("chunk_id", "chunk_text")
     return documents.select("*", chunks).drop("text")
 

@@ -18,6 +18,8 @@ from lotline.sources.scratch import materialize
 LARGEST_MEAN_CELL = 4096
 SPLIT_INTO = 64
 _RECALL = 0.9
+# Cells around drawn vectors are less even than learnt ones, and need about this many times the probes.
+_EXTRA_PROBES = 3
 
 
 def similar_listings(chunks: DataFrame, size: int, k: int = 5) -> DataFrame:
@@ -36,7 +38,7 @@ def similar_listings(chunks: DataFrame, size: int, k: int = 5) -> DataFrame:
     total, cell_count = _originals(routed).count(), len(router.centres)
     while total > LARGEST_MEAN_CELL * cell_count:
         cell_count *= SPLIT_INTO
-        routed = _in_finer_cells(routed, cell_count / total, max(router.probes, with_self.k))
+        routed = _in_finer_cells(routed, cell_count / total, max(_EXTRA_PROBES * router.probes, with_self.k))
 
     neighbours = _search(routed, with_self).withColumnRenamed("doc_path", "similar_path").drop("chunk_id")
     pairs = Lookup.of(neighbours).attach_to(listings.select("doc_path", "question_id"), "question_id")

@@ -76,7 +76,8 @@ def best_value(questions: DataFrame, chunks: DataFrame, count: int = 5) -> DataF
         with_smallest_preceding(sequence, ["scope"], _price_order(), "offer", count, "shortlist")
         .where(F.isnotnull("question_id"))
         .select("question_id", F.posexplode("shortlist").alias("place", "offer"))
-        .selectExpr("question_id", "place + 1 as rank", "offer.doc_path", "offer.price", "offer.area", "offer.price_per_m2")
+        .withColumn("rank", F.col("place") + 1)
+        .select("question_id", "rank", "offer.doc_path", "offer.price", "offer.area", "offer.price_per_m2")
     )
 
 

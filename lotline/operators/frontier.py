@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.frames import stack
 from lotline.operators.ordered import top_per_group
 from lotline.operators.responses import NOT_FOUND, is_payload, listed_ids, with_outcome
-from lotline.functions.frames import stack
 
 
 def memberships(**id_tables: DataFrame) -> DataFrame:
@@ -25,10 +25,14 @@ def candidate_ids(known: DataFrame, pages: DataFrame) -> DataFrame:
     return memberships(known=known, listed=listed_ids(pages)).select("list_id")
 
 
+def unstored_ids(ids: DataFrame, ads: DataFrame) -> DataFrame:
+    """Each of the IDs that has no stored payload, once."""
+    return memberships(wanted=ids, stored=ads).where(~F.col("stored")).select("list_id")
+
+
 def pending_ids(known: DataFrame, pages: DataFrame, ads: DataFrame) -> DataFrame:
     """The frontier: known or listed IDs that have no stored payload."""
-    flags = memberships(known=known, listed=listed_ids(pages), stored=ads)
-    return flags.where(~F.col("stored")).select("list_id")
+    return unstored_ids(stack(known, listed_ids(pages)), ads)
 
 
 def first_payloads(responses: DataFrame) -> DataFrame:

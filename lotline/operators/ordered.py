@@ -65,7 +65,9 @@ def with_preceding(
         .select(*block, *(run.aggregate(name).over(earlier_blocks).alias(name) for name, run in results.items()))
         .dropna(how="all", subset=list(results))
     )
-    merged = {name: run.merge(F.col(name), run.aggregate(run.value).over(earlier_rows)) for name, run in results.items()}
+    merged = {
+        name: run.merge(F.col(name), run.aggregate(run.value).over(earlier_rows)) for name, run in results.items()
+    }
     return blocked.join(carried, block, "left").withColumns(merged)
 
 

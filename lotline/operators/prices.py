@@ -15,12 +15,12 @@ from lotline.functions.listing import (
     listing_metadata,
     sole_district_number,
 )
+from lotline.functions.frames import stack, with_costly_columns
 from lotline.functions.utc import utc_week
 from lotline.operators.lookup import Lookup
 from lotline.operators.messages import VERSION_ORDER
 from lotline.operators.ordered import exact_quantiles, in_range_blocks, last_per_group, running_max, with_preceding
 from lotline.schemas import METADATA
-from lotline.functions.frames import stack, with_costly_columns
 from lotline.sources.scratch import cached
 
 
@@ -87,6 +87,7 @@ def clipped_prices(listings: DataFrame, deviations: float = 3.0) -> DataFrame:
     def is_kept(per_m2: str) -> Column:
         return F.abs(F.ln(per_m2) - F.col("mean")) <= deviations * F.col("deviation") + 1e-9
 
+    was_kept = F.col("per_m2").between(F.col("min_per_m2"), F.col("max_per_m2"))
     is_settled = is_kept("min_per_m2") & is_kept("max_per_m2")
     passes = []
     with cached(priced) as values:
@@ -98,7 +99,7 @@ def clipped_prices(listings: DataFrame, deviations: float = 3.0) -> DataFrame:
             if not unsettled.get["districts"]:
                 break
             candidates = spreads.where(~is_settled).attach_to(values, "district")
-            kept = candidates.where(F.col("per_m2").between(F.col("min_per_m2"), F.col("max_per_m2")) & is_kept("per_m2"))
+            kept = candidates.where(was_kept & is_kept("per_m2"))
     return (
         stack(*passes)
         .groupBy("district")

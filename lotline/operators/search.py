@@ -54,7 +54,9 @@ def vector_states(chunks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def search_cells(questions: DataFrame, chunks: DataFrame, search: Search, details: DataFrame | None = None) -> DataFrame:
+def search_cells(
+    questions: DataFrame, chunks: DataFrame, search: Search, details: DataFrame | None = None
+) -> DataFrame:
     """Each question's best chunks among those whose ``cell`` is one of its ``cells``. All vectors must be usable.
 
     A few questions travel to every task, and the chunks are not shuffled. More than that meet the chunks in tiles.

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.frames import stack
 from lotline.functions.text import text_size
 from lotline.jobs.answer import embed_all
-from lotline.jobs.index import embedded_chunks, index_store, index_tree
+from lotline.jobs.index import embedded_chunks, index_store, index_tree, read_corpus
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.operators import chunking, corpus
 from lotline.operators.search import vector_states
 from lotline.plans.inputs import GIVEN_SPACE, listing_tree, new_collection
 from lotline.plans.rehearsal import play, topic_deliveries
-from lotline.functions.frames import stack
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table
 from lotline.streaming.index_updates import start_index_updates
 
-log = logging.getLogger(__name__)
-
 STAND_IN = token_count_encoder()
 
 
@@ -31,10 +27,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_corpus_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing file as text, with bad bytes dropped instead of the file."""
-    texts = corpus.tree_texts(listing_tree(spark, data_dir))
-    if skipped := corpus.unreadable(texts).count():
-        log.warning("Skipped %d files that could not be opened", skipped)
-    return corpus.readable(texts)
+    return read_corpus(spark, listing_tree(spark, data_dir))
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,13 @@ from lotline.operators.topic_audit import with_sequence
 from lotline.plans.inputs import listing_tree, messages_to_parse, tables
 from lotline.plans.rehearsal import await_planned_stop, deliveries, play, stop_after, topic_deliveries
 from lotline.schemas import DOCUMENT
-from lotline.sources.document_store import append_documents, documents_in, read_documents, read_quarantine, rows_in_files
+from lotline.sources.document_store import (
+    append_documents,
+    documents_in,
+    read_documents,
+    read_quarantine,
+    rows_in_files,
+)
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table, table_path
 from lotline.sources.topics import FolderTopic, offsets_at

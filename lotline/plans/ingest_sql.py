@@ -38,7 +38,8 @@ TWICE_PUBLISHED_DOMAINS = f"""
 QUARANTINE = f"""
     SELECT msg_partition, msg_offset, octet_length(msg_value) AS value_bytes,
         CASE WHEN msg_value IS NULL THEN 'no_value' WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-            WHEN domain IS NULL THEN 'no_domain' WHEN filename IS NULL THEN 'no_filename' ELSE 'no_content' END AS reason
+            WHEN domain IS NULL THEN 'no_domain' WHEN filename IS NULL THEN 'no_filename'
+            ELSE 'no_content' END AS reason
     FROM {DECODED_MESSAGES} WHERE NOT {IS_DOCUMENT}"""
 
 BACKFILLED_DOMAINS = f"""
@@ -72,7 +73,8 @@ CURRENT_FILES = f"""
     WITH stored AS (
         SELECT * FROM stored_documents WHERE file_path IS NOT NULL QUALIFY row_number() OVER (
             PARTITION BY file_path ORDER BY kafka_timestamp DESC, processed_at DESC, content DESC) = 1),
-    sent AS (SELECT * FROM {FILE_VERSIONS} QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY {NEWEST_FIRST}) = 1)
+    sent AS (
+        SELECT * FROM {FILE_VERSIONS} QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY {NEWEST_FIRST}) = 1)
     SELECT file_path,
         if(msg_timestamp IS NULL OR kafka_timestamp > msg_timestamp, stored.content, sent.content) AS content,
         greatest(kafka_timestamp, msg_timestamp) AS kafka_timestamp

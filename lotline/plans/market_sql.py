@@ -23,7 +23,8 @@ DISTRICT_STATS = f"""
 WEEKLY_PRICES = f"""
     WITH latest AS (
         SELECT date_trunc('week', make_timestamp(epoch_us(msg_timestamp)))::DATE AS week_start, {metadata_of("content")}
-        FROM {FILE_VERSIONS} QUALIFY row_number() OVER (PARTITION BY file_path, week_start ORDER BY {NEWEST_FIRST}) = 1),
+        FROM {FILE_VERSIONS}
+        QUALIFY row_number() OVER (PARTITION BY file_path, week_start ORDER BY {NEWEST_FIRST}) = 1),
     weeks AS (
         SELECT district, week_start, count(*) AS listing_count, median(price / area) AS median_per_m2
         FROM (SELECT *, {_DISTRICT} FROM latest) WHERE {_IS_PRICED} GROUP BY ALL)

@@ -127,7 +127,7 @@ def answer_questions_filtered(
 def index_and_answer(
     spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN_ENCODER, generator: Generator = STAND_IN_GENERATOR
 ) -> DataFrame:
-    """The index and answer jobs back to back: the listing files are indexed, and the questions answered by their text."""
+    """The index and answer jobs back to back: questions are answered by their text from the listing files."""
     collection = new_collection(spark)
     index_tree(spark, listing_tree(spark, data_dir), collection, encoder)
     settings = Answering(generator, Search(filtered=True), encoder=encoder)

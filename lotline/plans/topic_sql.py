@@ -67,7 +67,8 @@ OFFSET_GAPS = """
 
 PARTITION_HEALTH = """
     SELECT msg_partition, count(*) AS message_count, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
-        max(key_count) AS top_key_count, count(*) FILTER (late_by > 0) AS late_count, max(late_by) // 1000 AS max_late_ms
+        max(key_count) AS top_key_count, count(*) FILTER (late_by > 0) AS late_count,
+        max(late_by) // 1000 AS max_late_ms
     FROM (
         SELECT *, count(msg_key) OVER (PARTITION BY msg_partition, msg_key) AS key_count,
             max(epoch_us(msg_timestamp)) OVER (PARTITION BY msg_partition ORDER BY msg_offset)

@@ -43,9 +43,9 @@ CHUNK = {
     **METADATA,
     "embedding": "array<float>",
 }
-_ASKED = {"question_id": "bigint", "question": "string", "q_location": "string", "max_price": "double"}
-QUESTION = {**_ASKED, "embedding": "array<float>"}
-LOGGED_QUESTION = {**_ASKED, "asked_at": "timestamp"}
+ASKED = {"question_id": "bigint", "question": "string", "q_location": "string", "max_price": "double"}
+QUESTION = {**ASKED, "embedding": "array<float>"}
+LOGGED_QUESTION = {**ASKED, "asked_at": "timestamp"}
 
 
 def ddl(schema: Schema) -> str:

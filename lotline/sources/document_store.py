@@ -67,7 +67,7 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def rows_in_files(store: Snapshot) -> DataFrame:
-    """The rows of ``DOCUMENTS``, each with its ``data_file``, that file's ``file_bytes`` and its ``row`` in the file."""
+    """The rows of ``DOCUMENTS``, each with its ``data_file``, the ``file_bytes`` and its ``row`` in the file."""
     rows = store.read(DOCUMENTS)
     place = {"data_file": "file_path", "file_bytes": "file_size", "row": "row_index"}
     if not store.parts_of(DOCUMENTS):

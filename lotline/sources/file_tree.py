@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 import os
+import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -25,6 +27,7 @@ from lotline.sources.tables import spread
 _TASK_BYTES = 128 << 20
 _BATCH_BYTES = 16 << 20
 _OPEN_COST_BYTES = 32 << 10
+_LISTED_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -90,17 +93,38 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch.column("file_path").to_pylist())
 
 
+def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+    """The name, whether it is a folder, and the size of everything in a folder."""
+    if files.type_name != "local":
+        for info in files.get_file_info(FileSelector(folder, allow_not_found=True)):
+            yield info.base_name, info.type == FileType.Directory, info.size or 0
+        return
+    # On a mounted disk, Arrow would hide broken links, which should be reported, and follow loops of folder links.
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            is_folder = entry.is_dir(follow_symlinks=False)
+            if is_folder or os.path.isfile(entry) or not os.path.exists(entry):
+                yield entry.name.encode(errors="replace").decode(), is_folder, entry.stat(follow_symlinks=False).st_size
+
+
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
-    for folder in _paths(batches):
-        entries = []
-        for info in files.get_file_info(FileSelector(f"{root}/{folder}", allow_not_found=True)):
-            is_folder = info.type == FileType.Directory
-            may_loop = is_folder and files.type_name == "local" and os.path.islink(info.path)
-            if not may_loop and info.type != FileType.Unknown:
-                path = f"{folder}/{info.base_name}" if folder else info.base_name
-                entries.append({"file_path": path, "is_folder": is_folder, "size": info.size or 0})
-        yield from pa.Table.from_pylist(entries).to_batches(max_chunksize=100_000)
+    listing = (
+        {"file_path": posixpath.join(folder, name), "is_folder": is_folder, "size": size}
+        for folder in _paths(batches)
+        for name, is_folder, size in _entries(files, posixpath.join(root, folder))
+    )
+    while rows := list(islice(listing, _LISTED_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _content(files: FileSystem, path: str) -> bytes | None:
+    """None for a file that is gone or closed to us. Other errors may pass, so they fail the task and Spark retries."""
+    try:
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +132,7 @@ def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     schema = pa.schema({"file_path": pa.string(), "content": pa.binary()})
     rows, held = [], 0
     for path in _paths(batches):
-        try:
-            with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                content = stream.read()
-        except OSError:
-            content = None
+        content = _content(files, posixpath.join(root, path))
         rows.append({"file_path": path, "content": content})
         held += len(path) + len(content or b"")
         if held >= _BATCH_BYTES:

@@ -66,7 +66,7 @@ class Snapshot:
             saved = json.loads(Location(spark, newest).read_bytes())
             parts = {table: [Part(*part) for part in listed] for table, listed in saved["parts"].items()}
             return cls(spark, root, saved["number"], parts, saved["properties"])
-        except (ValueError, KeyError, TypeError) as error:
+        except (ValueError, KeyError, TypeError, AttributeError) as error:
             raise CorruptStateError(f"Cannot read {newest}") from error
 
     def commit(self) -> Snapshot:

@@ -105,7 +105,7 @@ class FolderTopic:
         writer.options(**SMALL_ROW_GROUPS).parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def append_segments(self, records: DataFrame) -> None:
-        """Add records in the fewest files that keep to ``segment_size``, given their ``sequence`` in their partition."""
+        """Add records in the fewest files that keep to ``segment_size``, by their ``sequence`` in their partition."""
         segmented = records.select(*schemas.MESSAGE, F.expr(f"sequence div {self.segment_size}").alias("segment"))
         segmented.repartition("segment").write.partitionBy("segment").parquet(f"{self.path}/{uuid.uuid4().hex}")
 

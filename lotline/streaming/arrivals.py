@@ -26,11 +26,8 @@ def _add_up(hours: DataFrame) -> DataFrame:
     )
 
 
-HOURS = Table(
-    "hourly_arrivals",
-    {"domain": "string", "hour_start": "timestamp", "doc_count": "bigint", "total_size": "bigint", "max_size": "bigint"},
-    combine=_add_up,
-)
+_COUNTS = dict.fromkeys(("doc_count", "total_size", "max_size"), "bigint")
+HOURS = Table("hourly_arrivals", {"domain": "string", "hour_start": "timestamp", **_COUNTS}, combine=_add_up)
 
 
 def start_hourly_arrivals(messages: DataFrame, table_dir: str, schedule: Schedule) -> StreamingQuery:

@@ -76,7 +76,7 @@ def _with_batch(store: Snapshot, decoded: DataFrame, batch_id: int, options: Ing
     documents = stamped(accepted(decoded))
     if options.drop_resends:
         store, documents = without_resends(store, documents)
-    records = batch_report(documents) if options.report else {}
+    records = batch_report(documents) if options.report and not documents.isEmpty() else {}
     if options.record_intake:
         records[BATCH_INTAKE] = batch_intake(decoded)
     if options.quarantine:

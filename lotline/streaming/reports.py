@@ -21,10 +21,10 @@ BATCH_INTAKE = Table(
 
 
 def batch_report(documents: DataFrame) -> dict[Table, DataFrame]:
-    """A batch's totals, its ranked domains and a few samples. A batch without documents has no rows in any of them."""
+    """A batch's totals, its ranked domains and a few samples."""
     domains = size_stats(documents, "domain")
     return {
-        BATCH_TOTALS: combined_size_stats(domains).where(F.col("doc_count") > 0),
+        BATCH_TOTALS: combined_size_stats(domains),
         BATCH_DOMAINS: rank_domains(domains),
         BATCH_SAMPLES: first_documents(documents),
     }

@@ -67,9 +67,10 @@ def _topic_messages(pick: random.Random, paths: list) -> list:
     for _ in range(400):
         document = _document(pick, paths)
         key = pick.choice([f"{document['domain']}_{document['filename']}".encode()] * 9 + [b"shared", b"\xff", None])
-        flaw = pick.choice([{}] * 20 + [{"domain": 7}, {"content": {"k": [1, True]}}, {"filename": None}, {"extra": [1]}])
-        text = json.dumps(document | flaw, ensure_ascii=pick.random() < 0.3)
-        text = pick.choice([text] * 80 + [text.replace("domain", "Domain"), f"[{text}]", text + "x", "null", *BROKEN_JSON])
+        flaws = [{"domain": 7}, {"content": {"k": [1, True]}}, {"filename": None}, {"extra": [1]}]
+        text = json.dumps(document | pick.choice([{}] * 20 + flaws), ensure_ascii=pick.random() < 0.3)
+        damaged = [text.replace("domain", "Domain"), f"[{text}]", text + "x", "null", *BROKEN_JSON]
+        text = pick.choice([text] * 80 + damaged)
         message = (key, None if text is None else text.encode(), _moment(pick))
         if rows and pick.random() < 0.3:
             message = _hot(pick, rows)[:3]
@@ -118,7 +119,9 @@ def _crawl_tables(pick: random.Random) -> dict:
     def status():
         return pick.choice([200] * 10 + [304, 399, 400, 404, 429, 503, None])
 
-    pages = [(_hot(pick, [1, 2, 3, 99]), pick.randint(0, 7), status(), _page_body(pick), _moment(pick)) for _ in range(70)]
+    pages = [
+        (_hot(pick, [1, 2, 3, 99]), pick.randint(0, 7), status(), _page_body(pick), _moment(pick)) for _ in range(70)
+    ]
     details = []
     for _ in range(200):
         outcome = pick.choice([(200, _payload(pick)), (200, pick.choice(BROKEN_JSON)), (404, "{}"), (404, None)])

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import json
 import math
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +50,33 @@ def tuples(rows, *columns) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_sort_key)
 
 
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[key]].append(row)
+    return groups
+
+
+def physical_plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as shown:
+        rows.explain("formatted")
+    return shown.getvalue()
+
+
+def message(offset, content="text", path="a/1.txt", hours=0, partition=0) -> tuple:
+    """A topic record that holds one document."""
+    domain, _, filename = path.partition("/")
+    value = json.dumps({"domain": domain, "filename": filename, "content": content, "file_path": path})
+    return f"{domain}_{filename}".encode(), value.encode(), at(hours), partition, offset
+
+
+def write_files(root: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def input_records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

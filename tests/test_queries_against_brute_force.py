@@ -8,17 +8,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lotline.functions.prompts import NO_MATCHING_DATA
 from lotline.plans import indexing, ingest, market, retrieval, topic
 from lotline.plans.common_sql import DOCUMENTS
+from lotline.plans.retrieval_sql import NEAREST_PASSING_CHUNKS
 from tests import brute_force
-from tests.support import assert_same_rows, input_records, records, run_sql
-
-
-def grouped(rows, key):
-    groups = defaultdict(list)
-    for row in rows:
-        groups[row[key]].append(row)
-    return groups
+from tests.support import assert_same_rows, grouped, input_records, records, run_sql, tuples
 
 
 def newest_texts(documents, *order):
@@ -82,7 +77,12 @@ def test_stream_update_index(spark, data_dir, documents):
 def test_replace_vector_index(spark, data_dir, corpus):
     old, new = input_records(data_dir, "indexed_chunks"), brute_force.index_of(corpus)
     expected = [
-        {"stage": stage, "doc_path": path, "chunk_count": len(rows), "total_size": sum(len(r["chunk_text"]) for r in rows)}
+        {
+            "stage": stage,
+            "doc_path": path,
+            "chunk_count": len(rows),
+            "total_size": sum(len(row["chunk_text"]) for row in rows),
+        }
         for stage, chunks in {"empty": old, "stopped": old, "rebuilt": new}.items()
         for path, rows in grouped(chunks, "doc_path").items()
     ]
@@ -136,17 +136,6 @@ def test_approx_domain_profile(spark, data_dir, documents):
             assert size in sizes and (sizes < size).mean() <= share + 0.01 and (sizes <= size).mean() >= share - 0.01
 
 
-def count_good_hits(hits, true_scores, key):
-    """Check one question's hits for number, order and exact scores, and count those among the true best five."""
-    hits = sorted(hits, key=lambda hit: hit["rank"])
-    assert [hit["rank"] for hit in hits] == list(range(1, min(5, len(true_scores)) + 1))
-    assert len({key(hit) for hit in hits}) == len(hits)
-    assert hits == sorted(hits, key=lambda hit: (-hit["score"], key(hit)))
-    assert all(abs(hit["score"] - true_scores[key(hit)]) <= 5.1e-7 for hit in hits)
-    best = sorted(true_scores.values())[-5:]
-    return sum(hit["score"] >= best[0] - 5.1e-7 for hit in hits)
-
-
 @pytest.mark.parametrize("filtered", [False, True])
 def test_approximate_search(spark, data_dir, usable_chunks, filtered):
     query = retrieval.approx_filtered_top_k if filtered else retrieval.approx_top_k
@@ -161,25 +150,41 @@ def test_approximate_search(spark, data_dir, usable_chunks, filtered):
             if not filtered or brute_force.passes(question, chunk)
         }
         found = hits.pop(question["question_id"], [])
-        good += count_good_hits(found, true_scores, lambda hit: (hit["doc_path"], hit["chunk_id"]))
+        good += brute_force.count_good_hits(found, true_scores, lambda hit: (hit["doc_path"], hit["chunk_id"]))
     assert not hits
     assert good >= 0.9 * len(result)
 
 
-def assert_good_neighbours(result, listings):
-    hits, paths = grouped(result, "doc_path"), [row["doc_path"] for row in listings]
-    vectors, good = brute_force.directions(listings), 0
-    for path, vector in zip(paths, vectors):
-        true_scores = dict(zip(paths, (vectors @ vector).tolist()))
-        del true_scores[path]
-        good += count_good_hits(hits.pop(path, []), true_scores, lambda hit: hit["similar_path"])
-    assert not hits
-    assert good >= 0.8 * len(result)
+def test_approx_search_recall(spark, data_dir):
+    exact = grouped(run_sql(data_dir, NEAREST_PASSING_CHUNKS), "question_id")
+    found = grouped(records(retrieval.approx_filtered_top_k(spark, data_dir)), "question_id")
+    totals = defaultdict(lambda: np.zeros(3, int))
+    for question in input_records(data_dir, "questions"):
+        if scores := [hit["score"] for hit in exact[question["question_id"]]]:
+            good = sum(hit["score"] >= min(scores) for hit in found[question["question_id"]])
+            totals[bool(question["q_location"]), bool(question["max_price"])] += [1, len(scores), good]
+    expected = [(*kind, questions, hits, good / hits) for kind, (questions, hits, good) in sorted(totals.items())]
+    assert tuples(retrieval.approx_search_recall(spark, data_dir)) == expected
+
+
+def test_index_and_answer(spark, data_dir, corpus):
+    chunks = brute_force.index_of(corpus)
+    vectors = np.array([chunk["embedding"] for chunk in chunks]).reshape(-1, 64)
+    expected = []
+    for question in input_records(data_dir, "questions"):
+        asked, hits = np.array(brute_force.token_counts(question["question"] or "")), []
+        if asked.any():
+            scores = np.floor(vectors @ asked / np.sqrt((vectors**2).sum(1) * (asked @ asked)) * 1e6 + 0.5)
+            passing = (pair for pair in zip(scores, chunks) if brute_force.passes(question, pair[1]))
+            hits = sorted((-score, chunk["doc_path"], chunk["chunk_id"]) for score, chunk in passing)[:5]
+        expected.append((question["question_id"], len(hits), [path for _, path, _ in hits], not hits))
+    result = retrieval.index_and_answer(spark, data_dir)
+    assert tuples(result.withColumn("answer", result["answer"] == NO_MATCHING_DATA)) == sorted(expected)
 
 
 def test_approx_similar_listings(spark, data_dir, usable_chunks):
     result = records(retrieval.approx_similar_listings(spark, data_dir))
-    assert_good_neighbours(result, brute_force.listings_of(usable_chunks))
+    brute_force.assert_good_neighbours(result, brute_force.listings_of(usable_chunks))
 
 
 def test_cluster_index_vectors(spark, data_dir, usable_chunks):

@@ -1,5 +1,7 @@
 """Every named query whose result SQL can state gives exactly the rows of that SQL."""
 
+import re
+
 import pytest
 
 from lotline.plans import (
@@ -16,7 +18,7 @@ from lotline.plans import (
     topic,
     topic_sql,
 )
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, physical_plan, records, run_sql
 
 STATEMENTS = {
     crawl.refresh_crawl_state: crawl_sql.REFRESHED_STATE,
@@ -88,5 +90,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    expected = run_sql(data_dir, STATEMENTS[query])
-    assert_same_rows(records(query(spark, data_dir)), expected)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(records(result), run_sql(data_dir, STATEMENTS[query]))
