@@ -30,7 +30,9 @@ from lotline.sources.crawl_state import export_json, import_json, read_crawl_sta
 from lotline.sources.document_store import read_documents
 from lotline.sources.topics import FolderTopic, KafkaTopic, StartingOffsets, Topic
 from lotline.streaming.batches import Schedule
+from lotline.streaming.index_updates import start_index_updates
 from lotline.streaming.ingest import IngestOptions, start_ingest
+from lotline.streaming.reports import latest_report
 
 Arguments = argparse.Namespace
 
@@ -60,6 +62,10 @@ def _topic(args: Arguments) -> Topic:
     return FolderTopic(args.topic, segment_size=args.segment_size)
 
 
+def _schedule(args: Arguments) -> Schedule:
+    return Schedule(args.checkpoint, args.interval, args.drain)
+
+
 def _encoder(args: Arguments) -> Encoder:
     if not args.encoder:
         return token_count_encoder(args.vector_size)
@@ -115,13 +121,18 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         record_intake=bool(args.max_rate),
         compact_every=args.compact_every,
     )
-    schedule = Schedule(args.checkpoint, args.interval, args.drain)
-    start_ingest(spark, _topic(args), args.store, schedule, options).awaitTermination()
+    start_ingest(spark, _topic(args), args.store, _schedule(args), options).awaitTermination()
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Show the ingest's report on its latest batch."""
+    for table in latest_report(spark, args.store):
+        table.show(truncate=False)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the store's small files and list the folders that are no longer used."""
-    print(*compact(spark, args.store).unused_folders(), sep="\n")
+    """Merge the store's small files and list the paths that are no longer used."""
+    print(*compact(spark, args.store).unused_paths(), sep="\n")
 
 
 def _index(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +146,12 @@ def _index(spark: SparkSession, args: Arguments) -> None:
         build_cell_index(collection.open(spark), args.cell_index)
 
 
+def _update_index(spark: SparkSession, args: Arguments) -> None:
+    """Keep a vector collection current from the topic."""
+    collection = Collection(args.collections, args.name)
+    start_index_updates(_topic(args).stream(spark), collection, _encoder(args), _schedule(args)).awaitTermination()
+
+
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a Parquet table of questions and save the answers."""
     questions = _read(spark, args.questions, schemas.ASKED)
@@ -163,10 +180,16 @@ def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--segment-size", type=int, help="the most messages of a partition in a folder topic's file")
 
 
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    _add_topic_options(parser)
+    parser.add_argument("--checkpoint", required=True, help="the folder that keeps this stream's progress")
+    parser.add_argument("--interval", type=float, default=10, help="seconds between batches")
+    parser.add_argument("--drain", action="store_true", help="end when the backlog is done")
+
+
 def _add_collection_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--collections", required=True, help="the folder that holds the collections")
     parser.add_argument("--name", default="listings", help="the collection's name")
-    parser.add_argument("--cell-index", help="the folder of a cell index, for approximate search")
     parser.add_argument("--encoder", help="a sentence encoder's name; without it, a stand-in counts words")
     parser.add_argument("--onnx-dir", help="the folder with that encoder's ONNX export")
     parser.add_argument("--vector-size", type=int, default=64)
@@ -175,6 +198,7 @@ def _add_collection_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_answer_options(parser: argparse.ArgumentParser) -> None:
     _add_collection_options(parser)
+    parser.add_argument("--cell-index", help="search approximately, through the cell index in this folder")
     parser.add_argument("-k", type=int, default=5, help="chunks per question")
     parser.add_argument("--chat", nargs=2, metavar=("URL", "MODEL"), help="without it, a stand-in hashes the prompt")
 
@@ -198,22 +222,25 @@ def build_parser() -> argparse.ArgumentParser:
     command("export-crawl", _export_crawl, "--state", "--ids", "--ads")
 
     _add_topic_options(command("publish", _publish, "--root"))
-    _add_topic_options(options := command("ingest", _ingest, "--store", "--checkpoint"))
+    _add_stream_options(options := command("ingest", _ingest, "--store"))
     options.add_argument(
         "--starting-offsets", type=_starting_offsets, default="earliest", help='earliest, latest or {"0": 17, "1": 4}'
     )
-    options.add_argument("--interval", type=float, default=10, help="seconds between batches")
-    options.add_argument("--drain", action="store_true", help="end when the backlog is done")
     options.add_argument("--max-rate", type=int, help="records per second and partition")
     options.add_argument("--drop-resends", action="store_true", help="store re-sent copies once")
     options.add_argument("--quarantine", action="store_true", help="keep invalid messages")
     options.add_argument("--compact-every", type=int, help="merge recent small files after this many batches")
+    command("report", _report, "--store")
     command("compact", _compact, "--store")
 
     _add_collection_options(options := command("index", _index))
     texts = options.add_mutually_exclusive_group(required=True)
     texts.add_argument("--root", help="a folder tree of listing files")
     texts.add_argument("--store", help="a document store")
+    options.add_argument("--cell-index", help="also build a cell index in this folder, for approximate search")
+    _add_collection_options(options := command("update-index", _update_index))
+    _add_stream_options(options)
+
     _add_answer_options(options := command("answer", _answer, "--questions", "--out"))
     options.add_argument("--filtered", action="store_true", help="apply each question's q_location and max_price")
     _add_answer_options(options := command("ask", _ask))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.frontier import candidate_ids, first_payloads, unstored_ids, without_gone_ids
+from lotline.operators.lookup import Lookup
 from lotline.sources.crawl_state import ADS, IDS, CrawlState, read_crawl_state
 from lotline.sources.snapshots import Snapshot
 
@@ -21,7 +22,8 @@ def refresh(state_dir: str, pages: DataFrame, responses: DataFrame) -> CrawlStat
     Stored payloads are neither changed nor rewritten, and repeating a refresh changes nothing.
     """
     state = _with_listed_ids(Snapshot.latest(pages.sparkSession, state_dir), pages)
-    state = _with_payloads(state, responses, unstored_ids(state.read(IDS), state.read(ADS)))
+    pending = unstored_ids(state.read(IDS), state.read(ADS))
+    state = _with_payloads(state, first_payloads(responses).join(pending, "list_id", "left_semi"))
     _without_gone_ids(state, responses).commit()
     return read_crawl_state(pages.sparkSession, state_dir)
 
@@ -38,13 +40,13 @@ def store_details(
     """The second stage alone: store the payloads of pending IDs in several saves, then drop removed ads.
 
     Together the saves cover every ID. What is pending comes from the saved state alone, so after a stop the job
-    continues with the IDs that it has not stored yet.
+    continues with the IDs that it has not stored yet and does not look at the bodies of the others.
     """
     state = Snapshot.latest(responses.sparkSession, state_dir)
-    pending = unstored_ids(state.read(IDS), state.read(ADS))
+    pending = Lookup.of(unstored_ids(state.read(IDS), state.read(ADS)))
     for save in range(saves):
-        is_due = F.pmod(F.xxhash64("list_id"), F.lit(saves)) == save
-        state = _with_payloads(state, responses.where(is_due), pending.where(is_due)).commit()
+        due = pending.where(F.pmod(F.xxhash64("list_id"), F.lit(saves)) == save)
+        state = _with_payloads(state, first_payloads(due.attach_to(responses, "list_id"))).commit()
         if after_save:
             after_save(save)
     _without_gone_ids(state, responses).commit()
@@ -57,8 +59,8 @@ def _with_listed_ids(state: Snapshot, pages: DataFrame) -> Snapshot:
     return state
 
 
-def _with_payloads(state: Snapshot, responses: DataFrame, pending: DataFrame) -> Snapshot:
-    state = state.append(ADS, first_payloads(responses).join(pending, "list_id", "left_semi"))
+def _with_payloads(state: Snapshot, payloads: DataFrame) -> Snapshot:
+    state = state.append(ADS, payloads)
     log.info("%d new payloads stored", state.added_count(ADS))
     return state.fold(ADS)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,34 +47,45 @@ def embedded_chunks(texts: DataFrame, encoder: Encoder, chunking: Chunking = Chu
 
 
 def index_texts(
-    texts: DataFrame, collection: Collection, encoder: Encoder, chunking: Chunking = Chunking()
+    texts: DataFrame,
+    collection: Collection,
+    encoder: Encoder,
+    chunking: Chunking = Chunking(),
+    check: Callable[[IndexReport], None] | None = None,
 ) -> IndexReport:
-    """Replace the collection with one built from these texts, unless they give no chunks."""
+    """Replace the collection with one built from these texts, unless they give no chunks.
+
+    ``check`` sees the counts once the new version is written. If it raises an error, readers keep the old version.
+    """
     counts = Observation()
-    counted = texts.observe(counts, F.count("text").alias("documents"), F.count("*").alias("files"))
-    chunk_count = _publish(collection.stage(embedded_chunks(counted, encoder, chunking), encoder.space))
-    report = IndexReport(counts.get["documents"], chunk_count, counts.get["files"] - counts.get["documents"])
-    log.info("Indexed %d documents as %d chunks", report.documents, report.chunks)
+    found = F.count("text").alias("documents"), F.count_if(F.isnull("text")).alias("unreadable")
+    staged = collection.stage(embedded_chunks(texts.observe(counts, *found), encoder, chunking), encoder.space)
+    report = IndexReport(chunks=staged.added_count(CHUNKS), **counts.get)
+    log.info("Cut %d documents into %d chunks", report.documents, report.chunks)
     if report.unreadable:
         log.warning("Skipped %d files that could not be opened", report.unreadable)
+    if check:
+        check(report)
+    _publish(staged)
     return report
 
 
 def index_tree(
-    spark: SparkSession, root: FileTree | str, collection: Collection, encoder: Encoder, chunking: Chunking = Chunking()
+    spark: SparkSession, root: FileTree | str, collection: Collection, encoder: Encoder, **options: Any
 ) -> IndexReport:
-    """Index every file below a root that has a dot in its name. Invalid bytes are dropped; the file is kept."""
+    """Index every file below a root that has a dot in its name, with the options of :func:`index_texts`.
+
+    Invalid bytes are dropped and the file is kept.
+    """
     texts = tree_texts(open_tree(spark, root))
-    return replace(index_texts(texts, collection, encoder, chunking), skipped=unreadable(texts))
+    return replace(index_texts(texts, collection, encoder, **options), skipped=unreadable(texts))
 
 
-def index_store(
-    stored: DataFrame, collection: Collection, encoder: Encoder, chunking: Chunking = Chunking()
-) -> IndexReport:
-    """Index the newest stored version of every file."""
+def index_store(stored: DataFrame, collection: Collection, encoder: Encoder, **options: Any) -> IndexReport:
+    """Index the newest stored version of every file, with the options of :func:`index_texts`."""
     versions = stored.where(F.isnotnull("file_path"))
     newest = last_per_group(versions, ["file_path"], ["kafka_timestamp", "processed_at", "content"])
-    return index_texts(as_texts(newest), collection, encoder, chunking)
+    return index_texts(as_texts(newest), collection, encoder, **options)
 
 
 def as_texts(documents: DataFrame) -> DataFrame:
@@ -80,17 +93,14 @@ def as_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("file_path as doc_path", "filename as source", "content as text")
 
 
-def reembed(chunks: DataFrame, collection: Collection, encoder: Encoder) -> int:
-    """Save existing chunks with vectors from another encoder. Returns their number."""
-    embedded = chunks.withColumn("embedding", embed(F.col("chunk_text"), encoder))
-    return _publish(collection.stage(embedded, encoder.space))
+def reembed(chunks: DataFrame, collection: Collection, encoder: Encoder) -> None:
+    """Save existing chunks with their text and metadata, but with vectors from another encoder."""
+    _publish(collection.stage(chunks.withColumn("embedding", embed(F.col("chunk_text"), encoder)), encoder.space))
 
 
-def _publish(staged: Snapshot) -> int:
+def _publish(staged: Snapshot) -> None:
     """Commit a new version, except that an empty one never replaces a collection that exists."""
-    chunk_count = staged.added_count(CHUNKS)
-    if chunk_count or staged.number == 0:
+    if staged.added_count(CHUNKS) or staged.number == 0:
         staged.commit()
     else:
         log.warning("There are no chunks, so %s stays as it is", staged.root)
-    return chunk_count

@@ -48,5 +48,5 @@ def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES, recent_onl
 
 
 def compact(spark: SparkSession, store_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
-    """Compact a whole store that no ingest is writing to. The old files stay, as ``Snapshot.unused_folders``."""
+    """Compact a whole store that no ingest is writing to. The old files stay, as ``Snapshot.unused_paths``."""
     return compacted(Snapshot.latest(spark, store_dir), target_bytes).commit()

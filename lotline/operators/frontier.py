@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.frames import stack
+from lotline.functions.frames import stack, with_costly_columns
 from lotline.operators.ordered import top_per_group
 from lotline.operators.responses import NOT_FOUND, is_payload, listed_ids, with_outcome
 
@@ -37,7 +37,8 @@ def pending_ids(known: DataFrame, pages: DataFrame, ads: DataFrame) -> DataFrame
 
 def first_payloads(responses: DataFrame) -> DataFrame:
     """Each ad's earliest usable body as ``raw_json``. Of two that came at once, the smaller text wins."""
-    usable = responses.where(is_payload()).select("list_id", "fetched_at", F.col("body").alias("raw_json"))
+    judged = with_costly_columns(responses, {"is_usable": is_payload()})
+    usable = judged.where("is_usable").select("list_id", "fetched_at", F.col("body").alias("raw_json"))
     return top_per_group(usable, ["list_id"], ["fetched_at", "raw_json"], 1).select("list_id", "raw_json")
 
 

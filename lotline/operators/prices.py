@@ -21,7 +21,7 @@ from lotline.operators.lookup import Lookup
 from lotline.operators.messages import VERSION_ORDER
 from lotline.operators.ordered import exact_quantiles, in_range_blocks, last_per_group, running_max, with_preceding
 from lotline.schemas import METADATA
-from lotline.sources.scratch import cached
+from lotline.sources.scratch import cached, materialize
 
 
 def _priced(listings: DataFrame, district: Column) -> DataFrame:
@@ -79,27 +79,24 @@ def clipped_prices(listings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Each district's typical price per square metre, after removing outliers on a log scale until none is left.
 
     What a district keeps is always one interval of values, so a pass needs only one small row per district. Each
-    pass is one aggregation over the cached values of the districts that still have outliers.
+    pass is one aggregation over the saved values of the districts that still have outliers.
     """
     finite = listings.where(is_positive_and_finite(F.col("price")))
-    priced = _priced(finite, sole_district_number(F.col("location"))).select("district", "per_m2")
+    values = materialize(_priced(finite, sole_district_number(F.col("location"))).select("district", "per_m2"))
 
     def is_kept(per_m2: str) -> Column:
         return F.abs(F.ln(per_m2) - F.col("mean")) <= deviations * F.col("deviation") + 1e-9
 
     was_kept = F.col("per_m2").between(F.col("min_per_m2"), F.col("max_per_m2"))
     is_settled = is_kept("min_per_m2") & is_kept("max_per_m2")
-    passes = []
-    with cached(priced) as values:
-        kept = values
-        for removals in count():
-            unsettled = Observation()
-            spreads = Lookup.of(_spread_of(kept).observe(unsettled, F.count_if(~is_settled).alias("districts")))
-            passes.append(spreads.rows.withColumn("rounds", F.lit(removals)))
-            if not unsettled.get["districts"]:
-                break
-            candidates = spreads.where(~is_settled).attach_to(values, "district")
-            kept = candidates.where(was_kept & is_kept("per_m2"))
+    passes, kept = [], values
+    for removals in count():
+        unsettled = Observation()
+        spreads = Lookup.of(_spread_of(kept).observe(unsettled, F.count_if(~is_settled).alias("districts")))
+        passes.append(spreads.rows.withColumn("rounds", F.lit(removals)))
+        if not unsettled.get["districts"]:
+            break
+        kept = spreads.where(~is_settled).attach_to(values, "district").where(was_kept & is_kept("per_m2"))
     return (
         stack(*passes)
         .groupBy("district")

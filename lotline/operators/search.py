@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -25,6 +25,7 @@ CHUNK_KEY = ["doc_path", "chunk_id"]
 BROADCAST_QUESTIONS = 4096
 BROADCAST_HITS = 100_000
 TILE_ROWS = 16_384
+_TILED_ROWS_PER_TASK = 16 * TILE_ROWS
 
 
 def nearest_chunks(
@@ -107,17 +108,25 @@ def _wanted_by_any(questions: pa.Table, search: Search) -> Column:
 
 
 def _in_tiles(questions: DataFrame, chunks: DataFrame, search: Search, schema: StructType) -> DataFrame:
-    """Cut each cell's questions and chunks into bands, and give every task one band of each. No cell is too large."""
+    """Cut each cell's questions and chunks into bands of bounded size. A tile is one band of each."""
     visits = questions.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
-    grid = Lookup.of(_bands(visits, "question_bands").join(_bands(chunks, "chunk_bands"), "cell"))
+    sizes = _bands(visits, "question").join(_bands(chunks, "chunk"), "cell")
+    load = Observation()
+    rows_in_tiles = F.expr("sum(question_rows * chunk_bands + chunk_rows * question_bands)")
+    grid = Lookup.of(sizes.observe(load, F.zeroifnull(rows_in_tiles).alias("rows")))
+    # A tile is small in bytes but long in work, so tasks are sized here rather than left to adaptive coalescing.
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, load.get["rows"] // _TILED_ROWS_PER_TASK)
+    tile = ["cell", "question_band", "chunk_band"]
 
-    def tiled(rows: DataFrame, own: str, other: str, key: Sequence[str]) -> DataFrame:
+    def tiled(rows: DataFrame, own: str, other: str, key: Sequence[str]) -> GroupedData:
         return (
             grid.attach_to(rows, "cell")
             .withColumn(f"{own}_band", F.pmod(F.xxhash64(*key), F.col(f"{own}_bands")))
             .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
+            # Fresh aliases keep the two sides apart when they come from the same table.
             .select(*(F.col(name).alias(name) for name in [*rows.columns, "question_band", "chunk_band"]))
             .repartition(tasks, *tile)
+            .groupBy(*tile)
         )
 
     def score(asked: pa.Table, offered: pa.Table) -> pa.Table:
@@ -125,12 +134,10 @@ def _in_tiles(questions: DataFrame, chunks: DataFrame, search: Search, schema: S
             return pa.table({})
         return Scorer(asked, search).contenders(offered.drop_columns(["question_band", "chunk_band"]))
 
-    tile = ["cell", "question_band", "chunk_band"]
-    # A tile is small in bytes but long in work, so the number of tasks is fixed rather than left to coalescing.
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = tiled(visits, "question", "chunk", ["question_id"]).groupBy(*tile)
-    return left.cogroup(tiled(chunks, "chunk", "question", CHUNK_KEY).groupBy(*tile)).applyInArrow(score, schema)
+    asked, offered = tiled(visits, "question", "chunk", ["question_id"]), tiled(chunks, "chunk", "question", CHUNK_KEY)
+    return asked.cogroup(offered).applyInArrow(score, schema)
 
 
-def _bands(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+def _bands(rows: DataFrame, side: str) -> DataFrame:
+    count = F.count("*")
+    return rows.groupBy("cell").agg(count.alias(f"{side}_rows"), F.ceil(count / TILE_ROWS).alias(f"{side}_bands"))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.frames import stack
 from lotline.functions.text import text_size
 from lotline.jobs.answer import embed_all
-from lotline.jobs.index import embedded_chunks, index_store, index_tree, read_corpus
+from lotline.jobs.index import index_store, index_tree, read_corpus
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.operators import chunking, corpus
 from lotline.operators.search import vector_states
-from lotline.plans.inputs import GIVEN_SPACE, listing_tree, new_collection
-from lotline.plans.rehearsal import play, topic_deliveries
+from lotline.plans.inputs import GIVEN_SPACE, TREE_ROOT_NAME, listing_tree, new_collection
+from lotline.plans.rehearsal import PlannedStop, play, stop_now, topic_deliveries
+from lotline.schemas import FILE, no_rows
+from lotline.sources.file_tree import TableTree
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table
 from lotline.streaming.index_updates import start_index_updates
@@ -71,10 +75,10 @@ def replace_vector_index(spark: SparkSession, data_dir: str, encoder: Encoder =
         return per_document.agg(F.count("*").alias("chunk_count"), F.sum(text_size("chunk_text")).alias("total_size"))
 
     collection.save(read_table(spark, data_dir, "indexed_chunks"), GIVEN_SPACE)
-    index_tree(spark, scratch_folder(spark, "empty-corpus"), collection, encoder)
+    index_tree(spark, TableTree(no_rows(spark, FILE), TREE_ROOT_NAME), collection, encoder)
     after_empty = as_read("empty")
-    # The latest moment for a stop: every file of the new version is written, but it is not committed.
-    collection.stage(embedded_chunks(_texts(spark, data_dir), encoder), encoder.space)
+    with suppress(PlannedStop):
+        index_tree(spark, listing_tree(spark, data_dir), collection, encoder, check=stop_now)
     after_stopped = as_read("stopped")
     index_tree(spark, listing_tree(spark, data_dir), collection, encoder)
     return stack(after_empty, after_stopped, as_read("rebuilt"))

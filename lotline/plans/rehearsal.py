@@ -19,12 +19,17 @@ class PlannedStop(Exception):
     """Stops a job on purpose, to rehearse its recovery."""
 
 
+def stop_now(progress: object) -> None:
+    """A callback that stops the job which calls it."""
+    raise PlannedStop(f"Planned stop at {progress}")
+
+
 def stop_after(last: int) -> Callable[[int], None]:
     """A callback for a job's saves or batches that stops the job once number ``last`` is written."""
 
     def stop(number: int) -> None:
         if number >= last:
-            raise PlannedStop(f"Planned stop after number {number}")
+            stop_now(number)
 
     return stop
 

@@ -20,7 +20,7 @@ from lotline.operators.scoring import Search
 from lotline.operators.search import nearest_chunks
 from lotline.plans.inputs import GIVEN_SPACE, given_chunks, given_collection, listing_tree, new_collection, tables
 from lotline.plans.rehearsal import deliveries, play
-from lotline.sources.scratch import scratch_folder
+from lotline.sources.scratch import materialize, scratch_folder
 from lotline.sources.tables import read_table, spread
 from lotline.streaming.answering import start_answering
 
@@ -96,7 +96,7 @@ def reembed_and_search(spark: SparkSession, data_dir: str, encoder: Encoder = ST
     collection = new_collection(spark)
     reembed(spread(chunks), collection, encoder)
     opened = collection.open(spark, encoder.space)
-    embedded = with_question_vectors(questions, encoder)
+    embedded = materialize(with_question_vectors(questions, encoder))
     return nearest_chunks(embedded, opened.chunks, opened.space.size, Search(filtered=True))
 
 

@@ -85,9 +85,10 @@ def require_space(snapshot: Snapshot, space: VectorSpace) -> None:
 def with_replaced_documents(snapshot: Snapshot, paths: DataFrame, chunks: DataFrame) -> Snapshot:
     """Void all earlier chunks of these ``doc_path`` values and add their new ones. Other documents are not touched."""
     revision = F.lit(snapshot.number + 1)
+    additions = {CHUNKS: chunks.withColumn("revision", revision)}
     if snapshot.parts_of(CHUNKS):
-        snapshot = snapshot.append(REPLACED, paths.withColumn("replaced_in", revision)).fold(REPLACED)
-    snapshot = snapshot.append(CHUNKS, chunks.withColumn("revision", revision))
+        additions[REPLACED] = paths.withColumn("replaced_in", revision)
+    snapshot = snapshot.append_all(additions).fold(REPLACED)
     return snapshot.fold(CHUNKS, lambda rows: _current(rows, snapshot))
 
 

@@ -50,6 +50,9 @@ class Location:
         found = self._fs.globStatus(self._path)
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def set_modified(self, millis: int) -> None:
+        self._fs.setTimes(self._path, millis, -1)
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

@@ -146,12 +146,13 @@ class Snapshot:
             return self
         return settled.append(table, tidy(recent.read(table)))
 
-    def unused_folders(self) -> list[str]:
-        """Parts that were replaced or never committed, for a retention job to remove while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """Old commits, and parts that were replaced or never committed. They may be removed while no job is running."""
         live = {part.name for parts in self.parts.values() for part in parts}
         patterns = (f"{self.root}/*/part=*", f"{self.root}/*/*=*/part=*")
-        found = (folder for pattern in patterns for folder in Location(self.spark, pattern).matches())
-        return [folder for folder in found if folder.rpartition("=")[2] not in live]
+        folders = (folder for pattern in patterns for folder in Location(self.spark, pattern).matches())
+        old_commits = Location(self.spark, f"{self.root}/_commits/*.json").matches()[:-1]
+        return [*(folder for folder in folders if folder.rpartition("=")[2] not in live), *old_commits]
 
     def _uncommitted(self, table: Table) -> list[Part]:
         return [part for part in self.parts_of(table) if part.commit > self.number]

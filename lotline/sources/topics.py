@@ -6,6 +6,8 @@ Both kinds give records with the columns of ``schemas.MESSAGE``, so no job depen
 from __future__ import annotations
 
 import json
+import posixpath
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -105,9 +107,16 @@ class FolderTopic:
         writer.options(**SMALL_ROW_GROUPS).parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def append_segments(self, records: DataFrame) -> None:
-        """Add records in the fewest files that keep to ``segment_size``, by their ``sequence`` in their partition."""
+        """Add a backlog in the fewest files that keep to ``segment_size``, dated so that streams take them in order.
+
+        ``sequence`` must number each partition's records from 0.
+        """
+        folder, started = f"{self.path}/{uuid.uuid4().hex}", time.time_ns() // 1_000_000
         segmented = records.select(*schemas.MESSAGE, F.expr(f"sequence div {self.segment_size}").alias("segment"))
-        segmented.repartition("segment").write.partitionBy("segment").parquet(f"{self.path}/{uuid.uuid4().hex}")
+        segmented.repartition("segment").write.options(**SMALL_ROW_GROUPS).partitionBy("segment").parquet(folder)
+        for path in Location(records.sparkSession, f"{folder}/segment=*/*.parquet").matches():
+            segment = posixpath.dirname(path).rpartition("=")[2]
+            Location(records.sparkSession, path).set_modified(started + int(segment))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():

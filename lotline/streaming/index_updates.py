@@ -15,7 +15,7 @@ from lotline.operators.messages import VERSION_ORDER, file_versions
 from lotline.operators.ordered import last_per_group
 from lotline.schemas import MESSAGE
 from lotline.sources.collection import Collection, require_space, space_of, with_replaced_documents, with_space
-from lotline.sources.scratch import cached
+from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import Snapshot, Table
 from lotline.sources.tables import spread
 from lotline.streaming.batches import Schedule, start_batches
@@ -53,10 +53,10 @@ def start_index_updates(
     def step(index: Snapshot, batch: DataFrame, _: int) -> Snapshot:
         require_space(index, encoder.space)
         versions = file_versions(spread(batch)).select("file_path", "filename", "content", *VERSION_ORDER)
-        with cached(_newest(versions).withColumn("digest", digest("content"))) as arrived:
-            indexed = Lookup.of(arrived.select("file_path")).select_from(index.read(INDEXED_VERSIONS), "file_path")
-            changed = as_texts(changed_documents(arrived, indexed))
-            index = with_replaced_documents(index, changed, embedded_chunks(changed, encoder, chunking))
-            return index.append(INDEXED_VERSIONS, arrived).fold(INDEXED_VERSIONS)
+        arrived = materialize(_newest(versions).withColumn("digest", digest("content")))
+        indexed = Lookup.of(arrived.select("file_path")).select_from(index.read(INDEXED_VERSIONS), "file_path")
+        changed = as_texts(changed_documents(spread(arrived), indexed))
+        index = index.append(INDEXED_VERSIONS, arrived).fold(INDEXED_VERSIONS)
+        return with_replaced_documents(index, changed, embedded_chunks(changed, encoder, chunking))
 
     return start_batches(messages, collection.path, step, schedule)

@@ -39,6 +39,14 @@ def batch_intake(decoded: DataFrame) -> DataFrame:
     )
 
 
+def latest_report(spark: SparkSession, store_dir: str) -> list[DataFrame]:
+    """The totals, the ranked domains and the samples of the reported batch with the highest number."""
+    store = Snapshot.latest(spark, store_dir)
+    is_latest = F.col("batch_id") == store.read(BATCH_TOTALS).agg(F.max("batch_id")).first()[0]
+    tables = store.read(BATCH_TOTALS), store.read(BATCH_DOMAINS).orderBy("rank"), store.read(BATCH_SAMPLES)
+    return [rows.where(is_latest) for rows in tables]
+
+
 def combined_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row that sums up all saved reports. It does not depend on where the batches were cut."""
     domains = Snapshot.latest(spark, store_dir).read(BATCH_DOMAINS)

@@ -28,12 +28,14 @@ def test_from_files_to_answers(spark, tmp_path, run):
     pq.write_table(arrow_table(schemas.ASKED, [(1, "căn hộ", "quận 9", None)]), tmp_path / "questions")
     run("publish --root @files --topic @topic")
     run("ingest --topic @topic --store @store --checkpoint @checkpoint --drain")
-    assert len(run("compact --store @store").splitlines()) == 2
+    assert "b/2.txt" in run("report --store @store")
+    assert run("compact --store @store").count("part=000001") == 2
     run("index --store @store --collections @collections --cell-index @cells")
+    run("update-index --topic @topic --checkpoint @live-checkpoint --drain --collections @collections --name live")
     run("answer --collections @collections --cell-index @cells --questions @questions --filtered --out @answers")
     [(sources, answer)] = tuples(read_answers(spark, str(tmp_path / "answers")), "sources", "answer")
     assert sources == ["a/1.txt"]
-    assert run("ask 'căn hộ' --location 'quận 9' --collections @collections") == answer
+    assert run("ask 'căn hộ' --location 'quận 9' --collections @collections --name live") == answer
     assert run("ask 'căn hộ' --max-price 1e9 --collections @collections") == NO_MATCHING_DATA
 
 

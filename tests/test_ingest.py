@@ -110,7 +110,9 @@ def test_the_rate_cap_delays_messages_without_losing_any(spark, site):
     site.topic.append_segments(with_sequence(frame(spark, schemas.MESSAGE, backlog)))
     site.ingest(max_rate=1, record_intake=True)
     busy, quiet = tuples(reports.combined_intake(spark, site.store_dir))
-    assert busy == (0, 23, 23, 22**3, 10) and quiet[:4] == (1, 7, 0, 6)
+    assert (busy, quiet) == ((0, 23, 23, 22**3, 10), (1, 7, 0, 6, 7))
+    intake = site.store().read(reports.BATCH_INTAKE).where("msg_partition = 0")
+    assert tuples(intake, "batch_id", "last_offset") == [(0, 9**3), (1, 19**3), (2, 22**3)]
     assert site.stored() == [offset**3 for offset in range(23)]
 
 

@@ -32,7 +32,8 @@ def test_writes_are_invisible_until_committed(spark, latest):
     draft.commit()
     assert tuples(latest().read(NUMBERS)) == [(10,), (11,)]
     assert tuples(first.read(NUMBERS)) == [(0,), (1,)]
-    assert [Path(folder).name for folder in latest().unused_folders()] == [f"part={first.parts_of(NUMBERS)[0].name}"]
+    unused = [Path(path).name for path in latest().unused_paths()]
+    assert unused == [f"part={first.parts_of(NUMBERS)[0].name}", "000000000001.json"]
 
 
 def test_a_second_writer_fails_instead_of_overwriting(spark, latest):
