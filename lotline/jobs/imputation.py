@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import FeatureHasher, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.util import MLWritable
@@ -32,7 +31,8 @@ log = logging.getLogger(__name__)
 _PRICE_FITS = 3
 # In a refit, a listing whose price is off by this much on the log scale counts half.
 _TYPICAL_LOG_ERROR = 0.25
-_HASHED_FEATURES = 128
+_AREA_BANDS = 16
+_DISTRICT_SLOTS = 32
 _MOST_DISTRICTS = 1000
 
 
@@ -49,26 +49,25 @@ def _role(is_known: Column, otherwise: str) -> Column:
     return F.when(is_known, F.when(is_test, "test").otherwise("train")).otherwise(otherwise)
 
 
-def _with_direction(listings: DataFrame, size: int) -> DataFrame:
-    """Add the embedding at length 1, or zeros if it is unusable."""
-    vector = F.when(is_usable(F.col("embedding"), size), F.col("embedding")).otherwise(F.array_repeat(F.lit(0.0), size))
-    scale = Normalizer(inputCol="vector", outputCol="direction")
-    return scale.transform(listings.withColumn("vector", array_to_vector(vector)))
+def _with_features(listings: DataFrame, size: int, *extra: Column) -> DataFrame:
+    """Add ``features``: the embedding at length 1, or zeros if it is unusable, followed by the ``extra`` arrays."""
+    vector = F.col("embedding").cast("array<double>")
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    scaled = F.zip_with(vector, F.array_repeat(length, size), lambda value, divisor: value / divisor)
+    direction = F.when(is_usable(F.col("embedding"), size), scaled).otherwise(F.array_repeat(F.lit(0.0), size))
+    return listings.withColumn("features", array_to_vector(F.concat(direction, *extra)))
+
+
+def _one_hot(slot: Column, slots: int) -> Column:
+    return F.array_insert(F.array_repeat(F.lit(0.0), slots - 1), (slot + 1).cast("int"), F.lit(1.0))
 
 
 def _with_price_features(listings: DataFrame, size: int) -> DataFrame:
     """Areas enter in bands as well as on a log scale, so that misread ones such as 5 m² do not bend the trend."""
     log_area = F.zeroifnull(F.ln("area"))
-    described = _with_direction(listings, size).withColumns(
-        {
-            "log_area": log_area,
-            "area_band": F.floor(log_area * 2).cast("string"),
-            "district_name": F.coalesce(district_number(F.col("location")).cast("string"), F.lit("")),
-        }
-    )
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=["area_band", "district_name"], outputCol="groups")
-    assembler = VectorAssembler(inputCols=["log_area", "groups", "direction"], outputCol="features")
-    return assembler.transform(hasher.transform(described).withMetadata("direction", {"ml_attr": {"num_attrs": size}}))
+    area_band = _one_hot(F.least(F.floor(log_area * 2), F.lit(_AREA_BANDS - 1)), _AREA_BANDS)
+    district_slot = F.coalesce(district_number(F.col("location")) % _DISTRICT_SLOTS, F.lit(_DISTRICT_SLOTS))
+    return _with_features(listings, size, F.array(log_area), area_band, _one_hot(district_slot, _DISTRICT_SLOTS + 1))
 
 
 def _save(collection: OpenCollection, folder: str, model: MLWritable, **properties: object) -> None:
@@ -137,14 +136,13 @@ def estimate_prices(collection: OpenCollection, model_dir: str) -> Imputation:
 
     size = collection.space.size
     model = PriceModel(_fit_log_price(train, size, count), size, lowest, highest)
-    estimated = model.apply(listings)
     guesses = {"model": F.col("estimated_price"), "baseline": F.lit(median)}
     misses = {name: F.abs(F.ln(guess) - F.ln("price")) for name, guess in guesses.items()}
     medians = (F.percentile_approx(miss, 0.5).alias(name) for name, miss in misses.items())
-    errors = estimated.where(F.col("role") == "test").agg(*medians).first().asDict()
+    errors = model.apply(listings.where(F.col("role") == "test")).agg(*medians).first().asDict()
     _save(collection, model_dir, model.regression, price_range=[lowest, highest], errors=errors)
     log.info("Median log error of prices on test listings: %s", errors)
-    return Imputation(estimated, errors)
+    return Imputation(model.apply(listings), errors)
 
 
 @dataclass(frozen=True)
@@ -163,7 +161,7 @@ class DistrictModel:
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_district`` from ``embedding``."""
-        predicted = self.classifier.transform(_with_direction(listings, self.size))
+        predicted = self.classifier.transform(_with_features(listings, self.size))
         district = F.get(F.lit(self.districts), F.col("prediction").cast("int")).cast("bigint")
         return predicted.select(*listings.columns, district.alias("predicted_district"))
 
@@ -184,12 +182,11 @@ def infer_districts(collection: OpenCollection, model_dir: str) -> Imputation:
         return Imputation(listings.withColumn("predicted_district", F.lit(None).cast("bigint")), {})
 
     examples = train.withColumn("label", F.array_position(F.lit(districts), F.col("district")) - 1).where("label >= 0")
-    learner = NaiveBayes(modelType="gaussian", featuresCol="direction", probabilityCol="", rawPredictionCol="")
-    model = DistrictModel(learner.fit(_with_direction(examples, size)), size, districts)
-    predicted = model.apply(listings)
+    learner = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="")
+    model = DistrictModel(learner.fit(_with_features(examples, size)), size, districts)
     guesses = {"model": F.col("predicted_district"), "baseline": F.lit(districts[0])}
     misses = (F.avg((guess != F.col("district")).cast("int")).alias(name) for name, guess in guesses.items())
-    errors = predicted.where(F.col("role") == "test").agg(*misses).first().asDict()
+    errors = model.apply(listings.where(F.col("role") == "test")).agg(*misses).first().asDict()
     _save(collection, model_dir, model.classifier, districts=districts, errors=errors)
     log.info("Share of wrong districts on test listings: %s", errors)
-    return Imputation(predicted, errors)
+    return Imputation(model.apply(listings), errors)

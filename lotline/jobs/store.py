@@ -13,6 +13,8 @@ from lotline.sources.document_store import DOCUMENTS, QUARANTINE, for_quarantine
 from lotline.sources.snapshots import Snapshot
 
 TARGET_FILE_BYTES = 128 << 20
+# Copies compress to almost nothing, so bytes alone would not limit the work of one task.
+_MOST_ROWS_PER_FILE = 2_000_000
 
 
 def backfill(
@@ -36,8 +38,9 @@ def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES, recent_onl
     if not recent.parts_of(DOCUMENTS):
         return store
     rows = rows_in_files(recent)
-    files = rows.select("domain", "data_file", "file_bytes").distinct()
-    file_count = F.least(F.count("*"), F.ceil(F.sum("file_bytes") / target_bytes)).alias("file_count")
+    files = rows.groupBy("domain", "data_file", "file_bytes").agg(F.count("*").alias("rows"))
+    needed = F.ceil(F.greatest(F.sum("file_bytes") / target_bytes, F.sum("rows") / _MOST_ROWS_PER_FILE))
+    file_count = F.least(F.count("*"), needed).alias("file_count")
     planned = Observation()
     large_domains = files.groupBy("domain").agg(file_count).where(F.col("file_count") > 1)
     plan = Lookup.of(large_domains.observe(planned, F.zeroifnull(F.sum("file_count")).alias("files")))

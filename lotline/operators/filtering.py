@@ -1,7 +1,7 @@
 """What a whole log of questions' filters let through, without pairing questions with listings.
 
-Within a scope, a price cap admits everything cheaper. So questions and listings are sorted into one sequence by
-price, and each question reads its result off what precedes it.
+Within a scope, a price cap admits everything cheaper. So the distinct filters and the listings are sorted into one
+sequence by price, each filter reads its result off what precedes it, and the questions then look theirs up.
 """
 
 from __future__ import annotations
@@ -44,13 +44,20 @@ def in_scopes(listings: DataFrame) -> DataFrame:
 
 
 def _price_order() -> list[Column]:
-    """A question follows the listings at its cap. One without a cap follows all, even those without a price."""
-    return [F.asc_nulls_last("level"), F.asc_nulls_first("question_id")]
+    """A filter follows the listings at its cap. One without a cap follows all, even those without a price."""
+    return [F.asc_nulls_last("level"), F.asc_nulls_first("is_filter")]
 
 
 def _along_prices(supply: DataFrame, questions: DataFrame) -> DataFrame:
-    sequence = stack(supply.withColumn("level", F.col("price")), questions.withColumnRenamed("cap", "level"))
-    return in_range_blocks(sequence, "scope", *_price_order())
+    filters = questions.select(*filter_columns()).distinct().selectExpr("scope", "cap as level", "true as is_filter")
+    return in_range_blocks(stack(supply.withColumn("level", F.col("price")), filters), "scope", *_price_order())
+
+
+def _per_question(questions: DataFrame, sequence: DataFrame, *results: Column | str) -> DataFrame:
+    """Give every question the results at its filter's place. As a join key, a cap that is off is 0 again."""
+    per_filter = Lookup.of(sequence.where("is_filter").select("scope", F.zeroifnull("level").alias("cap"), *results))
+    asked = question_filters(questions).fillna({"cap": 0})
+    return per_filter.attach_to(asked, ["scope", "cap"]).drop("scope", "cap")
 
 
 def passing_counts(questions: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -61,8 +68,8 @@ def passing_counts(questions: DataFrame, chunks: DataFrame) -> DataFrame:
         "min_price": running_min("price"),
         "top_price": running_max("price"),
     }
-    totals = with_preceding(_along_prices(supply, question_filters(questions)), ["scope"], _price_order(), **results)
-    return totals.where(F.isnotnull("question_id")).select("question_id", *results)
+    totals = with_preceding(_along_prices(supply, questions), ["scope"], _price_order(), **results)
+    return _per_question(questions, totals, *results)
 
 
 def best_value(questions: DataFrame, chunks: DataFrame, count: int = 5) -> DataFrame:
@@ -71,14 +78,10 @@ def best_value(questions: DataFrame, chunks: DataFrame, count: int = 5) -> DataF
     offer = F.struct((F.col("price") / F.col("area")).alias("price_per_m2"), "doc_path", "price", "area")
     offers = in_scopes(listings).select("scope", "price", offer.alias("offer"))
     supply = top_per_group(offers, ["scope", "price"], ["offer"], count).drop("rank")
-    sequence = _along_prices(supply, question_filters(questions))
-    return (
-        with_smallest_preceding(sequence, ["scope"], _price_order(), "offer", count, "shortlist")
-        .where(F.isnotnull("question_id"))
-        .select("question_id", F.posexplode("shortlist").alias("place", "offer"))
-        .withColumn("rank", F.col("place") + 1)
-        .select("question_id", "rank", "offer.doc_path", "offer.price", "offer.area", "offer.price_per_m2")
-    )
+    sequence = _along_prices(supply, questions)
+    sequence = with_smallest_preceding(sequence, ["scope"], _price_order(), "offer", count, "top")
+    ranked = sequence.select("*", F.posexplode("top").alias("place", "best")).withColumn("rank", F.col("place") + 1)
+    return _per_question(questions, ranked, "rank", "best.doc_path", "best.price", "best.area", "best.price_per_m2")
 
 
 def unmet_demand(questions: DataFrame, chunks: DataFrame) -> DataFrame:
