@@ -12,7 +12,7 @@ from lotline.jobs.cell_index import open_cell_index
 from lotline.models.encoders import Encoder
 from lotline.models.generators import Generator
 from lotline.operators.answers import SHOWN, answers, prompts
-from lotline.operators.inference import embed
+from lotline.operators.inference import with_embedding
 from lotline.operators.scoring import Search
 from lotline.operators.search import nearest_chunks
 from lotline.sources.collection import Collection, with_space
@@ -79,7 +79,7 @@ class Adviser:
 
 
 def with_question_vectors(questions: DataFrame, encoder: Encoder) -> DataFrame:
-    return questions.withColumn("embedding", embed(F.col("question"), encoder))
+    return with_embedding(questions, "question", encoder)
 
 
 def answer_all(collection: Collection, questions: DataFrame, settings: Answering, answers_dir: str) -> DataFrame:

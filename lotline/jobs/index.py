@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotline.models.encoders import Encoder
 from lotline.operators.chunking import Chunking, chunk_documents
 from lotline.operators.corpus import readable, tree_texts, unreadable, with_listing_metadata
-from lotline.operators.inference import embed
+from lotline.operators.inference import with_embedding
 from lotline.operators.ordered import last_per_group
 from lotline.sources.collection import CHUNKS, Collection
 from lotline.sources.file_tree import FileTree, open_tree
@@ -41,9 +41,9 @@ def read_corpus(spark: SparkSession, root: FileTree | str) -> DataFrame:
 
 
 def embedded_chunks(texts: DataFrame, encoder: Encoder, chunking: Chunking = Chunking()) -> DataFrame:
-    """From ``doc_path``, ``source`` and ``text`` to chunks with metadata and vectors, without a shuffle."""
+    """From ``doc_path``, ``source`` and ``text`` to chunks with metadata and vectors. This needs no shuffle."""
     chunks = chunk_documents(with_listing_metadata(texts), chunking)
-    return chunks.withColumn("embedding", embed(F.col("chunk_text"), encoder))
+    return with_embedding(chunks, "chunk_text", encoder)
 
 
 def index_texts(
@@ -95,7 +95,7 @@ def as_texts(documents: DataFrame) -> DataFrame:
 
 def reembed(chunks: DataFrame, collection: Collection, encoder: Encoder) -> None:
     """Save existing chunks with their text and metadata, but with vectors from another encoder."""
-    _publish(collection.stage(chunks.withColumn("embedding", embed(F.col("chunk_text"), encoder)), encoder.space))
+    _publish(collection.stage(with_embedding(chunks, "chunk_text", encoder), encoder.space))
 
 
 def _publish(staged: Snapshot) -> None:

@@ -26,9 +26,12 @@ class VectorSpace:
 
 @dataclass(frozen=True)
 class Encoder:
+    """Set ``tasks`` for a slow model: the texts are then dealt out evenly first, even the chunks of one long file."""
+
     space: VectorSpace
     load: Callable[[], Encode]
     batch_size: int = 64
+    tasks: int | None = None
 
 
 def token_count_encoder(size: int = 64) -> Encoder:

@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.models.encoders import Encoder
@@ -35,6 +35,12 @@ def embed(text: Column, encoder: Encoder) -> Column:
     return embed_texts(F.coalesce(text, F.lit("")))
 
 
+def with_embedding(rows: DataFrame, text: str, encoder: Encoder) -> DataFrame:
+    """Add or replace ``embedding`` with the vector of the named column."""
+    dealt = rows.drop("embedding").repartition(encoder.tasks) if encoder.tasks else rows
+    return dealt.withColumn("embedding", embed(F.col(text), encoder))
+
+
 def generate(prompt: Column, generator: Generator) -> Column:
     """The reply to each prompt. A null prompt gives null and never reaches the model."""
 

@@ -59,8 +59,8 @@ def resume_crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
     state_dir = _starting_state(spark, data_dir)
     crawl.collect_ids(state_dir, pages)
     with suppress(PlannedStop):
-        crawl.store_details(state_dir, details, saves=2, after_save=stop_after(0))
-    return _with_is_new(crawl.store_details(state_dir, details, saves=2).ads, ads)
+        crawl.store_details(state_dir, details, saves=3, after_save=stop_after(0))
+    return _with_is_new(crawl.store_details(state_dir, details, saves=3).ads, ads)
 
 
 def stream_merge_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:

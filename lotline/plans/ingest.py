@@ -66,7 +66,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the ingest saves for each micro-batch, combined into one row."""
     ingest = _Ingest.fresh(spark)
-    for delivery in topic_deliveries(read_table(spark, data_dir, "topic_messages")):
+    for delivery in topic_deliveries(read_table(spark, data_dir, "topic_messages"), 3):
         ingest.topic.append(delivery)
         ingest.catch_up(IngestOptions(report=True))
     return reports.combined_report(spark, ingest.store_dir)
@@ -82,6 +82,8 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.catch_up(after_batch=stop_after(1))
     ingest.topic.append(later)
     ingest.catch_up()
+    # One more start finds no new messages and must change nothing.
+    ingest.catch_up()
     return ingest.documents().select("msg_partition", "msg_offset", "domain", "filename", "content_size")
 
 

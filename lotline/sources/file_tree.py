@@ -93,7 +93,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch.column("file_path").to_pylist())
 
 
-def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
+def list_folder(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
     """The name, whether it is a folder, and the size of everything in a folder."""
     if files.type_name != "local":
         for info in files.get_file_info(FileSelector(folder, allow_not_found=True)):
@@ -104,7 +104,8 @@ def _entries(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
         for entry in entries:
             is_folder = entry.is_dir(follow_symlinks=False)
             if is_folder or os.path.isfile(entry) or not os.path.exists(entry):
-                yield entry.name.encode(errors="replace").decode(), is_folder, entry.stat(follow_symlinks=False).st_size
+                name = entry.name.encode(errors="replace").decode()
+                yield name, is_folder, entry.stat(follow_symlinks=False).st_size
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,7 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     listing = (
         {"file_path": posixpath.join(folder, name), "is_folder": is_folder, "size": size}
         for folder in _paths(batches)
-        for name, is_folder, size in _entries(files, posixpath.join(root, folder))
+        for name, is_folder, size in list_folder(files, posixpath.join(root, folder))
     )
     while rows := list(islice(listing, _LISTED_AT_ONCE)):
         yield pa.RecordBatch.from_pylist(rows)

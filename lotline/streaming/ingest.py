@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,8 @@ def _decoded(messages: DataFrame, options: IngestOptions) -> DataFrame:
 
 
 def _with_batch(store: Snapshot, decoded: DataFrame, batch_id: int, options: IngestOptions) -> Snapshot:
-    documents = stamped(accepted(decoded))
+    now = datetime.now(timezone.utc)
+    documents = stamped(accepted(decoded), now)
     if options.drop_resends:
         store, documents = without_resends(store, documents)
     records = batch_report(documents) if options.report and not documents.isEmpty() else {}
@@ -81,5 +83,6 @@ def _with_batch(store: Snapshot, decoded: DataFrame, batch_id: int, options: Ing
         records[BATCH_INTAKE] = batch_intake(decoded)
     if options.quarantine:
         records[QUARANTINE] = for_quarantine(decoded)
-    numbered = {table: rows.withColumn("batch_id", F.lit(batch_id)) for table, rows in records.items()}
-    return reduce(Snapshot.fold, records, store.append_all({DOCUMENTS: for_storage(documents), **numbered}))
+    label = {"batch_id": F.lit(batch_id), "processed_at": F.lit(now)}
+    labelled = {table: rows.withColumns(label) for table, rows in records.items()}
+    return reduce(Snapshot.fold, records, store.append_all({DOCUMENTS: for_storage(documents), **labelled}))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotline.operators.document_stats import combined_size_stats, first_documents, rank_domains, size_stats
 from lotline.sources.snapshots import Snapshot, Table
 
-_BATCH = {"batch_id": "bigint"}
+# Batch numbers start again with each new checkpoint. The time is unique, and is also on the batch's documents.
+_BATCH = {"batch_id": "bigint", "processed_at": "timestamp"}
 _SIZES = {**dict.fromkeys(("doc_count", "min_size", "max_size", "total_size"), "bigint"), "avg_size": "double"}
 
 BATCH_TOTALS = Table("batch_totals", {**_BATCH, **_SIZES})
@@ -40,9 +41,9 @@ def batch_intake(decoded: DataFrame) -> DataFrame:
 
 
 def latest_report(spark: SparkSession, store_dir: str) -> list[DataFrame]:
-    """The totals, the ranked domains and the samples of the reported batch with the highest number."""
+    """The totals, the ranked domains and the samples of the latest batch that had documents."""
     store = Snapshot.latest(spark, store_dir)
-    is_latest = F.col("batch_id") == store.read(BATCH_TOTALS).agg(F.max("batch_id")).first()[0]
+    is_latest = F.col("processed_at") == store.read(BATCH_TOTALS).agg(F.max("processed_at")).scalar()
     tables = store.read(BATCH_TOTALS), store.read(BATCH_DOMAINS).orderBy("rank"), store.read(BATCH_SAMPLES)
     return [rows.where(is_latest) for rows in tables]
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lotline import schemas
@@ -60,6 +61,19 @@ def test_only_a_complete_rebuild_with_chunks_replaces_a_collection(spark, tmp_pa
             collection.open(spark, space)
 
 
+def test_a_build_whose_tasks_all_fail_once_gives_the_same_collection(spark, tmp_path, corpus_dir):
+    def encode(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+        return plain(texts)
+
+    plain, results = ENCODER.load(), []
+    for encoder in (ENCODER, Encoder(ENCODER.space, lambda: encode), Encoder(ENCODER.space, lambda: encode, tasks=3)):
+        report = index_tree(spark, corpus_dir, Collection(str(tmp_path)), encoder)
+        results.append((report.documents, report.chunks, tuples(Collection(str(tmp_path)).open(spark).chunks)))
+    assert results[0] == results[1] == results[2]
+
+
 def test_the_generator_sees_each_prompt_once_and_no_question_without_hits(spark, tmp_path, corpus_dir):
     collection = Collection(str(tmp_path))
     index_tree(spark, corpus_dir, collection, ENCODER)

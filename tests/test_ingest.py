@@ -98,7 +98,9 @@ def test_reports_describe_their_own_batch(site):
     site.send(message(9, "😀", "a/9.txt"))
     site.ingest(report=True)
     store = site.store()
-    assert tuples(store.read(reports.BATCH_TOTALS)) == [(1, 4, 0, 3, 6, 1.5), (2, 1, 1, 1, 1, 1.0)]
+    totals = store.read(reports.BATCH_TOTALS)
+    assert dict(tuples(totals, "processed_at", "doc_count")) == Counter(site.stored("processed_at"))
+    assert tuples(totals.drop("processed_at")) == [(1, 4, 0, 3, 6, 1.5), (2, 1, 1, 1, 1, 1.0)]
     ranking = tuples(store.read(reports.BATCH_DOMAINS), "batch_id", "rank", "domain", "doc_count")
     assert ranking == [(1, 1, "b", 2), (1, 2, "a", 1), (1, 3, "c", 1), (2, 1, "a", 1)]
     samples = tuples(store.read(reports.BATCH_SAMPLES), "batch_id", "filename")

@@ -3,11 +3,13 @@
 import json
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from lotline import schemas
 from lotline.jobs.index import read_corpus
 from lotline.jobs.publish import publish_ads, publish_tree
 from lotline.operators.messages import valid_documents
+from lotline.sources.file_tree import list_folder
 from lotline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support import at, frame, tuples, write_files
 
@@ -60,6 +62,14 @@ def test_the_lenient_reading_repairs_files_and_takes_any_ending(spark, root, cap
     assert "Skipped 1 files" in caplog.text
 
 
+def test_other_file_systems_are_listed_like_a_mounted_disk(tmp_path):
+    write_files(tmp_path, {"_empty.txt": b"", ".b.txt": b"12", "folder/c.txt": b"3"})
+    other = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
+    for files, folder in [(other, tmp_path.name), (LocalFileSystem(), str(tmp_path))]:
+        listed = {name: "folder" if is_folder else size for name, is_folder, size in list_folder(files, folder)}
+        assert listed == {"_empty.txt": 0, ".b.txt": 2, "folder": "folder"}
+
+
 def test_a_missing_root_has_no_files(spark, tmp_path, topic):
     report = publish_tree(spark, str(tmp_path / "missing"), topic)
     assert (report.found, report.queued, topic.read(spark).count()) == (0, 0, 0)
