@@ -113,14 +113,22 @@ def _in_tiles(questions: DataFrame, chunks: DataFrame, search: Search, schema: S
     sizes = _bands(visits, "question").join(_bands(chunks, "chunk"), "cell")
     load = Observation()
     rows_in_tiles = F.expr("sum(question_rows * chunk_bands + chunk_rows * question_bands)")
-    grid = Lookup.of(sizes.observe(load, F.zeroifnull(rows_in_tiles).alias("rows")))
+    grid = Lookup.of(sizes.observe(load, F.zeroifnull(rows_in_tiles).alias("rows"), F.count("*").alias("cells")))
     # A tile is small in bytes but long in work, so tasks are sized here rather than left to adaptive coalescing.
     tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, load.get["rows"] // _TILED_ROWS_PER_TASK)
     tile = ["cell", "question_band", "chunk_band"]
 
+    def with_bands(rows: DataFrame) -> DataFrame:
+        """An exact search has a single cell, whose band counts need no join."""
+        if load.get["cells"] != 1:
+            return grid.attach_to(rows, "cell")
+        only = grid.rows.first()
+        bands = {name: F.lit(only[name]).cast("bigint") for name in ("question_bands", "chunk_bands")}
+        return rows.where(F.col("cell") == only["cell"]).withColumns(bands)
+
     def tiled(rows: DataFrame, own: str, other: str, key: Sequence[str]) -> GroupedData:
         return (
-            grid.attach_to(rows, "cell")
+            with_bands(rows)
             .withColumn(f"{own}_band", F.pmod(F.xxhash64(*key), F.col(f"{own}_bands")))
             .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)))
             # Fresh aliases keep the two sides apart when they come from the same table.

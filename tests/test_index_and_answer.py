@@ -4,6 +4,7 @@ import io
 import json
 import sys
 import urllib.error
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_a_build_whose_tasks_all_fail_once_gives_the_same_collection(spark, tmp_
     assert results[0] == results[1] == results[2]
 
 
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_blank_documents_are_counted_though_they_give_no_chunks(spark, tmp_path, tasks):
+    blank = write_files(tmp_path / "blank", {"x.txt": b" ", "y.txt": b""})
+    report = index_tree(spark, blank, Collection(str(tmp_path)), replace(ENCODER, tasks=tasks))
+    assert (report.documents, report.chunks) == (2, 0)
+
+
 def test_the_generator_sees_each_prompt_once_and_no_question_without_hits(spark, tmp_path, corpus_dir):
     collection = Collection(str(tmp_path))
     index_tree(spark, corpus_dir, collection, ENCODER)

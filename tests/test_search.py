@@ -72,7 +72,7 @@ def test_many_questions_get_the_same_hits_in_tiles(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(search, "BROADCAST_QUESTIONS", 10)
     monkeypatch.setattr(search, "TILE_ROWS", 25)
     result = query(spark, str(tmp_path))
-    assert "FlatMapCoGroupsInArrow" in physical_plan(result)
+    assert "FlatMapCoGroupsInArrow" in physical_plan(result) and "NestedLoopJoin" not in physical_plan(result)
     assert_same_rows(records(result), run_sql(str(tmp_path), statement))
 
 
