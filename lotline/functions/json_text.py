@@ -50,10 +50,6 @@ def is_object_at(parsed: Column | str, path: str) -> Column:
     return json_at(parsed, path, f"struct<{_END}: boolean>").isNotNull()
 
 
-def is_array_at(parsed: Column | str, path: str) -> Column:
-    return json_at(parsed, path, "array<boolean>").isNotNull()
-
-
 def string_at(parsed: Column | str, path: str) -> Column:
     """The text at a path if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(json_at(parsed, path)) == "STRING", json_at(parsed, path, "string"))

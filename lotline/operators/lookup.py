@@ -23,6 +23,8 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
+        if unmeasurable := [name for name, kind in rows.dtypes if "<" in kind or kind == "variant"]:
+            raise TypeError(f"A lookup cannot measure nested columns: {', '.join(unmeasurable)}")
         lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
         row_bytes = sum(lengths, F.lit(8 + 8 * len(rows.columns)))
         measured = Observation()

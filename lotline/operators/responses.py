@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import is_array_at, is_json, is_object_at, json_at, with_parsed_json
+from lotline.functions.json_text import is_json, is_object_at, json_at, with_json_object, with_parsed_json
 
 NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
@@ -43,10 +43,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A good response has no HTTP error and is a JSON object whose ``ads``, if present, is an array.
     """
-    has_no_ads = is_object_at("_page", "$") & json_at("_page", "$.ads").isNull()
-    ids = json_at("_page", "$.ads", "array<struct<list_id: string>>")["list_id"]
-    parsed = with_parsed_json(pages, "_page", F.when(F.col("status") < 400, F.col("body")))
-    return parsed.withColumns({"ids": ids, "is_good": is_array_at("_page", "$.ads") | has_no_ads}).drop("_page")
+    body, ads_type = F.when(F.col("status") < 400, F.col("body")), "array<struct<list_id: string>>"
+    typed = with_json_object(pages, "_typed", body, {"ads": ads_type})
+    # The few pages that do not fit the schema are read again without one, since their other ads still count.
+    parsed = with_parsed_json(typed, "_loose", F.when(F.isnull("_typed.ads"), body))
+    ads = F.coalesce("_typed.ads", json_at("_loose", "$.ads", ads_type))
+    has_no_ads = is_object_at("_loose", "$") & json_at("_loose", "$.ads").isNull()
+    return parsed.withColumns({"ids": ads["list_id"], "is_good": ads.isNotNull() | has_no_ads}).drop("_typed", "_loose")
 
 
 def listed_ids(pages: DataFrame) -> DataFrame:

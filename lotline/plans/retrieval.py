@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.prompts import PROMPT_FRAME
 from lotline.jobs.answer import Answering, answer_all, read_answers, with_question_vectors
-from lotline.jobs.cell_index import build_cell_index, build_segments
+from lotline.jobs.cell_index import build_cell_index, build_segments, open_cell_index
 from lotline.jobs.index import index_tree, reembed
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.models.generators import Generator, digest_generator
@@ -38,8 +38,9 @@ def _exact(spark: SparkSession, data_dir: str, search: Search, details: Sequence
 
 
 def _approximate(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    index = build_cell_index(given_chunks(spark, data_dir), scratch_folder(spark, "cell-index"))
-    return index.search(_questions(spark, data_dir), search)
+    collection, index_dir = given_chunks(spark, data_dir), scratch_folder(spark, "cell-index")
+    build_cell_index(collection, index_dir)
+    return open_cell_index(collection, index_dir).search(_questions(spark, data_dir), search)
 
 
 def _answered(spark: SparkSession, data_dir: str, settings: Answering) -> DataFrame:

@@ -18,9 +18,14 @@ QUARANTINE = Table("quarantine", {**schemas.MESSAGE, "reason": "string"})
 
 
 def folder_name(domain: Column) -> Column:
-    """The domain itself, or its hash if it is empty, too long for a folder, or has a name that Spark would skip."""
-    is_fit = F.octet_length(domain).between(1, 80) & ~domain.rlike(r"\p{Cntrl}|\A__|_\z")
-    return F.when(is_fit, domain).otherwise(F.concat(F.lit("__"), F.md5(domain)))
+    """The domain itself if it is short, printable ASCII; otherwise a hint of it with its hash.
+
+    One message must not be able to stop the ingest with a name that is empty, too long, unwritable in an executor's
+    locale, or special to Spark, as some that start with ``__`` or end with ``_`` are.
+    """
+    is_fit = domain.rlike(r"\A(?!__)[ -~]{1,80}(?<!_)\z")
+    hint = F.regexp_replace(F.left(domain, F.lit(30)), "[^A-Za-z0-9]", "-")
+    return F.when(is_fit, domain).otherwise(F.concat(F.lit("__"), hint, F.lit("-"), F.md5(domain)))
 
 
 def stamped(documents: DataFrame, processed_at: datetime | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The crawl job on a small history. The broken bodies and files are made up for the tests."""
 
+import itertools
 import json
 
 import pytest
@@ -82,6 +83,20 @@ def test_details_resume_without_rewriting_what_was_saved(spark, tmp_path):
     assert (kept, added.rows) == (first, len(ids) - first.rows)
 
 
+def test_ids_are_read_like_a_json_parser_reads_them_whatever_surrounds_them(spark):
+    elements = [{"list_id": 1}, {"list_id": "01", "ads": [{"list_id": 9}]}, {}, None, 4, "", "x", [], [{"list_id": 8}]]
+    listed = [[{"list_id": 3**100}], *map(list, itertools.product(elements, repeat=3))]
+    rows = [(1, number, 200, json.dumps({"ads": ads, "shown": 3}), at()) for number, ads in enumerate(listed)]
+    expected = [
+        (number, position, str(ad["list_id"]))
+        for number, ads in enumerate(listed)
+        for position, ad in enumerate(ads)
+        if isinstance(ad, dict) and "list_id" in ad
+    ]
+    found = responses.listed_ids(frame(spark, schemas.LISTING_PAGE, rows))
+    assert tuples(found, "page", "position", "list_id") == expected
+
+
 def test_new_ids_count_from_the_known_ones(saved, pages):
     assert tuples(crawl_history.new_ids_per_page(pages, saved.ids)) == [(1, 0, 1, 3), (1, 2, 2, 5), (1, 3, 0, 5)]
 

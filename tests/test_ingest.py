@@ -58,6 +58,14 @@ def test_a_running_ingest_stamps_each_batch_and_keeps_one_folder_per_domain(spar
     assert tuples(read_documents(spark, site.store_dir, ""), "domain", "msg_offset") == [("", 2), ("", 5)]
 
 
+def test_any_domain_gets_a_folder_that_every_locale_can_write(spark, site):
+    domains = ["nhà phố", "nhà phô", "x" * 300, "a\nb", "__HIVE_DEFAULT_PARTITION__", "x._COPYING_", "%" * 80]
+    backfill(frame(spark, schemas.MESSAGE, [message(0, path=f"{name}/1") for name in domains]), site.store_dir)
+    folders = [path.name for path in (site.folder / "store" / "documents").glob("domain=*")]
+    assert len(folders) == len(domains) and all(name.isascii() for name in folders)
+    assert site.stored("domain") == sorted(domains)
+
+
 def test_a_batch_that_was_not_committed_runs_again(site, monkeypatch):
     site.send(message(0), message(1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
