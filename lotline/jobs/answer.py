@@ -16,7 +16,7 @@ from lotline.operators.inference import with_embedding
 from lotline.operators.scoring import Search
 from lotline.operators.search import nearest_chunks
 from lotline.sources.collection import Collection, with_space
-from lotline.sources.scratch import materialize
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.snapshots import Snapshot, Table
 
 ANSWERS = Table(
@@ -75,13 +75,15 @@ class Adviser:
             F.lit(location).cast("string").alias("q_location"),
             F.lit(max_price).cast("double").alias("max_price"),
         )
-        return self.answer(asked).first()["answer"]
+        with scratch_scope():
+            return self.answer(asked).first()["answer"]
 
 
 def with_question_vectors(questions: DataFrame, encoder: Encoder) -> DataFrame:
     return with_embedding(questions, "question", encoder)
 
 
+@scratch_scope()
 def answer_all(collection: Collection, questions: DataFrame, settings: Answering, answers_dir: str) -> DataFrame:
     """Open the collection once, answer every question, and return the saved answers."""
     spark = questions.sparkSession

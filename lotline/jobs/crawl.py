@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lotline.operators.frontier import candidate_ids, first_payloads, unstored_ids, without_gone_ids
 from lotline.operators.lookup import Lookup
 from lotline.sources.crawl_state import ADS, IDS, CrawlState, read_crawl_state
+from lotline.sources.scratch import scratch_scope
 from lotline.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,7 @@ def collect_ids(state_dir: str, pages: DataFrame) -> CrawlState:
     return read_crawl_state(pages.sparkSession, state_dir)
 
 
+@scratch_scope()
 def store_details(
     state_dir: str, responses: DataFrame, saves: int = 1, after_save: Callable[[int], None] | None = None
 ) -> CrawlState:
@@ -42,6 +44,8 @@ def store_details(
     Together the saves cover every ID. What is pending comes from the saved state alone, so after a stop the job
     continues with the IDs that it has not stored yet and does not look at the bodies of the others.
     """
+    if saves < 1:
+        raise ValueError("There must be at least one save.")
     state = Snapshot.latest(responses.sparkSession, state_dir)
     pending = Lookup.of(unstored_ids(state.read(IDS), state.read(ADS)))
     for save in range(saves):

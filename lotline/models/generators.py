@@ -17,11 +17,16 @@ Generate = Callable[[Sequence[str]], Sequence[str]]
 
 @dataclass(frozen=True)
 class Generator:
-    """``tasks`` is how many tasks share the prompts, which sets a model server's load. By default Spark decides."""
+    """How to load a model and how to call it.
+
+    tasks: how many tasks share the prompts, which sets a model server's load. By default Spark decides.
+    shares_replies: ask only once for equal prompts. That costs a shuffle, which any real model repays.
+    """
 
     load: Callable[[], Generate]
     batch_size: int = 64
     tasks: int | None = None
+    shares_replies: bool = False
 
 
 def digest_generator() -> Generator:
@@ -64,4 +69,4 @@ def chat_generator(
         with ThreadPoolExecutor(requests_per_task) as pool:
             return list(pool.map(ask_patiently, prompts))
 
-    return Generator(lambda: generate, tasks=tasks)
+    return Generator(lambda: generate, tasks=tasks, shares_replies=True)

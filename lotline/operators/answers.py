@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.prompts import ADVISER_PROMPT, context_block, prompt_text
+from lotline.functions.text import digest
 from lotline.models.generators import Generator
 from lotline.operators.inference import generate
+from lotline.operators.lookup import Lookup
+from lotline.sources.scratch import materialize
 
 # The chunk columns that hits must carry to be shown to the model.
 SHOWN = ("source", "location", "price", "area", "chunk_text")
@@ -42,7 +45,17 @@ def answers(prompted: DataFrame, generator: Generator, fallback: str) -> DataFra
 
     Save the result before using it twice, since Spark would otherwise ask the model again.
     """
-    if generator.tasks:
-        prompted = prompted.repartition(generator.tasks, "question_id")
-    answer = F.when(F.col("hit_count") == 0, fallback).otherwise(generate(F.col("prompt"), generator))
-    return prompted.withColumn("answer", answer).drop("prompt")
+    if generator.shares_replies:
+        asked = materialize(prompted.withColumn("prompt_key", digest("prompt")))
+        distinct = asked.select("prompt_key", "prompt").dropna().distinct()
+        replies = Lookup.of(_with_reply(distinct, generator).drop("prompt"))
+        replied = replies.attach_to(asked, "prompt_key", "left")
+    else:
+        replied = _with_reply(prompted, generator)
+    answer = F.when(F.col("hit_count") == 0, fallback).otherwise(F.col("reply"))
+    return replied.select("question_id", "hit_count", "sources", answer.alias("answer"))
+
+
+def _with_reply(prompted: DataFrame, generator: Generator) -> DataFrame:
+    dealt = prompted.repartition(generator.tasks) if generator.tasks else prompted
+    return dealt.withColumn("reply", generate(F.col("prompt"), generator))

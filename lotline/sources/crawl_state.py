@@ -69,7 +69,7 @@ def _write_json_files(rows: DataFrame, entry: Column, brackets: str, folder: str
     entries = F.array_join(F.sort_array(F.collect_list(entry)), ",\n  ")
     (
         rows.withColumn("file", F.pmod(F.xxhash64("list_id"), F.lit(file_count)))
-        .repartition("file")
+        .repartition(file_count, "file")
         .groupBy("file")
         .agg(F.concat(F.lit(f"{brackets[0]}\n  "), entries, F.lit(f"\n{brackets[1]}")).alias("text"))
         .write.partitionBy("file")

@@ -34,13 +34,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that did not exist and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.absolute())
-        self.make_folder()
-        self._fs.deleteOnExit(self._path)
-
     def matches(self) -> list[str]:
         """The paths that this location matches as a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
@@ -70,3 +63,17 @@ class Location:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.absolute())
+
+
+class TemporaryFolder(Location):
+    """A folder that this object makes under a new random name, and that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.uri = f"{parent.rstrip('/')}/lotline-{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.uri)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.sources.filesystem import Location
+from lotline.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,10 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/lotline-{label}-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    """A new, empty shared folder. It lasts as long as the enclosing :func:`scratch_scope`, or else the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-running job leaves none behind."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotline.sources.scratch import scratch_scope
 from lotline.sources.snapshots import Snapshot
 
 # Takes the output's present state, a micro-batch and its number; returns the state with the batch written into it.
@@ -42,7 +43,8 @@ def start_batches(stream: DataFrame, output_dir: str, step: BatchStep, schedule:
         before = Snapshot.latest(spark, output_dir)
         done = before.properties.get("last_batch", {})
         if batch_id > done.get(query_id, -1):
-            after = step(before, batch, batch_id)
+            with scratch_scope():
+                after = step(before, batch, batch_id)
             if after != before:
                 after.with_properties(last_batch={**done, query_id: batch_id}).commit()
         if schedule.after_batch:

@@ -4,6 +4,8 @@ import io
 import json
 import sys
 import urllib.error
+import uuid
+from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -18,6 +20,7 @@ from lotline.jobs.answer import Adviser, Answering, answer_all
 from lotline.jobs.index import index_tree
 from lotline.models.encoders import Encoder, VectorSpace, onnx_encoder, sentence_encoder, token_count_encoder
 from lotline.models.generators import Generator, chat_generator
+from lotline.operators.answers import answers
 from lotline.operators.inference import embed
 from lotline.operators.scoring import Search
 from lotline.sources.collection import Collection, EncoderMismatchError, MissingCollectionError
@@ -95,19 +98,34 @@ def test_the_generator_sees_each_prompt_once_and_no_question_without_hits(spark,
     villa = "biệt thự"
     asked = [(1, villa, None, None), (2, villa, None, 3e9), (3, villa, "quận 5", None), (4, None, None, None)]
     saved = answer_all(collection, frame(spark, schemas.ASKED, asked), settings, str(tmp_path / "answers"))
-    answers = dict(tuples(saved, "question_id", "answer"))
+    replies = dict(tuples(saved, "question_id", "answer"))
     assert calls.value == 2
-    assert answers[1].startswith(ADVISER_INSTRUCTIONS) and "villa.md" in answers[1] and "flat.txt" not in answers[1]
-    assert "flat.txt" in answers[2]
-    assert answers[3] == answers[4] == NO_MATCHING_DATA
+    assert replies[1].startswith(ADVISER_INSTRUCTIONS) and "villa.md" in replies[1] and "flat.txt" not in replies[1]
+    assert "flat.txt" in replies[2]
+    assert replies[3] == replies[4] == NO_MATCHING_DATA
 
-    assert Adviser(spark, collection, settings).ask(villa, max_price=3e9) == answers[2]
+    assert Adviser(spark, collection, settings).ask(villa, max_price=3e9) == replies[2]
     unfiltered = Adviser(spark, collection, Answering(settings.generator, encoder=ENCODER))
     assert unfiltered.ask("") == NO_DATA
     with pytest.raises(ValueError, match="filtered"):
         unfiltered.ask(villa, "quận 2")
 
 
+def test_equal_prompts_can_share_one_reply(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def improvise(prompts):
+        calls.add(len(prompts))
+        return [uuid.uuid4().hex for _ in prompts]
+
+    prompted = spark.range(30).selectExpr(
+        "id as question_id", "int(id % 3) as hit_count", "array('a') as sources", "string(nullif(id % 3, 0)) as prompt"
+    )
+    answered = answers(prompted, Generator(lambda: improvise, tasks=2, shares_replies=True), NO_DATA)
+    replies = Counter(answer for (answer,) in tuples(answered, "answer"))
+    assert calls.value == 2 and list(replies.values()) == [10, 10, 10] and NO_DATA in replies
+
+
 def test_an_encoder_with_the_wrong_vector_size_fails_the_job(spark):
     short = Encoder(VectorSpace("short", 4), lambda: lambda texts: np.ones((len(texts), 3)))
     with pytest.raises(Exception, match="shape"):

@@ -1,6 +1,7 @@
 """The ingest and its store. The invalid messages are made up for the tests."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from lotline.jobs.store import backfill, compact, compacted
 from lotline.operators.topic_audit import with_sequence
 from lotline.plans.rehearsal import stop_after
 from lotline.sources.document_store import DOCUMENTS, read_documents, read_quarantine, rows_in_files
+from lotline.sources.scratch import shared_folder
 from lotline.sources.snapshots import Snapshot
 from lotline.sources.topics import FolderTopic
 from lotline.streaming import reports
@@ -127,6 +129,8 @@ def test_the_rate_cap_delays_messages_without_losing_any(spark, site):
 
 
 def test_resends_are_dropped_across_restarts_while_rejects_are_kept(site):
+    shared = Path(shared_folder(site.spark))
+    scratch_before = set(shared.iterdir())
     keyless = (None, *message(3)[1:])
     site.send(message(0), message(1), message(2, hours=1), keyless, (b"k", b"{", at(), 0, 4))
     site.ingest(drop_resends=True, quarantine=True, compact_every=2)
@@ -135,6 +139,7 @@ def test_resends_are_dropped_across_restarts_while_rejects_are_kept(site):
     assert site.stored() == [0, 2, 3, 7, 8, 9]
     assert tuples(read_quarantine(site.spark, site.store_dir)) == [(b"k", b"{", at(), 0, 4, "malformed")]
     assert len(site.store().parts_of(DOCUMENTS)) == 1
+    assert set(shared.iterdir()) == scratch_before
 
 
 def test_compaction_splits_a_large_domain_and_a_stop_loses_nothing(spark, site):

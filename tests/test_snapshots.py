@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.sources import snapshots
-from lotline.sources.scratch import materialize, shared_folder
+from lotline.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from lotline.sources.snapshots import CorruptStateError, Part, Snapshot, Table
 from tests.support import frame, tuples
 
@@ -79,6 +79,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_folders_made_inside_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        inner = scratch_folder(spark, "inner")
+        assert Path(inner).exists()
+        raise ZeroDivisionError
+    later = scratch_folder(spark, "later")
+    assert [Path(folder).exists() for folder in (outer, inner, later)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
