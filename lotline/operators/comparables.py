@@ -29,6 +29,7 @@ def similar_listings(chunks: DataFrame, size: int, k: int = 5) -> DataFrame:
     by path, only the first k + 1 of them can be anyone's neighbour. A mass of copies therefore costs little.
     """
     first = first_chunks(usable(chunks, size)).select(*CHUNK_KEY, "location", "price", "embedding")
+    # Each distinct vector plays the part of a question.
     listings = materialize(first.withColumn("question_id", vector_fingerprint(F.col("embedding"))))
     with_self = Search(k + 1)
     router = Router.train(listings, size, _RECALL)

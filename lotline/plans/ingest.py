@@ -31,6 +31,7 @@ from lotline.streaming.batches import Schedule
 from lotline.streaming.ingest import IngestOptions, start_ingest
 
 INCIDENT_START = datetime(2025, 3, 17, tzinfo=timezone.utc)
+_MOST_FILES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -90,9 +91,9 @@ def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_ingest_rate(spark: SparkSession, data_dir: str, rate: int = 1000, interval_seconds: int = 10) -> DataFrame:
     """Each partition's intake when the topic is worked off at no more than ``rate`` records a second."""
     messages = read_table(spark, data_dir, "topic_messages")
-    # A batch is made of one file per core, each with an equal part of every partition's allowance.
-    segment_size = max(1, rate * interval_seconds // spark.sparkContext.defaultParallelism)
-    ingest = _Ingest.fresh(spark, segment_size=segment_size)
+    # Each file of a batch holds an equal part of every partition's allowance.
+    files_per_batch = min(spark.sparkContext.defaultParallelism, _MOST_FILES_PER_BATCH)
+    ingest = _Ingest.fresh(spark, segment_size=max(1, rate * interval_seconds // files_per_batch))
     ingest.topic.append_segments(with_sequence(messages))
     ingest.catch_up(IngestOptions(max_rate=rate, record_intake=True), interval_seconds=interval_seconds)
     return reports.combined_intake(spark, ingest.store_dir)

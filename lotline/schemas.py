@@ -60,4 +60,4 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).selectExpr(*(f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())).limit(0)
+    return spark.range(0).selectExpr(f"inline(cast(null as array<struct<{ddl(schema)}>>))").limit(0)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -79,47 +80,49 @@ def _write_json_files(rows: DataFrame, entry: Column, brackets: str, folder: str
 
 def import_json(spark: SparkSession, ids_path: str, ads_path: str) -> CrawlState:
     """Read JSON state. Each path is a file or a folder of files; a missing one is empty, a corrupt one an error."""
-    ids = _read_json_files(spark, ids_path, list).select("list_id").dropna().distinct()
-    ads = _read_json_files(spark, ads_path, dict).groupBy("list_id").agg(F.min("raw_json").alias("raw_json"))
+    ids = _read_json_files(spark, ids_path, _ids_in).select("list_id").distinct()
+    ads = _read_json_files(spark, ads_path, _payloads_in).groupBy("list_id").agg(F.min("raw_json").alias("raw_json"))
     return CrawlState(ids, ads)
 
 
-def _read_json_files(spark: SparkSession, path: str, form: type) -> DataFrame:
+def _read_json_files(spark: SparkSession, path: str, entries_in: Callable[[str], dict[str, str | None]]) -> DataFrame:
     if not Location(spark, path).exists():
         return schemas.no_rows(spark, schemas.RAW_AD)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                if (entries := _entries(content.as_py(), form)) is not None:
-                    ids, payloads = zip((None, None), *entries)
-                    is_receipt = [True] + [False] * len(entries)
-                    columns = [pa.array(ids, pa.string()), pa.array(payloads, pa.string()), is_receipt]
-                    yield pa.record_batch(columns, names=["list_id", "raw_json", "is_receipt"])
-
-    # Each sound file adds a receipt row. Counting them also catches empty files, which Spark does not read at all.
+        """Each sound file also gives one row without an ID, by which it is counted."""
+        for content in (content for batch in batches for content in batch.column("content")):
+            try:
+                entries = {None: None, **entries_in(content.as_py().decode())}
+            except ValueError:
+                continue
+            columns = [pa.array(list(values), pa.string()) for values in (entries.keys(), entries.values())]
+            yield pa.record_batch(columns, names=list(schemas.RAW_AD))
+
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    rows = files.select("content").mapInArrow(unpack, schemas.ddl({**schemas.RAW_AD, "is_receipt": "boolean"}))
+    rows = files.select("content").mapInArrow(unpack, schemas.ddl(schemas.RAW_AD))
+    # Counting the sound files also catches empty ones, which Spark does not read at all.
     sound = Observation()
-    rows = materialize(rows.observe(sound, F.count_if("is_receipt").alias("files")))
+    rows = materialize(rows.observe(sound, F.count_if(F.isnull("list_id")).alias("files")))
     if corrupt := len(files.inputFiles()) - sound.get["files"]:
-        expected = "an array of IDs" if form is list else "an object of payloads"
-        raise CorruptStateError(f"{corrupt} file(s) in {path} do not hold {expected} as JSON")
-    return rows.where(~F.col("is_receipt")).drop("is_receipt")
-
-
-def _entries(content: bytes, form: type) -> list[tuple[str | bytes, bytes | None]] | None:
-    """A file's IDs with their payloads, or None if it is corrupt. Python's parser keeps integers of any length."""
-    try:
-        value = json.loads(content)
-    except ValueError:
-        return None
-    if not isinstance(value, form):
-        return None
-    if form is list:
-        return [(item if isinstance(item, str) else _compact(item), None) for item in value if item is not None]
-    return [(list_id, _compact(payload)) for list_id, payload in value.items()]
-
-
-def _compact(value: object) -> bytes:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":")).encode("utf-8", "backslashreplace")
+        raise CorruptStateError(f"{corrupt} file(s) in {path} are not JSON of the expected form")
+    return rows.where(F.isnotnull("list_id"))
+
+
+def _ids_in(text: str) -> dict[str, None]:
+    if not isinstance(ids := json.loads(text), list):
+        raise ValueError("Expected an array of IDs")
+    return {item if isinstance(item, str) else json.dumps(item): None for item in ids if item is not None}
+
+
+def _payloads_in(text: str) -> dict[str, str]:
+    """Cut each payload out as it stands. Spark's parsers, like a load and a dump, would round long numbers."""
+    if not isinstance(json.loads(text), dict):
+        raise ValueError("Expected an object of payloads")
+    read_value, skip_between = json.JSONDecoder().raw_decode, re.compile(r"[\s,:]*").match
+    payloads, end = {}, text.index("{") + 1
+    while text[start := skip_between(text, end).end()] != "}":
+        list_id, end = read_value(text, start)
+        _, end = read_value(text, start := skip_between(text, end).end())
+        payloads[list_id] = text[start:end]
+    return payloads

@@ -23,6 +23,7 @@ INPUT_TABLES = {
 
 # A micro-batch holds few files, so files that a stream will read should be easy to split among tasks.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+_TASKS_PER_SPLIT = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,6 +48,6 @@ def stream_parquet(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Large inputs pass through unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Share a scan that would leave most cores idle among more tasks. Large inputs pass through unshuffled."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, _TASKS_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else scan

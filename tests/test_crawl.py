@@ -119,7 +119,8 @@ def test_a_long_page_range_is_planned_whole(spark):
 
 def test_json_round_trip_keeps_ids_and_payloads(spark, tmp_path):
     ids = ["007", "7", "0", "1152921506753959494", 'da-"1"', "[x]", ""]
-    payloads = [f'{{"ad": {{"title": "Nhà đẹp", "id": {3**100}}}}}', "null", '"tỷ"', "[1.5]"]
+    payloads = [f'{{"ad": {{"title": "Nhà đẹp", "id": {3**100}}}}}', "null", '"tỷ"']
+    payloads.append('[1e400, 0.12345678901234567890123, "},:"]')
     ads = [*zip(ids, payloads), ("cut", '{"ad":')]
     state = CrawlState(frame(spark, schemas.KNOWN_ID, zip([*ids, "7", None])), frame(spark, schemas.RAW_AD, ads))
     folders = str(tmp_path / "ids"), str(tmp_path / "ads")
@@ -131,13 +132,17 @@ def test_json_round_trip_keeps_ids_and_payloads(spark, tmp_path):
     assert {key: value for text in texts for key, value in json.loads(text).items()} == expected
     imported = import_json(spark, *folders)
     assert tuples(imported.ids) == sorted(zip(ids))
-    assert {list_id: json.loads(payload) for list_id, payload in tuples(imported.ads)} == expected
+    assert tuples(imported.ads) == sorted(zip(ids, payloads))
 
 
 def test_import_reads_indented_files_and_takes_missing_ones_as_empty(spark, tmp_path):
     write_files(tmp_path, {"ids.json": json.dumps([12, "12", "012", None], indent=2).encode()})
     state = import_json(spark, str(tmp_path / "ids.json"), str(tmp_path / "ads.json"))
     assert (tuples(state.ids), tuples(state.ads)) == ([("012",), ("12",)], [])
+    stored = {"12": {"ad": {"title": "Nhà"}}, "012": []}
+    write_files(tmp_path, {"ads.json": json.dumps(stored, indent=2, ensure_ascii=False).encode()})
+    state = import_json(spark, str(tmp_path / "ids.json"), str(tmp_path / "ads.json"))
+    assert {list_id: json.loads(payload) for list_id, payload in tuples(state.ads)} == stored
 
 
 @pytest.mark.parametrize("content", [b"", b"[1, 2", b"[1] [2]", b"{}", b'["\xff"]'])
