@@ -48,6 +48,10 @@ class Lookup:
         """The rows of ``large`` whose key occurs here. A small lookup spares ``large`` the shuffle."""
         return large.join(F.broadcast(self.rows) if self.is_small else self.rows, key, "left_semi")
 
+    def remove_from(self, large: DataFrame, key: str | list[str]) -> DataFrame:
+        """The rows of ``large`` whose key does not occur here."""
+        return large.join(F.broadcast(self.rows) if self.is_small else self.rows, key, "left_anti")
+
 
 def salted_join(skewed: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """An inner or left join that shares each of the hottest keys among several tasks.

@@ -4,8 +4,22 @@ from __future__ import annotations
 
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's names for file systems that Arrow knows under another scheme.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a qualified URI, for Python workers, which cannot reach Hadoop's classes."""
+    return FileSystem.from_uri(arrow_uri(uri))
+
 
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
