@@ -1,21 +1,35 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing that no session setting affects.
 
 Spark's parsers stop after the first value and so accept ``{"a": 1}<html>``. Each text is therefore parsed inside
 an array that ends with a marker: the marker comes second only if the text is exactly one complete value.
+
+They also round decimals, and either forget whether a value was a string or refuse repeated member names. JSON of
+unknown shape is therefore read as *typed values*: before parsing, every string gets the prefix ``s`` and every number
+becomes a string with the prefix ``n``. The first character of a value then tells its type, and numbers keep all digits.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.functions.frames import with_costly_columns
 
-_END = "end_of_text_5c1f"
+# Random, so that no sender can forge it.
+_END = f"end_{uuid.uuid4().hex}"
 _MARKER = f'{{"{_END}":true}}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Each match begins where the last one ended, so these never look inside a string and take linear time.
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NEXT_STRING = rf'\G([^"]*+")({_IN_STRING}")'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_IN_STRING}")*+)({_NUMBER})(?=\s*+[,\]}}])'
+_PREFIXED = rf'(")s({_IN_STRING}")|"n([^"]*+)"'
+
 
 def _framed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f",{_MARKER}]"))
@@ -32,35 +46,62 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: schemas.
     return with_costly_columns(rows, {name: parsed}).withColumn(name, F.when(F.get(name, 1)[_END], F.get(name, 0)))
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add JSON of unknown shape in the form that :func:`json_at` reads, null unless it is one complete value."""
-    parsed = with_costly_columns(rows, {name: F.try_parse_json(_framed(text))})
-    return parsed.withColumn(name, F.when(F.try_variant_get(name, f"$[1].{_END}", "boolean"), F.col(name)))
+def may_be_rounded(text: Column) -> Column:
+    """Whether a string member from :func:`with_json_object` looks like a decimal, or like a value that can hold one."""
+    return F.substring(text, 1, 32).rlike(r'\A(?:[\[{]|"-?Inf|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z)')
+
+
+def with_typed_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add an object's members as :func:`members_of` gives them, null unless the text is one complete JSON object."""
+    typed = F.regexp_replace(F.regexp_replace(text, _NEXT_STRING, "$1s$2"), _NEXT_NUMBER, '$1"n$2"')
+    parsed = with_costly_columns(rows, {name: F.from_json(_framed(typed), "array<map<string, string>>", _STRICT)})
+    return parsed.withColumn(name, F.when(F.map_contains_key(F.get(name, 1), _END), _last_first(F.get(name, 0))))
+
+
+def members_of(value: Column) -> Column:
+    """If a typed value is an object, its members as typed ``key`` and ``value``, the last one first."""
+    return _last_first(F.from_json(F.when(value.startswith("{"), value), "map<string, string>"))
+
+
+def _last_first(members: Column) -> Column:
+    return F.reverse(F.map_entries(members))
+
+
+def has_member(members: Column, name: str) -> Column:
+    return F.array_contains(members["key"], f"s{name}")
+
+
+def member(members: Column, name: str) -> Column:
+    """The typed value of the last member with this name, or null."""
+    return F.get(members["value"], F.array_position(members["key"], f"s{name}").cast("int") - 1)
+
 
+def elements_of(value: Column) -> Column:
+    """If a typed value is an array, its typed elements."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
 
-def json_at(parsed: Column | str, path: str, kind: str = "variant") -> Column:
-    """The value at a path such as ``$.ad.title``, or null if it is absent or cannot be cast to ``kind``.
 
-    As a variant, a JSON ``null`` is not a null, so it can be told from an absent member.
-    """
-    return F.try_variant_get(parsed, path.replace("$", "$[0]", 1), kind)
+def as_string(value: Column) -> Column:
+    """A typed value's text if it is a JSON string, else null."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
 
 
-def is_object_at(parsed: Column | str, path: str) -> Column:
-    return json_at(parsed, path, f"struct<{_END}: boolean>").isNotNull()
+def as_digits(value: Column) -> Column:
+    """A typed value exactly as it was written if it is a JSON number, else null."""
+    return F.when(value.startswith("n"), F.substr(value, F.lit(2)))
 
 
-def string_at(parsed: Column | str, path: str) -> Column:
-    """The text at a path if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(json_at(parsed, path)) == "STRING", json_at(parsed, path, "string"))
+def as_text(value: Column) -> Column:
+    """A string as it is, and any other typed value as compact JSON with its numbers as they were written."""
+    is_prefixed = F.substring(value, 1, 1).isin("s", "n")
+    return F.when(is_prefixed, F.substr(value, F.lit(2))).otherwise(F.regexp_replace(value, _PREFIXED, "$1$2$3"))
 
 
 def json_type(value: Column) -> Column:
-    """A variant's type in JSON's words: string, number, boolean, array, object or null."""
-    by_initial = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
-    by_initial |= dict.fromkeys(("BIG", "DEC", "DOU"), "number")
+    """A typed value's type in JSON's words: string, number, boolean, array, object or null."""
+    by_initial = {"s": "string", "n": "number", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
     names = F.create_map(*(F.lit(text) for pair in by_initial.items() for text in pair))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.coalesce(names[F.substring(value, 1, 1)], F.lit("null"))
 
 
 def json_string(text: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import with_json_object
+from lotline.functions.json_text import as_text, may_be_rounded, member, with_json_object, with_typed_members
+from lotline.operators.ordered import last_per_group
 from lotline.schemas import DOCUMENT
 
 # Of two messages about one file, the one that is greater in these columns is the newer version.
@@ -27,19 +28,22 @@ def encode_messages(documents: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the four document fields and the ``reason`` why the message is invalid, which is null if it is valid.
 
-    Member names are case-sensitive, and a member that is not a string becomes its JSON text.
+    Member names are case-sensitive, and a member that is not a string becomes its JSON text. The rare message in which
+    such a member may hold a decimal is read a second time, for the exact digits.
     """
     reason = F.when(F.isnull("msg_value"), "no_value").when(F.isnull("_document"), "malformed")
     for name in REQUIRED_FIELDS:
         reason = reason.when(F.isnull(f"_document.{name}"), f"no_{name}")
-    fields = {name: F.col(f"_document.{name}") for name in DOCUMENT}
-    parsed = with_json_object(messages, "_document", F.col("msg_value").cast("string"), DOCUMENT)
-    return parsed.withColumns({**fields, "reason": reason}).drop("_document")
+    text, quick = F.col("msg_value").cast("string"), {name: F.col(f"_document.{name}") for name in DOCUMENT}
+    parsed = with_json_object(messages, "_document", text, DOCUMENT)
+    parsed = with_typed_members(parsed, "_exact", F.when(F.greatest(*map(may_be_rounded, quick.values())), text))
+    fields = {name: F.coalesce(as_text(member(F.col("_exact"), name)), quick[name]) for name in DOCUMENT}
+    return parsed.withColumns({**fields, "reason": reason}).drop("_document", "_exact")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The valid rows of :func:`decode_messages`. Empty strings and a missing ``file_path`` pass."""
-    return decoded.dropna(subset=list(REQUIRED_FIELDS)).drop("reason")
+    return decoded.where(F.isnull("reason")).drop("reason")
 
 
 def valid_documents(messages: DataFrame) -> DataFrame:
@@ -50,3 +54,7 @@ def valid_documents(messages: DataFrame) -> DataFrame:
 def file_versions(messages: DataFrame) -> DataFrame:
     """The valid documents that say which file they are a version of."""
     return valid_documents(messages).where(F.isnotnull("file_path"))
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    return last_per_group(versions, ["file_path"], VERSION_ORDER)

@@ -5,42 +5,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import json_at, json_type, string_at, with_parsed_json
+from lotline.functions.frames import with_costly_columns
+from lotline.functions.json_text import (
+    as_digits,
+    as_string,
+    elements_of,
+    json_type,
+    member,
+    members_of,
+    with_typed_members,
+)
 from lotline.functions.listing import listing_metadata, lower_location
 from lotline.operators.ordered import last_per_group
 from lotline.operators.responses import NOT_FOUND, with_outcome
 from lotline.sources.scratch import materialize
 
-# Milliseconds since 1970 at the start of year 1 and at the end of year 9999.
-_CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# A timestamp is a 64-bit count of microseconds.
+_LARGEST_MILLIS = 2**63 // 1000
 
 
 def _parsed(ads: DataFrame) -> DataFrame:
-    return with_parsed_json(ads, "payload", F.col("raw_json"))
+    """Add the members of each payload's ``ad``."""
+    payloads = with_typed_members(ads, "payload", F.col("raw_json"))
+    return with_costly_columns(payloads, {"ad": members_of(member(F.col("payload"), "ad"))}).drop("payload")
 
 
-def _member(name: str, kind: str = "variant") -> Column:
-    return json_at("payload", f"$.ad.{name}", kind)
+def _member(name: str) -> Column:
+    return member(F.col("ad"), name)
 
 
 def _text(name: str) -> Column:
-    return string_at("payload", f"$.ad.{name}")
+    return as_string(_member(name))
 
 
 def _number(name: str) -> Column:
     """A JSON number, or a string of digits, which some sellers' ads have instead."""
-    is_numeric = (json_type(_member(name)) == "number") | _member(name, "string").rlike(r"\A[0-9]+\z")
-    return F.when(is_numeric, _member(name, "double"))
+    return F.coalesce(as_digits(_member(name)), F.regexp_extract(_text(name), r"\A[0-9]+\z", 0)).try_cast("double")
 
 
 def _moment(name: str) -> Column:
-    millis = F.when(F.schema_of_variant(_member(name)) == "BIGINT", _member(name, "bigint"))
-    return F.timestamp_millis(F.when(millis.between(*_CALENDAR_MS), millis))
+    millis = as_digits(_member(name)).try_cast("bigint")
+    return F.timestamp_millis(F.when(millis.between(-_LARGEST_MILLIS, _LARGEST_MILLIS), millis))
 
 
 def with_ad_texts(ads: DataFrame) -> DataFrame:
     """Add each payload's ``title`` and ``description``, where they are strings."""
-    return _parsed(ads).withColumns({name: _text(name) for name in ("title", "description")}).drop("payload")
+    return _parsed(ads).withColumns({name: _text(name) for name in ("title", "description")}).drop("ad")
 
 
 def flatten_ads(ads: DataFrame) -> DataFrame:
@@ -50,16 +60,17 @@ def flatten_ads(ads: DataFrame) -> DataFrame:
         *(_text(name).alias(name) for name in ("title", "kind", "district")),
         *(_number(name).alias(name) for name in ("price", "area_m2")),
         _moment("posted_ms").alias("posted_at"),
-        F.array_size(_member("photos", "array<variant>")).alias("photo_count"),
+        F.array_size(elements_of(_member("photos"))).alias("photo_count"),
     )
 
 
 def field_profile(ads: DataFrame) -> DataFrame:
     """How many payloads, and what share, have each member of ``ad`` with each JSON type."""
-    members = F.map_entries(json_at("payload", "$.ad", "map<string, variant>"))
+    unrepeated = F.filter("ad", lambda entry, place: F.array_position("ad.key", entry["key"]) == place + 1)
+    members = F.when(F.size(F.array_distinct("ad.key")) < F.size("ad"), unrepeated).otherwise(F.col("ad"))
     # One null entry per payload makes the same pass count the payloads.
     entries = _parsed(ads).select(F.inline(F.array_append(members, F.lit(None))))
-    typed = entries.groupBy(F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
+    typed = entries.groupBy(as_string(F.col("key")).alias("field"), json_type(F.col("value")).alias("json_type"))
     counts = materialize(typed.agg(F.count("*").alias("ad_count")))
     payloads = counts.where(F.isnull("field")).select("ad_count").scalar()
     return counts.where(F.isnotnull("field")).withColumn("share", F.col("ad_count") / payloads)
@@ -74,6 +85,8 @@ def ad_documents(ads: DataFrame, domain: str) -> DataFrame:
         filename.alias("filename"),
         F.concat(heading, "description").alias("content"),
         F.concat(F.lit(f"{domain}/"), filename).alias("file_path"),
+        F.when(F.isnull("description"), "no_description").alias("reason"),
+        F.when(F.isnull("description"), "The payload has no string at ad.description").alias("detail"),
     )
 
 
@@ -103,9 +116,10 @@ def extraction_audit(ads: DataFrame) -> DataFrame:
 
 
 def stale_ads(ads: DataFrame, responses: DataFrame) -> DataFrame:
-    """Stored ads whose latest telling response says that they are ``removed`` or ``repriced``.
+    """Stored ads whose latest telling response says that they are ``removed``, ``repriced`` or newly ``priced``.
 
-    The store never changes a payload, so without this check such ads look current for ever.
+    The store never changes a payload, so without this check such ads look current for ever. A response that states no
+    price is no change of price.
     """
     telling = with_outcome(responses).where(F.col("outcome") != "retry")
     fetched = _parsed(telling.withColumn("raw_json", F.when(F.col("status") != NOT_FOUND, F.col("body"))))
@@ -117,6 +131,10 @@ def stale_ads(ads: DataFrame, responses: DataFrame) -> DataFrame:
     )
     latest = last_per_group(news, ["list_id"], ["checked_at", "is_removed", "latest_price"])
     stored = _parsed(ads).select("list_id", _number("price").alias("stored_price"))
-    change = F.when(F.col("is_removed"), "removed").when(~F.equal_null("stored_price", "latest_price"), "repriced")
+    change = (
+        F.when(F.col("is_removed"), "removed")
+        .when(F.col("stored_price") != F.col("latest_price"), "repriced")
+        .when(F.isnull("stored_price") & F.isnotnull("latest_price"), "priced")
+    )
     compared = stored.join(latest, "list_id").withColumn("change", change).where(F.isnotnull("change"))
     return compared.select("list_id", "change", "stored_price", "latest_price", "checked_at")

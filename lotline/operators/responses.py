@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.json_text import is_json, is_object_at, json_at, with_json_object, with_parsed_json
+from lotline.functions.json_text import (
+    as_text,
+    elements_of,
+    has_member,
+    is_json,
+    may_be_rounded,
+    member,
+    members_of,
+    with_json_object,
+    with_typed_members,
+)
 
 NOT_FOUND = 404
 TOO_MANY_REQUESTS = 429
@@ -43,13 +53,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A good response has no HTTP error and is a JSON object whose ``ads``, if present, is an array.
     """
-    body, ads_type = F.when(F.col("status") < 400, F.col("body")), "array<struct<list_id: string>>"
-    typed = with_json_object(pages, "_typed", body, {"ads": ads_type})
-    # The few pages that do not fit the schema are read again without one, since their other ads still count.
-    parsed = with_parsed_json(typed, "_loose", F.when(F.isnull("_typed.ads"), body))
-    ads = F.coalesce("_typed.ads", json_at("_loose", "$.ads", ads_type))
-    has_no_ads = is_object_at("_loose", "$") & json_at("_loose", "$.ads").isNull()
-    return parsed.withColumns({"ids": ads["list_id"], "is_good": ads.isNotNull() | has_no_ads}).drop("_typed", "_loose")
+    body, quick_ids, exact = F.when(F.col("status") < 400, F.col("body")), F.col("_quick.ads.list_id"), F.col("_exact")
+    parsed = with_json_object(pages, "_quick", body, {"ads": "array<struct<list_id: string>>"})
+    # The few pages that do not fit the schema, or that have a decimal for an ID, are read again without one.
+    is_doubtful = quick_ids.isNull() | F.exists(quick_ids, may_be_rounded)
+    parsed = with_typed_members(parsed, "_exact", F.when(is_doubtful, body))
+    ads = F.transform(elements_of(member(exact, "ads")), members_of)
+    ids = F.coalesce(F.transform(ads, lambda ad: as_text(member(ad, "list_id"))), quick_ids)
+    is_good = quick_ids.isNotNull() | member(exact, "ads").startswith("[") | ~has_member(exact, "ads")
+    return parsed.withColumns({"ids": ids, "is_good": is_good.eqNullSafe(True)}).drop("_quick", "_exact")
 
 
 def listed_ids(pages: DataFrame) -> DataFrame:

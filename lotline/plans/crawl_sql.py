@@ -175,6 +175,8 @@ STALE_ADS = f"""
         FROM (SELECT *, if(outcome = 'ok', body, NULL) AS j FROM {_RESPONSES} WHERE outcome <> 'retry')
         QUALIFY row_number() OVER (
             PARTITION BY list_id ORDER BY checked_at DESC, outcome, latest_price DESC NULLS LAST) = 1)
-    SELECT list_id, if(outcome = 'gone', 'removed', 'repriced') AS change, {_number("price")} AS stored_price,
-        latest_price, checked_at
-    FROM {_PAYLOADS} JOIN latest USING (list_id) WHERE outcome = 'gone' OR stored_price IS DISTINCT FROM latest_price"""
+    SELECT list_id,
+        CASE WHEN outcome = 'gone' THEN 'removed' WHEN stored_price IS NULL THEN 'priced' ELSE 'repriced' END AS change,
+        stored_price, latest_price, checked_at
+    FROM (SELECT list_id, {_number("price")} AS stored_price FROM {_PAYLOADS}) JOIN latest USING (list_id)
+    WHERE outcome = 'gone' OR (latest_price IS NOT NULL AND stored_price IS DISTINCT FROM latest_price)"""

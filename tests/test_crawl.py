@@ -4,10 +4,11 @@ import itertools
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.jobs import crawl
-from lotline.operators import crawl_history, frontier, responses
+from lotline.operators import crawl_history, frontier, raw_ads, responses
 from lotline.plans.rehearsal import PlannedStop, stop_after
 from lotline.sources.crawl_state import ADS, CrawlState, export_json, import_json, read_crawl_state, write_crawl_state
 from lotline.sources.snapshots import CorruptStateError, Snapshot
@@ -97,6 +98,41 @@ def test_ids_are_read_like_a_json_parser_reads_them_whatever_surrounds_them(spar
     assert tuples(found, "page", "position", "list_id") == expected
 
 
+def test_a_number_keeps_all_its_digits_as_an_id_whatever_its_neighbour_is(spark):
+    cases = list(itertools.product(["2147000123.0", "1" * 45, "7"], ["{}", "1", '{"a":1,"a":2}']))
+    bodies = [f'{{"ads":[{neighbour},{{"list_id":{digits},"a":1,"a":2}}]}}' for digits, neighbour in cases]
+    pages = frame(spark, schemas.LISTING_PAGE, [(1, number, 200, body, at()) for number, body in enumerate(bodies)])
+    expected = [(number, 1, digits) for number, (digits, _) in enumerate(cases)]
+    assert tuples(responses.listed_ids(pages), "page", "position", "list_id") == expected
+
+
+def test_the_last_of_repeated_members_counts_and_spoils_nothing_else(spark):
+    ads = frame(spark, schemas.RAW_AD, [("1", '{"x":1,"x":2,"ad":{"title":"Nhà","price":"dear","price":5}}')])
+    assert tuples(raw_ads.flatten_ads(ads), "title", "price") == [("Nhà", 5)]
+    assert tuples(raw_ads.field_profile(ads)) == [("price", "number", 1, 1), ("title", "string", 1, 1)]
+
+
+def test_every_posting_time_that_a_timestamp_can_hold_survives(spark):
+    largest = 2**63 // 1000
+    times = {"far": 253_402_300_800_000, "first": -largest, "last": largest, "too far": largest + 1, "vast": 10**30}
+    ads = frame(spark, schemas.RAW_AD, [(name, json.dumps({"ad": {"posted_ms": ms}})) for name, ms in times.items()])
+    posted = dict(tuples(raw_ads.flatten_ads(ads), "list_id", F.unix_millis("posted_at")))
+    assert posted == times | {"too far": None, "vast": None}
+
+
+def test_an_ad_is_repriced_only_when_two_prices_differ(spark):
+    cheap, dear = '{"ad":{"price":1}}', '{"ad":{"price":2}}'
+    cases = {"dearer": (cheap, 200, dear), "first": ("{}", 200, dear), "gone": (cheap, 404, None)}
+    cases |= {"mute": (cheap, 200, "{}"), "same": (cheap, 200, cheap), "unreachable": (cheap, 503, dear)}
+    ads = frame(spark, schemas.RAW_AD, [(name, stored) for name, (stored, *_) in cases.items()])
+    fetched = frame(spark, schemas.DETAIL_RESPONSE, [(name, 1, *reply, at()) for name, (_, *reply) in cases.items()])
+    assert tuples(raw_ads.stale_ads(ads, fetched).drop("checked_at")) == [
+        ("dearer", "repriced", 1, 2),
+        ("first", "priced", None, 2),
+        ("gone", "removed", 1, None),
+    ]
+
+
 def test_new_ids_count_from_the_known_ones(saved, pages):
     assert tuples(crawl_history.new_ids_per_page(pages, saved.ids)) == [(1, 0, 1, 3), (1, 2, 2, 5), (1, 3, 0, 5)]
 

@@ -3,13 +3,14 @@
 import itertools
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.functions.filters import passes_filters
-from lotline.functions.json_text import is_json
+from lotline.functions.json_text import is_json, with_typed_members
 from lotline.functions.listing import listing_metadata
 from lotline.functions.prompts import ADVISER_PROMPT, PROMPT_FRAME, prompt_text
 from lotline.functions.text import decode_leniently, decode_strictly
@@ -99,9 +100,26 @@ def test_decoding_undoes_encoding(spark):
     assert json.loads(value) == dict(zip(schemas.DOCUMENT, documents[0]))
 
 
-def test_validation_parses_each_message_once(spark, data_root):
-    messages = read_table(spark, data_root / "sf0.001", "topic_messages")
-    assert physical_plan(valid_documents(messages)).count("from_json") == 1
+def test_members_that_are_not_strings_keep_all_their_digits(spark):
+    values = ["2500000000.5", "0.12345678901234567890123", "1e999", "-7", '{"n 1":[1.50,"s\\"2.5",null,true]}']
+    texts = [f'{{"content": {value} ,"filename":"1.5"}}' for value in values]
+    decoded = decode_messages(frame(spark, {"msg_value": "binary"}, [(text.encode(),) for text in texts]))
+    assert tuples(decoded, "content", "filename") == [(value, "1.5") for value in sorted(values)]
+
+
+def test_typed_reading_accepts_exactly_the_objects_that_are_json(spark):
+    pieces = ['"a"', '"\\""', "\\", '"', ":", ",", "1", "01", "-", "1.5e3", ".", "{", "}", "[", "]", " ", "true"]
+    pick = random.Random(3)
+    texts = {pick.choice(["{", '{"k":']) + "".join(pick.choices(pieces, k=pick.randint(0, 5))) + "}" for _ in range(9000)}
+    texts.add('{"long":"' + '\\"' * 200_000 + '","n":[' + "1," * 200_000 + "1]}")
+    parsed = with_typed_members(frame(spark, {"text": "string"}, zip(texts)), "members", F.col("text"))
+    verdicts = Counter(tuples(parsed, F.isnotnull("members"), is_json(F.col("text"))))
+    assert set(verdicts) == {(True, True), (False, False)} and verdicts[True, True] > 20
+
+
+def test_validation_parses_each_message_once_and_only_doubtful_ones_again(spark, data_root):
+    plan = physical_plan(valid_documents(read_table(spark, data_root / "sf0.001", "topic_messages")))
+    assert plan.count("from_json(ArrayType(StructType") == plan.count("from_json(ArrayType(MapType") == 1
 
 
 def test_fixed_filters_reach_the_scan(spark, data_root):
