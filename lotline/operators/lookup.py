@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -62,6 +63,8 @@ def salted_join(skewed: DataFrame, other: DataFrame, key: str | list[str], how:
     salts = skewed.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     hottest = F.broadcast(materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
     salt_count = F.coalesce("_salts", F.lit(1))
-    left = skewed.join(hottest, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
+    hashable = [skewed[place] for place, (_, kind) in enumerate(skewed.dtypes) if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salt_count)
+    left = skewed.join(hottest, key, "left").withColumn("_salt", salt)
     right = other.join(hottest, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return left.drop("_salts").join(right.drop("_salts"), [*key, "_salt"], how).drop("_salt")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import copy
+import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -21,13 +24,25 @@ def open_in_task(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(arrow_uri(uri))
 
 
+def literal_path(path: str) -> str:
+    """A path in the form in which Spark's readers take none of its characters for a pattern."""
+    return re.sub(r"[*?\[\\\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._jvm, self._new_path = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.uri, self._path = uri, self._new_path(uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, relative_path: str) -> Location:
+        below = copy.copy(self)
+        below.uri = f"{self.uri}/{relative_path}"
+        below._path = self._new_path(below.uri)
+        return below
+
     def qualified(self) -> str:
         """The absolute URI, with the session's default file system filled in."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
@@ -48,6 +63,16 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def takes_unicode_names(self) -> bool:
+        """On a mounted disk, Java can write only the names that its locale has characters for."""
+        encoding = getattr(self._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+        return encoding == "UTF-8" or self._fs.getUri().getScheme() != "file"
+
+    def children(self) -> list[str]:
+        """The names in a folder, in order. A missing folder has none."""
+        pattern = self._new_path(f"{literal_path(self.uri)}/*")
+        return [status.getPath().getName() for status in self._fs.globStatus(pattern) or []]
+
     def matches(self) -> list[str]:
         """The paths that this location matches as a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
@@ -57,8 +82,14 @@ class Location:
         found = self._fs.globStatus(self._path)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def set_modified(self, millis: int) -> None:
-        self._fs.setTimes(self._path, millis, -1)
+    def move_to(self, target: Location) -> None:
+        """Rename within the file system, unless that has been done already."""
+        try:
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"Cannot move {self.uri} to {target.uri}")
+        except (OSError, Py4JJavaError):
+            if self.exists():
+                raise
 
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
@@ -79,15 +110,24 @@ class Location:
             raise FileExistsError(self.absolute())
 
 
-class TemporaryFolder(Location):
-    """A folder that this object makes under a new random name, and that lasts no longer than the application."""
+class NewFolder(Location):
+    """A folder that this object makes under a new random name, and that it alone can remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.uri = f"{parent.rstrip('/')}/lotline-{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.uri)
+        super().__init__(spark, f"{parent.rstrip('/')}/lotline-{label}-{uuid.uuid4().hex}")
         self.make_folder()
-        self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)

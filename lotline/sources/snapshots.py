@@ -15,13 +15,17 @@ from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.operators.lookup import Lookup
 from lotline.sources.filesystem import Location
+from lotline.sources.tables import SMALL_ROW_GROUPS
 
 FOLD_AT = 8
+COMMITS_PER_FOLDER = 1000
+_BUCKETS = 4096
 
 
 class CorruptStateError(ValueError):
@@ -30,12 +34,19 @@ class CorruptStateError(ValueError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A saved table. ``combine`` makes it a keyed one: it reduces any rows to one per key, in any grouping."""
+    """A saved table. ``combine`` makes it a keyed one: it reduces any rows to one per key, in any grouping.
+
+    ``bucket_by`` is a whole number in SQL that follows from a row's key. Files are sorted by it, so that looking up a
+    few keys skips most of the table.
+    """
 
     name: str
     schema: schemas.Schema
-    partition_by: str | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
+
+    def bucket(self) -> Column:
+        return F.expr(f"int(pmod({self.bucket_by}, {_BUCKETS}))")
 
 
 class Part(NamedTuple):
@@ -55,26 +66,43 @@ class Snapshot:
     number: int = 0
     parts: Mapping[str, Sequence[Part]] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
+    after_commit: Callable[[Snapshot], None] | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Snapshot:
         """The newest committed state. A folder that is missing or has no commit holds empty tables."""
-        newest = Location(spark, f"{root}/_commits/*.json").last_match()
-        if newest is None:
+        groups = reversed(Location(spark, f"{root}/_commits").children())
+        newest = (Location(spark, f"{root}/_commits/{group}/*.json").last_match() for group in groups)
+        if (path := next(filter(None, newest), None)) is None:
+            if Location(spark, f"{root}/_commits/*.json").last_match():
+                raise CorruptStateError(f"{root} was saved in the format of version 0.1")
             return cls(spark, root)
         try:
-            saved = json.loads(Location(spark, newest).read_bytes())
+            saved = json.loads(Location(spark, path).read_bytes())
             parts = {table: [Part(*part) for part in listed] for table, listed in saved["parts"].items()}
             return cls(spark, root, saved["number"], parts, saved["properties"])
         except (ValueError, KeyError, TypeError, AttributeError) as error:
-            raise CorruptStateError(f"Cannot read {newest}") from error
+            raise CorruptStateError(f"Cannot read {path}") from error
+
+    def refreshed(self, spark: SparkSession) -> Snapshot:
+        """The newest state, given this committed one. Nothing is listed unless another writer has committed since."""
+        is_outdated = self._commit_file(self.number + 1).exists()
+        return self.latest(spark, self.root) if is_outdated else replace(self, spark=spark)
 
     def commit(self) -> Snapshot:
         """Publish all changes at once. Fails if another writer has committed since this state was read."""
-        saved = {"number": self.number + 1, "parts": self.parts, "properties": self.properties}
-        target = Location(self.spark, f"{self.root}/_commits/{self.number + 1:012d}.json")
-        target.create_atomically(json.dumps(saved).encode())
-        return replace(self, number=self.number + 1)
+        committed = replace(self, number=self.number + 1, after_commit=None)
+        saved = {"number": committed.number, "parts": self.parts, "properties": self.properties}
+        self._commit_file(committed.number).create_atomically(json.dumps(saved).encode())
+        if self.after_commit:
+            self.after_commit(committed)
+        return committed
+
+    def followed_by(self, action: Callable[[Snapshot], None]) -> Snapshot:
+        """Have :meth:`commit` call ``action`` with the committed state."""
+        if self.after_commit:
+            raise ValueError("Commit the earlier change first.")
+        return replace(self, after_commit=action)
 
     def parts_of(self, table: Table) -> Sequence[Part]:
         return self.parts.get(table.name, [])
@@ -82,6 +110,14 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self.parts_of(table))
 
+    def read_matching(self, table: Table, wanted: Lookup, key: str | list[str]) -> DataFrame:
+        """The rows of a bucketed table whose key is wanted. Only the buckets of those keys are read."""
+        buckets = wanted.rows.agg(F.collect_set(table.bucket())).first()[0] if self.parts_of(table) else []
+        if not buckets:
+            return schemas.no_rows(self.spark, table.schema)
+        in_buckets = f"bucket in ({', '.join(map(str, sorted(buckets)))})"
+        return self._read(table, self.parts_of(table), lambda rows: wanted.select_from(rows.where(in_buckets), key))
+
     def added(self, table: Table) -> DataFrame:
         """The rows written since the last commit, read back from their files."""
         return self._read(table, self._uncommitted(table))
@@ -95,7 +131,7 @@ class Snapshot:
 
     def append_all(self, additions: Mapping[Table, DataFrame]) -> Snapshot:
         """Append to several tables side by side, so that small writes do not wait for each other."""
-        with ThreadPoolExecutor(len(additions)) as pool:
+        with ThreadPoolExecutor() as pool:
             writes = {
                 table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
                 for table, rows in additions.items()
@@ -149,11 +185,14 @@ class Snapshot:
     def unused_paths(self) -> list[str]:
         """Old commits, and parts that were replaced or never committed. They may be removed while no job is running."""
         live = {part.name for parts in self.parts.values() for part in parts}
-        patterns = (f"{self.root}/*/part=*", f"{self.root}/*/*=*/part=*")
-        folders = (folder for pattern in patterns for folder in Location(self.spark, pattern).matches())
-        old_commits = Location(self.spark, f"{self.root}/_commits/*.json").matches()[:-1]
+        folders = Location(self.spark, f"{self.root}/*/part=*").matches()
+        old_commits = Location(self.spark, f"{self.root}/_commits/*/*.json").matches()[:-1]
         return [*(folder for folder in folders if folder.rpartition("=")[2] not in live), *old_commits]
 
+    def _commit_file(self, number: int) -> Location:
+        """Commits are grouped in folders, so that finding the newest never lists them all."""
+        return Location(self.spark, f"{self.root}/_commits/{number // COMMITS_PER_FOLDER:09d}/{number:012d}.json")
+
     def _uncommitted(self, table: Table) -> list[Part]:
         return [part for part in self.parts_of(table) if part.commit > self.number]
 
@@ -167,22 +206,19 @@ class Snapshot:
         name = f"{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         rows = schemas.conform(rows, table.schema)
-        rows = (table.combine(rows) if table.combine else rows).observe(written, F.count("*").alias("rows"))
-        if table.partition_by:
-            writer = rows.withColumn("part", F.lit(name)).write.partitionBy(table.partition_by, "part")
-            writer.mode("append").parquet(f"{self.root}/{table.name}")
-        else:
-            rows.write.parquet(f"{self.root}/{table.name}/part={name}")
+        rows = table.combine(rows) if table.combine else rows
+        if table.bucket_by:
+            rows = rows.withColumn("bucket", table.bucket()).sortWithinPartitions("bucket")
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.options(**SMALL_ROW_GROUPS if table.bucket_by else {}).parquet(f"{self.root}/{table.name}/part={name}")
         return Part(name, written.get["rows"], self.number + 1)
 
-    def _read(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+    def _read(
+        self, table: Table, parts: Sequence[Part], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if not parts:
             return schemas.no_rows(self.spark, table.schema)
-        folder = f"{self.root}/{table.name}"
-        if table.partition_by:
-            files = self.spark.read.schema(schemas.ddl({**table.schema, "part": "string"})).parquet(folder)
-            rows = files.where(F.col("part").isin([part.name for part in parts])).select(*table.schema)
-        else:
-            paths = [part.name if part.rows is None else f"{folder}/part={part.name}" for part in parts]
-            rows = self.spark.read.schema(schemas.ddl(table.schema)).parquet(*paths, recursiveFileLookup=True)
+        paths = [part.name if part.rows is None else f"{self.root}/{table.name}/part={part.name}" for part in parts]
+        reader = self.spark.read.schema(schemas.ddl({**table.schema, "bucket": "int"}))
+        rows = narrow(reader.parquet(*paths, recursiveFileLookup=True)).select(*table.schema)
         return table.combine(rows) if table.combine and len(parts) > 1 else rows

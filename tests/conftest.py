@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotline.session import build_session
 from tests import awkward_tables
+from tests.support import physical_plan
 
 BUILT_FOLDERS = {"awkward": awkward_tables.write_awkward, "empty": awkward_tables.write_empty}
 
@@ -56,3 +59,19 @@ def data_dir(request, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp(request.param)
     BUILT_FOLDERS[request.param](folder)
     return str(folder)
+
+
+@pytest.fixture
+def check_plan(monkeypatch):
+    """Refuses all-pairs joins and row-at-a-time Python, in the plans given to it and in those of all Parquet writes."""
+    write = DataFrameWriter.parquet
+
+    def check(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+    def checked_write(writer, *args, **options):
+        check(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    return check

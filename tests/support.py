@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import contextlib
-import io
+import itertools
 import json
 import math
 from collections import defaultdict
@@ -13,7 +13,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from lotline import schemas
+from lotline.plans.rehearsal import stop_after
+from lotline.sources.filesystem import Location
 from lotline.sources.tables import INPUT_TABLES, table_path
 
 _ARROW_TYPES = {
@@ -58,9 +62,7 @@ def grouped(rows, key):
 
 
 def physical_plan(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as shown:
-        rows.explain("formatted")
-    return shown.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def message(offset, content="text", path="a/1.txt", hours=0, partition=0) -> tuple:
@@ -70,6 +72,26 @@ def message(offset, content="text", path="a/1.txt", hours=0, partition=0) -> tup
     return f"{domain}_{filename}".encode(), value.encode(), at(hours), partition, offset
 
 
+def plain_read(spark, store_dir):
+    """A store as a program finds it that knows only the folder layout."""
+    rows = spark.read.schema(schemas.ddl(schemas.STORED_DOCUMENT)).parquet(store_dir)
+    return rows.fillna({"domain": ""}).select(*schemas.STORED_DOCUMENT)
+
+
+@contextlib.contextmanager
+def stop_while_moving(monkeypatch, after: int):
+    """Stop the job inside the block once it has moved so many committed files."""
+    move, moved = Location.move_to, itertools.count()
+
+    def move_or_stop(source, target):
+        stop_after(after)(next(moved))
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Planned stop"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
 def write_files(root: Path, files: dict[str, bytes]) -> str:
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

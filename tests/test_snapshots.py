@@ -36,6 +36,15 @@ def test_writes_are_invisible_until_committed(spark, latest):
     assert unused == [f"part={first.parts_of(NUMBERS)[0].name}", "000000000001.json"]
 
 
+def test_the_newest_commit_is_found_across_folders_and_from_an_older_state(spark, latest, monkeypatch):
+    monkeypatch.setattr(snapshots, "COMMITS_PER_FOLDER", 2)
+    first = state = latest().commit()
+    for _ in range(4):
+        state = state.commit()
+    Path(state.root, "_commits", "000000003").mkdir()
+    assert latest().number == first.refreshed(spark).number == state.refreshed(spark).number == 5
+
+
 def test_a_second_writer_fails_instead_of_overwriting(spark, latest):
     one, other = latest().append(NUMBERS, spark.range(1)), latest().append(NUMBERS, spark.range(5))
     one.commit()
@@ -54,7 +63,7 @@ def test_a_failed_write_fails_all_that_were_started_with_it(spark, latest):
 def test_a_corrupt_commit_is_an_error(spark, latest, damage):
     root = Path(latest().append(NUMBERS, spark.range(1)).commit().root)
     # The damage is made up for the test.
-    (root / "_commits" / "000000000002.json").write_bytes(damage)
+    (root / "_commits" / "000000000" / "000000000002.json").write_bytes(damage)
     with pytest.raises(CorruptStateError):
         latest()
 
