@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from lotline.operators.lookup import Lookup
 from lotline.operators.messages import accepted, decode_messages
-from lotline.sources.document_store import DOCUMENTS, QUARANTINE, for_quarantine, for_storage, rows_in_files, stamped
+from lotline.sources.document_store import (
+    QUARANTINE,
+    for_quarantine,
+    open_store,
+    rows_in_files,
+    stamped,
+    with_documents,
+    with_rewritten_files,
+)
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.snapshots import Snapshot
 
 TARGET_FILE_BYTES = 128 << 20
@@ -18,38 +27,42 @@ _MOST_ROWS_PER_FILE = 2_000_000
 
 
 def backfill(
-    messages: DataFrame, store_dir: str, quarantine: bool = False, processed_at: datetime | None = None
+    messages: DataFrame,
+    store_dir: str,
+    quarantine: bool = False,
+    keep_offsets: bool = False,
+    processed_at: datetime | None = None,
 ) -> Snapshot:
     """Append all valid documents as one batch and, if asked, the other messages to the quarantine in the same save."""
-    decoded = decode_messages(messages)
-    additions = {DOCUMENTS: for_storage(stamped(accepted(decoded), processed_at))}
+    decoded, store = decode_messages(messages), open_store(messages.sparkSession, store_dir)
     if quarantine:
-        additions[QUARANTINE] = for_quarantine(decoded)
-    return Snapshot.latest(messages.sparkSession, store_dir).append_all(additions).commit()
+        store = store.append(QUARANTINE, for_quarantine(decoded))
+    return with_documents(store, stamped(accepted(decoded), processed_at), keep_offsets).commit()
 
 
-def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES, recent_only: bool = False) -> Snapshot:
-    """Rewrite each domain into files of about ``target_bytes``, and never into more files than it had.
+@scratch_scope()
+def compacted(store: Snapshot, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+    """Merge each domain's small files into files of about ``target_bytes``, wherever that makes them fewer.
 
-    Readers switch to the new files when the result is committed, so a stop before then loses nothing.
-    ``recent_only`` spares the large parts that earlier compactions made.
+    Files of half that size or more are left alone, so the work follows what was added since the last compaction. The
+    store changes only when the result is committed, and a stop before then loses nothing.
     """
-    settled, recent = store.split_recent(DOCUMENTS) if recent_only else (store.without(DOCUMENTS), store)
-    if not recent.parts_of(DOCUMENTS):
-        return store
-    rows = rows_in_files(recent)
-    files = rows.groupBy("domain", "data_file", "file_bytes").agg(F.count("*").alias("rows"))
-    needed = F.ceil(F.greatest(F.sum("file_bytes") / target_bytes, F.sum("rows") / _MOST_ROWS_PER_FILE))
-    file_count = F.least(F.count("*"), needed).alias("file_count")
+    small = rows_in_files(store).where(2 * F.col("file_bytes") < target_bytes)
+    files = materialize(small.groupBy("domain", "data_file", "file_bytes").agg(F.count("*").alias("rows")))
+    filled = F.greatest(F.sum("file_bytes") / target_bytes, F.sum("rows") / _MOST_ROWS_PER_FILE).alias("_filled")
+    domains = files.groupBy("domain").agg(filled, F.count("*").alias("files")).where(F.ceil("_filled") < F.col("files"))
     planned = Observation()
-    large_domains = files.groupBy("domain").agg(file_count).where(F.col("file_count") > 1)
-    plan = Lookup.of(large_domains.observe(planned, F.zeroifnull(F.sum("file_count")).alias("files")))
-    # Hashing a row's place rather than its content spreads even a mass of identical rows.
-    new_file = F.pmod(F.xxhash64("data_file", "row"), F.coalesce("file_count", F.lit(1)))
+    plan = Lookup.of(domains.drop("files").observe(planned, F.ceil(F.zeroifnull(F.sum("_filled"))).alias("files")))
     tasks = store.spark.sparkContext.defaultParallelism + planned.get["files"]
-    return settled.append(DOCUMENTS, plan.attach_to(rows, "domain", "left").repartition(tasks, "domain", new_file))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        # Hashing a row's place rather than its content spreads even a mass of identical rows.
+        new_file = F.pmod(F.xxhash64("data_file", "row"), F.ceil("_filled"))
+        return plan.attach_to(rows, "domain", "left").repartition(tasks, "domain", new_file).drop("_filled")
+
+    return with_rewritten_files(store, plan.select_from(files, "domain"), merge)
 
 
 def compact(spark: SparkSession, store_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
-    """Compact a whole store that no ingest is writing to. The old files stay, as ``Snapshot.unused_paths``."""
-    return compacted(Snapshot.latest(spark, store_dir), target_bytes).commit()
+    """Compact a store that nothing else is writing to. The old files are kept in ``_lotline/replaced``."""
+    return compacted(open_store(spark, store_dir), target_bytes).commit()

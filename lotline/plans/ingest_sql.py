@@ -14,6 +14,9 @@ from lotline.plans.common_sql import (
 
 INGESTED_DOCUMENTS = f"SELECT domain, filename, content, file_path, msg_timestamp AS kafka_timestamp FROM {DOCUMENTS}"
 
+CONTINUED_STORE = f"""
+    SELECT domain, filename, content, file_path, kafka_timestamp FROM stored_documents UNION ALL {INGESTED_DOCUMENTS}"""
+
 COMBINED_REPORT = f"SELECT count(*) AS doc_count, count(DISTINCT domain) AS domain_count, {SIZES} FROM {DOCUMENTS}"
 
 DOCUMENTS_BY_OFFSET = f"""

@@ -1,31 +1,51 @@
-"""The document store: Parquet files under ``documents/domain=<name>/``, appended to in whole batches."""
+"""The document store: plain Parquet files in one ``domain=<name>`` folder per domain, which any reader can open.
+
+The jobs' own records lie in ``_lotline``, a name that Parquet readers pass over. New files are written there,
+committed, and only then moved into their domain folders. Whoever opens the store next completes an interrupted move,
+so no stop loses or repeats a row. A store that another program wrote in this layout needs no conversion.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.sources.filesystem import Location, NewFolder, literal_path
 from lotline.sources.snapshots import Snapshot, Table
 
+QUARANTINE = Table("quarantine", {**schemas.MESSAGE, "reason": "string"})
+
 _ORIGIN = {"msg_partition": "int", "msg_offset": "bigint"}
+# Only the files of a domain that cannot name a folder have ``domain_text``.
+_IN_FILES = {**schemas.STORED_DOCUMENT, **_ORIGIN, "domain_text": "string"}
+_PLACE = {"data_file": "file_path", "file_bytes": "file_size", "row": "row_index"}
 
-# ``domain`` names the folder. Not every text can do that, so the files also hold it unchanged as ``domain_text``.
-DOCUMENTS = Table("documents", {**schemas.STORED_DOCUMENT, **_ORIGIN, "domain_text": "string"}, partition_by="domain")
-QUARANTINE = Table("quarantine", {**schemas.MESSAGE, "reason": "string"})
+# The layout's rules: the folder of the empty domain, the characters written as %XX, and the room left in a name.
+_EMPTY_DOMAIN = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+_NAME_BYTES = 255 - len("domain=")
 
 
-def folder_name(domain: Column) -> Column:
-    """The domain itself if it is short, printable ASCII; otherwise a hint of it with its hash.
+class NotAStoreError(ValueError):
+    """The folder holds something other than domain folders, so writing to it could spoil that data."""
 
-    One message must not be able to stop the ingest with a name that is empty, too long, unwritable in an executor's
-    locale, or special to Spark, as some that start with ``__`` or end with ``_`` are.
-    """
-    is_fit = domain.rlike(r"\A(?!__)[ -~]{1,80}(?<!_)\z")
-    hint = F.regexp_replace(F.left(domain, F.lit(30)), "[^A-Za-z0-9]", "-")
-    return F.when(is_fit, domain).otherwise(F.concat(F.lit("__"), hint, F.lit("-"), F.md5(domain)))
+
+def open_store(spark: SparkSession, store_dir: str) -> Snapshot:
+    """The store's records, once all committed files are in place. A missing folder is an empty store."""
+    names = Location(spark, store_dir).children()
+    if strangers := [name for name in names if not name.startswith(("domain=", "_", "."))]:
+        raise NotAStoreError(f"{store_dir} is not a document store: it holds {strangers[0]}")
+    store = Snapshot.latest(spark, f"{store_dir.rstrip('/')}/_lotline")
+    _move_into_place(store)
+    return store
 
 
 def stamped(documents: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -34,14 +54,49 @@ def stamped(documents: DataFrame, processed_at: datetime | None = None) -> DataF
     return documents.withColumns({"kafka_timestamp": F.col("msg_timestamp"), "processed_at": moment})
 
 
-def for_storage(documents: DataFrame) -> DataFrame:
-    """Stamped documents as rows of ``DOCUMENTS``.
+def with_documents(store: Snapshot, documents: DataFrame, keep_offsets: bool = False) -> Snapshot:
+    """Write stamped documents, which join the store when the result is committed.
 
     Rebalancing gives a small domain one file per batch and shares a large one among many tasks.
     """
-    unknown_origin = {name: F.lit(None) for name in _ORIGIN if name not in documents.columns}
-    named = documents.withColumns({"domain_text": F.col("domain"), **unknown_origin})
-    return named.withColumn("domain", folder_name(F.col("domain"))).hint("rebalance", "domain")
+    rows = schemas.conform(documents, {**schemas.STORED_DOCUMENT, **(_ORIGIN if keep_offsets else {})})
+    changed, count = _with_change(store, rows.hint("rebalance", "domain"))
+    return changed.with_properties(appended=appended_count(store) + count) if count else store
+
+
+def appended_count(store: Snapshot) -> int:
+    """How many documents the jobs have ever appended."""
+    return store.properties.get("appended", 0)
+
+
+def with_rewritten_files(store: Snapshot, files: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Snapshot:
+    """Replace the files named in ``data_file`` with what ``rewrite`` makes of their rows. No other file is touched.
+
+    The rows have all the columns of those files, known or not, and the three that :func:`rows_in_files` adds.
+    """
+    paths = [unquote(path) for (path,) in files.select("data_file").distinct().collect()]
+    if not paths:
+        return store
+    wanted = [literal_path(path) for path in paths]
+    columns = store.spark.read.parquet(*wanted, mergeSchema=True).schema.add("domain", "string")
+    rows = store.spark.read.schema(columns).option("basePath", _store_dir(store)).parquet(*wanted)
+    rewritten = rewrite(_with_exact_domain(_with_place(rows))).drop(*_PLACE)
+    return _with_change(store, rewritten, ["/".join(path.split("/")[-2:]) for path in paths])[0]
+
+
+def write_domain_folders(rows: DataFrame, folder: str) -> int:
+    """Append rows to a folder in the plain layout, with no commit and no other record, and count them."""
+    is_fit = _can_name_a_folder(F.coalesce("domain", F.lit("")), Location(rows.sparkSession, folder))
+
+    def write(some: DataFrame) -> None:
+        some.write.mode("append").partitionBy("domain").parquet(folder)
+
+    counts = Observation()
+    write(rows.observe(counts, F.count("*").alias("rows"), F.count_if(~is_fit).alias("unfit")).where(is_fit))
+    if counts.get["unfit"]:
+        renamed = {"domain_text": F.col("domain"), "domain": F.concat(F.lit("__"), F.md5("domain"))}
+        write(rows.where(~is_fit).withColumns(renamed))
+    return counts.get["rows"]
 
 
 def for_quarantine(decoded: DataFrame) -> DataFrame:
@@ -51,30 +106,98 @@ def for_quarantine(decoded: DataFrame) -> DataFrame:
 
 def append_documents(documents: DataFrame, store_dir: str) -> Snapshot:
     """Add stamped documents as one batch. Earlier rows stay as they are, and nothing is deduplicated."""
-    return Snapshot.latest(documents.sparkSession, store_dir).append(DOCUMENTS, for_storage(documents)).commit()
-
-
-def documents_in(store: Snapshot, domain: str | None = None) -> DataFrame:
-    """The documents of one state of the store. Asking for one domain reads only its folder."""
-    rows = store.read(DOCUMENTS)
-    if domain is not None:
-        rows = rows.where((F.col("domain") == folder_name(F.lit(domain))) & (F.col("domain_text") == domain))
-    return rows.withColumn("domain", F.col("domain_text")).drop("domain_text")
+    return with_documents(open_store(documents.sparkSession, store_dir), documents).commit()
 
 
 def read_documents(spark: SparkSession, store_dir: str, domain: str | None = None) -> DataFrame:
-    return documents_in(Snapshot.latest(spark, store_dir), domain)
+    """The stored documents. Asking for one domain lists and reads only its folder.
+
+    ``msg_partition`` and ``msg_offset`` are null unless the job that wrote a row was told to keep them.
+    """
+    open_store(spark, store_dir)
+    if domain is None:
+        return _with_exact_domain(_read_folders(spark, [store_dir]))
+    escaped = re.sub(_ESCAPED, lambda special: f"%{ord(special[0]):02X}", domain) or _EMPTY_DOMAIN
+    folders = [f"{store_dir}/domain={name}" for name in (escaped, f"__{hashlib.md5(domain.encode()).hexdigest()}")]
+    return _with_exact_domain(_read_folders(spark, folders)).where(F.col("domain") == domain)
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rejected messages as they arrived, each with its ``reason``."""
-    return Snapshot.latest(spark, store_dir).read(QUARANTINE)
+    return open_store(spark, store_dir).read(QUARANTINE)
 
 
 def rows_in_files(store: Snapshot) -> DataFrame:
-    """The rows of ``DOCUMENTS``, each with its ``data_file``, the ``file_bytes`` and its ``row`` in the file."""
-    rows = store.read(DOCUMENTS)
-    place = {"data_file": "file_path", "file_bytes": "file_size", "row": "row_index"}
-    if not store.parts_of(DOCUMENTS):
-        return rows.withColumns(dict.fromkeys(place, F.lit(0)))
-    return rows.withColumns({name: F.col(f"_metadata.{field}") for name, field in place.items()})
+    """The stored documents, each with its ``data_file``, the ``file_bytes`` and its ``row`` in the file."""
+    if not Location(store.spark, _store_dir(store)).exists():
+        place = {"data_file": "string", "file_bytes": "bigint", "row": "bigint"}
+        return _with_exact_domain(schemas.no_rows(store.spark, {**_IN_FILES, **place}))
+    return _with_exact_domain(_with_place(_read_folders(store.spark, [_store_dir(store)])))
+
+
+def unused_paths(store: Snapshot) -> list[str]:
+    """Replaced files, unfinished writes and old records. They may be removed while no job is running."""
+    kept_aside = Location(store.spark, f"{literal_path(store.root)}/{{replaced,staged}}/*").matches()
+    return [*kept_aside, *store.unused_paths()]
+
+
+def _store_dir(store: Snapshot) -> str:
+    return posixpath.dirname(store.root)
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    if not (present := [folder for folder in folders if Location(spark, folder).exists()]):
+        return schemas.no_rows(spark, _IN_FILES)
+    reader = spark.read.schema(schemas.ddl(_IN_FILES)).option("basePath", re.sub("/domain=[^/]*$", "", present[0]))
+    return reader.parquet(*map(literal_path, present)).select(*_IN_FILES)
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.col(f"_metadata.{field}") for name, field in _PLACE.items()})
+
+
+def _with_exact_domain(rows: DataFrame) -> DataFrame:
+    names = [name for name in ("domain_text", "domain") if name in rows.columns]
+    return rows.withColumn("domain", F.coalesce(*names, F.lit(""))).drop("domain_text")
+
+
+def _can_name_a_folder(domain: Column, parent: Location) -> Column:
+    """One message must not be able to stop the ingest, or hide rows, with a name that is too long or reserved."""
+    escaped_bytes = F.octet_length(domain) + 2 * F.regexp_count(domain, F.lit(_ESCAPED))
+    unwritable = r"\x00" if parent.takes_unicode_names() else r"[^\x01-\x7f]"
+    is_reserved = domain.rlike(rf"{unwritable}|\A{_EMPTY_DOMAIN}\z|\._COPYING_\z")
+    return (escaped_bytes <= _NAME_BYTES) & F.is_valid_utf8(domain) & ~is_reserved
+
+
+def _with_change(store: Snapshot, rows: DataFrame, replaced: Sequence[str] = ()) -> tuple[Snapshot, int]:
+    """Write rows beside the store and count them. A commit takes one such change."""
+    staged = NewFolder(store.spark, f"{store.root}/staged", "change")
+    if not (count := write_domain_folders(rows, staged.uri)) and not replaced:
+        staged.remove()
+        return store, 0
+
+    def finish(committed: Snapshot) -> None:
+        _move_into_place(committed)
+        staged.remove()
+
+    change = {"name": staged.name(), "replaced": list(replaced)}
+    return store.with_properties(change=change).followed_by(finish), count
+
+
+def _move_into_place(store: Snapshot) -> None:
+    """Carry out the last committed change, or what is left of it. New files go in before replaced ones step aside."""
+    if not (change := store.properties.get("change")):
+        return
+    records, root = Location(store.spark, store.root), Location(store.spark, _store_dir(store))
+    if not (staged := records.child(f"staged/{change['name']}")).exists():
+        return
+    for folder in (name for name in staged.children() if name.startswith("domain=")):
+        source, target = staged.child(folder), root.child(folder)
+        if not target.exists():
+            source.move_to(target)
+            continue
+        for name in source.children():
+            source.child(name).move_to(target.child(name))
+    for path in change["replaced"]:
+        records.child(f"replaced/{change['name']}/{posixpath.dirname(path)}").make_folder()
+        root.child(path).move_to(records.child(f"replaced/{change['name']}/{path}.old"))

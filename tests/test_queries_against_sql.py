@@ -1,6 +1,6 @@
 """Every named query whose result SQL can state gives exactly the rows of that SQL."""
 
-import re
+import hashlib
 
 import pytest
 
@@ -18,7 +18,7 @@ from lotline.plans import (
     topic,
     topic_sql,
 )
-from tests.support import assert_same_rows, physical_plan, records, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 STATEMENTS = {
     crawl.refresh_crawl_state: crawl_sql.REFRESHED_STATE,
@@ -89,7 +89,16 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(spark, data_dir, check_plan, query):
     result = query(spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    check_plan(result)
     assert_same_rows(records(result), run_sql(data_dir, STATEMENTS[query]))
+
+
+def test_a_plain_reader_finds_the_continued_store(spark, data_dir):
+    """It sees a hash in the place of a domain that cannot name a folder."""
+    expected = run_sql(data_dir, ingest_sql.CONTINUED_STORE)
+    for row in expected:
+        if len(row["domain"]) > 255 or row["domain"] in ("__HIVE_DEFAULT_PARTITION__", "x._COPYING_"):
+            row["domain"] = f"__{hashlib.md5(row['domain'].encode()).hexdigest()}"
+    assert_same_rows(records(ingest.adopt_plain_store(spark, data_dir)), expected)
