@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.listing import listing_metadata
 from lotline.functions.text import text_size
 from lotline.functions.utc import micros_between, utc_date
 from lotline.operators.messages import VERSION_ORDER
-from lotline.operators.ordered import exact_quantiles, top_per_group, with_overall_rank
+from lotline.operators.ordered import exact_quantiles, top_per_group
 
 SAMPLE_SIZE = 3
 
@@ -48,8 +48,11 @@ def combined_size_stats(stats: DataFrame, group: Sequence[str] = (), *extra: Col
 
 
 def rank_domains(domains: DataFrame) -> DataFrame:
-    """Give each domain's :func:`size_stats` a ``rank`` by number of documents. Ties go by name."""
-    ranked = with_overall_rank(domains, F.desc("doc_count"), "domain")
+    """Give each domain's :func:`size_stats` a ``rank`` by number of documents. Ties go by name.
+
+    The documents are already summed up, so the ranking sorts just one narrow row per domain.
+    """
+    ranked = domains.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("doc_count"), "domain")))
     return ranked.select("domain", "rank", "doc_count", "min_size", "max_size", "total_size", "avg_size")
 
 

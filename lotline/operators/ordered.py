@@ -101,12 +101,6 @@ def with_smallest_preceding(
     )
 
 
-def with_overall_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Number all rows from 1 in ``rank``, without gathering them in one task."""
-    counted = with_preceding(in_range_blocks(rows, *order), [], order, rank=running_sum(F.lit(1)))
-    return counted.withColumn("rank", (F.col("rank") + 1).cast("int")).drop(BLOCK)
-
-
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """Each group's first rows with their ``rank``. Spark applies the limit before the shuffle as well as after it."""
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

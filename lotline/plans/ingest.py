@@ -12,18 +12,17 @@ from lotline.functions.text import text_size
 from lotline.jobs.publish import publish_tree
 from lotline.jobs.store import backfill, compact
 from lotline.operators import document_stats
-from lotline.operators.topic_audit import with_sequence
 from lotline.plans.inputs import listing_tree, messages_to_parse, tables
 from lotline.plans.rehearsal import await_planned_stop, deliveries, play, stop_after, topic_deliveries
-from lotline.schemas import DOCUMENT
+from lotline.schemas import DOCUMENT, STORED_DOCUMENT, ddl
 from lotline.sources.document_store import (
     append_documents,
-    documents_in,
     read_documents,
     read_quarantine,
     rows_in_files,
+    write_domain_folders,
 )
-from lotline.sources.scratch import scratch_folder
+from lotline.sources.scratch import materialize, scratch_folder
 from lotline.sources.tables import read_table, table_path
 from lotline.sources.topics import FolderTopic, offsets_at
 from lotline.streaming import alerts, arrivals, current_files, reports
@@ -31,7 +30,6 @@ from lotline.streaming.batches import Schedule
 from lotline.streaming.ingest import IngestOptions, start_ingest
 
 INCIDENT_START = datetime(2025, 3, 17, tzinfo=timezone.utc)
-_MOST_FILES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -44,9 +42,9 @@ class _Ingest:
     schedule: Schedule
 
     @classmethod
-    def fresh(cls, spark: SparkSession, topic_path: str | None = None, segment_size: int | None = None) -> _Ingest:
+    def fresh(cls, spark: SparkSession, topic_path: str | None = None) -> _Ingest:
         work = scratch_folder(spark, "ingest")
-        topic = FolderTopic(topic_path or f"{work}/topic", segment_size=segment_size)
+        topic = FolderTopic(topic_path or f"{work}/topic")
         return cls(spark, topic, f"{work}/store", Schedule(f"{work}/checkpoint", drain=True))
 
     def catch_up(self, options: IngestOptions = IngestOptions(), **schedule: object) -> None:
@@ -75,26 +73,22 @@ def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the ingest crashed between writing a batch and recording it, and was started again."""
-    ingest = _Ingest.fresh(spark)
+    ingest, options = _Ingest.fresh(spark), IngestOptions(keep_offsets=True)
     finished, interrupted, later = topic_deliveries(read_table(spark, data_dir, "topic_messages"), 3)
     ingest.topic.append(finished)
-    ingest.catch_up()
+    ingest.catch_up(options)
     ingest.topic.append(interrupted)
-    ingest.catch_up(after_batch=stop_after(1))
+    ingest.catch_up(options, after_batch=stop_after(1))
     ingest.topic.append(later)
-    ingest.catch_up()
+    ingest.catch_up(options)
     # One more start finds no new messages and must change nothing.
-    ingest.catch_up()
+    ingest.catch_up(options)
     return ingest.documents().select("msg_partition", "msg_offset", "domain", "filename", "content_size")
 
 
 def limit_ingest_rate(spark: SparkSession, data_dir: str, rate: int = 1000, interval_seconds: int = 10) -> DataFrame:
     """Each partition's intake when the topic is worked off at no more than ``rate`` records a second."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    # Each file of a batch holds an equal part of every partition's allowance.
-    files_per_batch = min(spark.sparkContext.defaultParallelism, _MOST_FILES_PER_BATCH)
-    ingest = _Ingest.fresh(spark, segment_size=max(1, rate * interval_seconds // files_per_batch))
-    ingest.topic.append_segments(with_sequence(messages))
+    ingest = _Ingest.fresh(spark, table_path(data_dir, "topic_messages"))
     ingest.catch_up(IngestOptions(max_rate=rate, record_intake=True), interval_seconds=interval_seconds)
     return reports.combined_intake(spark, ingest.store_dir)
 
@@ -102,7 +96,7 @@ def limit_ingest_rate(spark: SparkSession, data_dir: str, rate: int = 1000, inte
 def replay_topic_from_time(spark: SparkSession, data_dir: str, start: datetime = INCIDENT_START) -> DataFrame:
     """The documents that an ingest stores when each partition starts at its first message since ``start``."""
     ingest = _Ingest.fresh(spark, table_path(data_dir, "topic_messages"))
-    ingest.catch_up(IngestOptions(starting_offsets=offsets_at(ingest.topic.read(spark), start)))
+    ingest.catch_up(IngestOptions(starting_offsets=offsets_at(ingest.topic.read(spark), start), keep_offsets=True))
     return ingest.documents().select("msg_partition", "msg_offset", "domain", "filename", "kafka_timestamp")
 
 
@@ -141,30 +135,38 @@ def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's rows before and after the whole topic is appended to a store that already holds data."""
     store_dir = scratch_folder(spark, "store")
     append_documents(read_table(spark, data_dir, "stored_documents"), store_dir)
-    store = documents_in(backfill(messages_to_parse(spark, data_dir), store_dir))
+    backfill(messages_to_parse(spark, data_dir), store_dir, keep_offsets=True)
     # Only the rows that came from the topic have an offset.
-    return store.groupBy("domain").agg(
+    return read_documents(spark, store_dir).groupBy("domain").agg(
         F.count_if(F.isnull("msg_offset")).alias("rows_before"),
         F.count("*").alias("rows_after"),
         F.sum(text_size("content")).alias("total_size"),
     )
 
 
+def adopt_plain_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds in a store that another program began and that the ingest then continued."""
+    ingest = _Ingest.fresh(spark, table_path(data_dir, "topic_messages"))
+    write_domain_folders(read_table(spark, data_dir, "stored_documents").hint("rebalance", "domain"), ingest.store_dir)
+    ingest.catch_up()
+    plain = spark.read.schema(ddl(STORED_DOCUMENT)).parquet(ingest.store_dir)
+    return plain.fillna({"domain": ""}).select(*DOCUMENT, "kafka_timestamp")
+
+
 def compact_document_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's rows and files after a store that was written in several appends is compacted."""
     store_dir = scratch_folder(spark, "store")
     for rows in deliveries(read_table(spark, data_dir, "stored_documents"), F.unix_micros("processed_at"), 3):
-        before = append_documents(rows, store_dir)
-    after = compact(spark, store_dir)
-    domain, files = F.col("domain_text").alias("domain"), F.count_distinct("data_file")
-    per_domain = rows_in_files(after).groupBy(domain)
+        store = append_documents(rows, store_dir)
+    files = F.count_distinct("data_file")
+    before = materialize(rows_in_files(store).groupBy("domain").agg(files.alias("files_before")))
+    per_domain = rows_in_files(compact(spark, store_dir)).groupBy("domain")
     summary = per_domain.agg(
         F.count("*").alias("doc_count"),
         F.sum(text_size("content")).alias("total_size"),
         F.max("processed_at").alias("last_processed_at"),
         files.alias("files_after"),
-    )
-    summary = summary.join(rows_in_files(before).groupBy(domain).agg(files.alias("files_before")), "domain")
+    ).join(before, "domain")
     return summary.select("domain", "doc_count", "total_size", "last_processed_at", "files_before", "files_after")
 
 

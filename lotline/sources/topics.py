@@ -6,22 +6,28 @@ Both kinds give records with the columns of ``schemas.MESSAGE``, so no job depen
 from __future__ import annotations
 
 import json
-import posixpath
-import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.operators.ordered import BLOCK, running_sum, with_preceding
+from lotline.operators.topic_audit import with_sequence
 from lotline.sources.filesystem import Location
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.tables import SMALL_ROW_GROUPS, stream_parquet
 
 # "earliest", "latest", or the first offset to read in each partition. Partitions without an offset are not read.
 StartingOffsets = str | Mapping[int, int]
+# The last offset taken from each partition. Partitions are named as in JSON.
+Bookmark = Mapping[str, int]
+
+_LAST_OFFSET = 2**63 - 1
 
 # Producer settings: compressed batches that every replica must acknowledge.
 PRODUCER_SETTINGS = {
@@ -74,6 +80,12 @@ class KafkaTopic:
         options = self.read_options(start, partition_cap)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
+    def portions(
+        self, arrived: DataFrame, taken: Bookmark | None, partition_cap: int | None = None
+    ) -> Iterator[tuple[DataFrame, Bookmark | None]]:
+        """What a trigger brings is one batch, since the connector has capped it already."""
+        yield arrived, None
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(name.removeprefix("msg_")).alias(name) for name in schemas.MESSAGE))
@@ -81,42 +93,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files that stand for a topic. Streams take them whole, oldest file first.
-
-    ``segment_size`` promises that no file holds more than this many messages of one partition. It is what lets a
-    stream cap its intake, and :meth:`append_segments` writes such files.
-    """
+    """Parquet files that stand for a topic. Offsets must rise in each partition from one delivery to the next."""
 
     path: str
     partitions: int = 12
-    segment_size: int | None = None
 
+    @scratch_scope()
     def publish(self, messages: DataFrame) -> None:
-        """Stamp messages as a broker would: the key picks the partition, and offsets rise, though with gaps."""
-        last_offset = self.read(messages.sparkSession).agg(F.max("msg_offset")).first()[0]
-        position = {
-            "msg_timestamp": F.current_timestamp(),
-            "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
-            "msg_offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
-        }
-        self.append(messages.withColumns(position))
+        """Stamp messages as a broker would: the key picks the partition, whose offsets go on without a gap."""
+        ends = self.read(messages.sparkSession).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()
+        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
+        dealt = materialize(messages.withColumns({"msg_partition": partition, BLOCK: F.spark_partition_id()}))
+        numbered = with_preceding(dealt, ["msg_partition"], ["msg_key"], number=running_sum(F.lit(1)))
+        offset = F.zeroifnull(offset_in_partition(dict(ends))) + F.col("number")
+        self.append(numbered.withColumns({"msg_timestamp": F.current_timestamp(), "msg_offset": offset}))
 
     def append(self, records: DataFrame) -> None:
         """Add records that already have their time, partition and offset."""
-        writer = schemas.conform(records, schemas.MESSAGE).write.option("maxRecordsPerFile", self.segment_size or 0)
-        writer.options(**SMALL_ROW_GROUPS).parquet(f"{self.path}/{uuid.uuid4().hex}")
-
-    def append_segments(self, records: DataFrame) -> None:
-        """Add a backlog in the fewest files that keep to ``segment_size``, dated so that streams take them in order.
-
-        ``sequence`` must number each partition's records from 0.
-        """
-        folder, started = f"{self.path}/{uuid.uuid4().hex}", time.time_ns() // 1_000_000
-        segmented = records.select(*schemas.MESSAGE, F.expr(f"sequence div {self.segment_size}").alias("segment"))
-        segmented.repartition("segment").write.options(**SMALL_ROW_GROUPS).partitionBy("segment").parquet(folder)
-        for path in Location(records.sparkSession, f"{folder}/segment=*/*.parquet").matches():
-            segment = posixpath.dirname(path).rpartition("=")[2]
-            Location(records.sparkSession, path).set_modified(started + int(segment))
+        writer = schemas.conform(records, schemas.MESSAGE).write.options(**SMALL_ROW_GROUPS)
+        writer.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
@@ -126,21 +121,57 @@ class FolderTopic:
     def stream(
         self, spark: SparkSession, start: StartingOffsets = "earliest", partition_cap: int | None = None
     ) -> DataFrame:
+        """The records as they arrive. Under a cap it is just their positions, and :meth:`portions` reads the rest."""
         if isinstance(start, str) and start != "earliest":
             raise ValueError("A folder topic starts at 'earliest' or at given offsets.")
-        if partition_cap and not (self.segment_size and self.segment_size <= partition_cap):
-            raise ValueError(f"A cap of {partition_cap} needs a folder topic whose segment_size is no larger.")
         if not (folder := Location(spark, self.path)).exists():
             folder.make_folder()
-        files_per_batch = partition_cap // self.segment_size if partition_cap else None
-        records = stream_parquet(spark, self.path, schemas.MESSAGE, files_per_batch)
-        return records if start == "earliest" else records.where(F.col("msg_offset") >= offset_in_partition(start))
+        records = stream_parquet(spark, self.path, schemas.MESSAGE)
+        if start != "earliest":
+            records = records.where(_in_ranges((partition, first, _LAST_OFFSET) for partition, first in start.items()))
+        return records.select("msg_partition", "msg_offset") if partition_cap else records
+
+    def portions(
+        self, arrived: DataFrame, taken: Bookmark | None, partition_cap: int | None = None
+    ) -> Iterator[tuple[DataFrame, Bookmark | None]]:
+        """Cut a trigger's records beyond ``taken`` into batches with up to ``partition_cap`` from every partition.
+
+        Offset ranges are planned from the positions alone, and each batch is read by its ranges from where it lies.
+        """
+        if taken:
+            arrived = arrived.where(F.coalesce(F.col("msg_offset") > offset_in_partition(taken), F.lit(True)))
+        if not partition_cap:
+            yield arrived, None
+            return
+        records, planned = self.read(arrived.sparkSession), _planned_ranges(arrived, partition_cap).toLocalIterator()
+        for (ranges,), following in pairwise(chain(planned, [None])):
+            taken = {**(taken or {}), **{str(partition): last for partition, _, last in ranges}}
+            yield records.where(_in_ranges(ranges)), taken if following else None
 
 
 Topic = KafkaTopic | FolderTopic
 
 
-def offset_in_partition(offsets: Mapping[int, int]) -> Column:
+def _planned_ranges(positions: DataFrame, partition_cap: int) -> DataFrame:
+    """One row per batch, in order, which lists each partition with its first and last offset."""
+    return (
+        with_sequence(positions)
+        .groupBy(F.expr(f"sequence div {partition_cap}").alias("batch"), "msg_partition")
+        .agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("msg_partition", "first", "last")).alias("ranges"))
+        .orderBy("batch")
+        .select("ranges")
+    )
+
+
+def _in_ranges(ranges: Iterable[tuple[int, int, int]]) -> Column:
+    """Whether a record lies in its partition's range, as a predicate by which Parquet skips the other records."""
+    terms = [f"msg_partition = {number} and msg_offset between {first} and {last}" for number, first, last in ranges]
+    return F.expr(" or ".join(terms) or "false")
+
+
+def offset_in_partition(offsets: Mapping[int, int] | Bookmark) -> Column:
     """The offset given for a record's partition, or null."""
     by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>").cast("map<int, bigint>")
     return by_partition[F.col("msg_partition")]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from lotline.sources.snapshots import Snapshot
 
 # Takes the output's present state, a micro-batch and its number; returns the state with the batch written into it.
 BatchStep = Callable[[Snapshot, DataFrame, int], Snapshot]
+# Cuts what one trigger brought into batches, from a bookmark on. Each batch but the last comes with its own bookmark.
+Portioning = Callable[[DataFrame, Any], Iterable[tuple[DataFrame, Any]]]
 
 
 @dataclass(frozen=True)
@@ -26,29 +30,53 @@ class Schedule:
     checkpoint: str
     interval_seconds: float = 10
     drain: bool = False
-    after_batch: Callable[[int], None] | None = None
+    after_batch: Callable[[int], None] = lambda batch_id: None
 
 
-def start_batches(stream: DataFrame, output_dir: str, step: BatchStep, schedule: Schedule) -> StreamingQuery:
+class _Progress(NamedTuple):
+    """The last trigger that is wholly done, the last batch, and how far the next trigger has come."""
+
+    trigger_id: int = -1
+    batch_id: int = -1
+    bookmark: Any = None
+
+
+def start_batches(
+    stream: DataFrame,
+    output_dir: str,
+    step: BatchStep,
+    schedule: Schedule,
+    portions: Portioning = lambda arrived, bookmark: [(arrived, None)],
+) -> StreamingQuery:
     """Start applying ``step`` to a stream.
 
     A batch's number is committed together with its output. If the write fails, the query fails and the batch runs
     again on restart. If the job stops after the write, Spark offers the batch again and it is recognised as done.
+    The output's state is carried from batch to batch, so a batch costs the same however many came before it.
     """
+    output = Snapshot.latest(stream.sparkSession, output_dir)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def apply(arrived: DataFrame, trigger_id: int) -> None:
+        nonlocal output
+        output = output.refreshed(arrived.sparkSession)
         # The ID belongs to the checkpoint, so a new checkpoint's batch 0 is not mistaken for an old one.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        before = Snapshot.latest(spark, output_dir)
-        done = before.properties.get("last_batch", {})
-        if batch_id > done.get(query_id, -1):
+        query_id = arrived.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        readers = output.properties.get("progress", {})
+        done = _Progress(*readers.get(query_id, ()))
+        if trigger_id <= done.trigger_id:
+            schedule.after_batch(done.batch_id)
+            return
+        for batch, bookmark in portions(arrived, done.bookmark):
+            next_start = time.monotonic() + schedule.interval_seconds
+            done = _Progress(done.trigger_id if bookmark else trigger_id, max(trigger_id, done.batch_id + 1), bookmark)
             with scratch_scope():
-                after = step(before, batch, batch_id)
-            if after != before:
-                after.with_properties(last_batch={**done, query_id: batch_id}).commit()
-        if schedule.after_batch:
-            schedule.after_batch(batch_id)
+                after = step(output, batch, done.batch_id)
+            if after != output or _Progress(*readers.get(query_id, ())).bookmark:
+                readers = {**readers, query_id: done}
+                output = after.with_properties(progress=readers).commit()
+            schedule.after_batch(done.batch_id)
+            if bookmark and not schedule.drain:
+                time.sleep(max(0, next_start - time.monotonic()))
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", schedule.checkpoint)
     if schedule.drain:

@@ -4,23 +4,30 @@ from __future__ import annotations
 
 import logging
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.jobs.store import compacted
+from lotline.jobs.store import compact
 from lotline.operators.messages import accepted, decode_messages
-from lotline.sources.document_store import DOCUMENTS, QUARANTINE, for_quarantine, for_storage, stamped
+from lotline.sources.document_store import (
+    QUARANTINE,
+    appended_count,
+    for_quarantine,
+    open_store,
+    stamped,
+    with_documents,
+)
 from lotline.sources.scratch import cached
 from lotline.sources.snapshots import Snapshot
 from lotline.sources.tables import spread
 from lotline.sources.topics import StartingOffsets, Topic
 from lotline.streaming.batches import Schedule, start_batches
-from lotline.streaming.reports import BATCH_INTAKE, batch_intake, batch_report
+from lotline.streaming.reports import BATCH_INTAKE, batch_intake, with_batch_report
 from lotline.streaming.resends import with_fingerprint, without_resends
 
 log = logging.getLogger(__name__)
@@ -32,15 +39,17 @@ class IngestOptions:
 
     starting_offsets: where a new checkpoint starts to read.
     max_rate: records per second and partition. A batch takes at most this times the schedule's interval.
+    keep_offsets: store each document's ``msg_partition`` and ``msg_offset`` too.
     drop_resends: store only one of the messages that are equal in key, value and time.
     quarantine: keep invalid messages instead of dropping them.
     report: save each batch's counts, domain ranking, sizes and samples.
     record_intake: save how many messages each batch took from each partition.
-    compact_every: merge the recent small files after this many batches.
+    compact_every: merge the store's small files after this many batches.
     """
 
     starting_offsets: StartingOffsets = "earliest"
     max_rate: int | None = None
+    keep_offsets: bool = False
     drop_resends: bool = False
     quarantine: bool = False
     report: bool = False
@@ -51,20 +60,23 @@ class IngestOptions:
 def start_ingest(
     spark: SparkSession, topic: Topic, store_dir: str, schedule: Schedule, options: IngestOptions = IngestOptions()
 ) -> StreamingQuery:
-    """Start the ingest. Everything that a batch writes becomes visible together."""
+    """Start the ingest into a new store or an existing one. Everything that a batch writes is committed together."""
     is_read_again = options.drop_resends or options.quarantine or options.report or options.record_intake
 
     def step(store: Snapshot, batch: DataFrame, batch_id: int) -> Snapshot:
         decoded = _decoded(spread(batch), options)
         with cached(decoded) if is_read_again else nullcontext():
-            store = _with_batch(store, decoded, batch_id, options)
-        log.info("Batch %d stored %d documents", batch_id, store.added_count(DOCUMENTS))
+            return _with_batch(store, decoded, batch_id, options)
+
+    def after_batch(batch_id: int) -> None:
         if options.compact_every and (batch_id + 1) % options.compact_every == 0:
-            store = compacted(store, recent_only=True)
-        return store
+            compact(spark, store_dir)
+        schedule.after_batch(batch_id)
 
     cap = max(1, int(options.max_rate * schedule.interval_seconds)) if options.max_rate else None
-    return start_batches(topic.stream(spark, options.starting_offsets, cap), store_dir, step, schedule)
+    records_dir, stream = open_store(spark, store_dir).root, topic.stream(spark, options.starting_offsets, cap)
+    portions = partial(topic.portions, partition_cap=cap)
+    return start_batches(stream, records_dir, step, replace(schedule, after_batch=after_batch), portions)
 
 
 def _decoded(messages: DataFrame, options: IngestOptions) -> DataFrame:
@@ -74,15 +86,18 @@ def _decoded(messages: DataFrame, options: IngestOptions) -> DataFrame:
 
 
 def _with_batch(store: Snapshot, decoded: DataFrame, batch_id: int, options: IngestOptions) -> Snapshot:
-    now = datetime.now(timezone.utc)
+    now, appended_before = datetime.now(timezone.utc), appended_count(store)
     documents = stamped(accepted(decoded), now)
     if options.drop_resends:
         store, documents = without_resends(store, documents)
-    records = batch_report(documents) if options.report and not documents.isEmpty() else {}
+    store = with_documents(store, documents, options.keep_offsets)
+    log.info("Batch %d stored %d documents", batch_id, stored := appended_count(store) - appended_before)
+
+    label, records = {"batch_id": F.lit(batch_id), "processed_at": F.lit(now)}, {}
+    if options.report and stored:
+        store = with_batch_report(store, documents, label)
     if options.record_intake:
-        records[BATCH_INTAKE] = batch_intake(decoded)
+        records[BATCH_INTAKE] = batch_intake(decoded).withColumns(label)
     if options.quarantine:
         records[QUARANTINE] = for_quarantine(decoded)
-    label = {"batch_id": F.lit(batch_id), "processed_at": F.lit(now)}
-    labelled = {table: rows.withColumns(label) for table, rows in records.items()}
-    return reduce(Snapshot.fold, records, store.append_all({DOCUMENTS: for_storage(documents), **labelled}))
+    return reduce(Snapshot.fold, records, store.append_all(records))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.document_stats import combined_size_stats, first_documents, rank_domains, size_stats
+from lotline.sources.document_store import open_store
 from lotline.sources.snapshots import Snapshot, Table
 
 # Batch numbers start again with each new checkpoint. The time is unique, and is also on the batch's documents.
@@ -21,14 +24,12 @@ BATCH_INTAKE = Table(
 )
 
 
-def batch_report(documents: DataFrame) -> dict[Table, DataFrame]:
-    """A batch's totals, its ranked domains and a few samples."""
-    domains = size_stats(documents, "domain")
-    return {
-        BATCH_TOTALS: combined_size_stats(domains),
-        BATCH_DOMAINS: rank_domains(domains),
-        BATCH_SAMPLES: first_documents(documents),
-    }
+def with_batch_report(store: Snapshot, documents: DataFrame, label: Mapping[str, Column]) -> Snapshot:
+    """Save a batch's ranked domains, its totals and a few samples. The documents are aggregated only once."""
+    tables = {BATCH_DOMAINS: rank_domains(size_stats(documents, "domain")), BATCH_SAMPLES: first_documents(documents)}
+    store = store.append_all({table: rows.withColumns(label) for table, rows in tables.items()})
+    store = store.append(BATCH_TOTALS, combined_size_stats(store.added(BATCH_DOMAINS).coalesce(1)).withColumns(label))
+    return store.fold(BATCH_DOMAINS).fold(BATCH_SAMPLES).fold(BATCH_TOTALS)
 
 
 def batch_intake(decoded: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def batch_intake(decoded: DataFrame) -> DataFrame:
 
 def latest_report(spark: SparkSession, store_dir: str) -> list[DataFrame]:
     """The totals, the ranked domains and the samples of the latest batch that had documents."""
-    store = Snapshot.latest(spark, store_dir)
+    store = open_store(spark, store_dir)
     is_latest = F.col("processed_at") == store.read(BATCH_TOTALS).agg(F.max("processed_at")).scalar()
     tables = store.read(BATCH_TOTALS), store.read(BATCH_DOMAINS).orderBy("rank"), store.read(BATCH_SAMPLES)
     return [rows.where(is_latest) for rows in tables]
@@ -50,13 +51,13 @@ def latest_report(spark: SparkSession, store_dir: str) -> list[DataFrame]:
 
 def combined_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row that sums up all saved reports. It does not depend on where the batches were cut."""
-    domains = Snapshot.latest(spark, store_dir).read(BATCH_DOMAINS)
+    domains = open_store(spark, store_dir).read(BATCH_DOMAINS)
     return combined_size_stats(domains, [], F.count_distinct("domain").alias("domain_count"))
 
 
 def combined_intake(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per partition, everything taken so far and the most that one batch took."""
-    batches = Snapshot.latest(spark, store_dir).read(BATCH_INTAKE)
+    batches = open_store(spark, store_dir).read(BATCH_INTAKE)
     return batches.groupBy("msg_partition").agg(
         F.sum("message_count").alias("message_count"),
         F.sum("doc_count").alias("doc_count"),

@@ -44,12 +44,6 @@ def test_smallest_preceding_equal_a_plain_window(skewed):
     assert tuples(smallest, "id", "best") == tuples(skewed, "id", plain)
 
 
-def test_overall_rank_has_no_gaps(skewed):
-    ranked = tuples(ordered.with_overall_rank(skewed, F.desc("key"), "id"), "rank", -F.col("key"), "id")
-    assert [rank for rank, *_ in ranked] == list(range(1, 901))
-    assert ranked == sorted(ranked, key=lambda row: row[1:])
-
-
 def test_exact_quantiles_equal_sparks_percentile(skewed):
     rows = skewed.dropna()
     wanted = {"low": ("value", 0), "mid": ("value", 0.5), "p95": ("value", 0.95)}

@@ -7,17 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotline import schemas
-from lotline.jobs.store import backfill, compact, compacted
-from lotline.operators.topic_audit import with_sequence
+from lotline.operators.lookup import Lookup
 from lotline.plans.rehearsal import stop_after
-from lotline.sources.document_store import DOCUMENTS, read_documents, read_quarantine, rows_in_files
-from lotline.sources.scratch import shared_folder
+from lotline.sources import scratch, snapshots
+from lotline.sources.document_store import open_store, read_documents, read_quarantine
+from lotline.sources.filesystem import Location
 from lotline.sources.snapshots import Snapshot
 from lotline.sources.topics import FolderTopic
 from lotline.streaming import reports
 from lotline.streaming.batches import Schedule
 from lotline.streaming.ingest import IngestOptions, start_ingest
-from tests.support import at, frame, message, tuples
+from lotline.streaming.resends import SEEN
+from tests.support import at, frame, message, physical_plan, plain_read, stop_while_moving, tuples
 
 
 class Site:
@@ -25,17 +26,18 @@ class Site:
 
     def __init__(self, spark, folder):
         self.spark, self.folder, self.store_dir = spark, folder, str(folder / "store")
-        self.topic = FolderTopic(str(folder / "topic"), segment_size=5)
+        self.topic = FolderTopic(str(folder / "topic"))
 
     def send(self, *messages):
         self.topic.append(frame(self.spark, schemas.MESSAGE, messages).coalesce(1))
 
-    def ingest(self, after_batch=None, checkpoint="checkpoint", **options):
+    def ingest(self, after_batch=lambda batch_id: None, checkpoint="checkpoint", **options):
         schedule = Schedule(str(self.folder / checkpoint), drain=True, after_batch=after_batch)
-        start_ingest(self.spark, self.topic, self.store_dir, schedule, IngestOptions(**options)).awaitTermination()
+        options = IngestOptions(keep_offsets=True, **options)
+        start_ingest(self.spark, self.topic, self.store_dir, schedule, options).awaitTermination()
 
     def store(self):
-        return Snapshot.latest(self.spark, self.store_dir)
+        return open_store(self.spark, self.store_dir)
 
     def stored(self, column="msg_offset"):
         return [value for (value,) in tuples(read_documents(self.spark, self.store_dir), column)]
@@ -47,7 +49,8 @@ def site(spark, tmp_path):
 
 
 def test_a_running_ingest_stamps_each_batch_and_keeps_one_folder_per_domain(spark, site):
-    query = start_ingest(spark, site.topic, site.store_dir, Schedule(str(site.folder / "checkpoint"), 0.2))
+    schedule = Schedule(str(site.folder / "checkpoint"), 0.2)
+    query = start_ingest(spark, site.topic, site.store_dir, schedule, IngestOptions(keep_offsets=True))
     try:
         for first in (0, 3):
             site.send(*(message(offset, path=f"{name}/x.txt") for offset, name in enumerate(["007", "7", ""], first)))
@@ -55,17 +58,30 @@ def test_a_running_ingest_stamps_each_batch_and_keeps_one_folder_per_domain(spar
     finally:
         query.stop()
     assert list(Counter(site.stored("processed_at")).values()) == [3, 3]
-    folders = {path.name for path in (site.folder / "store" / "documents").glob("domain=*")}
+    folders = {path.name for path in (site.folder / "store").glob("domain=*")}
     assert len(folders) == 3 and folders > {"domain=007", "domain=7"}
     assert tuples(read_documents(spark, site.store_dir, ""), "domain", "msg_offset") == [("", 2), ("", 5)]
 
 
-def test_any_domain_gets_a_folder_that_every_locale_can_write(spark, site):
-    domains = ["nhà phố", "nhà phô", "x" * 300, "a\nb", "__HIVE_DEFAULT_PARTITION__", "x._COPYING_", "%" * 80]
-    backfill(frame(spark, schemas.MESSAGE, [message(0, path=f"{name}/1") for name in domains]), site.store_dir)
-    folders = [path.name for path in (site.folder / "store" / "documents").glob("domain=*")]
-    assert len(folders) == len(domains) and all(name.isascii() for name in folders)
-    assert site.stored("domain") == sorted(domains)
+def test_a_batch_costs_the_same_however_many_came_before(site, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_AT", 3)
+    monkeypatch.setattr(scratch, "TemporaryFolder", lambda *args: pytest.fail("A batch wrote a scratch table"))
+    listed, last_match = [], Location.last_match
+    monkeypatch.setattr(Location, "last_match", lambda pattern: listed.append(pattern) or last_match(pattern))
+    site.send(*map(message, range(80)))
+    listings_so_far = []
+    site.ingest(lambda batch_id: listings_so_far.append(len(listed)), max_rate=1, report=True)
+    assert listings_so_far == listings_so_far[:1] * 8
+    assert max(map(len, site.store().parts.values())) <= 4
+    assert site.stored() == list(range(80))
+
+
+def test_a_stop_while_files_move_into_place_leaves_each_row_once(spark, site, monkeypatch):
+    site.send(*(message(offset, path=f"{offset}/x.txt") for offset in range(4)))
+    with stop_while_moving(monkeypatch, after=2):
+        site.ingest()
+    site.ingest()
+    assert tuples(plain_read(spark, site.store_dir), "domain") == list(zip("0123"))
 
 
 def test_a_batch_that_was_not_committed_runs_again(site, monkeypatch):
@@ -119,7 +135,9 @@ def test_reports_describe_their_own_batch(site):
 
 def test_the_rate_cap_delays_messages_without_losing_any(spark, site):
     backlog = [message(offset**3) for offset in range(23)] + [message(offset, None, partition=1) for offset in range(7)]
-    site.topic.append_segments(with_sequence(frame(spark, schemas.MESSAGE, backlog)))
+    site.send(*backlog)
+    with pytest.raises(StreamingQueryException):
+        site.ingest(stop_after(0), max_rate=1, record_intake=True)
     site.ingest(max_rate=1, record_intake=True)
     busy, quiet = tuples(reports.combined_intake(spark, site.store_dir))
     assert (busy, quiet) == ((0, 23, 23, 22**3, 10), (1, 7, 0, 6, 7))
@@ -128,8 +146,26 @@ def test_the_rate_cap_delays_messages_without_losing_any(spark, site):
     assert site.stored() == [offset**3 for offset in range(23)]
 
 
+def test_a_cap_can_be_lifted_in_the_middle_of_a_backlog(site):
+    site.send(*(message(offset, partition=partition) for offset in range(12) for partition in range(5)))
+    with pytest.raises(StreamingQueryException):
+        site.ingest(stop_after(0), max_rate=1)
+    assert site.stored() == sorted([*range(10)] * 5)
+    site.ingest()
+    assert site.stored() == sorted([*range(12)] * 5)
+
+
+def test_a_very_late_message_reads_only_its_own_hour_of_the_history(spark, site):
+    columns = "id * 3600000000 as sent_micros", "x'00' as fingerprint", "0 as msg_partition", "id as msg_offset"
+    history = spark.range(1000).selectExpr(*columns)
+    batch = Lookup.of(history.where("msg_offset in (3, 999)"))
+    repeats = site.store().append(SEEN, history).read_matching(SEEN, batch, ["sent_micros", "fingerprint"])
+    assert "In(bucket, [3,999])" in physical_plan(repeats)
+    assert tuples(repeats, "msg_offset") == [(3,), (999,)]
+
+
 def test_resends_are_dropped_across_restarts_while_rejects_are_kept(site):
-    shared = Path(shared_folder(site.spark))
+    shared = Path(scratch.shared_folder(site.spark))
     scratch_before = set(shared.iterdir())
     keyless = (None, *message(3)[1:])
     site.send(message(0), message(1), message(2, hours=1), keyless, (b"k", b"{", at(), 0, 4))
@@ -138,22 +174,5 @@ def test_resends_are_dropped_across_restarts_while_rejects_are_kept(site):
     site.ingest(drop_resends=True, quarantine=True, compact_every=2)
     assert site.stored() == [0, 2, 3, 7, 8, 9]
     assert tuples(read_quarantine(site.spark, site.store_dir)) == [(b"k", b"{", at(), 0, 4, "malformed")]
-    assert len(site.store().parts_of(DOCUMENTS)) == 1
+    assert len(list(Path(site.store_dir).glob("domain=*/*.parquet"))) == 1
     assert set(shared.iterdir()) == scratch_before
-
-
-def test_compaction_splits_a_large_domain_and_a_stop_loses_nothing(spark, site):
-    hot = [message(offset, f"text {offset}", "hot/same.txt") for offset in range(200)]
-    batch = frame(spark, schemas.MESSAGE, [*hot, message(200, path="cold/1.txt")])
-    for _ in range(4):
-        backfill(batch, site.store_dir, processed_at=at())
-
-    def files():
-        return tuples(rows_in_files(site.store()).select("domain", "data_file", "file_bytes").distinct())
-
-    rows, before = tuples(read_documents(spark, site.store_dir)), files()
-    compacted(site.store())
-    assert files() == before
-    compact(spark, site.store_dir, target_bytes=sum(size for domain, _, size in before if domain == "hot") - 1)
-    assert Counter(domain for domain, *_ in files()) == {"cold": 1, "hot": 2}
-    assert tuples(read_documents(spark, site.store_dir)) == rows
