@@ -20,7 +20,9 @@ from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.snapshots import Snapshot, Table
 
 ANSWERS = Table(
-    "answers", {"question_id": "bigint", "hit_count": "int", "sources": "array<string>", "answer": "string"}
+    "answers",
+    {"question_id": "bigint", "hit_count": "int", "sources": "array<string>", "answer": "string"},
+    bucket_by="question_id div 1024",
 )
 QUESTION_VECTORS = Table("question_vectors", {"question_id": "bigint", "embedding": "array<float>"})
 

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.filters import listing_scopes, price_cap, question_scope, within_cap
+from lotline.functions.frames import stack
 from lotline.functions.listing import is_positive
 from lotline.operators.lookup import Lookup
 from lotline.operators.ordered import (
+    Running,
     in_range_blocks,
     running_max,
     running_min,
@@ -21,7 +23,6 @@ from lotline.operators.ordered import (
     with_preceding,
     with_smallest_preceding,
 )
-from lotline.functions.frames import stack
 
 
 def filter_columns() -> list[Column]:
@@ -60,16 +61,17 @@ def _per_question(questions: DataFrame, sequence: DataFrame, *results: Column |
     return per_filter.attach_to(asked, ["scope", "cap"]).drop("scope", "cap")
 
 
+def over_passing(questions: DataFrame, supply: DataFrame, **results: Running) -> DataFrame:
+    """Per question, results accumulated over the rows of ``supply`` (``scope``, ``price``) that pass its filters."""
+    totals = with_preceding(_along_prices(supply, questions), ["scope"], _price_order(), **results)
+    return _per_question(questions, totals, *results)
+
+
 def passing_counts(questions: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per question, the number of chunks that pass its filters and their lowest and highest price."""
     supply = in_scopes(chunks).groupBy("scope", "price").agg(F.count("*").alias("chunks"))
-    results = {
-        "chunk_count": running_sum("chunks"),
-        "min_price": running_min("price"),
-        "top_price": running_max("price"),
-    }
-    totals = with_preceding(_along_prices(supply, questions), ["scope"], _price_order(), **results)
-    return _per_question(questions, totals, *results)
+    prices = {"min_price": running_min("price"), "top_price": running_max("price")}
+    return over_passing(questions, supply, chunk_count=running_sum("chunks"), **prices)
 
 
 def best_value(questions: DataFrame, chunks: DataFrame, count: int = 5) -> DataFrame:

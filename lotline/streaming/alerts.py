@@ -6,25 +6,30 @@ location, which is far less than the alerts sent: an alert is due when a file pa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.functions.filters import ANYWHERE, within_cap
+from lotline.functions.filters import ANYWHERE, price_cap, question_scope, within_cap
 from lotline.functions.frames import stack
 from lotline.functions.listing import extract_location, extract_price
-from lotline.operators.filtering import in_scopes, question_filters
+from lotline.operators.filtering import in_scopes, over_passing, question_filters
 from lotline.operators.lookup import Lookup
 from lotline.operators.messages import file_versions
+from lotline.operators.ordered import running_min
 from lotline.sources.snapshots import Snapshot, Table
 from lotline.sources.tables import spread
 from lotline.streaming.batches import Schedule, start_batches
 
+# Prices fall into bands that each span a factor of the square root of 2, here from 2^24 to 2^40 đồng.
+_LOWEST_BAND, _HIGHEST_BAND = 48, 80
+
 ALERTS = Table("alerts", {"question_id": "bigint", "file_path": "string", "price": "double", "batch_id": "bigint"})
 LOWEST_OFFERS = Table(
     "lowest_offers",
     {"file_path": "string", "location": "string", "price": "double"},
     combine=lambda offers: offers.groupBy("file_path", "location").agg(F.min("price").alias("price")),
+    bucket_by="xxhash64(file_path)",
 )
 FIRST_OFFERS = Table(
     "first_offers",
@@ -33,13 +38,27 @@ FIRST_OFFERS = Table(
 )
 
 
-def _standing(questions: DataFrame) -> Lookup:
+def _filtered(questions: DataFrame) -> DataFrame:
     """The questions that have a filter. One without any would match every listing."""
-    return Lookup.of(question_filters(questions).where((F.col("scope") != ANYWHERE) | F.isnotnull("cap")))
+    has_location = question_scope(F.col("q_location")) != ANYWHERE
+    return questions.where(has_location | price_cap(F.col("max_price")).isNotNull())
+
+
+def _band(price: str) -> Column:
+    """A missing price, like a cap that is off, lies above all others."""
+    band = F.least(F.greatest(F.floor(2 * F.log2(price)), F.lit(_LOWEST_BAND)), F.lit(_HIGHEST_BAND))
+    return F.when(F.isnull(price), _HIGHEST_BAND + 1).otherwise(band)
+
+
+def _standing(questions: DataFrame) -> Lookup:
+    """Each question once for every price band that its cap reaches, so that it meets hardly any dearer offer."""
+    bands = F.sequence(F.lit(_LOWEST_BAND), _band("cap"))
+    return Lookup.of(question_filters(_filtered(questions)).withColumn("band", F.explode(bands)))
 
 
 def _matches(offers: DataFrame, standing: Lookup) -> DataFrame:
-    return standing.attach_to(offers, "scope").where(within_cap(F.col("price"), F.col("cap")))
+    near = standing.attach_to(offers.withColumn("band", _band("price")), ["scope", "band"])
+    return near.where(within_cap(F.col("price"), F.col("cap")))
 
 
 def due_alerts(offers: DataFrame, earlier_offers: DataFrame, standing: Lookup) -> DataFrame:
@@ -70,7 +89,7 @@ def start_alerts(messages: DataFrame, questions: DataFrame, alerts_dir: str, sch
             .groupBy("file_path", extract_location(text).alias("location"), extract_price(text).alias("price"))
             .agg(F.min("msg_timestamp").alias("offered_at"))
         )
-        alerts = due_alerts(offers.rows, offers.select_from(output.read(LOWEST_OFFERS), "file_path"), standing)
+        alerts = due_alerts(offers.rows, output.read_matching(LOWEST_OFFERS, offers, "file_path"), standing)
         alerts = alerts.withColumn("batch_id", F.lit(batch_id))
         output = output.append_all({ALERTS: alerts, LOWEST_OFFERS: offers.rows, FIRST_OFFERS: offers.rows})
         return output.fold(ALERTS).fold(LOWEST_OFFERS).fold(FIRST_OFFERS)
@@ -80,11 +99,8 @@ def start_alerts(messages: DataFrame, questions: DataFrame, alerts_dir: str, sch
 
 def alert_summary(questions: DataFrame, alerts_dir: str) -> DataFrame:
     """Per standing question: the alerts written, when a listing first passed, and the lowest price that passed."""
-    output, standing = Snapshot.latest(questions.sparkSession, alerts_dir), _standing(questions)
-    matches = _matches(in_scopes(output.read(FIRST_OFFERS)), standing).select("question_id", "price", "offered_at")
-    facts = stack(standing.rows.select("question_id"), output.read(ALERTS).select("question_id", "batch_id"), matches)
-    return facts.groupBy("question_id").agg(
-        F.count("batch_id").alias("alert_count"),
-        F.min("offered_at").alias("first_match_at"),
-        F.min("price").alias("min_price"),
-    )
+    output = Snapshot.latest(questions.sparkSession, alerts_dir)
+    earliest = {"first_match_at": running_min("offered_at"), "min_price": running_min("price")}
+    passed = over_passing(_filtered(questions), in_scopes(output.read(FIRST_OFFERS)), **earliest)
+    counted = passed.join(output.read(ALERTS).groupBy("question_id").count(), "question_id", "left")
+    return counted.select("question_id", F.zeroifnull("count").alias("alert_count"), *earliest)

@@ -20,8 +20,7 @@ def start_answering(
     adviser = Adviser(questions.sparkSession, collection, settings)
 
     def step(saved: Snapshot, batch: DataFrame, _: int) -> Snapshot:
-        earlier = saved.read(ANSWERS).select("question_id")
-        repeated = Lookup.of(batch.select("question_id")).select_from(earlier, "question_id")
+        repeated = saved.read_matching(ANSWERS, Lookup.of(batch.select("question_id")), "question_id")
         fresh = materialize(batch.dropDuplicates(["question_id"]).join(repeated, "question_id", "left_anti"))
         return saved.append(ANSWERS, adviser.answer(fresh)).fold(ANSWERS)
 

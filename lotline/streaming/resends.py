@@ -6,7 +6,7 @@ the ingest keeps a narrow table of fingerprints, saved together with the documen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.text import digest
@@ -16,8 +16,11 @@ from lotline.sources.snapshots import Snapshot, Table
 _IDENTITY = ["sent_micros", "fingerprint"]
 _POSITION = ["msg_partition", "msg_offset"]
 
+# Copies share their time, so a batch reads only the hours in which its own messages were sent.
 SEEN = Table(
-    "seen_messages", {"sent_micros": "bigint", "fingerprint": "binary", "msg_partition": "int", "msg_offset": "bigint"}
+    "seen_messages",
+    {"sent_micros": "bigint", "fingerprint": "binary", "msg_partition": "int", "msg_offset": "bigint"},
+    bucket_by="sent_micros div 3600000000",
 )
 
 
@@ -29,16 +32,12 @@ def with_fingerprint(messages: DataFrame) -> DataFrame:
 
 def without_resends(store: Snapshot, messages: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Note a batch's fingerprinted messages as seen and return those that are new, one per set of copies."""
-    span = Observation()
     arrivals = Lookup.of(
         messages.groupBy(F.unix_micros("msg_timestamp").alias("sent_micros"), "fingerprint")
         .agg(F.min(F.struct(*_POSITION)).alias("first"))
         .select(*_IDENTITY, "first.*")
-        .observe(span, F.min("sent_micros").alias("start"), F.max("sent_micros").alias("end"))
     )
-    # Copies share their time, so Parquet statistics skip the history outside the batch's span.
-    history = store.read(SEEN).where(F.col("sent_micros").between(span.get["start"], span.get["end"]))
-    repeats = arrivals.select_from(history, _IDENTITY)
+    repeats = store.read_matching(SEEN, arrivals, _IDENTITY)
     store = store.append(SEEN, arrivals.rows.join(repeats, _IDENTITY, "left_anti"))
     originals = messages.join(store.added(SEEN), _POSITION, "left_semi")
-    return store.fold(SEEN, lambda rows: rows.orderBy(*_IDENTITY)), originals
+    return store.fold(SEEN, lambda rows: rows.repartitionByRange(*_IDENTITY)), originals
