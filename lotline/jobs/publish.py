@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.corpus import tree_documents
+from lotline.operators.corpus import skipped_documents, tree_documents
 from lotline.operators.messages import encode_messages
 from lotline.operators.raw_ads import ad_documents
 from lotline.sources.file_tree import FileTree, open_tree
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
-    """The counts of a run. ``skipped`` lists the paths that had no text to send; it is computed only when read."""
+    """The counts of a run. ``skipped`` names each path that was not sent, and why; it is computed only when read."""
 
     found: int
     queued: int
@@ -31,7 +31,7 @@ def publish_documents(documents: DataFrame, topic: Topic) -> PublishReport:
     counts = Observation()
     counted = documents.observe(counts, F.count("*").alias("found"), F.count("content").alias("queued"))
     topic.publish(encode_messages(counted.where(F.isnotnull("content"))))
-    report = PublishReport(**counts.get, skipped=documents.where(F.isnull("content")).select("file_path"))
+    report = PublishReport(**counts.get, skipped=skipped_documents(documents))
     log.info("Queued %d of %d documents", report.queued, report.found)
     if report.queued < report.found:
         log.warning("Skipped %d documents that have no readable text", report.found - report.queued)

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.frames import with_costly_columns
+from lotline.functions.frames import stack, with_costly_columns
 from lotline.functions.listing import listing_metadata
 from lotline.functions.text import decode_leniently, decode_strictly, file_name, parent_name, unix_newlines
 from lotline.sources.file_tree import FileTree
 
+_UNREADABLE = "unreadable"
+
 
 def tree_documents(tree: FileTree) -> DataFrame:
-    """Every ``*.txt`` file as a document whose domain is its folder. ``content`` is null unless it is valid UTF-8."""
+    """Every ``*.txt`` file as a document whose domain is its folder.
+
+    ``content`` is null unless the file is valid UTF-8. ``reason`` and ``detail`` then say why.
+    """
     path = F.col("file_path")
     text = unix_newlines(decode_strictly(F.col("content")))
     return with_costly_columns(tree.files(path.endswith(".txt")), {"text": text}).select(
@@ -20,9 +25,16 @@ def tree_documents(tree: FileTree) -> DataFrame:
         file_name(path).alias("filename"),
         F.col("text").alias("content"),
         "file_path",
+        F.when(F.isnotnull("fault"), _UNREADABLE).when(F.isnull("text"), "invalid_utf8").alias("reason"),
+        F.coalesce("fault", F.when(F.isnull("text"), "The file's bytes are not valid UTF-8")).alias("detail"),
     )
 
 
+def skipped_documents(documents: DataFrame) -> DataFrame:
+    """The ``file_path``, ``reason`` and ``detail`` of each document that has no text to send."""
+    return documents.where(F.isnull("content")).select("file_path", "reason", "detail")
+
+
 def tree_texts(tree: FileTree) -> DataFrame:
     """Every file with a dot in its name, without its invalid bytes. ``text`` is null if the file cannot be opened."""
     path = F.col("file_path")
@@ -32,18 +44,25 @@ def tree_texts(tree: FileTree) -> DataFrame:
         file_name(path).alias("source"),
         unix_newlines(F.col("decoded")).alias("text"),
         (F.octet_length("content") - F.octet_length("decoded")).cast("bigint").alias("dropped_bytes"),
-        F.isnotnull("content").alias("is_readable"),
+        "fault",
     )
 
 
 def readable(texts: DataFrame) -> DataFrame:
     """The rows of :func:`tree_texts` that have a text."""
-    return texts.where("is_readable").drop("is_readable")
+    return texts.where(F.isnull("fault")).drop("fault")
 
 
 def unreadable(texts: DataFrame) -> DataFrame:
-    """The paths that :func:`readable` skips."""
-    return texts.where(~F.col("is_readable")).select("doc_path")
+    """The ``file_path``, ``reason`` and ``detail`` of each row that :func:`readable` skips."""
+    skipped = texts.where(F.isnotnull("fault")).select("doc_path", F.lit(_UNREADABLE), "fault")
+    return skipped.toDF("file_path", "reason", "detail")
+
+
+def skipped_files(tree: FileTree) -> DataFrame:
+    """What each ``job`` would skip: publishing also skips invalid UTF-8, which indexing repairs."""
+    by_job = {"publish": skipped_documents(tree_documents(tree)), "index": unreadable(tree_texts(tree))}
+    return stack(*(skipped.select(F.lit(job).alias("job"), "*") for job, skipped in by_job.items()))
 
 
 def with_listing_metadata(texts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder tree as rows of ``file_path`` (below the root) and ``content`` (null if the file cannot be opened).
+"""A folder tree as rows of ``file_path`` (below the root), ``content`` and, where that is null, the ``fault``.
 
 Spark's own file sources skip empty files and names that start with ``.`` or ``_``, and they fail on a file that cannot
 be opened. Listing trees hold all three, so the executors list and read real folders through Arrow's file systems.
@@ -6,21 +6,25 @@ be opened. Listing trees hold all three, so the executors list and read real fol
 
 from __future__ import annotations
 
+import errno
 import math
 import os
 import posixpath
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotline import schemas
 from lotline.functions.frames import stack
-from lotline.sources.filesystem import Location
+from lotline.sources.filesystem import Location, open_in_task
 from lotline.sources.scratch import materialize
 from lotline.sources.tables import spread
 
@@ -29,6 +33,11 @@ _BATCH_BYTES = 16 << 20
 _OPEN_COST_BYTES = 32 << 10
 _LISTED_AT_ONCE = 10_000
 
+_ENTRY = pa.schema({"file_path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "fault": pa.string()})
+_LISTED = {"file_path": "string", "fault": "string"}
+_READ = {**schemas.FILE, "fault": "string"}
+_LASTING_ERRORS = (errno.ELOOP, errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.ENXIO, errno.EINVAL)
+
 
 @dataclass(frozen=True)
 class TableTree:
@@ -38,7 +47,11 @@ class TableTree:
     root_name: str
 
     def files(self, wanted: Column) -> DataFrame:
-        return spread(self.rows.where(wanted))
+        fault = F.when(F.isnull("content"), "The file could not be opened when the tree was packed")
+        return spread(self.rows.where(wanted)).withColumn("fault", fault)
+
+    def listing(self) -> DataFrame:
+        return self.rows.select("file_path", F.lit(None).cast("string").alias("fault"))
 
 
 @dataclass(frozen=True)
@@ -53,30 +66,33 @@ class FolderTree:
         return Location(self.spark, self.root).name()
 
     def files(self, wanted: Column) -> DataFrame:
-        """The files whose ``file_path`` is wanted. They are dealt out evenly, however many one folder holds."""
-        root = Location(self.spark, self.root)
-        if not root.exists():
-            return schemas.no_rows(self.spark, schemas.FILE)
-        uri = root.qualified()
-        paths, cost = self._walk(uri)
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
-        dealt = paths.where(wanted).repartition(tasks, "file_path")
-        return dealt.mapInArrow(lambda batches: _read_files(uri, batches), schemas.ddl(schemas.FILE))
+        """The files whose ``file_path`` is wanted, and the folders that could not be listed.
 
-    def _walk(self, uri: str) -> tuple[DataFrame, int]:
-        """List the tree with one job per level. Returns the files' paths and the cost in bytes of reading them."""
-        folders = self.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
+        Files are dealt out evenly for reading, however many one folder holds.
+        """
+        uri, (listed, cost) = Location(self.spark, self.root).qualified(), self._walk()
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+        dealt = listed.where(wanted | F.isnotnull("fault")).repartition(tasks, "file_path")
+        return dealt.mapInArrow(lambda batches: _read_files(uri, batches), schemas.ddl(_READ))
+
+    def listing(self) -> DataFrame:
+        """Every ``file_path``, without reading a file. A row with a ``fault`` is a folder that could not be listed."""
+        return self._walk()[0]
+
+    def _walk(self) -> tuple[DataFrame, int]:
+        """List the tree with one job per level. Also returns the cost in bytes of reading its files."""
+        if not (root := Location(self.spark, self.root)).exists():
+            return schemas.no_rows(self.spark, _LISTED), 0
+        uri, folders = root.qualified(), self.spark.range(0, 1, numPartitions=1).select(F.lit("").alias("file_path"))
         levels, cost = [], 0
         while True:
-            listing = folders.mapInArrow(
-                lambda batches: _list_folders(uri, batches), "file_path string, is_folder boolean, size bigint"
-            )
+            listing = folders.mapInArrow(lambda batches: _list_folders(uri, batches), from_arrow_schema(_ENTRY))
             seen = Observation()
             totals = F.count_if("is_folder").alias("folders"), F.sum(F.col("size") + _OPEN_COST_BYTES).alias("cost")
             levels.append(materialize(listing.observe(seen, *totals)))
             cost += seen.get["cost"] or 0
             if not seen.get["folders"]:
-                return stack(*levels).where(~F.col("is_folder")).select("file_path"), cost
+                return stack(*levels).where(~F.col("is_folder")).select(*_LISTED), cost
             tasks = min(seen.get["folders"], self.spark.sparkContext.defaultParallelism)
             folders = levels[-1].where("is_folder").select("file_path").repartition(tasks)
 
@@ -89,53 +105,70 @@ def open_tree(spark: SparkSession, tree: FileTree | str) -> FileTree:
     return FolderTree(spark, tree) if isinstance(tree, str) else tree
 
 
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    return (path for batch in batches for path in batch.column("file_path").to_pylist())
+class Entry(NamedTuple):
+    """A file, a folder that is still to be listed or, with a ``fault``, a folder that cannot be."""
+
+    file_path: str
+    is_folder: bool = False
+    size: int = 0
+    fault: str | None = None
+
+
+def lasting_fault(error: OSError) -> str:
+    """Describe an error that another try would meet again. Any other may pass, so it is raised and Spark retries."""
+    is_refusal = isinstance(error, (FileNotFoundError, PermissionError)) or "ACCESS_DENIED" in str(error)
+    if not is_refusal and error.errno not in _LASTING_ERRORS:
+        raise error
+    return os.strerror(error.errno) if error.errno else f"{type(error).__name__}: {error}"
+
+
+def list_folder(files: FileSystem, root: str, folder: str) -> Iterator[Entry]:
+    """Everything in one folder below the root."""
+    try:
+        for entry in _entries(files, posixpath.join(root, folder)):
+            yield entry._replace(file_path=posixpath.join(folder, entry.file_path))
+    except OSError as error:
+        yield Entry(folder, fault=f"The folder cannot be listed: {lasting_fault(error)}")
 
 
-def list_folder(files: FileSystem, folder: str) -> Iterator[tuple[str, bool, int]]:
-    """The name, whether it is a folder, and the size of everything in a folder."""
+def _entries(files: FileSystem, folder: str) -> Iterator[Entry]:
     if files.type_name != "local":
-        for info in files.get_file_info(FileSelector(folder, allow_not_found=True)):
-            yield info.base_name, info.type == FileType.Directory, info.size or 0
+        for info in files.get_file_info(FileSelector(folder)):
+            yield Entry(info.base_name, info.type == FileType.Directory, info.size or 0)
         return
     # On a mounted disk, Arrow would hide broken links, which should be reported, and follow loops of folder links.
     with os.scandir(folder) as entries:
         for entry in entries:
-            is_folder = entry.is_dir(follow_symlinks=False)
+            name, is_folder = entry.name.encode(errors="replace").decode(), entry.is_dir(follow_symlinks=False)
             if is_folder or os.path.isfile(entry) or not os.path.exists(entry):
-                name = entry.name.encode(errors="replace").decode()
-                yield name, is_folder, entry.stat(follow_symlinks=False).st_size
+                yield Entry(name, is_folder, entry.stat(follow_symlinks=False).st_size)
+            elif Path(folder).resolve().is_relative_to(os.path.realpath(entry)):
+                yield Entry(name, fault="The link leads back to a folder above it")
 
 
 def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(uri)
-    listing = (
-        {"file_path": posixpath.join(folder, name), "is_folder": is_folder, "size": size}
-        for folder in _paths(batches)
-        for name, is_folder, size in list_folder(files, posixpath.join(root, folder))
-    )
+    files, root = open_in_task(uri)
+    folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+    listing = (entry._asdict() for folder in folders for entry in list_folder(files, root, folder))
     while rows := list(islice(listing, _LISTED_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(rows)
+        yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
 
-def _content(files: FileSystem, path: str) -> bytes | None:
-    """None for a file that is gone or closed to us. Other errors may pass, so they fail the task and Spark retries."""
+def _opened(files: FileSystem, path: str) -> dict:
     try:
         with files.open_input_stream(path, compression=None) as stream:
-            return stream.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+            return {"content": stream.read()}
+    except OSError as error:
+        return {"fault": lasting_fault(error)}
 
 
 def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(uri)
-    schema = pa.schema({"file_path": pa.string(), "content": pa.binary()})
+    files, root = open_in_task(uri)
+    schema = pa.schema({"file_path": pa.string(), "content": pa.binary(), "fault": pa.string()})
     rows, held = [], 0
-    for path in _paths(batches):
-        content = _content(files, posixpath.join(root, path))
-        rows.append({"file_path": path, "content": content})
-        held += len(path) + len(content or b"")
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        rows.append(row if row["fault"] else row | _opened(files, posixpath.join(root, row["file_path"])))
+        held += len(row["file_path"]) + len(rows[-1].get("content", b""))
         if held >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows, held = [], 0

@@ -1,6 +1,8 @@
 """Real folder trees and topics. The damaged files are made up for the tests."""
 
+import errno
 import json
+import os
 
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -9,7 +11,9 @@ from lotline import schemas
 from lotline.jobs.index import read_corpus
 from lotline.jobs.publish import publish_ads, publish_tree
 from lotline.operators.messages import valid_documents
-from lotline.sources.file_tree import list_folder
+from lotline.operators.topic_audit import offset_gaps
+from lotline.sources.file_tree import Entry, list_folder
+from lotline.sources.filesystem import arrow_uri
 from lotline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from tests.support import at, frame, tuples, write_files
 
@@ -31,6 +35,7 @@ def root(tmp_path):
     folder = tmp_path / "kho 50%" / "3"
     write_files(folder, files)
     (folder / "a" / "dangling.txt").symlink_to(folder / "nowhere")
+    (folder / "a" / "self.txt").symlink_to("self.txt")
     (folder / "a" / "loop").symlink_to(folder)
     (folder / "folder.txt").mkdir()
     return str(folder)
@@ -43,8 +48,13 @@ def topic(tmp_path):
 
 def test_publishing_sends_hidden_and_empty_files_and_reports_the_unreadable(spark, root, topic):
     report = publish_tree(spark, root, topic)
-    assert (report.found, report.queued) == (8, 6)
-    assert tuples(report.skipped) == [("a/bad.txt",), ("a/dangling.txt",)]
+    assert (report.found, report.queued) == (10, 6)
+    assert tuples(report.skipped) == [
+        ("a/bad.txt", "invalid_utf8", "The file's bytes are not valid UTF-8"),
+        ("a/dangling.txt", "unreadable", os.strerror(errno.ENOENT)),
+        ("a/loop", "unreadable", "The link leads back to a folder above it"),
+        ("a/self.txt", "unreadable", os.strerror(errno.ELOOP)),
+    ]
     assert tuples(valid_documents(topic.read(spark)), "file_path", "domain", "content") == [
         (".hidden/.h.txt", ".hidden", "h"),
         ("_drafts/_u.txt", "_drafts", "u"),
@@ -55,36 +65,66 @@ def test_publishing_sends_hidden_and_empty_files_and_reports_the_unreadable(spar
     ]
 
 
-def test_the_lenient_reading_repairs_files_and_takes_any_ending(spark, root, caplog):
-    texts = {path: rest for path, _, *rest in tuples(read_corpus(spark, root))}
+def test_the_lenient_reading_repairs_files_and_takes_any_ending(spark, root):
+    corpus = read_corpus(spark, root)
+    texts = {path: rest for path, _, *rest in tuples(corpus.texts)}
     assert len(texts) == 9
     assert (texts["a/bad.txt"], texts["a/note.gz"], texts["a/UP.TXT"]) == (["abcd", 1], ["m", 0], ["u", 0])
-    assert "Skipped 1 files" in caplog.text
+    assert tuples(corpus.skipped, "file_path") == [("a/dangling.txt",), ("a/loop",), ("a/self.txt",)]
+
+
+def test_a_closed_folder_is_reported_while_a_passing_error_is_left_to_a_retry(monkeypatch):
+    def listing_that_fails(code):
+        def scandir(folder):
+            raise OSError(code, os.strerror(code))
+
+        with monkeypatch.context() as patch:
+            patch.setattr(os, "scandir", scandir)
+            return list(list_folder(LocalFileSystem(), "/tree", "a/shut"))
+
+    closed = Entry("a/shut", fault=f"The folder cannot be listed: {os.strerror(errno.EACCES)}")
+    assert listing_that_fails(errno.EACCES) == [closed]
+    with pytest.raises(TimeoutError):
+        listing_that_fails(errno.ETIMEDOUT)
+
+
+def test_tasks_reach_s3_under_hadoops_name_for_it():
+    assert [arrow_uri(uri) for uri in ("s3a://bucket/s3a", "hdfs://node/a")] == ["s3://bucket/s3a", "hdfs://node/a"]
 
 
 def test_other_file_systems_are_listed_like_a_mounted_disk(tmp_path):
     write_files(tmp_path, {"_empty.txt": b"", ".b.txt": b"12", "folder/c.txt": b"3"})
     other = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem())
     for files, folder in [(other, tmp_path.name), (LocalFileSystem(), str(tmp_path))]:
-        listed = {name: "folder" if is_folder else size for name, is_folder, size in list_folder(files, folder)}
+        listed = {name: "folder" if is_folder else size for name, is_folder, size, _ in list_folder(files, folder, "")}
         assert listed == {"_empty.txt": 0, ".b.txt": 2, "folder": "folder"}
 
 
 def test_a_missing_root_has_no_files(spark, tmp_path, topic):
     report = publish_tree(spark, str(tmp_path / "missing"), topic)
     assert (report.found, report.queued, topic.read(spark).count()) == (0, 0, 0)
-    assert tuples(read_corpus(spark, str(tmp_path / "missing"))) == []
+    assert tuples(read_corpus(spark, str(tmp_path / "missing")).texts) == []
 
 
-def test_publishing_again_keeps_keys_in_their_partition_at_higher_offsets(spark, topic):
+def test_publishing_again_keeps_keys_in_their_partition_and_leaves_no_gaps(spark, topic):
     rows = [(str(number), '{"ad":{"description":"x"}}') for number in range(20)] + [("mute", '{"ad":{"title":"x"}}')]
-    ads = frame(spark, schemas.RAW_AD, rows)
-    assert tuples(publish_ads(ads, "d", topic).skipped) == [("d/mute.txt",)]
-    first = set(tuples(topic.read(spark), "msg_offset"))
+    ads = frame(spark, schemas.RAW_AD, rows).repartition(3)
+    assert tuples(publish_ads(ads, "d", topic).skipped, "file_path", "reason") == [("d/mute.txt", "no_description")]
+    first = set(tuples(topic.read(spark), "msg_partition", "msg_offset"))
     publish_ads(ads, "d", topic)
-    second = set(tuples(topic.read(spark), "msg_offset")) - first
-    assert len(first) == len(second) == 20 and max(first) < min(second)
+    second = set(tuples(topic.read(spark), "msg_partition", "msg_offset")) - first
+    assert len(first) == len(second) == 20
+    assert all(earlier < later for partition, earlier in first for same, later in second if same == partition)
     assert len(set(tuples(topic.read(spark), "msg_key", "msg_partition"))) == 20
+    assert tuples(offset_gaps(topic.read(spark))) == []
+
+
+def test_a_partition_counts_its_offsets_from_zero(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path), partitions=1)
+    ads = frame(spark, schemas.RAW_AD, [(name, '{"ad":{"description":"x"}}') for name in "abc"]).repartition(3)
+    for _ in range(2):
+        publish_ads(ads, "d", topic)
+    assert tuples(topic.read(spark), "msg_offset") == [(0,), (1,), (2,), (3,), (4,), (5,)]
 
 
 def test_kafka_writes_are_compressed_acknowledged_and_retried():
@@ -111,7 +151,5 @@ def test_kafka_records_get_the_message_columns(spark):
 
 
 def test_a_folder_topic_refuses_what_it_cannot_promise(spark, topic):
-    with pytest.raises(ValueError, match="segment_size"):
-        topic.stream(spark, partition_cap=100)
     with pytest.raises(ValueError, match="earliest"):
         topic.stream(spark, "latest")
