@@ -5,26 +5,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.text import digest
 from lotline.models.encoders import Encoder
 from lotline.operators.chunking import Chunking, chunk_documents
 from lotline.operators.corpus import readable, tree_texts, unreadable, with_listing_metadata
 from lotline.operators.inference import with_embedding
 from lotline.operators.ordered import last_per_group
-from lotline.sources.collection import CHUNKS, Collection
+from lotline.sources.collection import CHUNKS, INDEXED_VERSIONS, Collection
 from lotline.sources.file_tree import FileTree, open_tree
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.snapshots import Snapshot
+from lotline.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IndexReport:
-    """The counts of a build. ``skipped`` lists the files that could not be opened; it is computed only when read."""
+    """The counts of a build. ``skipped`` names each unopened file, and why; it is computed only when read."""
 
     documents: int
     chunks: int
@@ -32,12 +35,17 @@ class IndexReport:
     skipped: DataFrame | None = None
 
 
-def read_corpus(spark: SparkSession, root: FileTree | str) -> DataFrame:
-    """The texts that :func:`index_tree` would index. Files that cannot be opened are skipped and counted in the log."""
+class Corpus(NamedTuple):
+    """A tree's texts, and the files that could not be opened, with the reason. Each is computed only when read."""
+
+    texts: DataFrame
+    skipped: DataFrame
+
+
+def read_corpus(spark: SparkSession, root: FileTree | str) -> Corpus:
+    """What :func:`index_tree` would index, and what it would skip."""
     texts = tree_texts(open_tree(spark, root))
-    if skipped := unreadable(texts).count():
-        log.warning("Skipped %d files that could not be opened", skipped)
-    return readable(texts)
+    return Corpus(readable(texts), unreadable(texts))
 
 
 def embedded_chunks(texts: DataFrame, encoder: Encoder, chunking: Chunking = Chunking()) -> DataFrame:
@@ -52,10 +60,12 @@ def index_texts(
     encoder: Encoder,
     chunking: Chunking = Chunking(),
     check: Callable[[IndexReport], None] | None = None,
+    versions: DataFrame | None = None,
 ) -> IndexReport:
     """Replace the collection with one built from these texts, unless they give no chunks.
 
     ``check`` sees the counts once the new version is written. If it raises an error, readers keep the old version.
+    ``versions`` says which message each text came from, so that a stream of updates can go on from this build.
     """
     counts = Observation()
     found = F.count("text").alias("documents"), F.count_if(F.isnull("text")).alias("unreadable")
@@ -66,7 +76,7 @@ def index_texts(
         log.warning("Skipped %d files that could not be opened", report.unreadable)
     if check:
         check(report)
-    _publish(staged)
+    _publish(staged if versions is None else staged.append(INDEXED_VERSIONS, versions))
     return report
 
 
@@ -81,11 +91,17 @@ def index_tree(
     return replace(index_texts(texts, collection, encoder, **options), skipped=unreadable(texts))
 
 
+@scratch_scope()
 def index_store(stored: DataFrame, collection: Collection, encoder: Encoder, **options: Any) -> IndexReport:
-    """Index the newest stored version of every file, with the options of :func:`index_texts`."""
-    versions = stored.where(F.isnotnull("file_path"))
-    newest = last_per_group(versions, ["file_path"], ["kafka_timestamp", "processed_at", "content"])
-    return index_texts(as_texts(newest), collection, encoder, **options)
+    """Index the newest stored version of every file, with the options of :func:`index_texts`.
+
+    The versions' times are saved too, so that no older message replaces one of them later.
+    """
+    with_path = stored.where(F.isnotnull("file_path"))
+    newest = materialize(last_per_group(with_path, ["file_path"], ["kafka_timestamp", "processed_at", "content"]))
+    unknown = {name: F.lit(None) for name in ("msg_partition", "msg_offset") if name not in newest.columns}
+    versions = newest.withColumns({"digest": digest("content"), "msg_timestamp": F.col("kafka_timestamp"), **unknown})
+    return index_texts(as_texts(spread(newest)), collection, encoder, versions=versions, **options)
 
 
 def as_texts(documents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.models.encoders import VectorSpace
+from lotline.operators.messages import VERSION_ORDER, newest_versions
 from lotline.sources.snapshots import Snapshot, Table
 
 CHUNKS = Table("chunks", {**schemas.CHUNK, "revision": "bigint"})
@@ -18,6 +19,13 @@ REPLACED = Table(
     {"doc_path": "string", "replaced_in": "bigint"},
     combine=lambda rows: rows.groupBy("doc_path").agg(F.max("replaced_in").alias("replaced_in")),
 )
+# Which message each document's chunks stand for, and a digest of its text.
+INDEXED_VERSIONS = Table(
+    "indexed_versions",
+    {"file_path": "string", "digest": "binary", **{name: schemas.MESSAGE[name] for name in VERSION_ORDER}},
+    combine=newest_versions,
+    bucket_by="xxhash64(file_path)",
+)
 
 
 class MissingCollectionError(LookupError):
@@ -92,6 +100,17 @@ def with_replaced_documents(snapshot: Snapshot, paths: DataFrame, chunks: DataFr
     return snapshot.fold(CHUNKS, lambda rows: _current(rows, snapshot))
 
 
+def without_documents(snapshot: Snapshot, paths: DataFrame) -> Snapshot:
+    """Void all chunks of these distinct ``file_path`` values.
+
+    Their versions stay but lose the digest. So a late message cannot bring a document back, while any newer one does.
+    """
+    versions = snapshot.read(INDEXED_VERSIONS).join(paths.withColumn("blank", F.lit(b"")), "file_path", "left")
+    voided = paths.select(F.col("file_path").alias("doc_path"), F.lit(snapshot.number + 1).alias("replaced_in"))
+    snapshot = snapshot.rewrite(INDEXED_VERSIONS, versions.withColumn("digest", F.coalesce("blank", "digest")))
+    return snapshot.append(REPLACED, voided).fold(REPLACED)
+
+
 def _current(chunks: DataFrame, snapshot: Snapshot) -> DataFrame:
     replaced = snapshot.read(REPLACED).withColumnRenamed("doc_path", "replaced_path")
     is_void = (F.col("doc_path") == F.col("replaced_path")) & (F.zeroifnull("revision") < F.col("replaced_in"))

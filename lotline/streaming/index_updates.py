@@ -11,28 +11,21 @@ from lotline.jobs.index import as_texts, embedded_chunks
 from lotline.models.encoders import Encoder
 from lotline.operators.chunking import Chunking
 from lotline.operators.lookup import Lookup
-from lotline.operators.messages import VERSION_ORDER, file_versions
-from lotline.operators.ordered import last_per_group
-from lotline.schemas import MESSAGE
-from lotline.sources.collection import Collection, require_space, space_of, with_replaced_documents, with_space
+from lotline.operators.messages import VERSION_ORDER, file_versions, newest_versions
+from lotline.sources.collection import (
+    INDEXED_VERSIONS,
+    Collection,
+    require_space,
+    space_of,
+    with_replaced_documents,
+    with_space,
+)
 from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import Snapshot, Table
 from lotline.sources.tables import spread
 from lotline.streaming.batches import Schedule, start_batches
 
 
-def _newest(versions: DataFrame) -> DataFrame:
-    return last_per_group(versions, ["file_path"], VERSION_ORDER)
-
-
-# Which message each document's chunks stand for, and a digest of its text.
-INDEXED_VERSIONS = Table(
-    "indexed_versions",
-    {"file_path": "string", "digest": "binary", **{name: MESSAGE[name] for name in VERSION_ORDER}},
-    combine=_newest,
-)
-
-
 def changed_documents(arrived: DataFrame, indexed: DataFrame) -> DataFrame:
     """The arrivals that need embedding: new paths, and newer versions whose text differs from the indexed one."""
     version = F.struct(*VERSION_ORDER)
@@ -53,8 +46,8 @@ def start_index_updates(
     def step(index: Snapshot, batch: DataFrame, _: int) -> Snapshot:
         require_space(index, encoder.space)
         versions = file_versions(spread(batch)).select("file_path", "filename", "content", *VERSION_ORDER)
-        arrived = materialize(_newest(versions).withColumn("digest", digest("content")))
-        indexed = Lookup.of(arrived.select("file_path")).select_from(index.read(INDEXED_VERSIONS), "file_path")
+        arrived = materialize(newest_versions(versions).withColumn("digest", digest("content")))
+        indexed = index.read_matching(INDEXED_VERSIONS, Lookup.of(arrived.select("file_path")), "file_path")
         changed = as_texts(changed_documents(spread(arrived), indexed))
         index = index.append(INDEXED_VERSIONS, arrived).fold(INDEXED_VERSIONS)
         return with_replaced_documents(index, changed, embedded_chunks(changed, encoder, chunking))

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotline import schemas
 from lotline.jobs.answer import Answering, read_answers
-from lotline.jobs.index import index_texts
+from lotline.jobs.index import index_store, index_texts
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.models.generators import digest_generator
 from lotline.plans.rehearsal import stop_after
@@ -115,6 +115,18 @@ def test_index_updates_replace_whole_documents_and_embed_only_changes(spark, out
         start_index_updates(frame(spark, schemas.MESSAGE, []), collection, token_count_encoder(32), Schedule(out))
 
 
+def test_a_late_message_does_not_replace_a_version_indexed_from_the_store(spark, out, run_with_crashes):
+    collection, encoder = Collection(out), token_count_encoder()
+    stored = [("a", name, "from ten", f"a/{name}", at(10), at(11)) for name in "12"]
+    index_store(frame(spark, schemas.STORED_DOCUMENT, stored), collection, encoder)
+    run_with_crashes(
+        lambda stream, schedule: start_index_updates(stream, collection, encoder, schedule),
+        [message(0, "from one", "a/1", 1), message(1, "from noon", "a/2", 12)],
+    )
+    chunks = tuples(collection.open(spark).chunks, "doc_path", "chunk_text")
+    assert chunks == [("a/1", "from ten"), ("a/2", "from noon")]
+
+
 def test_a_question_is_answered_once_even_if_it_arrives_again(spark, tmp_path, out, run_with_crashes):
     collection, encoder = Collection(str(tmp_path)), token_count_encoder()
     index_texts(frame(spark, TEXT, [("a/1", "1", "nhà đẹp")]), collection, encoder)
