@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from lotline.functions.text import WHITE_SPACE
 # Maps n texts, none of them null, to a matrix of n rows.
 Encode = Callable[[Sequence[str]], np.ndarray]
 
+_WINDOWS_PER_RUN = 64
+
 
 @dataclass(frozen=True)
 class VectorSpace:
@@ -32,6 +35,7 @@ class Encoder:
     load: Callable[[], Encode]
     batch_size: int = 64
     tasks: int | None = None
+    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, compare=False, repr=False)
 
 
 def token_count_encoder(size: int = 64) -> Encoder:
@@ -72,7 +76,7 @@ def onnx_encoder(name: str, size: int, model_dir: str, prefix: str = "") -> Enco
     """A pretrained model exported as ``model.onnx`` and ``tokenizer.json``, in a folder that every executor has.
 
     A text's vector is the mean of its token vectors. A text that overflows the tokenizer's window is encoded window
-    by window, so that all of it counts.
+    by window, so that all of it counts. Windows of similar length are padded and run through the network together.
     """
 
     def load() -> Encode:
@@ -80,23 +84,32 @@ def onnx_encoder(name: str, size: int, model_dir: str, prefix: str = "") -> Enco
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
+        pad_id = (tokenizer.padding or {}).get("pad_id", 0)
         tokenizer.no_padding()
         tokenizer.enable_truncation((tokenizer.truncation or {}).get("max_length", 512))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         network = onnxruntime.InferenceSession(f"{model_dir}/model.onnx", options)
 
-        def token_vectors(ids: Sequence[int]) -> np.ndarray:
-            row = np.array([ids], np.int64)
-            inputs = {"input_ids": row, "attention_mask": np.ones_like(row), "token_type_ids": np.zeros_like(row)}
-            return network.run(None, {given.name: inputs[given.name] for given in network.get_inputs()})[0][0]
+        def token_sums(windows: Sequence[Sequence[int]]) -> np.ndarray:
+            lengths = np.array([len(window) for window in windows])
+            mask = np.arange(lengths.max()) < lengths[:, None]
+            ids = np.full(mask.shape, pad_id, np.int64)
+            ids[mask] = np.concatenate(windows)
+            inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+            tokens = network.run(None, {given.name: inputs[given.name] for given in network.get_inputs()})[0]
+            return tokens.sum(axis=1, where=mask[:, :, None])
 
         def encode(texts: Sequence[str]) -> np.ndarray:
-            vectors = np.zeros((len(texts), size), np.float32)
-            for row, first in enumerate(tokenizer.encode_batch([prefix + text for text in texts])):
-                if first.ids:
-                    vectors[row] = np.vstack([token_vectors(part.ids) for part in (first, *first.overflowing)]).mean(0)
-            return vectors
+            encoded = enumerate(tokenizer.encode_batch([prefix + text for text in texts]))
+            windows = [(row, part.ids) for row, first in encoded for part in (first, *first.overflowing) if part.ids]
+            windows.sort(key=lambda window: len(window[1]))
+            sums, counts = np.zeros((len(texts), size), np.float32), np.zeros(len(texts), np.float32)
+            for start in range(0, len(windows), _WINDOWS_PER_RUN):
+                rows, ids = map(list, zip(*windows[start : start + _WINDOWS_PER_RUN]))
+                np.add.at(sums, rows, token_sums(ids))
+                np.add.at(counts, rows, [len(window) for window in ids])
+            return sums / counts.clip(1)[:, None]
 
         return encode
 

@@ -7,9 +7,10 @@ import json
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 # Maps prompts, none of them null, to one reply each.
 Generate = Callable[[Sequence[str]], Sequence[str]]
@@ -27,6 +28,7 @@ class Generator:
     batch_size: int = 64
     tasks: int | None = None
     shares_replies: bool = False
+    identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, compare=False, repr=False)
 
 
 def digest_generator() -> Generator:

@@ -1,9 +1,9 @@
-"""Run the caller's models over a column. A task loads its model once and feeds it Arrow batches."""
+"""Run the caller's models over a column. A worker loads a model once, keeps it, and feeds it Arrow batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotline.models.encoders import Encoder
 from lotline.models.generators import Generator
+from lotline.models.loading import once_per_worker
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[list[str]]:
@@ -24,7 +25,7 @@ def embed(text: Column, encoder: Encoder) -> Column:
 
     @F.arrow_udf("array<float>")
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cache(encoder.load)
+        model = partial(once_per_worker, "encoder", encoder.identity, encoder.load)
         for texts in batches:
             parts = [np.asarray(model()(part), np.float32) for part in _slices(texts, encoder.batch_size)]
             vectors = np.concatenate(parts) if parts else np.empty((0, size), np.float32)
@@ -46,7 +47,7 @@ def generate(prompt: Column, generator: Generator) -> Column:
 
     @F.arrow_udf("string")
     def generate_replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cache(generator.load)
+        model = partial(once_per_worker, "generator", generator.identity, generator.load)
         for prompts in batches:
             asked = prompts.drop_null()
             replies = [reply for part in _slices(asked, generator.batch_size) for reply in model()(part)]

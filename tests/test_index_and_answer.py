@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 import sys
 import urllib.error
 import uuid
@@ -48,7 +49,7 @@ def test_only_a_complete_rebuild_with_chunks_replaces_a_collection(spark, tmp_pa
         collection.open(spark)
     report = index_tree(spark, corpus_dir, collection, ENCODER)
     assert (report.documents, report.chunks, report.unreadable) == (3, 2, 1)
-    assert tuples(report.skipped) == [("dangling.txt",)]
+    assert tuples(report.skipped, "file_path", "reason") == [("dangling.txt", "unreadable")]
     in_use = collection.open(spark, ENCODER.space).chunks
 
     other = write_files(tmp_path / "other", {"new.txt": b"new"})
@@ -126,6 +127,16 @@ def test_equal_prompts_can_share_one_reply(spark):
     assert calls.value == 2 and list(replies.values()) == [10, 10, 10] and NO_DATA in replies
 
 
+def test_a_worker_loads_a_model_once_for_all_its_tasks_and_jobs(spark):
+    def load():
+        stamp = [os.getpid(), uuid.uuid4().int % 10**6]
+        return lambda texts: [stamp] * len(texts)
+
+    stamped = embed(F.col("id").cast("string"), Encoder(VectorSpace("stamps", 2), load))
+    loads = {tuple(stamp) for _ in range(2) for (stamp,) in tuples(spark.range(0, 24, numPartitions=24), stamped)}
+    assert len(loads) == len(dict(loads)) < 48
+
+
 def test_an_encoder_with_the_wrong_vector_size_fails_the_job(spark):
     short = Encoder(VectorSpace("short", 4), lambda: lambda texts: np.ones((len(texts), 3)))
     with pytest.raises(Exception, match="shape"):
@@ -168,18 +179,23 @@ def lookup_model(table: np.ndarray) -> bytes:
     return protobuf(version_1=8, graph_7=graph, opset_8=protobuf(version_2=13))
 
 
-def test_the_onnx_encoder_averages_all_windows_of_a_text(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
+def test_the_onnx_encoder_averages_all_windows_of_a_text_in_one_run(spark, tmp_path, monkeypatch):
+    network = pytest.importorskip("onnxruntime").InferenceSession
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "nhà": 1, "đất": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
     tokenizer.enable_truncation(3)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(lookup_model(np.array([[0, 0], [4, 0], [0, 4]], np.float32)))
+    (tmp_path / "model.onnx").write_bytes(lookup_model(np.array([[9, 9], [4, 0], [0, 4]], np.float32)))
     texts = frame(spark, {"text": "string"}, zip([None, "nhà", "nhà nhà nhà đất"]))
     vectors = tuples(texts, embed(F.col("text"), onnx_encoder("lookup", 2, str(tmp_path))))
     assert vectors == [([0, 0],), ([3, 1],), ([4, 0],)]
 
+    fed, run = [], network.run
+    monkeypatch.setattr(network, "run", lambda *call: fed.append(call[2]["input_ids"].shape) or run(*call))
+    onnx_encoder("lookup", 2, str(tmp_path)).load()(["nhà", "đất đất", "nhà nhà nhà đất"])
+    assert fed == [(4, 3)]
+
 
 def test_the_sentence_encoder_loads_its_model_by_name(monkeypatch):
     def model(name):
