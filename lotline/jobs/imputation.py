@@ -7,24 +7,28 @@ listings only, and their test error is saved beside that of the simplest guess.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.util import MLWritable
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.listing import district_number, is_positive_and_finite
 from lotline.functions.vectors import is_usable
 from lotline.operators.filtering import first_chunks
+from lotline.operators.lookup import Lookup
+from lotline.operators.scoring import as_matrix
 from lotline.operators.search import usable
 from lotline.sources.collection import OpenCollection, space_of, with_space
 from lotline.sources.scratch import cached, materialize
-from lotline.sources.snapshots import Snapshot
+from lotline.sources.snapshots import Snapshot, Table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +36,17 @@ _PRICE_FITS = 3
 # In a refit, a listing whose price is off by this much on the log scale counts half.
 _TYPICAL_LOG_ERROR = 0.25
 _AREA_BANDS = 16
-_DISTRICT_SLOTS = 32
-_MOST_DISTRICTS = 1000
+# What is learnt of one district is blended with this many listings' worth of what holds for all.
+_PRIOR_LISTINGS = 3
+_LEAST_VARIANCE = 1e-6
+# Every district is a candidate. Their profiles go to the tasks in blocks of about this many, one pass for each.
+DISTRICTS_PER_PASS = 8192
+
+PRICE_OFFSETS = Table("price_offsets", {"_district": "bigint", "_offset": "double"})
+DISTRICT_PROFILES = Table(
+    "district_profiles",
+    {"district": "bigint", "listings": "bigint", "mean": "array<double>", "variance": "array<double>"},
+)
 
 
 @dataclass(frozen=True)
@@ -49,13 +62,12 @@ def _role(is_known: Column, otherwise: str) -> Column:
     return F.when(is_known, F.when(is_test, "test").otherwise("train")).otherwise(otherwise)
 
 
-def _with_features(listings: DataFrame, size: int, *extra: Column) -> DataFrame:
-    """Add ``features``: the embedding at length 1, or zeros if it is unusable, followed by the ``extra`` arrays."""
+def _direction(size: int) -> Column:
+    """The embedding at length 1, or zeros if it is unusable."""
     vector = F.col("embedding").cast("array<double>")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
     scaled = F.zip_with(vector, F.array_repeat(length, size), lambda value, divisor: value / divisor)
-    direction = F.when(is_usable(F.col("embedding"), size), scaled).otherwise(F.array_repeat(F.lit(0.0), size))
-    return listings.withColumn("features", array_to_vector(F.concat(direction, *extra)))
+    return F.when(is_usable(F.col("embedding"), size), scaled).otherwise(F.array_repeat(F.lit(0.0), size))
 
 
 def _one_hot(slot: Column, slots: int) -> Column:
@@ -66,58 +78,66 @@ def _with_price_features(listings: DataFrame, size: int) -> DataFrame:
     """Areas enter in bands as well as on a log scale, so that misread ones such as 5 m² do not bend the trend."""
     log_area = F.zeroifnull(F.ln("area"))
     area_band = _one_hot(F.least(F.floor(log_area * 2), F.lit(_AREA_BANDS - 1)), _AREA_BANDS)
-    district_slot = F.coalesce(district_number(F.col("location")) % _DISTRICT_SLOTS, F.lit(_DISTRICT_SLOTS))
-    return _with_features(listings, size, F.array(log_area), area_band, _one_hot(district_slot, _DISTRICT_SLOTS + 1))
+    features = array_to_vector(F.concat(_direction(size), F.array(log_area), area_band))
+    district = F.coalesce(district_number(F.col("location")), F.lit(-1))
+    return listings.withColumns({"features": features, "_district": district})
 
 
-def _save(collection: OpenCollection, folder: str, model: MLWritable, **properties: object) -> None:
-    name = f"model/{uuid.uuid4().hex}"
-    model.save(f"{folder}/{name}")
-    saved = with_space(Snapshot.latest(collection.chunks.sparkSession, folder), collection.space)
-    saved.with_properties(model=name, **properties).commit()
+def _replacing(collection: OpenCollection, folder: str) -> Snapshot:
+    return with_space(Snapshot.latest(collection.chunks.sparkSession, folder).emptied(), collection.space)
 
 
-def _saved(spark: SparkSession, folder: str) -> Snapshot:
+def _saved(spark: SparkSession, folder: str, table: Table) -> Snapshot:
     saved = Snapshot.latest(spark, folder)
-    if "model" not in saved.properties:
-        raise FileNotFoundError(f"There is no model in {folder}")
+    if not saved.parts_of(table):
+        raise FileNotFoundError(f"There is no such model in {folder}")
     return saved
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A ridge regression of the log price. Its estimates stay within the range of prices that it has seen."""
+    """A ridge regression of the log price, plus an offset for every district. Estimates stay within the prices seen."""
 
     regression: LinearRegressionModel
+    offsets: Lookup
     size: int
     lowest: float
     highest: float
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
-        saved = _saved(spark, folder)
+        saved = _saved(spark, folder, PRICE_OFFSETS)
         regression = LinearRegressionModel.load(f"{folder}/{saved.properties['model']}")
-        return cls(regression, space_of(saved).size, *saved.properties["price_range"])
+        offsets = Lookup.of(saved.read(PRICE_OFFSETS))
+        return cls(regression, offsets, space_of(saved).size, *saved.properties["price_range"])
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add ``estimated_price`` from ``area``, ``location`` and ``embedding``, any of which may be null."""
-        predicted = self.regression.transform(_with_price_features(listings, self.size))
+        predicted = _with_prediction(_with_price_features(listings, self.size), self.regression, self.offsets)
         # Rounding hides the order in which the tasks' sums were added, so equal input gives equal output.
         estimate = F.least(F.greatest(F.exp(F.round("prediction", 3)), F.lit(self.lowest)), F.lit(self.highest))
         return predicted.select(*listings.columns, estimate.alias("estimated_price"))
 
 
-def _fit_log_price(train: DataFrame, size: int, count: int) -> LinearRegressionModel:
-    """Least squares in one pass, repeated with less weight on the prices that look misread."""
-    learner = LinearRegression(labelCol="log_price", weightCol="weight", solver="normal", regParam=0.001 + 20 / count)
-    examples = _with_price_features(train, size).select("features", F.ln("price").alias("log_price"))
+def _with_prediction(examples: DataFrame, regression: LinearRegressionModel, offsets: Lookup) -> DataFrame:
+    predicted = offsets.attach_to(regression.transform(examples), "_district", "left").fillna({"_offset": 0})
+    return predicted.withColumn("prediction", F.col("prediction") + F.col("_offset"))
+
+
+def _fit_log_price(train: DataFrame, size: int, count: int) -> tuple[LinearRegressionModel, Lookup]:
+    """Fit the regression and the offsets in turn, each time with less weight on the prices that look misread."""
+    learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.001 + 20 / count)
+    examples = _with_price_features(train, size).select("features", "_district", F.ln("price").alias("log_price"))
+    miss, weight = F.col("log_price") - F.col("prediction"), F.col("weight")
+    offset = F.round(F.sum(weight * miss) / (F.sum(weight) + _PRIOR_LISTINGS), 6).alias("_offset")
     with cached(examples):
-        regression = learner.fit(examples.withColumn("weight", F.lit(1.0)))
-        for _ in range(_PRICE_FITS - 1):
-            miss = (F.col("prediction") - F.col("log_price")) / _TYPICAL_LOG_ERROR
-            weighted = regression.transform(examples).withColumn("weight", 1 / (1 + miss**2))
-            regression = learner.fit(weighted.drop("prediction"))
-    return regression
+        weighted = examples.withColumns({"label": F.col("log_price"), "weight": F.lit(1.0)})
+        for _ in range(_PRICE_FITS):
+            regression = learner.fit(weighted)
+            offsets = Lookup.of(regression.transform(weighted).groupBy("_district").agg(offset))
+            refit = {"label": F.col("log_price") - F.col("_offset"), "weight": 1 / (1 + (miss / _TYPICAL_LOG_ERROR) ** 2)}
+            weighted = _with_prediction(examples, regression, offsets).withColumns(refit).drop("prediction")
+    return regression, offsets
 
 
 def estimate_prices(collection: OpenCollection, model_dir: str) -> Imputation:
@@ -135,58 +155,88 @@ def estimate_prices(collection: OpenCollection, model_dir: str) -> Imputation:
         return Imputation(listings.withColumn("estimated_price", F.lit(None).cast("double")), {})
 
     size = collection.space.size
-    model = PriceModel(_fit_log_price(train, size, count), size, lowest, highest)
+    model = PriceModel(*_fit_log_price(train, size, count), size, lowest, highest)
     guesses = {"model": F.col("estimated_price"), "baseline": F.lit(median)}
     misses = {name: F.abs(F.ln(guess) - F.ln("price")) for name, guess in guesses.items()}
     medians = (F.percentile_approx(miss, 0.5).alias(name) for name, miss in misses.items())
     errors = model.apply(listings.where(F.col("role") == "test")).agg(*medians).first().asDict()
-    _save(collection, model_dir, model.regression, price_range=[lowest, highest], errors=errors)
+    name = f"model/{uuid.uuid4().hex}"
+    model.regression.save(f"{model_dir}/{name}")
+    saved = _replacing(collection, model_dir).append(PRICE_OFFSETS, model.offsets.rows)
+    saved.with_properties(model=name, price_range=[lowest, highest], errors=errors).commit()
     log.info("Median log error of prices on test listings: %s", errors)
     return Imputation(model.apply(listings), errors)
 
 
 @dataclass(frozen=True)
 class DistrictModel:
-    """A Gaussian naive Bayes classifier of the embedding's direction, which trains in a single pass."""
+    """A Gaussian naive Bayes classifier of the embedding's direction: a table with one profile per district.
+
+    ``shared_variance`` is the mean variance within districts, which steadies the profiles of small ones.
+    """
 
-    classifier: NaiveBayesModel
+    profiles: DataFrame
+    shared_variance: float
     size: int
-    districts: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DistrictModel:
-        saved = _saved(spark, folder)
-        classifier = NaiveBayesModel.load(f"{folder}/{saved.properties['model']}")
-        return cls(classifier, space_of(saved).size, saved.properties["districts"])
+        saved = _saved(spark, folder, DISTRICT_PROFILES)
+        return cls(saved.read(DISTRICT_PROFILES), saved.properties["shared_variance"], space_of(saved).size)
 
     def apply(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_district`` from ``embedding``."""
-        predicted = self.classifier.transform(_with_features(listings, self.size))
-        district = F.get(F.lit(self.districts), F.col("prediction").cast("int")).cast("bigint")
-        return predicted.select(*listings.columns, district.alias("predicted_district"))
+        passes = math.ceil(self.profiles.count() / DISTRICTS_PER_PASS)
+        rows = listings.withColumn("_best", F.lit(None).cast("struct<fit: double, district: bigint>"))
+        for number in range(passes):
+            if len(block := self.profiles.where(F.pmod(F.xxhash64("district"), F.lit(passes)) == number).toArrow()):
+                rows = materialize(rows) if number else rows
+                rows = rows.withColumn("_best", F.greatest("_best", self._likeliest(block.sort_by("district"))))
+        return rows.select(*listings.columns, F.col("_best.district").alias("predicted_district"))
+
+    def _likeliest(self, profiles: pa.Table) -> Column:
+        districts, counts = profiles["district"].to_numpy(), profiles["listings"].to_numpy()[:, None]
+        mean, own = (as_matrix(profiles[name]).round(9) for name in ("mean", "variance"))
+        variance = ((counts - 1) * own + _PRIOR_LISTINGS * self.shared_variance) / (counts - 1 + _PRIOR_LISTINGS)
+        # The log likelihood is linear in a direction's numbers and their squares.
+        slopes = np.hstack([mean / variance, -0.5 / variance]).T
+        base = np.log(counts[:, 0]) - 0.5 * (mean**2 / variance + np.log(variance)).sum(axis=1)
+
+        @F.arrow_udf("fit double, district bigint")
+        def likeliest(directions: pa.Array) -> pa.Array:
+            points = as_matrix(directions)
+            blocks = np.array_split(np.hstack([points, points**2]), 1 + len(points) * len(base) // (1 << 21))
+            fits = (block @ slopes + base for block in blocks)
+            best = [(fit.max(axis=1), districts[fit.argmax(axis=1)]) for fit in fits]
+            return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*best))), ["fit", "district"])
+
+        return likeliest(_direction(self.size))
 
 
 def infer_districts(collection: OpenCollection, model_dir: str) -> Imputation:
-    """Train and save a :class:`DistrictModel`, and apply it to every listing that has a usable vector.
+    """Train and save a :class:`DistrictModel` of all train districts, and apply it to each listing with a usable vector.
 
-    The errors are shares of wrong districts; the baseline always guesses the commonest one. Misread numbers can make
-    up any number of districts, so the model chooses among the commonest thousand.
+    The errors are shares of wrong districts; the baseline always guesses the commonest one.
     """
     size = collection.space.size
     first = usable(first_chunks(collection.chunks), size)
     labelled = first.select("doc_path", "embedding", district_number(F.col("location")).alias("district"))
     listings = materialize(labelled.withColumn("role", _role(F.isnotnull("district"), "unlabelled")))
-    train = listings.where(F.col("role") == "train")
-    commonest = train.groupBy("district").count().orderBy(F.desc("count"), "district").take(_MOST_DISTRICTS)
-    if not (districts := [row["district"] for row in commonest]):
+    moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(_direction(size))).alias("moments")
+    learnt = listings.where(F.col("role") == "train").groupBy("district").agg(F.count("*").alias("listings"), moments)
+    learnt = learnt.withColumns({name: vector_to_array(F.col("moments")[name]) for name in ("mean", "variance")})
+    saved = _replacing(collection, model_dir).append(DISTRICT_PROFILES, learnt)
+    if not saved.added_count(DISTRICT_PROFILES):
         return Imputation(listings.withColumn("predicted_district", F.lit(None).cast("bigint")), {})
 
-    examples = train.withColumn("label", F.array_position(F.lit(districts), F.col("district")) - 1).where("label >= 0")
-    learner = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="")
-    model = DistrictModel(learner.fit(_with_features(examples, size)), size, districts)
-    guesses = {"model": F.col("predicted_district"), "baseline": F.lit(districts[0])}
+    profiles, freedom = saved.read(DISTRICT_PROFILES), F.col("listings") - 1
+    spread = F.aggregate("variance", F.lit(0.0), lambda total, value: total + value) / size
+    pooled = F.greatest(F.round(F.try_divide(F.sum(freedom * spread), F.sum(freedom)), 9), F.lit(_LEAST_VARIANCE))
+    shared_variance, commonest = profiles.agg(pooled, F.min(F.struct(-freedom, "district"))["district"]).first()
+    model = DistrictModel(profiles, shared_variance, size)
+    guesses = {"model": F.col("predicted_district"), "baseline": F.lit(commonest)}
     misses = (F.avg((guess != F.col("district")).cast("int")).alias(name) for name, guess in guesses.items())
     errors = model.apply(listings.where(F.col("role") == "test")).agg(*misses).first().asDict()
-    _save(collection, model_dir, model.classifier, districts=districts, errors=errors)
+    saved.with_properties(shared_variance=shared_variance, errors=errors).commit()
     log.info("Share of wrong districts on test listings: %s", errors)
     return Imputation(model.apply(listings), errors)
