@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
-from lotline.operators.approx_search import TARGET_RECALL, Router, near_chunks
-from lotline.operators.cells import Clustering, cluster, nearest_cell
+from lotline.operators.approx_search import CellSettings, Router, cell_contents, in_cells, near_chunks, probes_needed
+from lotline.operators.cells import Clustering, cluster
 from lotline.operators.scoring import Search, as_matrix, as_vectors
 from lotline.operators.search import CHUNK_KEY, usable
 from lotline.sources.collection import OpenCollection, require_space, with_space
@@ -25,7 +25,9 @@ _SEARCHED = (*CHUNK_KEY, "location", "price", "embedding")
 
 CENTRES = Table("centres", {"cell": "int", "centre": "array<double>"})
 CELLS = Table("cells", {"cell": "int", **{name: schemas.CHUNK[name] for name in _SEARCHED}})
-SAMPLE = Table("sample", {"cell": "int", "location": "string", "price": "double"})
+CONTENTS = Table(
+    "contents", {"scope": "string", "cell": "int", "chunks": "bigint", "lowest": "double", "highest": "double"}
+)
 
 
 class StaleIndexError(ValueError):
@@ -34,7 +36,7 @@ class StaleIndexError(ValueError):
 
 @dataclass(frozen=True)
 class CellIndex:
-    """A collection's usable vectors, stored in cell order so that a search skips the cells it does not visit."""
+    """A collection's usable vectors, stored in ranges of cells so that a search skips the files it does not need."""
 
     collection: OpenCollection
     cells: DataFrame
@@ -55,20 +57,17 @@ def _centre_rows(spark: SparkSession, centres: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pa.table({"cell": np.arange(len(centres)), "centre": as_vectors(centres)})).coalesce(1)
 
 
-def build_cell_index(collection: OpenCollection, folder: str, recall: float = TARGET_RECALL) -> CellIndex:
-    """Build and save the structure for approximate search, replacing an earlier one."""
-    spark = collection.chunks.sparkSession
+def build_cell_index(collection: OpenCollection, folder: str, settings: CellSettings = CellSettings()) -> CellIndex:
+    """Build and save the structure for approximate search, replacing an earlier one, and open it."""
     chunks = usable(collection.chunks, collection.space.size).select(*_SEARCHED)
-    router = Router.train(chunks, collection.space.size, recall)
-    placed = chunks.withColumn("cell", nearest_cell(F.col("embedding"), router.centres))
-    tables = {
-        CELLS: placed.hint("rebalance", "cell").sortWithinPartitions("cell"),
-        CENTRES: _centre_rows(spark, router.centres),
-        SAMPLE: spark.createDataFrame(router.sample).coalesce(1),
-    }
-    saved = _fresh(collection, folder).append_all(tables).with_properties(probes=router.probes).commit()
-    log.info("Built %d cells, of which a question without filters visits %d", len(router.centres), router.probes)
-    return CellIndex(collection, saved.read(CELLS), router)
+    centres, placed = in_cells(chunks, collection.space.size, settings)
+    saved = _fresh(collection, folder).append(CELLS, placed.orderBy("cell", "location", *CHUNK_KEY))
+    cells = saved.read(CELLS)
+    saved = saved.append_all({CONTENTS: cell_contents(cells), CENTRES: _centre_rows(chunks.sparkSession, centres)})
+    probes = probes_needed(cells, centres, settings)
+    saved.with_properties(probes=probes).commit()
+    log.info("Built %d cells, of which a question without filters visits %d", len(centres), probes)
+    return open_cell_index(collection, folder)
 
 
 def open_cell_index(collection: OpenCollection, folder: str) -> CellIndex:
@@ -80,7 +79,7 @@ def open_cell_index(collection: OpenCollection, folder: str) -> CellIndex:
     if saved.properties["collection_version"] != collection.version:
         raise StaleIndexError(f"Build the cell index in {folder} again: its collection has changed")
     centres = as_matrix(saved.read(CENTRES).toArrow().sort_by("cell")["centre"])
-    router = Router(centres, saved.read(SAMPLE).toArrow(), saved.properties["probes"])
+    router = Router.of(centres, saved.read(CONTENTS), saved.properties["probes"])
     return CellIndex(collection, saved.read(CELLS), router)
 
 

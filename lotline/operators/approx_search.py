@@ -1,6 +1,8 @@
 """Approximate search through an inverted file: a question is compared only with the chunks of its nearest cells.
 
 Which chunks are considered is approximate. Scores and filters are exact, and every place that can be filled is.
+At any size, n chunks get about the square root of n cells. So a question's work, and the centres that go to every
+task, grow with that root: ten billion chunks of 64 numbers have 51 MB of centres.
 """
 
 from __future__ import annotations
@@ -10,99 +12,145 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.filters import ANYWHERE
-from lotline.operators.cells import closest, hashed_sample, initial_centres
-from lotline.operators.filtering import filter_columns
-from lotline.operators.scoring import FilterCheck, Search, as_matrix, unit_rows
-from lotline.operators.search import CHUNK_KEY, search_cells, usable
+from lotline.operators.cells import hashed_sample, nearest_cell, refined_centres
+from lotline.operators.filtering import filter_columns, in_scopes
+from lotline.operators.lookup import Lookup
+from lotline.operators.scoring import Search, as_matrix, as_vectors
+from lotline.operators.search import CHUNK_KEY, nearest_chunks, search_cells, usable
 from lotline.sources.scratch import materialize
 
-MOST_CELLS = 2048
-TARGET_RECALL = 0.97
-_SAMPLE_PER_CELL = 32
 _FEWEST_PROBES = 8
-_TRIAL_QUESTIONS = 256
 _TRIAL_NEIGHBOURS = 10
+_PRICE_BANDS_PER_DOUBLING = 4
+_ROUTED_AT_ONCE = 16_384
 
 
 @dataclass(frozen=True)
-class Router:
-    """Decides which cells a question visits. Its size is bounded, whatever the collection's.
+class CellSettings:
+    """How cells are learnt and how many of them a question visits.
 
-    ``sample`` holds the ``cell``, ``location`` and ``price`` of some real chunks. ``probes`` is the number of cells
-    that a question without filters visits.
+    passes: how often the centres are refined, each time on all chunks.
+    recall: the share of their true neighbours that questions should find.
+    trials: how many chunks search the whole collection exactly, to measure the probes that this recall takes.
     """
 
+    passes: int = 4
+    recall: float = 0.97
+    trials: int = 1024
+
+
+@dataclass(frozen=True)
+class Probing:
+    """The ``centres`` and ``sizes`` of the cells, and the number that a question without filters visits."""
+
     centres: np.ndarray
-    sample: pa.Table
+    sizes: np.ndarray
     probes: int
 
-    @classmethod
-    def train(cls, chunks: DataFrame, size: int, recall: float = TARGET_RECALL) -> Router:
-        """Learn about as many cells as each will hold chunks, and measure how many probes reach the ``recall``."""
-        total = chunks.count()
-        cell_count = min(max(math.isqrt(total), 1), MOST_CELLS)
-        described = chunks.select(*CHUNK_KEY, "location", "price", "embedding")
-        sample = hashed_sample(described, total, _SAMPLE_PER_CELL * cell_count)
-        points = unit_rows(as_matrix(sample["embedding"])) if total else np.empty((0, size))
-        distinct = np.unique(points, axis=0) if total else np.eye(1, size)
-        centres = initial_centres(distinct, cell_count, passes=8)
-        placed = sample.select(["location", "price"]).append_column("cell", pa.array(closest(points, centres)))
-        return cls(centres, placed, max(_probes_needed(distinct, centres, recall), _FEWEST_PROBES))
-
-    def cells_to_visit(self, search: Search) -> Column:
-        """A question's cells, nearest first.
-
-        A cell in which few chunks pass the filters counts as only part of a probe, so narrow filters reach further.
-        The visit also goes on until it includes k passing chunks of the sample, which proves that all places get
-        filled. Failing that, it covers every cell and the search is exact.
+    def visits(self, points: np.ndarray, passing: np.ndarray, k: int) -> list[np.ndarray]:
+        """Each point's cells, nearest first, given that at least ``passing`` chunks of each cell pass its filters.
+
+        A cell in which nothing passes is never visited. One in which little passes counts as part of a probe, so narrow
+        filters reach further. A visit also goes on until it is sure to fill ``k`` places.
         """
-        sample_cells = self.sample["cell"].to_numpy()
-        sampled = np.maximum(np.bincount(sample_cells, minlength=len(self.centres)), 1)
+        cells = np.flatnonzero(passing).astype(np.int32)
+        centres, counts, worth = self.centres[cells], passing[cells], np.sqrt(passing[cells] / self.sizes[cells])
+        visits = []
+        for block in np.array_split(points, 1 + len(points) * len(cells) // (1 << 21)):
+            nearest = np.argsort(-(block @ centres.T), axis=1)
+            is_short = (worth[nearest].cumsum(1) < self.probes) | (counts[nearest].cumsum(1) < k)
+            visits += [cells[order[:reach]] for order, reach in zip(nearest, is_short.sum(1) + 1)]
+        return visits
+
+
+@dataclass(frozen=True)
+class Router:
+    """Decides which cells a question visits, from the exact :func:`cell_contents`."""
+
+    probing: Probing
+    contents: DataFrame
+
+    @classmethod
+    def of(cls, centres: np.ndarray, contents: DataFrame, probes: int) -> Router:
+        held = contents.where(F.col("scope") == ANYWHERE).groupBy("cell").agg(F.sum("chunks").alias("size")).toArrow()
+        sizes = np.bincount(held["cell"].to_numpy(), held["size"].to_numpy(), len(centres))
+        return cls(Probing(centres, sizes, probes), contents)
+
+    def route(self, questions: DataFrame, search: Search) -> DataFrame:
+        """The questions that have a usable vector, each with its ``cells``."""
+        probing = self.probing
+        asked = usable(questions, probing.centres.shape[1])
+        if search.filtered:
+            return self._route_by_scope(asked.select("question_id", "embedding", "q_location", "max_price"), search.k)
 
         @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array, scopes: pa.Array, caps: pa.Array) -> pa.Array:
-            points = as_matrix(vectors)
-            questions = pa.table({"scope": scopes, "cap": caps, "row": np.arange(len(points))})
-            filters = questions.group_by(["scope", "cap"], use_threads=False).aggregate([("row", "list")])
-            passes = FilterCheck(filters, self.sample)
-            visits = [None] * len(points)
-            for number, rows in enumerate(filters["row_list"].to_pylist()):
-                passing = np.bincount(sample_cells[passes(np.array([number]))[0]], minlength=len(sampled))
-                worth = np.sqrt(passing / sampled)
-                for block in np.array_split(rows, 1 + len(rows) // 512):
-                    nearest = np.argsort(-(points[block] @ self.centres.T), axis=1).astype(np.int32)
-                    is_short = (worth[nearest].cumsum(1) < self.probes) | (passing[nearest].cumsum(1) < search.k)
-                    for row, cells, reach in zip(block, nearest, is_short.sum(1) + 1):
-                        visits[row] = cells[:reach].copy()
-            return pa.array(visits, pa.list_(pa.int32()))
-
-        unfiltered = [F.lit(ANYWHERE), F.lit(None).cast("double")]
-        return route("embedding", *(filter_columns() if search.filtered else unfiltered))
-
-
-def _probes_needed(points: np.ndarray, centres: np.ndarray, recall: float) -> int:
-    """Let sample points search the sample: how many cells must they visit to find this share of their neighbours?"""
-    trials = np.arange(0, len(points), 1 + len(points) // _TRIAL_QUESTIONS)
-    if (depth := min(_TRIAL_NEIGHBOURS, len(points) - 1)) < 1:
-        return 1
-    scores = points[trials] @ points.T
-    scores[np.arange(len(trials)), trials] = -np.inf
-    neighbours = np.argpartition(scores, -depth, axis=1)[:, -depth:]
-    turn_of_cell = np.argsort(np.argsort(-(points[trials] @ centres.T), axis=1), axis=1) + 1
-    turns = np.take_along_axis(turn_of_cell, closest(points, centres)[neighbours], axis=1)
-    return int(np.quantile(turns, recall, method="higher"))
+        def visits(vectors: pa.Array) -> pa.Array:
+            return pa.array(probing.visits(as_matrix(vectors), probing.sizes, search.k), pa.list_(pa.int32()))
+
+        return asked.select("question_id", "embedding", visits("embedding").alias("cells"))
+
+    def _route_by_scope(self, questions: DataFrame, k: int) -> DataFrame:
+        """Questions meet the contents of their own scope, in groups of bounded size."""
+        probing, columns = self.probing, questions.columns
+
+        def route(asked: pa.Table, contents: pa.Table) -> pa.Table:
+            if not len(asked):
+                return pa.table({})
+            asked = asked.sort_by("cap")
+            cell, chunks, lowest, highest = (contents[name].to_numpy() for name in ("cell", "chunks", "lowest", "highest"))
+            caps, starts = np.unique(asked["cap"].to_numpy(), return_index=True)
+            visits = []
+            for cap, points in zip(caps, np.split(as_matrix(asked["embedding"]), starts[1:])):
+                surely = np.where(np.isnan(cap) | (highest <= cap), chunks, lowest <= cap)
+                visits += probing.visits(points, np.bincount(cell, surely, len(probing.sizes)), k)
+            return asked.select(columns).append_column("cells", pa.array(visits, pa.list_(pa.int32())))
+
+        scoped = questions.select("*", *filter_columns())
+        groups = Lookup.of(scoped.groupBy("scope").agg(F.ceil(F.count("*") / _ROUTED_AT_ONCE).alias("groups")))
+        asked = groups.attach_to(scoped, "scope").withColumn("group", F.pmod(F.xxhash64("question_id"), "groups"))
+        every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+        offered = groups.attach_to(self.contents, "scope").withColumn("group", every_group).drop("groups")
+        paired = asked.drop("groups").groupBy("scope", "group").cogroup(offered.groupBy("scope", "group"))
+        return paired.applyInArrow(route, questions.withColumn("cells", F.lit([0])).schema.toNullable())
+
+
+def in_cells(chunks: DataFrame, size: int, settings: CellSettings) -> tuple[np.ndarray, DataFrame]:
+    """Learn centres from all these chunks, whose vectors must be usable, and give each chunk its ``cell``."""
+    total = chunks.count()
+    centres = refined_centres(chunks, total, math.isqrt(total), settings.passes) if total else np.eye(1, size)
+    return centres, chunks.withColumn("cell", nearest_cell(F.col("embedding"), centres))
+
+
+def cell_contents(placed: DataFrame) -> DataFrame:
+    """Per ``scope``, ``cell`` and narrow price band, the exact number of ``chunks`` and their price range."""
+    band = F.floor(_PRICE_BANDS_PER_DOUBLING * F.log2("price")).alias("band"), F.isnull("price").alias("is_unpriced")
+    totals = F.count("*").alias("chunks"), F.min("price").alias("lowest"), F.max("price").alias("highest")
+    return in_scopes(placed).groupBy("scope", "cell", *band).agg(*totals).drop("band", "is_unpriced")
+
+
+def probes_needed(placed: DataFrame, centres: np.ndarray, settings: CellSettings) -> int:
+    """Let some chunks search all the others: how many cells must they visit to find enough of their neighbours?"""
+    chunks = placed.select(*CHUNK_KEY, "embedding", F.col("cell").alias("home"))
+    if (total := chunks.count()) < 2:
+        return _FEWEST_PROBES
+    points = np.unique(as_matrix(hashed_sample(chunks, total, settings.trials)["embedding"]), axis=0)
+    trials = pa.table({"question_id": np.arange(len(points)), "embedding": as_vectors(points.astype(np.float32))})
+    with_self = Search(_TRIAL_NEIGHBOURS + 1)
+    hits = nearest_chunks(chunks.sparkSession.createDataFrame(trials), chunks, centres.shape[1], with_self, ["home"])
+    homes = hits.where(F.col("rank") > 1).groupBy("question_id").agg(F.collect_list("home")).collect()
+    turns = [(-(centres @ points[trial])).argsort().argsort()[cells] + 1 for trial, cells in homes]
+    return max(int(np.quantile(np.concatenate(turns), settings.recall, method="higher")), _FEWEST_PROBES)
 
 
 def near_chunks(
     questions: DataFrame, cells: DataFrame, router: Router, search: Search = Search(), details: DataFrame | None = None
 ) -> DataFrame:
     """Hits in the form of :func:`lotline.operators.search.search_cells`, from chunks that know their ``cell``."""
-    routed = usable(questions, router.centres.shape[1]).withColumn("cells", router.cells_to_visit(search))
-    return search_cells(materialize(routed), cells, search, details)
+    return search_cells(materialize(router.route(questions, search)).where(F.size("cells") > 0), cells, search, details)
 
 
 def recall_by_filter(questions: DataFrame, exact: DataFrame, found: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Group vectors into cells of similar direction (spherical k-means).
 
-Centres start from a bounded sample that is chosen by hash, so the result depends on the rows alone and not on how
-they are partitioned, which MLlib's k-means does not promise.
+Centres start from rows that are chosen by hash and are then refined on all rows. So the result depends on the rows
+alone and not on how they are partitioned, which MLlib's k-means does not promise.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from lotline.operators.scoring import as_matrix, as_vectors, unit_rows
 from lotline.operators.search import CHUNK_KEY
 
 SAMPLE_PER_CELL = 256
-_MOST_SAMPLED = 65_536
+_SPARE_DRAWS = 64
 _MOST_PASSES = 200
 _SAME_DIRECTION = 1 - 1e-12
 
@@ -29,9 +29,9 @@ def hashed_share(*key: str) -> Column:
 
 
 def hashed_sample(chunks: DataFrame, total: int, limit: int) -> pa.Table:
-    """Fetch at most ``limit`` of ``total`` chunks to train on. Tasks thin out their rows before any are exchanged."""
-    limit = min(limit, _MOST_SAMPLED)
-    likely = chunks.withColumn("_draw", hashed_share(*CHUNK_KEY)).where(F.col("_draw") <= 2 * limit / max(total, 1))
+    """Fetch ``limit`` of ``total`` chunks to start from. Tasks thin out their rows before any are exchanged."""
+    share = (2 * limit + _SPARE_DRAWS) / total
+    likely = chunks.withColumn("_draw", hashed_share(*CHUNK_KEY)).where(F.col("_draw") <= share)
     return likely.orderBy("_draw").limit(limit).drop("_draw").toArrow()
 
 
@@ -65,6 +65,16 @@ def initial_centres(sample: np.ndarray, cell_count: int, passes: int) -> np.ndar
     return centres
 
 
+def refined_centres(chunks: DataFrame, total: int, cell_count: int, passes: int) -> np.ndarray:
+    """Draw centres from the chunks, then move each to the mean of all chunks nearest to it, ``passes`` times."""
+    drawn = hashed_sample(chunks.select(*CHUNK_KEY, "embedding"), total, cell_count)
+    centres = np.unique(unit_rows(as_matrix(drawn["embedding"])), axis=0)
+    for _ in range(passes):
+        cells = _tally(chunks.select("embedding"), centres, None)
+        centres = _directions(as_matrix(cells["sum"]), centres[cells["cell"].to_numpy()])
+    return centres
+
+
 def nearest_cell(vector: Column, centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def assign(vectors: pa.Array) -> pa.Array:

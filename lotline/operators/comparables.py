@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.vectors import vector_fingerprint
-from lotline.operators.approx_search import Router
-from lotline.operators.cells import hashed_share
+from lotline.operators.approx_search import CellSettings, Router, cell_contents, in_cells, near_chunks, probes_needed
 from lotline.operators.filtering import first_chunks
 from lotline.operators.lookup import Lookup
 from lotline.operators.ordered import top_per_group
 from lotline.operators.scoring import Search
-from lotline.operators.search import CHUNK_KEY, search_cells, usable
+from lotline.operators.search import CHUNK_KEY, usable
 from lotline.sources.scratch import materialize
 
-LARGEST_MEAN_CELL = 4096
-SPLIT_INTO = 64
-_RECALL = 0.9
-# Cells around drawn vectors are less even than learnt ones, and need about this many times the probes.
-_EXTRA_PROBES = 3
 
-
-def similar_listings(chunks: DataFrame, size: int, k: int = 5) -> DataFrame:
+def similar_listings(
+    chunks: DataFrame, size: int, k: int = 5, settings: CellSettings = CellSettings(recall=0.9)
+) -> DataFrame:
     """Each listing's ``k`` near neighbours: ``doc_path``, ``rank``, ``similar_path`` and the exact ``score``.
 
     A listing's vector is its first usable one. Listings with equal vectors are searched for once, and since ties go
@@ -32,46 +27,17 @@ def similar_listings(chunks: DataFrame, size: int, k: int = 5) -> DataFrame:
     # Each distinct vector plays the part of a question.
     listings = materialize(first.withColumn("question_id", vector_fingerprint(F.col("embedding"))))
     with_self = Search(k + 1)
-    router = Router.train(listings, size, _RECALL)
-    copies = top_per_group(listings.drop("location", "price"), ["question_id"], ["doc_path"], with_self.k)
-    routed = materialize(copies.withColumnRenamed("rank", "copy").withColumn("cells", router.cells_to_visit(with_self)))
-
-    total, cell_count = _originals(routed).count(), len(router.centres)
-    while total > LARGEST_MEAN_CELL * cell_count:
-        cell_count *= SPLIT_INTO
-        routed = _in_finer_cells(routed, cell_count / total, max(_EXTRA_PROBES * router.probes, with_self.k))
+    copies = materialize(top_per_group(listings, ["question_id"], ["doc_path"], with_self.k))
+    centres, placed = in_cells(copies, size, settings)
+    placed = materialize(placed)
+    router = Router.of(centres, cell_contents(placed), probes_needed(placed, centres, settings))
 
-    neighbours = _search(routed, with_self).withColumnRenamed("doc_path", "similar_path").drop("chunk_id")
-    pairs = Lookup.of(neighbours).attach_to(listings.select("doc_path", "question_id"), "question_id")
+    hits = near_chunks(copies.where(F.col("rank") == 1), placed, router, with_self)
+    neighbours = Lookup.of(hits.withColumnRenamed("doc_path", "similar_path").drop("chunk_id"))
     return (
-        pairs.where(F.col("similar_path") != F.col("doc_path"))
+        neighbours.attach_to(listings.select("doc_path", "question_id"), "question_id")
+        .where(F.col("similar_path") != F.col("doc_path"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("doc_path").orderBy("rank")))
         .where(F.col("rank") <= k)
         .select("doc_path", "rank", "similar_path", "score")
     )
-
-
-def _originals(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("copy") == 1)
-
-
-def _search(routed: DataFrame, search: Search, among: DataFrame | None = None) -> DataFrame:
-    """Search once per distinct vector. A listing lives in the first of the cells that it visits."""
-    candidates = routed if among is None else among
-    return search_cells(_originals(routed), candidates.withColumn("cell", F.get("cells", 0)), search)
-
-
-def _in_finer_cells(routed: DataFrame, share: float, probes: int) -> DataFrame:
-    """Make a share of the vectors the centres of smaller cells, and route every listing to its nearest ones.
-
-    These centres are too many to broadcast, so finding the nearest is itself a search through the present cells.
-    Repeating the step keeps cells small at any scale. Each present cell gives at least ``probes`` centres if it can,
-    so that no listing ends up with too few cells to fill its places.
-    """
-    originals = _originals(routed).withColumns({"cell": F.get("cells", 0), "draw": hashed_share("question_id")})
-    is_drawn = F.col("draw") < share
-    reserves = top_per_group(originals, ["cell"], ["draw"], probes).where(~is_drawn).drop("rank")
-    nearest = _search(routed, Search(probes), among=originals.where(is_drawn).unionByName(reserves))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", F.xxhash64("doc_path").alias("cell"))))
-    visits = nearest.groupBy("question_id").agg(in_order["cell"].alias("cells"))
-    return materialize(routed.drop("cells").join(visits, "question_id"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class FilterCheck:
         self._location = pc.index_in(chunks["location"], scopes).fill_null(-1).to_numpy()
         self._price = chunks["price"].to_numpy()
 
-    def __call__(self, questions: np.ndarray, chunks: slice = slice(None)) -> np.ndarray:
+    def __call__(self, questions: np.ndarray, chunks: slice) -> np.ndarray:
         in_scope = self._is_anywhere[questions, None] | (self._scope[questions, None] == self._location[chunks])
         cap = self._cap[questions, None]
         return in_scope & (np.isnan(cap) | (self._price[chunks] <= cap))
@@ -85,9 +86,12 @@ class Scorer:
         self._units = unit_rows(self._vectors).astype(np.float32)
         self._bar = np.full(len(questions), _BELOW_ANY_COSINE, np.float32)
         cells = pc.list_flatten(self._questions["cells"]).to_numpy()
-        by_cell = np.argsort(cells, kind="stable")
-        self._cells = cells[by_cell]
-        self._askers = pc.list_parent_indices(self._questions["cells"]).to_numpy()[by_cell]
+        askers = pc.list_parent_indices(self._questions["cells"]).to_numpy()
+        scopes = np.zeros(len(askers), np.int32)
+        if search.filtered:
+            scopes = pc.index_in(questions["scope"], pc.unique(questions["scope"])).to_numpy()[askers]
+        order = np.lexsort((scopes, cells))
+        self._cells, self._scopes, self._askers = cells[order], scopes[order], askers[order]
 
     def contenders(self, chunks: pa.Table) -> pa.Table:
         """Rows of ``chunks`` without their vector and cell, each with a ``question_id`` and a ``score``."""
@@ -108,24 +112,33 @@ class Scorer:
         if self._search.per_document:
             owners = chunks["doc_path"].chunk(0).dictionary_encode().indices.to_numpy()
         for askers, span in self._blocks(chunks["cell"].to_numpy()):
-            rough = self._units[askers] @ units[span].T
+            rows = np.arange(span.start, span.stop)
             if passes:
-                rough = np.where(passes(askers, span), rough, np.float32(-np.inf))
-            self._raise_bar(askers, rough, owners[span])
-            asker, row = np.divmod(np.flatnonzero(rough >= self._bar[askers, None] - _MARGIN), rough.shape[1])
-            if len(row):
-                scores = self._exact_scores(askers, vectors[span], asker, row)
-                best = self._best(asker, scores, owners[span][row])
-                yield askers[asker[best]], span.start + row[best], scores[best]
+                allowed = passes(askers, span)
+                if not (is_wanted := allowed.any(axis=0)).any():
+                    continue
+                rows = rows[is_wanted]
+                rough = np.where(allowed[:, is_wanted], self._units[askers] @ units[rows].T, np.float32(-np.inf))
+            else:
+                rough = self._units[askers] @ units[span].T
+            self._raise_bar(askers, rough, owners[rows])
+            asker, place = np.divmod(np.flatnonzero(rough >= self._bar[askers, None] - _MARGIN), len(rows))
+            if len(row := rows[place]):
+                scores = self._exact_scores(askers, vectors, asker, row)
+                best = self._best(asker, scores, owners[row])
+                yield askers[asker[best]], row[best], scores[best]
 
     def _blocks(self, cells: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """Each cell's rows with the questions that ask for it, a bounded number of scores at a time."""
-        starts = _run_starts(cells)
-        for start, end in zip(starts, [*starts[1:], len(cells)]):
-            first, last = (np.searchsorted(self._cells, cells[start], side) for side in ("left", "right"))
+        """Each cell's rows with the questions that ask for it, a bounded number of scores at a time.
+
+        A block's questions share their scope, so that filtering leaves few rows to multiply.
+        """
+        for start, end in pairwise([*_run_starts(cells), len(cells)]):
+            low, high = (np.searchsorted(self._cells, cells[start], side) for side in ("left", "right"))
             step = max(1, _SCORES_AT_ONCE // (end - start))
-            for offset in range(first, last, step):
-                yield self._askers[offset : min(offset + step, last)], slice(start, end)
+            for first, last in pairwise([*low + _run_starts(self._scopes[low:high]), high]):
+                for offset in range(first, last, step):
+                    yield self._askers[offset : min(offset + step, last)], slice(start, end)
 
     def _raise_bar(self, askers: np.ndarray, rough: np.ndarray, owners: np.ndarray) -> None:
         if self._search.per_document:

@@ -3,9 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.jobs import imputation
 from lotline.jobs.cell_index import StaleIndexError, build_cell_index, open_cell_index
 from lotline.jobs.imputation import DistrictModel, PriceModel, estimate_prices, infer_districts
 from lotline.operators import comparables, search
+from lotline.operators.approx_search import recall_by_filter
 from lotline.operators.cells import cluster
 from lotline.operators.scoring import Search
 from lotline.plans import retrieval, retrieval_sql
@@ -13,7 +15,7 @@ from lotline.plans.inputs import GIVEN_SPACE, given_chunks, given_collection
 from lotline.sources.collection import OpenCollection
 from lotline.sources.tables import read_table, table_path
 from tests import awkward_tables, brute_force
-from tests.support import assert_same_rows, frame, input_records, physical_plan, records, run_sql, tuples
+from tests.support import assert_same_rows, frame, grouped, input_records, physical_plan, records, run_sql, tuples
 
 
 def chunk(path, embedding, location=None, price=None):
@@ -82,7 +84,7 @@ def test_a_saved_cell_index_is_reused_until_its_collection_changes(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         open_cell_index(collection.open(spark), str(tmp_path))
     built = build_cell_index(collection.open(spark), str(tmp_path))
-    assert built.router.probes < len(built.router.centres) / 4
+    assert built.router.probing.probes < len(built.router.probing.centres) / 4
     reopened = open_cell_index(collection.open(spark), str(tmp_path))
     assert tuples(reopened.search(questions, filtered)) == tuples(built.search(questions, filtered))
     collection.adopt(spark, table_path(data_root / "sf0.01", "indexed_chunks"), GIVEN_SPACE)
@@ -90,9 +92,23 @@ def test_a_saved_cell_index_is_reused_until_its_collection_changes(spark, tmp_pa
         open_cell_index(collection.open(spark), str(tmp_path))
 
 
-def test_similar_listings_keep_their_recall_in_finer_cells(spark, data_root, monkeypatch):
-    monkeypatch.setattr(comparables, "LARGEST_MEAN_CELL", 30)
-    monkeypatch.setattr(comparables, "SPLIT_INTO", 2)
+def test_filtered_questions_visit_only_cells_where_something_passes(spark, tmp_path, data_root):
+    data_dir, filtered = data_root / "sf0.1", Search(filtered=True)
+    questions = read_table(spark, data_dir, "questions")
+    index = build_cell_index(given_chunks(spark, data_dir), str(tmp_path))
+    cells = grouped(records(index.cells.select("cell", "location", "price")), "cell")
+    routed = records(index.router.route(questions, filtered))
+    passing = [
+        [sum(brute_force.passes(question, row) for row in cells[cell]) for cell in question["cells"]]
+        for question in routed
+    ]
+    assert [] in passing and all(all(counts) for counts in passing)
+    assert sum(map(sum, passing)) < 0.1 * len(routed) * sum(map(len, cells.values()))
+    recall = recall_by_filter(questions, retrieval.filtered_top_k(spark, data_dir), index.search(questions, filtered))
+    assert min(tuples(recall, "recall")) >= (0.9,)
+
+
+def test_thousands_of_similar_listings_keep_their_recall(spark, data_root):
     data_dir = data_root / "sf0.1"
     usable = [row for row in input_records(data_dir, "indexed_chunks") if brute_force.is_usable(row["embedding"])]
     result = records(retrieval.approx_similar_listings(spark, data_dir))
@@ -136,6 +152,23 @@ def test_the_saved_district_model_repeats_its_labels(spark, tmp_path, data_root)
     assert tuples(again, "doc_path", "predicted_district") == tuples(first.listings, "doc_path", "predicted_district")
 
 
+def test_each_of_thousands_of_districts_can_be_predicted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(imputation, "DISTRICTS_PER_PASS", 1000)
+    numbers = np.random.default_rng(1)
+    vectors = np.repeat(numbers.normal(size=(2500, 64)), 4, axis=0) + 0.1 * numbers.normal(size=(10_000, 64))
+    rows = [chunk(str(number), vector, f"quận {number // 4}") for number, vector in enumerate(vectors.tolist())]
+    frame(spark, schemas.CHUNK, rows).write.parquet(table_path(tmp_path, "indexed_chunks"))
+    errors = infer_districts(given_chunks(spark, tmp_path), str(tmp_path / "model")).errors
+    assert errors["model"] < 0.02 and errors["baseline"] > 0.99
+
+
+def test_every_district_has_a_price_level_of_its_own(spark, tmp_path):
+    levels = {"quận 1": 9e9, "quận 33": 1e9, f"quận {2**40 + 1}": 3e9}
+    rows = [chunk(f"{name}/{number}", None, name, price) for name, price in levels.items() for number in range(100)]
+    listings = estimate_prices(OpenCollection(frame(spark, schemas.CHUNK, rows), GIVEN_SPACE), str(tmp_path)).listings
+    assert dict(tuples(listings, "location", "estimated_price")) == pytest.approx(levels, rel=0.1)
+
+
 def test_models_cope_with_one_train_listing_and_with_none(spark, tmp_path):
     """The path "b" is a train listing and "a" a test one."""
     both = [chunk("b", padded(1), "quận 3000000000", 2e9), chunk("a", padded(0, 1), "quận 1", 5e9)]
