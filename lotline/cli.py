@@ -14,8 +14,10 @@ from lotline import schemas
 from lotline.jobs import crawl
 from lotline.jobs.answer import Adviser, Answering, answer_all
 from lotline.jobs.cell_index import build_cell_index
+from lotline.jobs.chain import Chain, run_chain
 from lotline.jobs.index import index_store, index_tree
 from lotline.jobs.publish import publish_tree
+from lotline.jobs.purge import purge
 from lotline.jobs.store import compact
 from lotline.models.encoders import Encoder, onnx_encoder, sentence_encoder, token_count_encoder
 from lotline.models.generators import chat_generator, digest_generator
@@ -27,7 +29,7 @@ from lotline.plans import indexing, ingest, market, retrieval, topic
 from lotline.session import build_session
 from lotline.sources.collection import Collection
 from lotline.sources.crawl_state import export_json, import_json, read_crawl_state, write_crawl_state
-from lotline.sources.document_store import read_documents
+from lotline.sources.document_store import read_documents, unused_paths
 from lotline.sources.topics import FolderTopic, KafkaTopic, StartingOffsets, Topic
 from lotline.streaming.batches import Schedule
 from lotline.streaming.index_updates import start_index_updates
@@ -58,8 +60,8 @@ def _starting_offsets(text: str) -> StartingOffsets:
 
 def _topic(args: Arguments) -> Topic:
     if args.servers:
-        return KafkaTopic(args.servers, args.topic)
-    return FolderTopic(args.topic, segment_size=args.segment_size)
+        return KafkaTopic(args.servers, args.topic, busiest_share=args.busiest_share)
+    return FolderTopic(args.topic)
 
 
 def _schedule(args: Arguments) -> Schedule:
@@ -79,9 +81,21 @@ def _answering(args: Arguments, filtered: bool) -> Answering:
     return Answering(generator, Search(args.k, filtered), encoder=_encoder(args), cell_index_dir=args.cell_index)
 
 
+def _fetched(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return _read(spark, args.pages, schemas.LISTING_PAGE), _read(spark, args.details, schemas.DETAIL_RESPONSE)
+
+
+def _name_skipped(skipped: DataFrame, args: Arguments) -> None:
+    if args.skipped:
+        skipped.write.parquet(args.skipped)
+    else:
+        for path, reason, detail in skipped.toLocalIterator():
+            print(f"Skipped {path} ({reason}): {detail}")
+
+
 def _crawl(spark: SparkSession, args: Arguments) -> None:
     """Merge fetched listing pages and ad details into the crawl state."""
-    pages, details = _read(spark, args.pages, schemas.LISTING_PAGE), _read(spark, args.details, schemas.DETAIL_RESPONSE)
+    pages, details = _fetched(spark, args)
     if args.saves:
         crawl.collect_ids(args.state, pages)
         crawl.store_details(args.state, details, args.saves)
@@ -106,8 +120,10 @@ def _export_crawl(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Send every readable text file of a folder tree to the topic."""
-    publish_tree(spark, args.root, _topic(args))
+    """Send every readable text file of a folder tree to the topic, and name the others."""
+    report = publish_tree(spark, args.root, _topic(args))
+    if report.queued < report.found:
+        _name_skipped(report.skipped, args)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
@@ -115,6 +131,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     options = IngestOptions(
         starting_offsets=args.starting_offsets,
         max_rate=args.max_rate,
+        keep_offsets=args.keep_offsets,
         drop_resends=args.drop_resends,
         quarantine=args.quarantine,
         report=True,
@@ -132,20 +149,32 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the store's small files and list the paths that are no longer used."""
-    print(*compact(spark, args.store).unused_paths(), sep="\n")
+    print(*unused_paths(compact(spark, args.store)), sep="\n")
 
 
 def _index(spark: SparkSession, args: Arguments) -> None:
     """Build a vector collection from a folder tree or from the document store."""
     collection = Collection(args.collections, args.name)
-    if args.root:
-        index_tree(spark, args.root, collection, _encoder(args))
-    else:
+    if args.store:
         index_store(read_documents(spark, args.store), collection, _encoder(args))
+    elif (report := index_tree(spark, args.root, collection, _encoder(args))).unreadable:
+        _name_skipped(report.skipped, args)
     if args.cell_index:
         build_cell_index(collection.open(spark), args.cell_index)
 
 
+def _crawl_to_index(spark: SparkSession, args: Arguments) -> None:
+    """Carry fetched responses through the crawl state, the topic and the store into a vector collection."""
+    collection = Collection(args.collections, args.name)
+    chain = Chain(args.state, _topic(args), args.checkpoint, args.store, collection, args.domain)
+    print(run_chain(chain, *_fetched(spark, args), _encoder(args)))
+
+
+def _purge(spark: SparkSession, args: Arguments) -> None:
+    """Take the listings whose files have left a folder tree out of the store and the collection."""
+    print(purge(spark, args.root, args.store, Collection(args.collections, args.name)))
+
+
 def _update_index(spark: SparkSession, args: Arguments) -> None:
     """Keep a vector collection current from the topic."""
     collection = Collection(args.collections, args.name)
@@ -177,7 +206,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", required=True, help="a Kafka topic's name or, without --servers, a folder")
     parser.add_argument("--servers", help="Kafka bootstrap servers")
-    parser.add_argument("--segment-size", type=int, help="the most messages of a partition in a folder topic's file")
+    parser.add_argument(
+        "--busiest-share",
+        type=float,
+        default=1.0,
+        help="the largest share of a Kafka backlog that one partition holds; 1/N lets N even partitions use --max-rate",
+    )
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
@@ -221,15 +255,18 @@ def build_parser() -> argparse.ArgumentParser:
     command("import-crawl", _import_crawl, "--state", "--ids", "--ads")
     command("export-crawl", _export_crawl, "--state", "--ids", "--ads")
 
-    _add_topic_options(command("publish", _publish, "--root"))
+    skipped_help = "a new folder for the table of skipped files; without it, they are printed"
+    _add_topic_options(options := command("publish", _publish, "--root"))
+    options.add_argument("--skipped", help=skipped_help)
     _add_stream_options(options := command("ingest", _ingest, "--store"))
     options.add_argument(
         "--starting-offsets", type=_starting_offsets, default="earliest", help='earliest, latest or {"0": 17, "1": 4}'
     )
     options.add_argument("--max-rate", type=int, help="records per second and partition")
+    options.add_argument("--keep-offsets", action="store_true", help="store each document's partition and offset")
     options.add_argument("--drop-resends", action="store_true", help="store re-sent copies once")
     options.add_argument("--quarantine", action="store_true", help="keep invalid messages")
-    options.add_argument("--compact-every", type=int, help="merge recent small files after this many batches")
+    options.add_argument("--compact-every", type=int, help="merge small files after this many batches")
     command("report", _report, "--store")
     command("compact", _compact, "--store")
 
@@ -238,6 +275,11 @@ def build_parser() -> argparse.ArgumentParser:
     texts.add_argument("--root", help="a folder tree of listing files")
     texts.add_argument("--store", help="a document store")
     options.add_argument("--cell-index", help="also build a cell index in this folder, for approximate search")
+    options.add_argument("--skipped", help=skipped_help)
+    _add_collection_options(command("purge", _purge, "--root", "--store"))
+    links = "--state", "--pages", "--details", "--domain", "--checkpoint", "--store"
+    _add_collection_options(options := command("crawl-to-index", _crawl_to_index, *links))
+    _add_topic_options(options)
     _add_collection_options(options := command("update-index", _update_index))
     _add_stream_options(options)
 

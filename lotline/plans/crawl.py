@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lotline.jobs import crawl
 from lotline.operators import crawl_history, frontier, raw_ads, responses
+from lotline.plans.inputs import starting_crawl_state
 from lotline.plans.rehearsal import PlannedStop, deliveries, play, stop_after
-from lotline.sources.crawl_state import CrawlState, adopt_crawl_state, export_json, import_json, read_crawl_state
+from lotline.sources.crawl_state import CrawlState, export_json, import_json, read_crawl_state
 from lotline.sources.scratch import materialize, scratch_folder
-from lotline.sources.tables import read_table, spread, table_path
+from lotline.sources.tables import read_table, spread
 from lotline.streaming.ad_payloads import start_payload_merge
 
 BASE_URL = "https://listings.example/ads"
@@ -25,13 +26,6 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [spread(rows) if name == "listing_pages" else rows for name, rows in tables.items()]
 
 
-def _starting_state(spark: SparkSession, data_dir: str) -> str:
-    """A new state folder that holds ``known_ids`` and ``raw_ads``."""
-    state_dir = scratch_folder(spark, "crawl-state")
-    adopt_crawl_state(spark, state_dir, table_path(data_dir, "known_ids"), table_path(data_dir, "raw_ads"))
-    return state_dir
-
-
 def _with_is_new(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     old_ids = earlier.select("list_id").distinct().withColumn("is_new", F.lit(False))
     return rows.join(old_ids, "list_id", "left").fillna({"is_new": True})
@@ -44,19 +38,19 @@ def _ids_and_ads(state: CrawlState) -> DataFrame:
 def refresh_crawl_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl job: every ID that is known or stored after a refresh, with its payload if it has one."""
     fetched = _tables(spark, data_dir, "listing_pages", "detail_responses")
-    return _ids_and_ads(crawl.refresh(_starting_state(spark, data_dir), *fetched))
+    return _ids_and_ads(crawl.refresh(starting_crawl_state(spark, data_dir), *fetched))
 
 
 def collect_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ID set after adding the IDs on the listing pages, and which of them are new."""
     known, pages = _tables(spark, data_dir, "known_ids", "listing_pages")
-    return _with_is_new(crawl.collect_ids(_starting_state(spark, data_dir), pages).ids, known)
+    return _with_is_new(crawl.collect_ids(starting_crawl_state(spark, data_dir), pages).ids, known)
 
 
 def resume_crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload store after the detail stage was stopped between two saves and started again."""
     ads, pages, details = _tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
-    state_dir = _starting_state(spark, data_dir)
+    state_dir = starting_crawl_state(spark, data_dir)
     crawl.collect_ids(state_dir, pages)
     with suppress(PlannedStop):
         crawl.store_details(state_dir, details, saves=3, after_save=stop_after(0))
@@ -66,7 +60,7 @@ def resume_crawl_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_raw_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload store after the detail responses were streamed into it, with a restart halfway."""
     ads, pages, details = _tables(spark, data_dir, "raw_ads", "listing_pages", "detail_responses")
-    state_dir = _starting_state(spark, data_dir)
+    state_dir = starting_crawl_state(spark, data_dir)
     crawl.collect_ids(state_dir, pages)
     arrivals = deliveries(details, F.unix_micros("fetched_at"))
     play(arrivals, lambda stream, schedule: start_payload_merge(stream, state_dir, schedule))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,51 @@ from pyspark.sql import functions as F
 from lotline.functions.frames import stack
 from lotline.functions.text import text_size
 from lotline.jobs.answer import embed_all
+from lotline.jobs.chain import Chain, run_chain
 from lotline.jobs.index import index_store, index_tree, read_corpus
+from lotline.jobs.purge import purge
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.operators import chunking, corpus
 from lotline.operators.search import vector_states
-from lotline.plans.inputs import GIVEN_SPACE, TREE_ROOT_NAME, listing_tree, new_collection
+from lotline.plans.inputs import (
+    ADS_DOMAIN,
+    GIVEN_SPACE,
+    TREE_ROOT_NAME,
+    listing_tree,
+    new_collection,
+    starting_crawl_state,
+    tables,
+)
 from lotline.plans.rehearsal import PlannedStop, play, stop_now, topic_deliveries
 from lotline.schemas import FILE, no_rows
+from lotline.sources.document_store import append_documents, read_documents
 from lotline.sources.file_tree import TableTree
-from lotline.sources.scratch import scratch_folder
-from lotline.sources.tables import read_table
+from lotline.sources.scratch import materialize, scratch_folder
+from lotline.sources.tables import read_table, spread
+from lotline.sources.topics import FolderTopic
 from lotline.streaming.index_updates import start_index_updates
 
+log = logging.getLogger(__name__)
+
 STAND_IN = token_count_encoder()
+_LOGGED_FAULTS = 10
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.readable(corpus.tree_texts(listing_tree(spark, data_dir)))
+    return read_corpus(spark, listing_tree(spark, data_dir)).texts
 
 
 def scan_corpus_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing file as text, with bad bytes dropped instead of the file."""
-    return read_corpus(spark, listing_tree(spark, data_dir))
+    """Every listing file as text, with bad bytes dropped instead of the file. The log names the first few skipped."""
+    texts, skipped = read_corpus(spark, listing_tree(spark, data_dir))
+    for path, _, detail in skipped.take(_LOGGED_FAULTS):
+        log.warning("Skipped %s: %s", path, detail)
+    return texts
+
+
+def report_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that the publish job or the index job skips, with the reason, so that it can be repaired."""
+    return corpus.skipped_files(listing_tree(spark, data_dir))
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +82,34 @@ def index_stored_documents(spark: SparkSession, data_dir: str, encoder: Encoder
     return collection.open(spark, encoder.space).chunks.drop("source")
 
 
+def crawl_to_index(spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN) -> DataFrame:
+    """The collection after the fetched responses went through the crawl state, the topic and the document store."""
+    work, collection = scratch_folder(spark, "chain"), new_collection(spark)
+    state_dir, topic = starting_crawl_state(spark, data_dir), FolderTopic(f"{work}/topic")
+    chain = Chain(state_dir, topic, f"{work}/checkpoint", f"{work}/store", collection, ADS_DOMAIN)
+    pages, responses = tables(spark, data_dir, "listing_pages", "detail_responses")
+    run_chain(chain, spread(pages), responses, encoder)
+    return collection.open(spark, encoder.space).chunks.drop("source")
+
+
+def purge_deleted_files(spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN) -> DataFrame:
+    """Each stored path's rows and chunks before and after the files that have left the tree are purged."""
+    store_dir, collection = scratch_folder(spark, "store"), new_collection(spark)
+    append_documents(read_table(spark, data_dir, "stored_documents"), store_dir)
+    index_store(read_documents(spark, store_dir), collection, encoder)
+
+    def counted(moment: str) -> DataFrame:
+        rows = read_documents(spark, store_dir).fillna({"file_path": ""}).groupBy("file_path")
+        chunks = collection.open(spark).chunks.groupBy(F.col("doc_path").alias("file_path"))
+        return stack(rows.agg(F.count("*").alias(f"rows_{moment}")), chunks.agg(F.count("*").alias(f"chunks_{moment}")))
+
+    before = materialize(counted("before"))
+    purge(spark, listing_tree(spark, data_dir), store_dir, collection)
+    counts = ("rows_before", "rows_after", "chunks_before", "chunks_after")
+    per_path = stack(before, counted("after")).groupBy("file_path")
+    return per_path.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+
+
 def stream_update_index(spark: SparkSession, data_dir: str, encoder: Encoder = STAND_IN) -> DataFrame:
     """The collection after the topic was streamed into it, with a restart halfway."""
     collection = new_collection(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.models.encoders import VectorSpace
 from lotline.sources.collection import Collection, OpenCollection
+from lotline.sources.crawl_state import adopt_crawl_state
 from lotline.sources.file_tree import TableTree
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table, spread, table_path
@@ -13,12 +14,21 @@ from lotline.sources.tables import read_table, spread, table_path
 # The name of the folder that ``text_files`` was packed from, and the model behind the tables' ``embedding`` columns.
 TREE_ROOT_NAME = "3"
 GIVEN_SPACE = VectorSpace("listing-embeddings", 64)
+# The domain under which crawled ads are published.
+ADS_DOMAIN = "listings.example"
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def starting_crawl_state(spark: SparkSession, data_dir: str) -> str:
+    """A new state folder that holds ``known_ids`` and ``raw_ads``."""
+    state_dir = scratch_folder(spark, "crawl-state")
+    adopt_crawl_state(spark, state_dir, table_path(data_dir, "known_ids"), table_path(data_dir, "raw_ads"))
+    return state_dir
+
+
 def listing_tree(spark: SparkSession, data_dir: str) -> TableTree:
     return TableTree(read_table(spark, data_dir, "text_files"), TREE_ROOT_NAME)
 

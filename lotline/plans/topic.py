@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from lotline.jobs.publish import publish_ads, publish_tree
 from lotline.operators import corpus, document_stats, messages, topic_audit
-from lotline.plans.inputs import listing_tree, messages_to_parse
+from lotline.plans.inputs import ADS_DOMAIN, listing_tree, messages_to_parse
 from lotline.schemas import DOCUMENT
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.tables import read_table, spread
 from lotline.sources.topics import FolderTopic
 
-ADS_DOMAIN = "listings.example"
-
 
 def _read_back(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     sent = messages.decode_messages(topic.read(spark))

@@ -11,6 +11,7 @@ from lotline import schemas
 from lotline.cli import main, named_queries
 from lotline.functions.prompts import NO_MATCHING_DATA
 from lotline.jobs.answer import read_answers
+from lotline.sources.collection import Collection
 from tests.support import arrow_table, at, tuples, write_files
 
 
@@ -26,10 +27,13 @@ def run(spark, tmp_path, capsys):
 def test_from_files_to_answers(spark, tmp_path, run):
     write_files(tmp_path / "files", {"a/1.txt": "Căn hộ Quận 9 giá 2 tỷ".encode(), "b/2.txt": "Đất Quận 2".encode()})
     pq.write_table(arrow_table(schemas.ASKED, [(1, "căn hộ", "quận 9", None)]), tmp_path / "questions")
-    run("publish --root @files --topic @topic")
-    run("ingest --topic @topic --store @store --checkpoint @checkpoint --drain")
+    (tmp_path / "files" / "self.txt").symlink_to("self.txt")
+    for _ in range(2):
+        assert run("publish --root @files --topic @topic").startswith("Skipped self.txt (unreadable): ")
+        run("ingest --topic @topic --store @store --checkpoint @checkpoint --drain")
     assert "b/2.txt" in run("report --store @store")
-    assert run("compact --store @store").count("part=000001") == 2
+    assert "_lotline/replaced/" in run("compact --store @store")
+    assert len(list((tmp_path / "store").glob("domain=*/*.parquet"))) == 2
     run("index --store @store --collections @collections --cell-index @cells")
     run("update-index --topic @topic --checkpoint @live-checkpoint --drain --collections @collections --name live")
     run("answer --collections @collections --cell-index @cells --questions @questions --filtered --out @answers")
@@ -37,6 +41,21 @@ def test_from_files_to_answers(spark, tmp_path, run):
     assert sources == ["a/1.txt"]
     assert run("ask 'căn hộ' --location 'quận 9' --collections @collections --name live") == answer
     assert run("ask 'căn hộ' --max-price 1e9 --collections @collections") == NO_MATCHING_DATA
+    write_files(tmp_path / "fewer", {"a/1.txt": b""})
+    assert "stored_paths=1, indexed_paths=1" in run("purge --root @fewer --store @store --collections @collections")
+
+
+def test_the_whole_chain_leaves_the_same_collection_when_it_runs_again(spark, tmp_path, run):
+    pages = [(1, 0, 200, '{"ads":[{"list_id":"07"},{"list_id":8}]}', at())]
+    details = [("07", 1, 200, '{"ad":{"title":"Nhà","description":"2 tỷ"}}', at()), ("8", 1, 200, "{}", at())]
+    pq.write_table(arrow_table(schemas.LISTING_PAGE, pages), tmp_path / "pages")
+    pq.write_table(arrow_table(schemas.DETAIL_RESPONSE, details), tmp_path / "details")
+    folders = ("state", "pages", "details", "topic", "checkpoint", "store", "collections")
+    for _ in range(2):
+        report = run("crawl-to-index --domain d " + " ".join(f"--{name} @{name}" for name in folders))
+        assert "payloads=2, messages=1, documents=1, chunks=1" in report
+        chunks = Collection(str(tmp_path / "collections")).open(spark).chunks
+        assert tuples(chunks, "doc_path", "chunk_text", "price") == [("d/07.txt", "Nhà\n2 tỷ", 2e9)]
 
 
 def test_from_crawler_files_and_back(tmp_path, run):

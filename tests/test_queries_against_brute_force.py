@@ -4,16 +4,21 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from lotline.functions.prompts import NO_MATCHING_DATA
+from lotline.functions.prompts import ADVISER_PROMPT, CONTEXT_BLOCK, NO_MATCHING_DATA
 from lotline.plans import indexing, ingest, market, retrieval, topic
 from lotline.plans.common_sql import DOCUMENTS
+from lotline.plans.crawl_sql import PAYLOAD_STORE
 from lotline.plans.retrieval_sql import NEAREST_PASSING_CHUNKS
+from lotline.plans.topic_sql import AD_MESSAGES
 from tests import brute_force
-from tests.support import assert_same_rows, grouped, input_records, records, run_sql, tuples
+from tests.support import assert_same_rows, grouped, input_records, plain_read, records, run_sql, tuples
+
+pytestmark = pytest.mark.usefixtures("check_plan")
 
 
 def newest_texts(documents, *order):
@@ -21,6 +26,10 @@ def newest_texts(documents, *order):
     return {row["file_path"]: row["content"] for row in in_order if row["file_path"] is not None}
 
 
+def written_out(price):
+    return None if price is None else f"{Decimal(repr(price)):.1f}"
+
+
 def role_of(path):
     return "test" if hashlib.md5(path.encode()).hexdigest()[0] in "012" else "train"
 
@@ -69,6 +78,33 @@ def test_index_stored_documents(spark, data_dir):
     assert_same_rows(records(indexing.index_stored_documents(spark, data_dir)), brute_force.index_of(texts))
 
 
+def test_crawl_to_index(spark, data_dir):
+    published = run_sql(data_dir, AD_MESSAGES.replace("FROM raw_ads", f"FROM ({PAYLOAD_STORE})"))
+    assert_same_rows(records(indexing.crawl_to_index(spark, data_dir)), brute_force.index_of(newest_texts(published)))
+
+
+def test_purge_deleted_files(spark, data_dir):
+    stored = input_records(data_dir, "stored_documents")
+    texts = newest_texts(stored, "kafka_timestamp", "processed_at", "content")
+    present = {row["file_path"] for row in input_records(data_dir, "text_files")}
+    expected = []
+    for path, rows in Counter(row["file_path"] or "" for row in stored).items():
+        chunks, stays = len(brute_force.chunks_of(texts.get(path, ""))), path in present or not path or not present
+        expected.append((path, rows, rows * stays, chunks, chunks * stays))
+    assert tuples(indexing.purge_deleted_files(spark, data_dir)) == sorted(expected)
+
+
+def test_report_skipped_files(spark, data_dir):
+    expected = []
+    for path, content in (row.values() for row in input_records(data_dir, "text_files")):
+        if content is None and "." in path.rpartition("/")[2]:
+            expected.append(("index", path, "unreadable"))
+        if path.endswith(".txt") and (content is None or content.decode(errors="ignore").encode() != content):
+            expected.append(("publish", path, "unreadable" if content is None else "invalid_utf8"))
+    result = tuples(indexing.report_skipped_files(spark, data_dir))
+    assert [row[:3] for row in result] == sorted(expected) and all(row[3] for row in result)
+
+
 def test_stream_update_index(spark, data_dir, documents):
     texts = newest_texts(documents, "msg_timestamp", "msg_partition", "msg_offset")
     assert_same_rows(records(indexing.stream_update_index(spark, data_dir)), brute_force.index_of(texts))
@@ -90,8 +126,10 @@ def test_replace_vector_index(spark, data_dir, corpus):
 
 
 def test_limit_ingest_rate(spark, data_dir, documents):
-    result = records(ingest.limit_ingest_rate(spark, data_dir))
-    assert all(1 <= row.pop("largest_batch") <= min(10_000, row["message_count"]) for row in result)
+    """The cap is a third of the busiest partition's backlog."""
+    cap = 1 + max(Counter(row["msg_partition"] for row in documents).values(), default=0) // 3
+    result = records(ingest.limit_ingest_rate(spark, data_dir, rate=1, interval_seconds=cap))
+    assert all(row.pop("largest_batch") == min(cap, row["message_count"]) for row in result)
     valid = Counter(row["msg_partition"] for row in documents)
     expected = [
         {
@@ -105,8 +143,11 @@ def test_limit_ingest_rate(spark, data_dir, documents):
     assert_same_rows(result, expected)
 
 
-def test_compact_document_store(spark, data_dir):
+def test_compact_document_store(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "scratch_folder", lambda spark, label: str(tmp_path))
     result = records(ingest.compact_document_store(spark, data_dir))
+    assert len(list(tmp_path.rglob("*.parquet"))) == sum(row["files_after"] for row in result)
+    assert plain_read(spark, str(tmp_path)).count() == len(input_records(data_dir, "stored_documents"))
     files_before = [row.pop("files_before") for row in result]
     assert not result or (min(files_before) >= 1 and max(files_before) > 1)
     expected = [
@@ -168,7 +209,7 @@ def test_approx_search_recall(spark, data_dir):
 
 
 def test_index_and_answer(spark, data_dir, corpus):
-    chunks = brute_force.index_of(corpus)
+    chunks = brute_force.index_of(corpus, with_source=True)
     vectors = np.array([chunk["embedding"] for chunk in chunks]).reshape(-1, 64)
     expected = []
     for question in input_records(data_dir, "questions"):
@@ -176,10 +217,13 @@ def test_index_and_answer(spark, data_dir, corpus):
         if asked.any():
             scores = np.floor(vectors @ asked / np.sqrt((vectors**2).sum(1) * (asked @ asked)) * 1e6 + 0.5)
             passing = (pair for pair in zip(scores, chunks) if brute_force.passes(question, pair[1]))
-            hits = sorted((-score, chunk["doc_path"], chunk["chunk_id"]) for score, chunk in passing)[:5]
-        expected.append((question["question_id"], len(hits), [path for _, path, _ in hits], not hits))
-    result = retrieval.index_and_answer(spark, data_dir)
-    assert tuples(result.withColumn("answer", result["answer"] == NO_MATCHING_DATA)) == sorted(expected)
+            best = sorted((-score, chunk["doc_path"], chunk["chunk_id"], chunk) for score, chunk in passing)[:5]
+            hits = [hit | {"price": written_out(hit["price"])} for *_, hit in best]
+        context = "\n".join(CONTEXT_BLOCK.format(rank=rank, **hit) for rank, hit in enumerate(hits, 1))
+        prompt = ADVISER_PROMPT.format(question=question["question"] or "", context=context)
+        answer = hashlib.md5(prompt.encode()).hexdigest() if hits else NO_MATCHING_DATA
+        expected.append((question["question_id"], len(hits), [hit["doc_path"] for hit in hits], answer))
+    assert tuples(retrieval.index_and_answer(spark, data_dir)) == sorted(expected)
 
 
 def test_approx_similar_listings(spark, data_dir, usable_chunks):
