@@ -29,7 +29,7 @@ from lotline.sources.scratch import materialize, scratch_scope
 
 FILE_TOKENS = 1 << 26
 _FILE_DOCUMENTS = 1 << 20
-_ENCODED_AT_ONCE_BYTES = 6 << 20
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 _READ_AT_ONCE_TOKENS = 1 << 21
 
 _COUNTS = ("task", "sequence", "n_docs", "n_tokens", "min_doc_id", "max_doc_id")
@@ -97,6 +97,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[int | None, np.ndarray]]:
     for slab in slabs(batches, _ENCODED_AT_ONCE_BYTES):
         tokens, bounds = vocabulary.encoder().encode(slab["text"])
+        pa.default_memory_pool().release_unused()
         yield from zip(slab["doc_id"].to_pylist(), np.split(tokens, bounds[1:-1]))
 
 

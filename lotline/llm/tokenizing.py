@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass, field
 from itertools import chain
@@ -44,6 +45,8 @@ class TextEncoder:
     """A loaded tokenizer, with the tokens of the words that it has met. It never truncates or pads a text."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core. The library's own threads would only add a cache and a heap each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
