@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.sources.scratch import scratch_folder, scratch_scope
 
 SALTS = 64
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch of texts is held several times over, outside the JVM's heap and in Python. Spark's default size is 64 MB.
+SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -41,25 +44,35 @@ def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run a many-step operator at once, and keep only its result in the shared folder.
+@contextmanager
+def frugal_steps(spark: SparkSession) -> Iterator[None]:
+    """For steps that each end in a saved table, which survives the loss of any executor.
 
-    Every step ends in a saved table, which survives the loss of any executor. So a step's shuffle files are freed as
-    soon as it ends, and the steps' tables when the result is saved.
+    Texts go to Python in small batches. A step's shuffle files are freed as soon as it ends, and the steps' tables when
+    the block ends. The session then has its own settings again.
     """
+    settings = dict([SMALL_ARROW_BATCHES, _FREE_SHUFFLE_FILES])
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with scratch_scope():
+            yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a many-step operator at once, and keep only its result in the shared folder."""
 
     @functools.wraps(operator)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = f"{scratch_folder(spark, 'result')}/rows"
-        setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
-            with scratch_scope():
-                result = operator(rows, *args, **kwargs)
-                result.write.parquet(folder)
-        finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+        with frugal_steps(spark):
+            result = operator(rows, *args, **kwargs)
+            result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 
     return run

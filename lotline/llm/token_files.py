@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.llm.arrays import bounds_of, packed, portions
+from lotline.llm.frames import frugal_steps
 from lotline.llm.seekable import TokenFileReader, TokenFileWriter
-from lotline.llm.tokenizing import Vocabulary
+from lotline.llm.tokenizing import Vocabulary, unload_encoders
 from lotline.llm.words import slabs
 from lotline.operators.ordered import in_range_blocks, running_sum, with_preceding
 from lotline.sources.filesystem import Location, open_in_task
-from lotline.sources.scratch import materialize, scratch_scope
+from lotline.sources.scratch import materialize
 
 FILE_TOKENS = 1 << 26
 _FILE_DOCUMENTS = 1 << 20
-_ENCODED_AT_ONCE_BYTES = 4 << 20
+_ENCODED_AT_ONCE_BYTES = 5 << 20
 _READ_AT_ONCE_TOKENS = 1 << 21
 
 _COUNTS = ("task", "sequence", "n_docs", "n_tokens", "min_doc_id", "max_doc_id")
@@ -69,10 +70,11 @@ def write_token_files(
         .drop("place")
         .mapInArrow(lambda batches: _write_files(batches, uri, vocabulary, file_tokens), schemas.ddl(_WRITTEN))
     )
-    with scratch_scope():
+    with frugal_steps(spark):
         files = in_range_blocks(materialize(written), "task", "sequence")
         numbered = with_preceding(files, [], ["task", "sequence"], start=running_sum("n_tokens"))
         schemas.conform(numbered, _MANIFEST).write.parquet(f"{folder}/manifest")
+    unload_encoders(spark)
     return read_manifest(spark, folder)
 
 

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lotline.llm.arrays import bounds_of, nested, portions, ranges, unpacked
-from lotline.llm.words import SPACES, Words, places_in
+from lotline.llm.words import SPACES, Words, places_in, release_memory
 from lotline.models.loading import once_per_worker
 
 _REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_CALL = 128 << 10
+_BYTES_PER_CALL = 16 << 10
+_UNLOADING_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,18 @@ class Vocabulary:
         return once_per_worker("tokenizer", self.identity, lambda: TextEncoder(self))
 
 
+def unload_encoders(spark: SparkSession) -> None:
+    """Have the workers drop their tokenizer and its words. A worker that gets none of these tasks just keeps them."""
+
+    def unload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once_per_worker("tokenizer", None, lambda: None)
+        release_memory()
+        yield from batches
+
+    tasks = _UNLOADING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.range(0, tasks, numPartitions=tasks).mapInArrow(unload, "id long").count()
+
+
 class TextEncoder:
     """A loaded tokenizer, with the tokens of the words that it has met. It never truncates or pads a text."""
 

@@ -21,15 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import bounds_of, nested_by, owners, ranges, sorted_set
-from lotline.llm.frames import texts
+from lotline.llm.frames import frugal_steps, texts
 from lotline.llm.positive_unlabelled import Examples, fit, sigmoid
 from lotline.llm.words import NON_ALPHANUMERIC, Words, places_in, slabs
 from lotline.operators.lookup import Lookup
-from lotline.sources.scratch import materialize, scratch_scope
+from lotline.sources.scratch import materialize
 
 _BEGINNINGS = (4, 5, 6, 7, 8)
 _ENDINGS = (5, 7)
-_SLAB_BYTES = 4 << 20
+_SLAB_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -87,21 +87,21 @@ def train(positives: DataFrame, unlabelled: DataFrame, prior: float, training: T
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     unlabelled = texts(unlabelled)
     n_unlabelled = unlabelled.count()
-    with scratch_scope():
+    with frugal_steps(unlabelled.sparkSession):
         confirmed = _sample(texts(positives), training.max_positives)
         cues = _telling_cues(confirmed, unlabelled, prior, training) if n_unlabelled else []
         if not len(cues):
             return ToxicityModel({}, math.log(prior / (1 - prior)))
         known = Examples.of(_with_cues(confirmed, cues).toArrow().sort_by("doc_id")["cues"])
 
-    def fit_shard(shard: pa.Table) -> pa.Table:
-        weights = fit(known, Examples.of(shard.sort_by("doc_id")["cues"]), len(cues), prior, training.sparsity)
-        return pa.table({"cue": np.arange(len(weights)), "weight": weights * len(shard) / n_unlabelled})
+        def fit_shard(shard: pa.Table) -> pa.Table:
+            weights = fit(known, Examples.of(shard.sort_by("doc_id")["cues"]), len(cues), prior, training.sparsity)
+            return pa.table({"cue": np.arange(len(weights)), "weight": weights * len(shard) / n_unlabelled})
 
-    shards = math.ceil(n_unlabelled / training.shard_documents)
-    examples = _with_cues(unlabelled.withColumn("doc_id", F.xxhash64("doc_id", "text")), cues)
-    fitted = examples.groupBy(F.pmod("doc_id", F.lit(shards))).applyInArrow(fit_shard, "cue long, weight double")
-    *weights, bias = (round(weight, 9) for _, weight in sorted(fitted.groupBy("cue").sum("weight").collect()))
+        shards = math.ceil(n_unlabelled / training.shard_documents)
+        examples = _with_cues(unlabelled.withColumn("doc_id", F.xxhash64("doc_id", "text")), cues)
+        fitted = examples.groupBy(F.pmod("doc_id", F.lit(shards))).applyInArrow(fit_shard, "cue long, weight double")
+        *weights, bias = (round(weight, 9) for _, weight in sorted(fitted.groupBy("cue").sum("weight").collect()))
     return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights) if weight}, bias)
 
 

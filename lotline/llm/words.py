@@ -26,6 +26,13 @@ def slabs(batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES) -> Iterato
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which a reused worker would otherwise hold through later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 @dataclass(frozen=True)
