@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.llm import decontamination, mixing, near_duplicates, queries, token_files
+from lotline.llm.frames import SMALL_ARROW_BATCHES
 from lotline.sources.scratch import materialize, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from ``labels`` and leave out the documents that the model rejects. Each row is judged by its own text."""
+    # The model runs only when the result is written, so this setting has to stay on the session.
+    spark.conf.set(*SMALL_ARROW_BATCHES)
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
