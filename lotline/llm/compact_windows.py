@@ -20,8 +20,8 @@ from lotline.llm.words import SPACES, Words, run_hashes, slabs
 WINDOW = "min_hash long, doc_id long, centre int, start int, end int"
 EXCERPT = "source_id long, excerpt_start long, excerpt_end long, excerpt binary"
 FINDING = (
-    "doc_id long, open_starts array<int>, fingerprints array<long>, "
-    "passages array<struct<start long, end long, source_id long, source_start long, source_end long, similarity double>>"
+    "doc_id long, open_starts array<int>, fingerprints array<long>, passages "
+    "array<struct<start long, end long, source_id long, source_start long, source_end long, similarity double>>"
 )
 _PLACES = ("start", "end", "source_id", "source_start", "source_end")
 _PASSAGE = pa.struct({**dict.fromkeys(_PLACES, pa.int64()), "similarity": pa.float64()})

@@ -59,8 +59,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def find_matches(index: DataFrame, items: DataFrame, search: PhraseSearch = PhraseSearch()) -> DataFrame:
     """Where documents hold windows of the test ``items``, a table of ``item_id`` and ``text``.
 
-    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (words from 0, the end excluded) and ``exact``, which is false
-    for proximity matches. An item's overlapping matches of one kind are united. An item without words matches nothing.
+    Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (words from 0, the end excluded) and ``exact``, which is
+    false for proximity matches. An item's overlapping matches of one kind are united. An item without words matches
+    nothing.
     """
     items = items.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     match = {"doc_id": "long", "item_id": items.dtypes[0][1], "start": "long", "end": "long", "exact": "boolean"}

@@ -7,8 +7,10 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 LICENSE_PHRASES = f"""
 WITH split AS (SELECT doc_id, {_TERMS} AS words FROM documents),
 places AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS word
-    FROM split, (VALUES (['under', 'the', 'mit', 'license'], 'mit'), (['apache', 'license', 'version', '2'], 'apache-2'),
+    SELECT doc_id, label,
+           unnest(list_filter(range(len(words)), lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS word
+    FROM split, (VALUES (['under', 'the', 'mit', 'license'], 'mit'),
+                        (['apache', 'license', 'version', '2'], 'apache-2'),
                         (['cc', 'by', 'nc'], 'cc-by-nc')) phrases(phrase, label))
 SELECT doc_id, len(any_value(words)) AS n_words, count(word) AS n_base, min(word) AS first_word, max(word) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels

@@ -57,7 +57,8 @@ class TokenFileWriter:
     def finish(self) -> None:
         entries = np.array([(doc_id or 0, doc_id is None) for doc_id in self.doc_ids], _CATALOGUE_ENTRY)
         catalogue = bytes([self._token_bytes]) + entries.tobytes()
-        self._write(_skippable(_CATALOGUE_MAGIC, zstandard.ZstdCompressor(write_checksum=True).compress(catalogue)), b"")
+        compressed = zstandard.ZstdCompressor(write_checksum=True).compress(catalogue)
+        self._write(_skippable(_CATALOGUE_MAGIC, compressed), b"")
         footer = struct.pack(_FOOTER, len(self.doc_ids) + 1, _HAS_CHECKSUMS, _FOOTER_MAGIC)
         self._stream.write(_skippable(_SEEK_TABLE_MAGIC, bytes(self._entries) + footer))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -124,8 +125,8 @@ def _cues_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cues, origins = [words], [np.arange(len(words))]
     for size in (*_BEGINNINGS, *(-size for size in _ENDINGS)):
         origins.append(np.flatnonzero(lengths >= abs(size)))
-        long = words.take(origins[-1])
-        parts = (pc.utf8_slice_codeunits(long, 0, size), "*") if size > 0 else ("*", pc.utf8_slice_codeunits(long, size))
+        cut = partial(pc.utf8_slice_codeunits, words.take(origins[-1]))
+        parts = (cut(0, size), "*") if size > 0 else ("*", cut(size))
         cues.append(pc.binary_join_element_wise(*parts, ""))
     return pa.concat_arrays(cues), np.concatenate(origins)
 
@@ -135,7 +136,8 @@ def _present(words: Words, codes: np.ndarray, origins: np.ndarray, features: np.
     counts = np.bincount(origins, minlength=codes.max(initial=0) + 1)
     text, word = np.divmod(sorted_set(((owners(words.bounds) << 32) + codes)[counts[codes] > 0]), 1 << 32)
     of_words = features[np.argsort(origins)][ranges(bounds_of(counts)[word], counts[word])]
-    return Examples(len(words.counts), *np.divmod(sorted_set((np.repeat(text, counts[word]) << 32) + of_words), 1 << 32))
+    pairs = sorted_set((np.repeat(text, counts[word]) << 32) + of_words)
+    return Examples(len(words.counts), *np.divmod(pairs, 1 << 32))
 
 
 def _examples(slab: pa.RecordBatch, known: pa.Array) -> Examples:

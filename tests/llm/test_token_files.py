@@ -19,7 +19,8 @@ from tests.support import records
 
 
 def plain_tokens(vocabulary, texts) -> list[list[int]]:
-    encodings = Tokenizer.from_str(vocabulary.definition).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, vocabulary.end_id] for encoding in encodings]
 
 
