@@ -72,6 +72,22 @@ def message(offset, content="text", path="a/1.txt", hours=0, partition=0) -> tup
     return f"{domain}_{filename}".encode(), value.encode(), at(hours), partition, offset
 
 
+class Tally:
+    """A count in a file. An accumulator would not do inside a model, which outlives the task that loaded it."""
+
+    def __init__(self, folder: Path):
+        self._path = folder / "tally"
+        self._path.touch()
+
+    def add(self, count: int) -> None:
+        with self._path.open("ab") as marks:
+            marks.write(b"." * count)
+
+    @property
+    def value(self) -> int:
+        return self._path.stat().st_size
+
+
 def plain_read(spark, store_dir):
     """A store as a program finds it that knows only the folder layout."""
     rows = spark.read.schema(schemas.ddl(schemas.STORED_DOCUMENT)).parquet(store_dir)

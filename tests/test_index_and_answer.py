@@ -26,7 +26,7 @@ from lotline.operators.inference import embed
 from lotline.operators.scoring import Search
 from lotline.sources.collection import Collection, EncoderMismatchError, MissingCollectionError
 from tests import brute_force
-from tests.support import frame, tuples, write_files
+from tests.support import Tally, frame, tuples, write_files
 
 ENCODER = token_count_encoder()
 LISTINGS = {
@@ -89,7 +89,7 @@ def test_blank_documents_are_counted_though_they_give_no_chunks(spark, tmp_path,
 def test_the_generator_sees_each_prompt_once_and_no_question_without_hits(spark, tmp_path, corpus_dir):
     collection = Collection(str(tmp_path))
     index_tree(spark, corpus_dir, collection, ENCODER)
-    calls = spark.sparkContext.accumulator(0)
+    calls = Tally(tmp_path)
 
     def echo(prompts):
         calls.add(len(prompts))
@@ -112,8 +112,8 @@ def test_the_generator_sees_each_prompt_once_and_no_question_without_hits(spark,
         unfiltered.ask(villa, "quận 2")
 
 
-def test_equal_prompts_can_share_one_reply(spark):
-    calls = spark.sparkContext.accumulator(0)
+def test_equal_prompts_can_share_one_reply(spark, tmp_path):
+    calls = Tally(tmp_path)
 
     def improvise(prompts):
         calls.add(len(prompts))

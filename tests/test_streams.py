@@ -18,7 +18,7 @@ from lotline.streaming.ad_payloads import start_payload_merge
 from lotline.streaming.answering import start_answering
 from lotline.streaming.batches import Schedule
 from lotline.streaming.index_updates import start_index_updates
-from tests.support import at, frame, message, tuples
+from tests.support import Tally, at, frame, message, tuples
 
 TEXT = {"doc_path": "string", "source": "string", "text": "string"}
 
@@ -91,11 +91,11 @@ def test_each_alert_is_written_once_in_the_batch_that_first_passes(spark, out, r
     assert tuples(alerts.alert_summary(questions, out)) == [(1, 1, at(1), 2e9), (2, 1, at(1), 2e9), (4, 0, None, None)]
 
 
-def test_index_updates_replace_whole_documents_and_embed_only_changes(spark, out, run_with_crashes):
+def test_index_updates_replace_whole_documents_and_embed_only_changes(spark, tmp_path, out, run_with_crashes):
     collection, plain = Collection(out), token_count_encoder()
     built = [("a/kept", "kept", "kept"), ("a/long", "long", "word " * 300)]
     index_texts(frame(spark, TEXT, built), collection, plain)
-    embedded = spark.sparkContext.accumulator(0)
+    embedded = Tally(tmp_path)
 
     def encode(texts):
         embedded.add(len(texts))
