@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.operators.approx_search import CellSettings, Router, cell_contents, in_cells, near_chunks, probes_needed

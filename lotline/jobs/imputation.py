@@ -130,12 +130,12 @@ def _fit_log_price(train: DataFrame, size: int, count: int) -> tuple[LinearRegre
     examples = _with_price_features(train, size).select("features", "_district", F.ln("price").alias("log_price"))
     miss, weight = F.col("log_price") - F.col("prediction"), F.col("weight")
     offset = F.round(F.sum(weight * miss) / (F.sum(weight) + _PRIOR_LISTINGS), 6).alias("_offset")
+    refit = {"label": F.col("log_price") - F.col("_offset"), "weight": 1 / (1 + (miss / _TYPICAL_LOG_ERROR) ** 2)}
     with cached(examples):
         weighted = examples.withColumns({"label": F.col("log_price"), "weight": F.lit(1.0)})
         for _ in range(_PRICE_FITS):
             regression = learner.fit(weighted)
             offsets = Lookup.of(regression.transform(weighted).groupBy("_district").agg(offset))
-            refit = {"label": F.col("log_price") - F.col("_offset"), "weight": 1 / (1 + (miss / _TYPICAL_LOG_ERROR) ** 2)}
             weighted = _with_prediction(examples, regression, offsets).withColumns(refit).drop("prediction")
     return regression, offsets
 
@@ -214,7 +214,7 @@ class DistrictModel:
 
 
 def infer_districts(collection: OpenCollection, model_dir: str) -> Imputation:
-    """Train and save a :class:`DistrictModel` of all train districts, and apply it to each listing with a usable vector.
+    """Train and save a :class:`DistrictModel` of all train districts, and apply it wherever a vector is usable.
 
     The errors are shares of wrong districts; the baseline always guesses the commonest one.
     """

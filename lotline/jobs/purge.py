@@ -28,7 +28,8 @@ class PurgeReport:
 
 def deleted_paths(paths: DataFrame, listing: DataFrame) -> DataFrame:
     """The non-empty ``file_path`` values that a tree's listing lacks, except below a folder that it could not list."""
-    absent = paths.select("file_path").where(F.col("file_path") != "").distinct().join(listing, "file_path", "left_anti")
+    named = paths.select("file_path").where(F.col("file_path") != "").distinct()
+    absent = named.join(listing, "file_path", "left_anti")
     closed = Lookup.of(listing.where(F.isnotnull("fault")).select(F.col("file_path").alias("folder")))
     if not closed.size:
         return absent

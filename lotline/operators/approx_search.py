@@ -101,11 +101,11 @@ class Router:
             if not len(asked):
                 return pa.table({})
             asked = asked.sort_by("cap")
-            cell, chunks, lowest, highest = (contents[name].to_numpy() for name in ("cell", "chunks", "lowest", "highest"))
+            cell, chunks, low, high = (contents[name].to_numpy() for name in ("cell", "chunks", "lowest", "highest"))
             caps, starts = np.unique(asked["cap"].to_numpy(), return_index=True)
             visits = []
             for cap, points in zip(caps, np.split(as_matrix(asked["embedding"]), starts[1:])):
-                surely = np.where(np.isnan(cap) | (highest <= cap), chunks, lowest <= cap)
+                surely = np.where(np.isnan(cap) | (high <= cap), chunks, low <= cap)
                 visits += probing.visits(points, np.bincount(cell, surely, len(probing.sizes)), k)
             return asked.select(columns).append_column("cells", pa.array(visits, pa.list_(pa.int32())))
 

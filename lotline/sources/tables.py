@@ -34,13 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: schemas.Schema, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     """Stream the Parquet files that appear anywhere below a folder, or the rows of a single file."""
     reader = spark.readStream.schema(schemas.ddl(schema)).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

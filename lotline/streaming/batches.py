@@ -68,12 +68,12 @@ def start_batches(
             return
         for batch, bookmark in portions(arrived, done.bookmark):
             next_start = time.monotonic() + schedule.interval_seconds
+            was_midway = bool(done.bookmark)
             done = _Progress(done.trigger_id if bookmark else trigger_id, max(trigger_id, done.batch_id + 1), bookmark)
             with scratch_scope():
                 after = step(output, batch, done.batch_id)
-            if after != output or _Progress(*readers.get(query_id, ())).bookmark:
-                readers = {**readers, query_id: done}
-                output = after.with_properties(progress=readers).commit()
+            if after != output or was_midway:
+                output = after.with_properties(progress={**readers, query_id: done}).commit()
             schedule.after_batch(done.batch_id)
             if bookmark and not schedule.drain:
                 time.sleep(max(0, next_start - time.monotonic()))

@@ -110,7 +110,8 @@ def test_members_that_are_not_strings_keep_all_their_digits(spark):
 def test_typed_reading_accepts_exactly_the_objects_that_are_json(spark):
     pieces = ['"a"', '"\\""', "\\", '"', ":", ",", "1", "01", "-", "1.5e3", ".", "{", "}", "[", "]", " ", "true"]
     pick = random.Random(3)
-    texts = {pick.choice(["{", '{"k":']) + "".join(pick.choices(pieces, k=pick.randint(0, 5))) + "}" for _ in range(9000)}
+    middles = ("".join(pick.choices(pieces, k=pick.randint(0, 5))) for _ in range(9000))
+    texts = {pick.choice(["{", '{"k":']) + middle + "}" for middle in middles}
     texts.add('{"long":"' + '\\"' * 200_000 + '","n":[' + "1," * 200_000 + "1]}")
     parsed = with_typed_members(frame(spark, {"text": "string"}, zip(texts)), "members", F.col("text"))
     verdicts = Counter(tuples(parsed, F.isnotnull("members"), is_json(F.col("text"))))
