@@ -41,7 +41,8 @@ class NotAStoreError(ValueError):
 def open_store(spark: SparkSession, store_dir: str) -> Snapshot:
     """The store's records, once all committed files are in place. A missing folder is an empty store."""
     names = Location(spark, store_dir).children()
-    if strangers := [name for name in names if not name.startswith(("domain=", "_", "."))]:
+    # Where a file sink keeps its ``_spark_metadata``, Spark's readers would not see the files that we add.
+    if strangers := [name for name in names if name == "_spark_metadata" or not name.startswith(("domain=", "_", "."))]:
         raise NotAStoreError(f"{store_dir} is not a document store: it holds {strangers[0]}")
     store = Snapshot.latest(spark, f"{store_dir.rstrip('/')}/_lotline")
     _move_into_place(store)

@@ -51,11 +51,12 @@ def test_a_plain_store_is_continued_in_its_own_layout_and_columns(spark, store_d
         assert tuples(one, "domain", "filename") == [(name, "0"), (name, "1")] and len(one.inputFiles()) == 2
 
 
-def test_a_folder_with_other_data_is_refused_before_any_write(spark, tmp_path):
-    write_files(tmp_path, {"year=2025/part-0.parquet": b""})
-    with pytest.raises(NotAStoreError, match="year=2025"):
+@pytest.mark.parametrize("stranger", ["year=2025", "_spark_metadata"])
+def test_a_folder_with_other_data_is_refused_before_any_write(spark, tmp_path, stranger):
+    write_files(tmp_path, {f"{stranger}/0": b""})
+    with pytest.raises(NotAStoreError, match=stranger):
         backfill(messages(spark, "a/1"), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["year=2025"]
+    assert [path.name for path in tmp_path.iterdir()] == [stranger]
 
 
 @pytest.mark.parametrize("has_unicode", [True, False])
