@@ -12,11 +12,11 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline import schemas
-from lotline.operators.ordered import BLOCK, running_sum, with_preceding
+from lotline.operators.lookup import Lookup
 from lotline.operators.topic_audit import with_sequence
 from lotline.sources.filesystem import Location
 from lotline.sources.scratch import materialize, scratch_scope
@@ -103,8 +103,7 @@ class FolderTopic:
         """Stamp messages as a broker would: the key picks the partition, whose offsets go on without a gap."""
         ends = self.read(messages.sparkSession).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()
         partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
-        dealt = materialize(messages.withColumns({"msg_partition": partition, BLOCK: F.spark_partition_id()}))
-        numbered = with_preceding(dealt, ["msg_partition"], ["msg_key"], number=running_sum(F.lit(1)))
+        numbered = _numbered_within_partitions(messages.withColumn("msg_partition", partition))
         offset = F.zeroifnull(offset_in_partition(dict(ends))) + F.col("number")
         self.append(numbered.withColumns({"msg_timestamp": F.current_timestamp(), "msg_offset": offset}))
 
@@ -152,6 +151,16 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def _numbered_within_partitions(messages: DataFrame) -> DataFrame:
+    """Add a ``number`` from 0 without shuffling a payload: each task numbers its own, and only counts are exchanged."""
+    own = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    saved, run = materialize(messages.sortWithinPartitions("msg_partition").withColumns(own)), ["msg_partition", "task"]
+    earlier = Window.partitionBy("msg_partition").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = saved.groupBy(run).agg(F.count("*").alias("size"), F.min("number").alias("first"))
+    shifts = Lookup.of(runs.select(*run, (F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")).alias("shift")))
+    return shifts.attach_to(saved, run).withColumn("number", F.col("number") + F.col("shift"))
+
+
 def _planned_ranges(positions: DataFrame, partition_cap: int) -> DataFrame:
     """One row per batch, in order, which lists each partition with its first and last offset."""
     return (
