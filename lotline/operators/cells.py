@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,11 +72,28 @@ def refined_centres(chunks: DataFrame, total: int, cell_count: int, passes: int)
     drawn = hashed_sample(chunks.select(*CHUNK_KEY, "embedding"), total, cell_count)
     centres = np.unique(unit_rows(as_matrix(drawn["embedding"])), axis=0)
     for _ in range(passes):
-        cells = _tally(chunks.select("embedding"), centres, None)
-        centres = _directions(as_matrix(cells["sum"]), centres[cells["cell"].to_numpy()])
+        centres = _cell_means(chunks.select("embedding"), centres)
     return centres
 
 
+def _cell_means(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One pass, in which every task sums up its own rows. A cell that runs empty is dropped."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, is_occupied = np.zeros_like(centres), np.zeros(len(centres), bool)
+        for batch in batches:
+            points = unit_rows(as_matrix(batch["embedding"]))
+            cells = closest(points, centres)
+            sums += _cell_sums(points, cells, len(centres))
+            is_occupied[cells] = True
+        yield pa.record_batch({"cell": np.flatnonzero(is_occupied), "sum": as_vectors(sums[is_occupied])})
+
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sum")))).alias("sum")
+    cells = vectors.mapInArrow(add_up, "cell long, sum array<double>").groupBy("cell").agg(total)
+    cells = cells.toArrow().sort_by("cell")
+    return _directions(as_matrix(cells["sum"]), centres[cells["cell"].to_numpy()])
+
+
 def nearest_cell(vector: Column, centres: np.ndarray) -> Column:
     @F.arrow_udf("int")
     def assign(vectors: pa.Array) -> pa.Array:
