@@ -8,30 +8,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.frames import stack
 from lotline.operators.frontier import candidate_ids, first_payloads, unstored_ids, without_gone_ids
 from lotline.operators.lookup import Lookup
+from lotline.operators.responses import listed_ids
 from lotline.sources.crawl_state import ADS, IDS, CrawlState, read_crawl_state
-from lotline.sources.scratch import scratch_scope
+from lotline.sources.scratch import materialize, scratch_scope
 from lotline.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def refresh(state_dir: str, pages: DataFrame, responses: DataFrame) -> CrawlState:
     """Add listed IDs, store new payloads and drop removed ads, all in one save. Returns the saved state.
 
     Stored payloads are neither changed nor rewritten, and repeating a refresh changes nothing.
     """
-    state = _with_listed_ids(Snapshot.latest(pages.sparkSession, state_dir), pages)
-    pending = unstored_ids(state.read(IDS), state.read(ADS))
+    state = Snapshot.latest(pages.sparkSession, state_dir)
+    candidates = stack(state.read(IDS), materialize(listed_ids(pages).select("list_id")))
+    pending = unstored_ids(candidates, state.read(ADS))
     state = _with_payloads(state, first_payloads(responses).join(pending, "list_id", "left_semi"))
-    _without_gone_ids(state, responses).commit()
+    _without_gone_ids(state, candidates, responses).commit()
     return read_crawl_state(pages.sparkSession, state_dir)
 
 
 def collect_ids(state_dir: str, pages: DataFrame) -> CrawlState:
     """The first stage alone: save the union of the known IDs and those on the pages."""
-    _with_listed_ids(Snapshot.latest(pages.sparkSession, state_dir), pages).commit()
+    state = Snapshot.latest(pages.sparkSession, state_dir)
+    state = state.rewrite(IDS, candidate_ids(state.read(IDS), pages))
+    log.info("%d IDs are known or listed", state.added_count(IDS))
+    state.commit()
     return read_crawl_state(pages.sparkSession, state_dir)
 
 
@@ -53,23 +60,17 @@ def store_details(
         state = _with_payloads(state, first_payloads(due.attach_to(responses, "list_id"))).commit()
         if after_save:
             after_save(save)
-    _without_gone_ids(state, responses).commit()
+    _without_gone_ids(state, state.read(IDS), responses).commit()
     return read_crawl_state(responses.sparkSession, state_dir)
 
 
-def _with_listed_ids(state: Snapshot, pages: DataFrame) -> Snapshot:
-    state = state.rewrite(IDS, candidate_ids(state.read(IDS), pages))
-    log.info("%d IDs are known or listed", state.added_count(IDS))
-    return state
-
-
 def _with_payloads(state: Snapshot, payloads: DataFrame) -> Snapshot:
     state = state.append(ADS, payloads)
     log.info("%d new payloads stored", state.added_count(ADS))
     return state.fold(ADS)
 
 
-def _without_gone_ids(state: Snapshot, responses: DataFrame) -> Snapshot:
-    state = state.rewrite(IDS, without_gone_ids(state.read(IDS), state.read(ADS), responses))
+def _without_gone_ids(state: Snapshot, known: DataFrame, responses: DataFrame) -> Snapshot:
+    state = state.rewrite(IDS, without_gone_ids(known, state.read(ADS), responses))
     log.info("%d IDs remain known", state.added_count(IDS))
     return state
