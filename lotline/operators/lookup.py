@@ -57,7 +57,8 @@ class Lookup:
 def salted_join(skewed: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """An inner or left join that shares each of the hottest keys among several tasks.
 
-    Only those keys' rows of ``other`` are copied. All remaining keys join in the ordinary way.
+    Only those keys' rows of ``other`` are copied. All remaining keys join in the ordinary way: each of them has at most
+    ``ROWS_PER_SALT`` rows, or less than one in ``SALTED_KEYS`` of all rows.
     """
     key = [key] if isinstance(key, str) else key
     salts = skewed.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
