@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from lotline import schemas
 from lotline.functions.json_text import is_json, json_string
 from lotline.sources.filesystem import Location
+from lotline.sources.json_files import PIECE_BYTES, json_pieces
 from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import CorruptStateError, Snapshot, Table
 
-IDS = Table("known_ids", schemas.KNOWN_ID)
-ADS = Table("raw_ads", schemas.RAW_AD)
+IDS = Table("known_ids", schemas.KNOWN_ID, bucket_by="xxhash64(list_id)")
+ADS = Table("raw_ads", schemas.RAW_AD, bucket_by="xxhash64(list_id)")
+
+_IMPORTED = {**schemas.RAW_AD, "path": "string", "start": "bigint", "is_sound": "boolean"}
 
 
 class CrawlState(NamedTuple):
@@ -78,34 +81,46 @@ def _write_json_files(rows: DataFrame, entry: Column, brackets: str, folder: str
     )
 
 
-def import_json(spark: SparkSession, ids_path: str, ads_path: str) -> CrawlState:
-    """Read JSON state. Each path is a file or a folder of files; a missing one is empty, a corrupt one an error."""
-    ids = _read_json_files(spark, ids_path, _ids_in).select("list_id").distinct()
-    ads = _read_json_files(spark, ads_path, _payloads_in).groupBy("list_id").agg(F.min("raw_json").alias("raw_json"))
-    return CrawlState(ids, ads)
+def import_json(spark: SparkSession, ids_path: str, ads_path: str, piece_bytes: int = PIECE_BYTES) -> CrawlState:
+    """Read JSON state. Each path is a file or a folder of files; a missing one is empty, a corrupt one an error.
+
+    Files of any size are shared among tasks in pieces of about ``piece_bytes``. Of several payloads for one ID the last
+    counts, with files in the order of their paths.
+    """
+    ids = _read_json_files(spark, ids_path, b"[]", _ids_in, piece_bytes)
+    ads = _read_json_files(spark, ads_path, b"{}", _payloads_in, piece_bytes)
+    last_payload = F.max_by("raw_json", F.struct("path", "start")).alias("raw_json")
+    return CrawlState(ids.select("list_id").distinct(), ads.groupBy("list_id").agg(last_payload))
 
 
-def _read_json_files(spark: SparkSession, path: str, entries_in: Callable[[str], dict[str, str | None]]) -> DataFrame:
+def _read_json_files(
+    spark: SparkSession, path: str, brackets: bytes, entries_in: Callable[[str], dict], piece_bytes: int
+) -> DataFrame:
     if not Location(spark, path).exists():
-        return schemas.no_rows(spark, schemas.RAW_AD)
+        return schemas.no_rows(spark, _IMPORTED)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each sound file also gives one row without an ID, by which it is counted."""
-        for content in (content for batch in batches for content in batch.column("content")):
+        """Each piece also gives one row without an ID, by which it is accounted for."""
+        for file, start, content in (piece for batch in batches for piece in zip(*batch.columns)):
             try:
-                entries = {None: None, **entries_in(content.as_py().decode())}
+                entries, is_sound = {None: None, **entries_in(content.as_py().decode())}, True
             except ValueError:
-                continue
+                entries, is_sound = {None: None}, False
             columns = [pa.array(list(values), pa.string()) for values in (entries.keys(), entries.values())]
-            yield pa.record_batch(columns, names=list(schemas.RAW_AD))
+            origin = [pa.repeat(value, len(entries)) for value in (file, start, is_sound)]
+            yield pa.record_batch(columns + origin, names=list(_IMPORTED))
 
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    rows = files.select("content").mapInArrow(unpack, schemas.ddl(schemas.RAW_AD))
-    # Counting the sound files also catches empty ones, which Spark does not read at all.
-    sound = Observation()
-    rows = materialize(rows.observe(sound, F.count_if(F.isnull("list_id")).alias("files")))
-    if corrupt := len(files.inputFiles()) - sound.get["files"]:
-        raise CorruptStateError(f"{corrupt} file(s) in {path} are not JSON of the expected form")
+    rows = json_pieces(files, brackets, piece_bytes).mapInArrow(unpack, schemas.ddl(_IMPORTED))
+    seen = Observation()
+    file_count = F.count_if(F.isnull("list_id") & (F.col("start") == 0)).alias("files")
+    first_corrupt = F.min(F.when(~F.col("is_sound"), F.col("path"))).alias("corrupt")
+    rows = materialize(rows.observe(seen, file_count, first_corrupt))
+    if seen.get["corrupt"]:
+        raise CorruptStateError(f"{seen.get['corrupt']} is not JSON of the expected form")
+    # Spark does not read empty files at all, so they show only in the count.
+    if empty := len(files.inputFiles()) - seen.get["files"]:
+        raise CorruptStateError(f"{empty} file(s) in {path} are empty")
     return rows.where(F.isnotnull("list_id"))
 
 

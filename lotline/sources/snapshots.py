@@ -111,11 +111,14 @@ class Snapshot:
         return self._read(table, self.parts_of(table))
 
     def read_matching(self, table: Table, wanted: Lookup, key: str | list[str]) -> DataFrame:
-        """The rows of a bucketed table whose key is wanted. Only the buckets of those keys are read."""
+        """The rows of a bucketed table whose key is wanted. Only the buckets of those keys are read.
+
+        Linked outside data has no buckets, and is read whole.
+        """
         buckets = wanted.rows.agg(F.collect_set(table.bucket())).first()[0] if self.parts_of(table) else []
         if not buckets:
             return schemas.no_rows(self.spark, table.schema)
-        in_buckets = f"bucket in ({', '.join(map(str, sorted(buckets)))})"
+        in_buckets = f"bucket is null or bucket in ({', '.join(map(str, sorted(buckets)))})"
         return self._read(table, self.parts_of(table), lambda rows: wanted.select_from(rows.where(in_buckets), key))
 
     def added(self, table: Table) -> DataFrame:

@@ -15,13 +15,13 @@ from lotline.streaming.batches import Schedule, start_batches
 def start_payload_merge(responses: DataFrame, state_dir: str, schedule: Schedule) -> StreamingQuery:
     """Insert the first usable payload of each ID that the state knows and has not stored. Nothing is overwritten.
 
-    A batch reads only the ID columns of the state, narrowed to the batch's own IDs before any shuffle.
+    A batch reads only the ID columns of the state, and of those only the buckets of its own IDs.
     """
 
     def step(state: Snapshot, batch: DataFrame, _: int) -> Snapshot:
         answered = Lookup.of(batch.select("list_id").distinct())
-        known = answered.select_from(state.read(IDS), "list_id")
-        stored = answered.select_from(state.read(ADS).select("list_id"), "list_id")
+        known = state.read_matching(IDS, answered, "list_id")
+        stored = state.read_matching(ADS, answered, "list_id").select("list_id")
         pending = known.join(stored, "list_id", "left_anti")
         return state.append(ADS, first_payloads(batch).join(pending, "list_id", "left_semi")).fold(ADS)
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from lotline import schemas
 from lotline.jobs import crawl
 from lotline.operators import crawl_history, frontier, raw_ads, responses
+from lotline.operators.lookup import Lookup
 from lotline.plans.rehearsal import PlannedStop, stop_after
 from lotline.sources.crawl_state import ADS, CrawlState, export_json, import_json, read_crawl_state, write_crawl_state
+from lotline.sources.json_files import json_pieces
 from lotline.sources.snapshots import CorruptStateError, Snapshot
-from tests.support import at, frame, tuples, write_files
+from tests.support import at, frame, physical_plan, tuples, write_files
 
 
 def page(number, *ids, hours=0):
@@ -56,6 +58,21 @@ def test_refresh_stores_first_payloads_and_is_repeatable(tmp_path, saved, pages,
     assert tuples(frontier.unstored_ids(*state)) == list(zip("45"))
 
 
+def test_a_refresh_writes_the_id_set_once(tmp_path, pages, details):
+    crawl.refresh(str(tmp_path), pages, details)
+    assert len(list((tmp_path / "known_ids").iterdir())) == 1
+
+
+def test_stored_ads_are_looked_up_by_bucket_and_linked_ones_are_found_too(spark, tmp_path):
+    ads = spark.range(200).selectExpr("string(id) as list_id", "'{}' as raw_json")
+    ads.where("id < 100").write.parquet(str(tmp_path / "outside"))
+    state = Snapshot.latest(spark, str(tmp_path / "state")).link(ADS, str(tmp_path / "outside"))
+    wanted = Lookup.of(frame(spark, schemas.KNOWN_ID, zip(["7", "150", "900"])))
+    found = state.append(ADS, ads.where("id >= 100")).read_matching(ADS, wanted, "list_id")
+    assert tuples(found, "list_id") == [("150",), ("7",)]
+    assert "In(bucket" in physical_plan(found)
+
+
 def test_a_missing_state_is_empty(tmp_path, pages):
     state = crawl.collect_ids(str(tmp_path / "new"), pages)
     assert (tuples(state.ids), tuples(state.ads)) == (list(zip("2345")), [])
@@ -186,3 +203,32 @@ def test_import_refuses_a_corrupt_file(spark, tmp_path, content):
     write_files(tmp_path, {"ids/good.json": b"[]", "ids/bad.json": content})
     with pytest.raises(CorruptStateError):
         import_json(spark, str(tmp_path / "ids"), str(tmp_path / "ads"))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 100])
+def test_a_large_file_is_cut_only_between_its_members(spark, tmp_path, piece_bytes):
+    members = ["\\", '\\",', "],[", "tỷ,", {"a": [1, {"b": "},{"}], "c": []}, "\\" * 9 + '"', None, [[], [2, 3]]] * 4
+    folder = write_files(tmp_path, {"giam 50%/a+b.json": json.dumps(members, indent=1, ensure_ascii=False).encode()})
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    pieces = [json.loads(content) for _, content in tuples(json_pieces(files, b"[]", piece_bytes), "start", "content")]
+    assert list(itertools.chain(*pieces)) == members
+    assert max(map(len, pieces)) < len(members) / 2
+
+
+def test_the_last_payload_of_an_id_counts_however_the_files_are_cut(spark, tmp_path):
+    write_files(tmp_path, {"a.json": b'{"2":9}', "b.json": b'{"1": {"v": 1}, "2": [1, 2], "3": "x,y", "1": {"v": 2}}'})
+    state = import_json(spark, str(tmp_path / "none"), str(tmp_path), piece_bytes=8)
+    assert tuples(state.ads) == [("1", '{"v": 2}'), ("2", "[1, 2]"), ("3", '"x,y"')]
+
+
+def test_cutting_a_file_hides_no_fault_and_makes_none(spark, tmp_path):
+    sound = [b"[ ]", b"[1]", b" [1, null] "]
+    corrupt = [b"[1,,2]", b"[1, ]", b"[ ,1]", b"[1,2", b"[1,", b"[1],[2]", b"[1,2] [3,4]", b'["a,b]', b"[1,2}", b"1,2]"]
+    folder = write_files(tmp_path, {f"{number}": content for number, content in enumerate(sound + corrupt)})
+    refused = set()
+    for path, _, content in tuples(json_pieces(spark.read.format("binaryFile").load(folder), b"[]", 1)):
+        try:
+            json.loads(content)
+        except ValueError:
+            refused.add(int(path.rpartition("/")[2]))
+    assert [(sound + corrupt)[number] for number in sorted(refused)] == corrupt
