@@ -140,12 +140,22 @@ def _present(words: Words, codes: np.ndarray, origins: np.ndarray, features: np.
     return Examples(len(words.counts), *np.divmod(pairs, 1 << 32))
 
 
+def _may_have_cues(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """The places of the words that begin or end like a known cue. Only these few need to be cut into cues."""
+    words, is_ending = pc.utf8_lower(words), pc.starts_with(known, "*")
+    head = partial(pc.utf8_slice_codeunits, start=0, stop=min(_BEGINNINGS))
+    tail = partial(pc.utf8_slice_codeunits, start=-min(_ENDINGS))
+    begins_alike = places_in(head(words), head(known.filter(pc.invert(is_ending)))) >= 0
+    return np.flatnonzero(begins_alike | (places_in(tail(words), tail(known.filter(is_ending))) >= 0))
+
+
 def _examples(slab: pa.RecordBatch, known: pa.Array) -> Examples:
     words = Words.of(slab["text"], NON_ALPHANUMERIC)
     distinct, codes = words.coded()
-    cues, origins = _cues_of(distinct)
+    suspects = _may_have_cues(distinct, known)
+    cues, origins = _cues_of(distinct.take(suspects))
     features = places_in(cues, known)
-    return _present(words, codes, origins[features >= 0], features[features >= 0])
+    return _present(words, codes, suspects[origins[features >= 0]], features[features >= 0])
 
 
 def _with_cues(docs: DataFrame, cues: pa.Array) -> DataFrame:

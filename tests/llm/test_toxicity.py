@@ -33,6 +33,12 @@ def test_a_model_learnt_without_clean_labels_finds_unseen_forms_anywhere_in_a_te
     assert tuples(model.score(documents(spark, unseen)), "doc_id", "predicted") == [(n, 1 - n % 2) for n in range(202)]
 
 
+def test_whole_words_beginnings_and_endings_are_all_cues(spark):
+    model = ToxicityModel({"ém": 9.0, "grum*": 9.0, "snarfli*": 9.0, "*umblish": 9.0}, -4.0)
+    verdicts = {"ÉM": 1, "grum": 1, "Grumbler": 1, "snarfling": 1, "fumblish": 1, "émm": 0, "snarfle": 0, "ramblish": 0}
+    assert dict(tuples(model.score(documents(spark, verdicts)), "text", "predicted")) == verdicts
+
+
 def test_odd_rows(spark):
     docs, model = odd_documents(spark), ToxicityModel({"la": 9.0}, -4.0)
     rows = records(model.score(docs))
