@@ -14,12 +14,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
-from lotline.llm.arrays import bounds_of, nested_by, packed, ranges, scramble, unpacked
+from lotline.llm.arrays import bounds_of, nested_by, owners, packed, ranges, scramble, unpacked
 from lotline.llm.words import SPACES, Words, slabs
 
 SKETCH = "doc_id long, n_shingles long, set_sum long, set_check long, signature binary, buckets array<long>"
 SHINGLE_SET = "doc_id long, shingles binary"
+SHINGLE = "doc_id long, component long, n_shingles long, shingle long"
 SURVIVOR = "tile long, doc_id long, component long, partners array<long>"
 LINK = "left long, right long"
 
@@ -70,7 +72,7 @@ class Similarity:
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def reached_by(self, shared: np.ndarray, united: np.ndarray) -> np.ndarray:
+    def reached_by(self, shared: np.ndarray | Column, united: np.ndarray | Column) -> np.ndarray | Column:
         """Compared in integers, so that a pair exactly at the threshold is linked."""
         numerator, denominator = self._ratio
         return denominator * shared >= numerator * united
@@ -119,6 +121,14 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
         yield pa.record_batch({"doc_id": slab["doc_id"], "shingles": sets})
 
 
+def shingle_rows(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct shingle of a document, with the document's ``component`` and the size of its set."""
+    for slab in slabs(batches):
+        shingles, bounds = _shingle_sets(slab, similarity.shingle_words)
+        documents = slab.select(["doc_id", "component"]).append_column("n_shingles", pa.array(np.diff(bounds)))
+        yield documents.take(owners(bounds)).append_column("shingle", pa.array(shingles.view(np.int64)))
+
+
 def prune_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare the signatures of a tile's left and right documents, and list those that are in a surviving pair.
 

@@ -6,6 +6,8 @@ No step forms all pairs of a bucket as rows, and no bucket is capped:
 2. Every document is compared with the first document of each of its buckets. That connects most of a group of
    copies, however large, in linear time.
 3. Where a bucket still holds several components, the documents outside its largest one are compared with all the rest.
+4. A shared passage can crowd a bucket with documents that are alike but not linked. Before step 3, counting their
+   shingles rules out, in linear time and without losing a link, those that have too much text of their own.
 
 Comparisons run in tiles of bounded size, so a large bucket is shared among many tasks. Full sets are fetched only for
 documents that survive pruning, and travel once per tile instead of once per pair.
@@ -26,6 +28,10 @@ from lotline.sources.scratch import materialize
 # A tile has about this many seats on each side. A long document takes one seat for every so many shingles.
 TILE_SEATS = 256
 _SHINGLES_PER_SEAT = 4096
+# A bucket is crowded when its probes fill more rows of tiles than this. Below that, comparing costs less than counting.
+_CROWDED_ROWS = 4
+
+_FOLLOWER = ["group", "band", "doc_id", "seats", "component"]
 
 
 @staged
@@ -44,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     members = materialize(_shared_buckets(distinct))
 
     stars = smallest_reachable(_links(_against_leaders(members), docs, sketches, similarity))
-    rest = _links(_against_rest(members, stars), docs, sketches, similarity)
+    unsettled = materialize(_against_rest(_followers(members, stars)))
+    rest = _links(_without_crowds(unsettled, docs, similarity), docs, sketches, similarity)
     components = smallest_reachable(rest.union(stars)).withColumnRenamed("doc_id", "original")
 
     component = F.coalesce("component", "original")
@@ -88,27 +95,67 @@ def _against_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _against_rest(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Buckets without their leaders, in which all documents outside the largest component probe the others."""
-    rows = salted(
+def _followers(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Buckets without their leaders, with the ``component`` that each document has reached so far."""
+    return (
         members.where(F.col("doc_id") != F.col("leader"))
         .join(components, "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .select(F.col("bucket").alias("group"), "band", "doc_id", "seats", "component")
+        .withColumns({"group": F.col("bucket"), "component": F.coalesce("component", "doc_id")})
+        .select(*_FOLLOWER, F.lit(False).alias("distant"))
     )
+
+
+def _against_rest(followers: DataFrame) -> DataFrame:
+    """Groups in which all documents probe the others, except for one set that needs no comparison within itself.
+
+    That is the largest component or, if they take more seats, the ``distant`` documents, no two of which can be linked.
+    """
+    rows = salted(followers)
     groups = (
         rows.groupBy("group", "component")
-        .agg(F.sum("seats").alias("seats"), salts_seen())
+        .agg(F.sum("seats").alias("seats"), F.expr("sum(if(distant, seats, 0))").alias("distant_seats"), salts_seen())
         .groupBy("group")
         .agg(
             F.max(F.struct("seats", "component"))["component"].alias("largest"),
-            (F.sum("seats") - F.max("seats")).alias("left_seats"),
+            (F.sum("distant_seats") > F.max("seats")).alias("mostly_distant"),
+            (F.sum("seats") - F.greatest(F.max("seats"), F.sum("distant_seats"))).alias("left_seats"),
             F.sum("seats").alias("right_seats"),
             salts_seen(),
         )
         .where(F.col("left_seats") > 0)
     )
-    return join_groups(rows, groups, ["group"]).withColumn("probes", F.col("component") != F.col("largest"))
+    waits = F.when(F.col("mostly_distant"), F.col("distant")).otherwise(F.col("component") == F.col("largest"))
+    planned = join_groups(rows, groups, ["group"]).withColumn("probes", ~waits)
+    return planned.select(*_FOLLOWER, "left_seats", "right_seats", "probes")
+
+
+def _without_crowds(groups: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Plan the crowded groups again, from just those of their documents that another component could still link."""
+    is_crowded = F.col("left_seats") > _CROWDED_ROWS * TILE_SEATS
+    if (crowd := groups.where(is_crowded).select(_FOLLOWER)).isEmpty():
+        return groups
+    linkable = _linkable(Lookup.of(crowd.select("doc_id", "component").distinct()), docs, similarity)
+    return groups.where(~is_crowded).unionByName(_against_rest(crowd.join(linkable, "doc_id")))
+
+
+def _linkable(crowd: Lookup, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents of a crowd that share enough shingles with all its other components together.
+
+    One that shares s of its n shingles has a similarity of at most s / n with any of them, and at most s / (2n - s)
+    with one that is no smaller. Where that falls short it is ``distant``: only a smaller document can be its partner.
+    """
+    crowd_texts = crowd.attach_to(docs, "doc_id")
+    shingles = crowd_texts.mapInArrow(lambda batches: minhash.shingle_rows(batches, similarity), minhash.SHINGLE)
+    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    size, shared = F.col("n_shingles"), F.col("n_common")
+    return materialize(
+        Lookup.of(holders.where("is_common").select("shingle"))
+        .attach_to(shingles, "shingle")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.count("*").alias("n_common"))
+        .where(similarity.reached_by(shared, size))
+        .select("doc_id", (~similarity.reached_by(shared, 2 * size - shared)).alias("distant"))
+    )
 
 
 def _tiles(groups: DataFrame) -> DataFrame:

@@ -47,6 +47,26 @@ def test_groups_equal_brute_force_even_when_buckets_span_many_tiles(spark, monke
     assert [row[3] for row in expected[-9:]] == [True, False, True, True, True, False, True, True, True]
 
 
+def test_a_crowd_around_one_passage_is_not_compared_in_pairs_and_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SEATS", 8)
+    cut_into_tiles, seats_taken = near_duplicates._tiles, []
+
+    def counted_tiles(groups):
+        seats_taken.append(cut_into_tiles(groups).count())
+        return cut_into_tiles(groups)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    # With 100 shingles in common, two texts are linked if their own words add up to 25 or fewer. The longest texts come
+    # first and so lead the buckets, which leaves every link to be found inside the crowd.
+    passage, own_words = words(1, 104), [26] * 60 + [13, 16, 20, 21, 25] * 30 + [12, 5]
+    texts = [passage + [f"d{number}w{word}" for word in range(count)] for number, count in enumerate(own_words)]
+    texts = {number: " ".join(text) for number, text in enumerate([*texts, [*texts[50], "twin"]])}
+    expected = brute_force_groups(texts, 5)
+    assert tuples(near_duplicate_groups(documents(spark, texts.values()))) == expected
+    assert sum(kept for *_, kept in expected) == 60 + 2 * 30 + 1
+    assert seats_taken[-1] < 2 * Similarity().bands * len(texts)
+
+
 def test_signatures_agree_as_often_as_independent_hashes_would():
     similarity, texts = Similarity(), []
     for pair in range(300):
