@@ -23,24 +23,29 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Examples:
-    """A sparse matrix of zeros and ones: example ``rows[i]`` has feature ``features[i]``."""
+    """A sparse matrix: example ``rows[i]`` has ``values[i]`` of feature ``features[i]``."""
 
     count: int
     rows: np.ndarray
     features: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, lists: pa.ChunkedArray) -> Examples:
-        lists = lists.combine_chunks()
-        return cls(len(lists), lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy())
+    def of(cls, features: pa.ChunkedArray, values: pa.ChunkedArray | None = None) -> Examples:
+        """From a list of features per example, and a list of their values unless all are 1."""
+        features = features.combine_chunks()
+        rows = features.value_parent_indices().to_numpy()
+        amounts = np.ones(len(rows)) if values is None else values.combine_chunks().flatten().to_numpy()
+        return cls(len(features), rows, features.flatten().to_numpy(), amounts)
 
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """The last weight is the bias."""
-        return np.bincount(self.rows, weights[self.features], self.count) + weights[-1]
+        return np.bincount(self.rows, weights[self.features] * self.values, self.count) + weights[-1]
 
     def gradient(self, slopes: np.ndarray, n_features: int) -> np.ndarray:
         """The gradient of a mean loss, given the slope of each example's loss along its margin."""
-        return np.append(np.bincount(self.features, slopes[self.rows], n_features), slopes.sum()) / self.count
+        of_features = np.bincount(self.features, slopes[self.rows] * self.values, n_features)
+        return np.append(of_features, slopes.sum()) / self.count
 
 
 def fit(positives: Examples, unlabelled: Examples, n_features: int, prior: float, sparsity: float) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Toxicity scores, learnt from confirmed toxic documents and the unlabelled corpus.
 
 Reports tend to confirm abuse and say nothing of the rest, so no document is taken as a clean example. The model weighs
-*cues*: words and their beginnings and endings, which also catch inflected forms. No word list is built in.
+*cues*: words and their beginnings and endings, which also catch inflected forms. No word list is built in. A cue counts
+by its presence, its repetition and its density, so that a stray word in a long text differs from a short outburst.
 
 1. The cues of the confirmed documents are counted in the whole corpus, and those clearly tied to them are kept.
 2. The corpus is dealt into shards. Each trains a classifier by non-negative positive-unlabelled learning against the
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import bounds_of, nested_by, owners, ranges, sorted_set
+from lotline.llm.arrays import bounds_of, nested_by, owners, ranges
 from lotline.llm.frames import frugal_steps, texts
 from lotline.llm.positive_unlabelled import Examples, fit, sigmoid
 from lotline.llm.words import NON_ALPHANUMERIC, Words, places_in, slabs
@@ -30,6 +31,9 @@ from lotline.sources.scratch import materialize
 
 _BEGINNINGS = (4, 5, 6, 7, 8)
 _ENDINGS = (5, 7)
+# A cue has its full density at one use in so many words.
+_DENSE_WORDS = 100
+_MEASURES = 3
 _SLAB_BYTES = 5 << 20
 
 
@@ -52,10 +56,16 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per cue, where ``ab*`` is a beginning and ``*ab`` an ending. Plain values, so it saves as JSON."""
+    """Weights per cue, where ``ab*`` is a beginning and ``*ab`` an ending. Plain values, so it saves as JSON.
+
+    ``weights`` count if a text has the cue at all, and ``repeat_weights`` if it has it again. ``density_weights`` count
+    in proportion to its uses per word, and in full from one in a hundred.
+    """
 
     weights: dict[str, float]
     bias: float
+    repeat_weights: dict[str, float] = field(default_factory=dict)
+    density_weights: dict[str, float] = field(default_factory=dict)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), replacing columns of those names.
@@ -70,11 +80,15 @@ class ToxicityModel:
         return docs.where(self._of_text() < 0.5)
 
     def _of_text(self) -> Column:
-        cues, weights = pa.array(list(self.weights), pa.string()), np.array([*self.weights.values(), self.bias])
+        measures = self.weights, self.repeat_weights, self.density_weights
+        names = sorted(set().union(*measures))
+        cues = pa.array(names, pa.string())
+        weights = np.array([*(measure.get(name, 0.0) for measure in measures for name in names), self.bias])
 
         def score(text: pa.Array) -> pa.Array:
             pieces = slabs([pa.record_batch({"text": text})], _SLAB_BYTES)
-            return pa.array(np.concatenate([sigmoid(_examples(slab, cues).margins(weights)) for slab in pieces]))
+            margins = [_measured(*_known_uses(slab, cues), len(cues)).margins(weights) for slab in pieces]
+            return pa.array(sigmoid(np.concatenate(margins)))
 
         return F.arrow_udf(score, "double")("text")
 
@@ -93,17 +107,21 @@ def train(positives: DataFrame, unlabelled: DataFrame, prior: float, training: T
         cues = _telling_cues(confirmed, unlabelled, prior, training) if n_unlabelled else []
         if not len(cues):
             return ToxicityModel({}, math.log(prior / (1 - prior)))
-        known = Examples.of(_with_cues(confirmed, cues).toArrow().sort_by("doc_id")["cues"])
+        known = _examples(_with_cues(confirmed, cues).toArrow(), len(cues))
 
         def fit_shard(shard: pa.Table) -> pa.Table:
-            weights = fit(known, Examples.of(shard.sort_by("doc_id")["cues"]), len(cues), prior, training.sparsity)
+            weights = fit(known, _examples(shard, len(cues)), _MEASURES * len(cues), prior, training.sparsity)
             return pa.table({"cue": np.arange(len(weights)), "weight": weights * len(shard) / n_unlabelled})
 
         shards = math.ceil(n_unlabelled / training.shard_documents)
         examples = _with_cues(unlabelled.withColumn("doc_id", F.xxhash64("doc_id", "text")), cues)
         fitted = examples.groupBy(F.pmod("doc_id", F.lit(shards))).applyInArrow(fit_shard, "cue long, weight double")
         *weights, bias = (round(weight, 9) for _, weight in sorted(fitted.groupBy("cue").sum("weight").collect()))
-    return ToxicityModel({cue: weight for cue, weight in zip(cues.to_pylist(), weights) if weight}, bias)
+    present, repeated, dense = (
+        {cue: weight for cue, weight in zip(cues.to_pylist(), measure) if weight}
+        for measure in np.reshape(weights, (_MEASURES, -1)).tolist()
+    )
+    return ToxicityModel(present, bias, repeated, dense)
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -131,13 +149,22 @@ def _cues_of(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(cues), np.concatenate(origins)
 
 
-def _present(words: Words, codes: np.ndarray, origins: np.ndarray, features: np.ndarray) -> Examples:
-    """Which features each text has, given that the distinct word ``origins[i]`` has ``features[i]``."""
+def _uses(words: Words, codes: np.ndarray, origins: np.ndarray, cues: np.ndarray) -> Examples:
+    """How often each text uses each cue, given that the distinct word ``origins[i]`` has ``cues[i]``."""
     counts = np.bincount(origins, minlength=codes.max(initial=0) + 1)
-    text, word = np.divmod(sorted_set(((owners(words.bounds) << 32) + codes)[counts[codes] > 0]), 1 << 32)
-    of_words = features[np.argsort(origins)][ranges(bounds_of(counts)[word], counts[word])]
-    pairs = sorted_set((np.repeat(text, counts[word]) << 32) + of_words)
-    return Examples(len(words.counts), *np.divmod(pairs, 1 << 32))
+    in_texts, times = np.unique(((owners(words.bounds) << 32) + codes)[counts[codes] > 0], return_counts=True)
+    text, word = np.divmod(in_texts, 1 << 32)
+    of_words = cues[np.argsort(origins)][ranges(bounds_of(counts)[word], counts[word])]
+    pairs, places = np.unique((np.repeat(text, counts[word]) << 32) + of_words, return_inverse=True)
+    return Examples(len(words.counts), *np.divmod(pairs, 1 << 32), np.bincount(places, np.repeat(times, counts[word])))
+
+
+def _measured(uses: Examples, n_words: np.ndarray, n_cues: int) -> Examples:
+    """The classifier's features: the presence of every cue, then its repetition, then its density."""
+    density = np.minimum(_DENSE_WORDS * uses.values / n_words[uses.rows], 1)
+    values = np.stack([uses.values > 0, uses.values > 1, density])
+    measure, use = values.nonzero()
+    return Examples(uses.count, uses.rows[use], measure * n_cues + uses.features[use], values[measure, use])
 
 
 def _may_have_cues(words: pa.Array, known: pa.Array) -> np.ndarray:
@@ -149,22 +176,32 @@ def _may_have_cues(words: pa.Array, known: pa.Array) -> np.ndarray:
     return np.flatnonzero(begins_alike | (places_in(tail(words), tail(known.filter(is_ending))) >= 0))
 
 
-def _examples(slab: pa.RecordBatch, known: pa.Array) -> Examples:
+def _known_uses(slab: pa.RecordBatch, known: pa.Array) -> tuple[Examples, np.ndarray]:
+    """Each text's uses of the known cues, and its number of words."""
     words = Words.of(slab["text"], NON_ALPHANUMERIC)
     distinct, codes = words.coded()
     suspects = _may_have_cues(distinct, known)
     cues, origins = _cues_of(distinct.take(suspects))
     features = places_in(cues, known)
-    return _present(words, codes, suspects[origins[features >= 0]], features[features >= 0])
+    return _uses(words, codes, suspects[origins[features >= 0]], features[features >= 0]), words.counts
 
 
 def _with_cues(docs: DataFrame, cues: pa.Array) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, _SLAB_BYTES):
-            found = _examples(slab, cues)
-            yield pa.record_batch({"doc_id": slab["doc_id"], "cues": nested_by(found.features, found.rows, len(slab))})
+            found, n_words = _known_uses(slab, cues)
+            lists = {"cues": found.features, "uses": found.values}
+            yield pa.record_batch(
+                {"doc_id": slab["doc_id"], "n_words": n_words}
+                | {name: nested_by(values.astype(np.int32), found.rows, len(slab)) for name, values in lists.items()}
+            )
+
+    return docs.mapInArrow(find, "doc_id long, n_words long, cues array<int>, uses array<int>")
+
 
-    return docs.mapInArrow(find, "doc_id long, cues array<long>")
+def _examples(with_cues: pa.Table, n_cues: int) -> Examples:
+    rows = with_cues.sort_by("doc_id")
+    return _measured(Examples.of(rows["cues"], rows["uses"]), rows["n_words"].to_numpy(), n_cues)
 
 
 def _sample(positives: DataFrame, limit: int) -> DataFrame:
@@ -180,7 +217,7 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cues, origins = _cues_of(distinct)
         cues = cues.dictionary_encode()
         features, size = cues.indices.to_numpy(), len(cues.dictionary)
-        documents = np.bincount(_present(words, codes, origins, features).features, minlength=size)
+        documents = np.bincount(_uses(words, codes, origins, features).features, minlength=size)
         uses = np.bincount(features, np.bincount(codes)[origins], size)
         named = pa.concat_arrays([cues.dictionary, pa.nulls(1, pa.string())])
         totals = {"documents": np.append(documents, len(slab)), "uses": np.append(uses, float(len(codes)))}

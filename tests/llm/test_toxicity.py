@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from lotline.llm.positive_unlabelled import Examples, fit
+from lotline.llm.positive_unlabelled import Examples, fit, sigmoid
 from lotline.llm.toxicity import ToxicityModel, Training, train, train_from_labels
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words
 from tests.support import records, tuples
@@ -39,6 +40,23 @@ def test_whole_words_beginnings_and_endings_are_all_cues(spark):
     assert dict(tuples(model.score(documents(spark, verdicts)), "text", "predicted")) == verdicts
 
 
+def test_repetition_and_density_have_weights_of_their_own(spark):
+    model = ToxicityModel({"snarf": 1.0}, -4.0, {"grum*": 3.0}, {"snarf": 6.0})
+    margins = {"snarf": 3, "snarf" + " la" * 299: -1, "snarf la la " * 2 + "la " * 294: 1, "grumbler grumpy": -1}
+    scores = dict(tuples(model.score(documents(spark, [*margins, "grumbler"])), "text", "score"))
+    assert scores == pytest.approx({text: sigmoid(margin) for text, margin in {**margins, "grumbler": -4}.items()})
+
+
+def test_a_word_that_long_clean_texts_use_in_passing_marks_only_short_ones(spark):
+    def text(seed: int) -> str:
+        return f"{prose(seed, 3000 if seed % 50 == 1 else 30)} {'snarf' * (seed % 5 == 0 or seed % 50 == 1)}"
+
+    corpus = documents(spark, map(text, range(1000)))
+    model = train(corpus.where("doc_id % 10 = 0"), corpus, 0.2)
+    predicted = tuples(model.score(documents(spark, map(text, range(5000, 5100)))), "doc_id", "predicted")
+    assert predicted == [(number, int(number % 5 == 0)) for number in range(100)]
+
+
 def test_odd_rows(spark):
     docs, model = odd_documents(spark), ToxicityModel({"la": 9.0}, -4.0)
     rows = records(model.score(docs))
