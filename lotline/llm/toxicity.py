@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import bounds_of, nested_by, owners, ranges
+from lotline.llm.arrays import LOW_32, bounds_of, nested_by, owners, ranges, sorted_set
 from lotline.llm.frames import frugal_steps, texts
 from lotline.llm.positive_unlabelled import Examples, fit, sigmoid
 from lotline.llm.words import NON_ALPHANUMERIC, Words, places_in, slabs
@@ -43,13 +43,15 @@ class Training:
 
     About ``max_positives`` confirmed documents are drawn by a hash of their text. Of their ``candidate_cues`` most
     widespread cues, the model weighs the ``max_cues`` with the most evidence, a log-likelihood ratio of at least
-    ``min_evidence``. One task trains on about ``shard_documents`` unlabelled documents.
+    ``min_evidence``, among those with ``min_toxic_share`` of their uses in toxic documents. One task trains on about
+    ``shard_documents`` unlabelled documents.
     """
 
     max_positives: int = 20_000
     candidate_cues: int = 1 << 17
     max_cues: int = 1024
-    min_evidence: float = 5.0
+    min_evidence: float = 8.0
+    min_toxic_share: float = 0.3
     shard_documents: int = 25_000
     sparsity: float = 0.03
 
@@ -210,7 +212,10 @@ def _sample(positives: DataFrame, limit: int) -> DataFrame:
 
 
 def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents, and how often, each cue occurs. The null cue counts all words."""
+    """Each cue's ``documents``, its ``uses``, and its ``forms``, which count a word once per document.
+
+    The null cue counts all words.
+    """
     for slab in slabs(batches):
         words = Words.of(slab["text"], NON_ALPHANUMERIC)
         distinct, codes = words.coded()
@@ -219,9 +224,11 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, size = cues.indices.to_numpy(), len(cues.dictionary)
         documents = np.bincount(_uses(words, codes, origins, features).features, minlength=size)
         uses = np.bincount(features, np.bincount(codes)[origins], size)
+        once_per_text = sorted_set((owners(words.bounds) << 32) + codes) & LOW_32
+        forms = np.bincount(features, np.bincount(once_per_text)[origins], size)
         named = pa.concat_arrays([cues.dictionary, pa.nulls(1, pa.string())])
         totals = {"documents": np.append(documents, len(slab)), "uses": np.append(uses, float(len(codes)))}
-        yield pa.record_batch({"cue": named, **totals})
+        yield pa.record_batch({"cue": named, **totals, "forms": np.append(forms, float(len(once_per_text)))})
 
 
 def _corpus_rates(docs: DataFrame, known: pa.Array) -> np.ndarray:
@@ -243,20 +250,24 @@ def _corpus_rates(docs: DataFrame, known: pa.Array) -> np.ndarray:
 
 
 def _telling_cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> pa.Array:
-    """The cues that are mostly used in toxic documents, and in too many confirmed ones for that to be chance."""
+    """The cues that toxic documents favour, and that the confirmed ones have too often for that to be chance.
+
+    Different forms in one document are separate evidence, which finds a stem in few documents. A repeated word is not.
+    """
     tally = (
-        confirmed.mapInArrow(_tally_cues, "cue string, documents long, uses double")
+        confirmed.mapInArrow(_tally_cues, "cue string, documents long, uses double, forms double")
         .groupBy("cue")
-        .agg(F.sum("documents").alias("documents"), F.sum("uses").alias("uses"))
+        .agg(*(F.sum(name).alias(name) for name in ("documents", "uses", "forms")))
         .where(F.col("documents") > 1)
         .orderBy(F.desc("documents"), "cue")
         .limit(training.candidate_cues + 1)
         .toArrow()
     )
-    cues, documents, uses = tally["cue"].combine_chunks()[1:], tally["documents"].to_numpy(), tally["uses"].to_numpy()
+    cues, forms, uses = tally["cue"].combine_chunks()[1:], tally["forms"].to_numpy(), tally["uses"].to_numpy()
     if not len(cues):
         return cues
     lift = uses[1:] / uses[0] / _corpus_rates(unlabelled, cues)
-    evidence = np.where((prior * lift >= 0.5) & (lift > 1), documents[1:] * (np.log(lift) - 1 + 1 / lift), 0)
+    is_favoured = (prior * lift >= training.min_toxic_share) & (lift > 1)
+    evidence = np.where(is_favoured, forms[1:] * (np.log(lift) - 1 + 1 / lift), 0)
     best = np.argsort(-evidence, kind="stable")[: training.max_cues]
     return cues.take(best[evidence[best] >= training.min_evidence])

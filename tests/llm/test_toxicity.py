@@ -57,6 +57,15 @@ def test_a_word_that_long_clean_texts_use_in_passing_marks_only_short_ones(spark
     assert predicted == [(number, int(number % 5 == 0)) for number in range(100)]
 
 
+def test_three_confirmed_documents_teach_a_stem_that_they_use_in_several_forms(spark):
+    def text(seed: int) -> str:
+        return " ".join([*words(seed, 40, 300), *(f"snarf{form}{seed}" for form in "abc" if seed % 10 == 0)])
+
+    corpus = documents(spark, map(text, range(300)))
+    model = train(corpus.where("doc_id in (0, 10, 20)"), corpus, 0.1)
+    assert tuples(model.score(corpus).where("predicted = 1"), "doc_id") == list(zip(range(0, 300, 10)))
+
+
 def test_odd_rows(spark):
     docs, model = odd_documents(spark), ToxicityModel({"la": 9.0}, -4.0)
     rows = records(model.score(docs))
