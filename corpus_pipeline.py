@@ -3,20 +3,30 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. Its result is
 saved as Parquet and read again, so no stage depends on the executors that ran an earlier one. All but the last return
 the columns that they were given. Null and empty texts pass every filter, and an empty table passes every stage.
+
+    spark-submit corpus_pipeline.py tables/ tokens/ --work work/
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.llm import decontamination, mixing, near_duplicates, queries, token_files
 from lotline.llm.frames import SMALL_ARROW_BATCHES
-from lotline.sources.scratch import materialize, scratch_folder
+from lotline.llm.stages import KeptTables, PassingTables
+from lotline.session import build_session
+from lotline.sources.scratch import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from ``labels`` and leave out the documents that the model rejects. Each row is judged by its own text."""
-    # The model runs only when the result is written, so this setting has to stay on the session.
+    # The model runs only when the result is written, so this setting has to outlast the call.
     spark.conf.set(*SMALL_ARROW_BATCHES)
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
@@ -53,10 +63,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Name a ``token_folder`` to keep the files."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Name a ``token_folder`` to keep the files.
+
+    A ``work_folder`` keeps each stage's table, and a later run with it skips the stages that are finished. Name a new
+    one whenever the input has changed. Without one, a table is freed as soon as the next is written.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     *preparing, (_, write) = STAGES
-    for _, stage in preparing:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, token_folder)
+    with closing(KeptTables(spark, work_folder, sf_dir) if work_folder else PassingTables(spark)) as tables:
+        for name, stage in preparing:
+            docs = tables.saved(name, partial(stage, spark, docs, sf_dir))
+        return write(spark, docs, sf_dir, token_folder)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    parser.add_argument("--work", help="folder that keeps each stage's table, so that a stopped run can continue")
+    options = parser.parse_args(arguments)
+    written = run(build_session(), options.tables, options.tokens, options.work)
+    documents, tokens = written.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"Wrote and verified {documents} documents with {tokens} tokens in {options.tokens}")
+
+
+if __name__ == "__main__":
+    main()
