@@ -1,10 +1,14 @@
 """The corpus is made up, and so is its one abusive word."""
 
+import json
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from lotline.llm.frames import SMALL_ARROW_BATCHES
+from lotline.llm.stages import KeptTables, OtherInputError, PassingTables
 from lotline.llm.token_files import read_token_files
 from tests.llm.corpora import documents, edited, odd_documents, prose, words
 from tests.llm.test_decontamination import benchmark
@@ -38,7 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path, mo
         return run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    written = tuples(corpus_pipeline.run(spark, tables, str(tmp_path)), "start", "doc_id", "n_tokens")
+    result = corpus_pipeline.run(spark, tables, str(tmp_path), str(work := tmp_path / "work"))
+    written = tuples(result, "start", "doc_id", "n_tokens")
     raw, polite, distinct, clean, mixed = ({row[0] for row in tuples(docs, "doc_id")} for docs in seen)
     assert all(docs.dtypes == seen[0].dtypes for docs in seen)
     assert (raw - polite, polite - distinct, distinct - clean) == (TOXIC, COPIES | {4, None}, LEAKED)
@@ -47,6 +52,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables, tmp_path, mo
     assert [row[1] for row in written] == in_files != sorted(in_files)
     assert [row[0] for row in written] == [0, *accumulate(row[2] for row in written[:-1])]
     assert read_token_files(spark, str(tmp_path)).count() == len(mixed)
+    assert json.loads((work / "mixing.json").read_text())["documents"] == len(mixed)
+
+    seen.clear()
+    assert tuples(corpus_pipeline.run(spark, tables, work_folder=str(work))) == tuples(result)
+    assert len(seen) == 1
+
+
+def test_a_stage_that_stops_while_writing_runs_again_and_a_finished_one_does_not(spark, tmp_path):
+    def reopened(input_folder="tables"):
+        return KeptTables(spark, str(tmp_path), input_folder)
+
+    with pytest.raises(Exception, match="Planned stop"):
+        reopened().saved("first", lambda: spark.range(9).selectExpr("if(id < 8, id, raise_error('Planned stop')) id"))
+    assert tuples(reopened().saved("first", lambda: spark.range(9))) == list(zip(range(9)))
+    assert tuples(reopened().saved("first", pytest.fail)) == list(zip(range(9)))
+    with pytest.raises(OtherInputError):
+        reopened("others").saved("first", pytest.fail)
+
+
+def test_without_a_work_folder_only_the_latest_table_exists_and_the_session_keeps_its_settings(spark):
+    shared, passing = Path(spark.conf.get("spark.checkpoint.dir")), PassingTables(spark)
+    before, batch_bytes = set(shared.iterdir()), spark.conf.get(SMALL_ARROW_BATCHES[0])
+    first = passing.saved("first", lambda: spark.range(9))
+    second = passing.saved("second", lambda: first.where("id < 2"))
+    assert tuples(second) == [(0,), (1,)] and len(set(shared.iterdir()) - before) == 1
+    passing.close()
+    assert set(shared.iterdir()) == before and spark.conf.get(SMALL_ARROW_BATCHES[0]) == batch_bytes
 
 
 def test_an_empty_table_passes_every_stage(spark, tables):
