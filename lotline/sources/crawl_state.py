@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.functions.json_text import is_json, json_string
-from lotline.sources.filesystem import Location
+from lotline.sources.filesystem import Location, input_file_count
 from lotline.sources.json_files import PIECE_BYTES, json_pieces
 from lotline.sources.scratch import materialize
 from lotline.sources.snapshots import CorruptStateError, Snapshot, Table
@@ -119,7 +119,7 @@ def _read_json_files(
     if seen.get["corrupt"]:
         raise CorruptStateError(f"{seen.get['corrupt']} is not JSON of the expected form")
     # Spark does not read empty files at all, so they show only in the count.
-    if empty := len(files.inputFiles()) - seen.get["files"]:
+    if empty := input_file_count(files) - seen.get["files"]:
         raise CorruptStateError(f"{empty} file(s) in {path} are empty")
     return rows.where(F.isnotnull("list_id"))
 

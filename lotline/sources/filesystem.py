@@ -8,7 +8,7 @@ import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -29,6 +29,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[*?\[\\\]{}]", r"\\\g<0>", path)
 
 
+def input_file_count(scan: DataFrame) -> int:
+    """How many files Spark has listed for a scan, without fetching their names."""
+    return len(scan._jdf.inputFiles())
+
+
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
 
