@@ -6,6 +6,7 @@ become rows: tasks multiply blocks of vectors and pass on only the few chunks th
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from lotline.operators.scoring import Scorer, Search
 CHUNK_KEY = ["doc_path", "chunk_id"]
 BROADCAST_QUESTIONS = 4096
 BROADCAST_HITS = 100_000
+# Up to so many hits are named to the scan that fetches their details.
+NAMED_HITS = 5_000
 TILE_ROWS = 16_384
 _TILED_ROWS_PER_TASK = 16 * TILE_ROWS
 
@@ -79,11 +82,23 @@ def search_cells(
 
     wanted = CHUNK_KEY if details is None else details.columns
     if absent := [name for name in wanted if name not in hits.columns]:
-        is_bounded = are_few and len(head) * search.k <= BROADCAST_HITS
-        hits = details.select(*CHUNK_KEY, *absent).join(F.broadcast(hits) if is_bounded else hits, CHUNK_KEY)
+        most_hits = len(head) * search.k if are_few else math.inf
+        hits = _with_details(hits, details.select(*CHUNK_KEY, *absent), most_hits)
     return hits.select("question_id", "rank", *wanted, "score")
 
 
+def _with_details(hits: DataFrame, details: DataFrame, most_hits: float) -> DataFrame:
+    """A few hits are found first, so that the scan of ``details`` skips the row groups that lack their documents."""
+    if most_hits <= NAMED_HITS:
+        found = hits.toArrow()
+        paths = pc.unique(found["doc_path"].drop_null().cast("binary")).to_pylist()
+        # As hexadecimal bytes a path needs no quoting, and one expression is built far faster than many literals.
+        literals = ", ".join(f"string(x'{path.hex()}')" for path in paths)
+        details = details.where(f"doc_path in ({literals or 'null'})")
+        hits = hits.sparkSession.createDataFrame(found, hits.schema)
+    return details.join(F.broadcast(hits) if most_hits <= BROADCAST_HITS else hits, CHUNK_KEY)
+
+
 def _in_one_scan(questions: pa.Table, chunks: DataFrame, search: Search, schema: StructType) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(questions, search)

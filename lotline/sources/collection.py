@@ -12,7 +12,7 @@ from lotline.models.encoders import VectorSpace
 from lotline.operators.messages import VERSION_ORDER, newest_versions
 from lotline.sources.snapshots import Snapshot, Table
 
-CHUNKS = Table("chunks", {**schemas.CHUNK, "revision": "bigint"})
+CHUNKS = Table("chunks", {**schemas.CHUNK, "revision": "bigint"}, fetch_by="doc_path")
 # The documents that were replaced one by one, with the revision before which their chunks are void.
 REPLACED = Table(
     "replaced_documents",

@@ -37,17 +37,27 @@ class Table:
     """A saved table. ``combine`` makes it a keyed one: it reduces any rows to one per key, in any grouping.
 
     ``bucket_by`` is a whole number in SQL that follows from a row's key. Files are sorted by it, so that looking up a
-    few keys skips most of the table.
+    few keys skips most of the table. ``fetch_by`` names a column that gets Bloom filters instead, which need no sort.
     """
 
     name: str
     schema: schemas.Schema
     combine: Callable[[DataFrame], DataFrame] | None = None
     bucket_by: str | None = None
+    fetch_by: str | None = None
 
     def bucket(self) -> Column:
         return F.expr(f"int(pmod({self.bucket_by}, {_BUCKETS}))")
 
+    def write_options(self) -> dict[str, str]:
+        options = dict(SMALL_ROW_GROUPS) if self.bucket_by else {}
+        if self.fetch_by:
+            # One fetch asks each filter for thousands of keys, so its false alarms must be far rarer than usual.
+            of_column = {"enabled": "true", "fpp": "1e-6", "candidates.number": "8"}
+            options |= {f"parquet.bloom.filter.{name}#{self.fetch_by}": value for name, value in of_column.items()}
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        return options
+
 
 class Part(NamedTuple):
     """One write to a table. A part without a row count is outside data, and its name is an absolute path."""
@@ -213,7 +223,7 @@ class Snapshot:
         if table.bucket_by:
             rows = rows.withColumn("bucket", table.bucket()).sortWithinPartitions("bucket")
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.options(**SMALL_ROW_GROUPS if table.bucket_by else {}).parquet(f"{self.root}/{table.name}/part={name}")
+        writer.options(**table.write_options()).parquet(f"{self.root}/{table.name}/part={name}")
         return Part(name, written.get["rows"], self.number + 1)
 
     def _read(

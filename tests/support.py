@@ -65,6 +65,22 @@ def physical_plan(rows) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows, column: str) -> int:
+    """Run a query, and count the rows that its Parquet scans of ``column`` decoded."""
+    rows.collect()
+    pending, count = [rows._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if (name := node.nodeName()) == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name.startswith("Scan parquet") and column in list(node.schema().fieldNames()):
+            count += node.metrics().apply("numOutputRows").value()
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return count
+
+
 def message(offset, content="text", path="a/1.txt", hours=0, partition=0) -> tuple:
     """A topic record that holds one document."""
     domain, _, filename = path.partition("/")

@@ -12,10 +12,20 @@ from lotline.operators.cells import cluster
 from lotline.operators.scoring import Search
 from lotline.plans import retrieval, retrieval_sql
 from lotline.plans.inputs import GIVEN_SPACE, given_chunks, given_collection
-from lotline.sources.collection import OpenCollection
+from lotline.sources.collection import Collection, OpenCollection
 from lotline.sources.tables import read_table, table_path
 from tests import awkward_tables, brute_force
-from tests.support import assert_same_rows, frame, grouped, input_records, physical_plan, records, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    grouped,
+    input_records,
+    physical_plan,
+    records,
+    rows_scanned,
+    run_sql,
+    tuples,
+)
 
 
 def chunk(path, embedding, location=None, price=None):
@@ -60,6 +70,21 @@ def test_a_few_questions_search_without_reading_text_and_push_their_filters_down
     assert "chunk_text" not in plan and "Join" not in plan and "WindowGroupLimit" in plan
 
 
+def test_the_texts_of_a_few_hits_are_read_only_from_the_files_that_hold_them(spark, tmp_path):
+    """All ten files span the same range of paths, so their minimum and maximum rule nothing out."""
+    chunks = spark.range(0, 20_000, numPartitions=10).selectExpr(
+        """concat(md5(string(id)), " it's\\\\ ở ${x}") as doc_path""",
+        *("0 as chunk_id", "string(id) as chunk_text", "'' as source"),
+        *("string(null) as location", "double(null) as price", "bigint(null) as area"),
+        "concat(array(float(1)), array_repeat(float(id >= 30), 63)) as embedding",
+    )
+    (collection := Collection(str(tmp_path))).save(chunks, GIVEN_SPACE)
+    question = frame(spark, schemas.QUESTION, [(1, "", None, None, padded(1))])
+    hits = search.nearest_chunks(question, collection.open(spark).chunks, 64, Search(30), ["chunk_text"])
+    assert rows_scanned(hits, "chunk_text") == 2000
+    assert sorted(int(text) for (text,) in tuples(hits, "chunk_text")) == list(range(30))
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
