@@ -117,7 +117,9 @@ def train(positives: DataFrame, unlabelled: DataFrame, prior: float, training: T
 
         shards = math.ceil(n_unlabelled / training.shard_documents)
         examples = _with_cues(unlabelled.withColumn("doc_id", F.xxhash64("doc_id", "text")), cues)
-        fitted = examples.groupBy(F.pmod("doc_id", F.lit(shards))).applyInArrow(fit_shard, "cue long, weight double")
+        # A shard is small in bytes but long in work, so adaptive coalescing must not pack many into one task.
+        dealt = examples.withColumn("shard", F.pmod("doc_id", shards).cast("int")).repartitionById(shards, "shard")
+        fitted = dealt.groupBy("shard").applyInArrow(fit_shard, "cue long, weight double")
         *weights, bias = (round(weight, 9) for _, weight in sorted(fitted.groupBy("cue").sum("weight").collect()))
     present, repeated, dense = (
         {cue: weight for cue, weight in zip(cues.to_pylist(), measure) if weight}
