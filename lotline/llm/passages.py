@@ -1,13 +1,17 @@
 """Substring deduplication: finding passages that repeat across documents, and cutting out the later copies.
 
 1. Each text is reduced to compact windows under a few hash functions, and windows meet by their min-hash.
-2. A window is compared only with the earliest one of its min-hash, so a passage in a third of all documents still
+2. A window is first compared with the earliest one of its min-hash, so a passage in a third of all documents still
    costs one candidate per copy. An interval join keeps the stretches on which enough hashes name the same place.
 3. Candidates are verified against the tokens of that place.
 4. The earliest window can be a mere look-alike that hides a true copy. Stretches that are shared under every hash, but
    that no source repeats verbatim, are therefore grouped by exact fingerprints.
+5. An edited copy can hide in the same way, or get too few votes. So all tokens of the corpus are counted, and a stretch
+   that may still hold a copy is compared with every earlier document that could be its source, the first holders of
+   its tokens before the others. No hash is drawn in this step, and no group of holders is capped.
 
-So every verbatim repeat is found, near repeats are found with high probability, and nothing unverified is reported.
+So every verbatim repeat is found. Of a near repeat that begins and ends with the same shingles as its source, every
+shingle that the two share lies in reported words. Nothing unverified is reported.
 """
 
 from __future__ import annotations
@@ -18,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotline.llm import compact_windows
+from lotline.llm import compact_windows, open_stretches
 from lotline.llm.arrays import packed, ranges, unpacked
 from lotline.llm.compact_windows import PassageSearch
 from lotline.llm.frames import join_groups, one_row_per_id, overlaps, salted, salts_seen, staged, texts
@@ -29,6 +34,11 @@ from lotline.sources.scratch import materialize
 
 # Excerpts begin and end on this grid of tokens, so that the many copies of one passage ask for the same few.
 _EXCERPT_GRID = 32
+# The tokens of about so much text are counted at a time.
+_PART_BYTES = 4 << 20
+# A tile of comparisons holds about so many stretches, and pairs of a stretch and a source, at most.
+_TILE_STRETCHES = 128
+_TILE_PAIRS = 4096
 
 
 @staged
@@ -52,7 +62,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         )
     )
     passages = findings.select("doc_id", F.inline("passages")).unionByName(_hidden_repeats(findings, search))
-    return passages.withColumns({end: F.col(end) + search.shingle_words - 1 for end in ("end", "source_end")})
+    return _completed(materialize(_in_words(passages, search)), docs, search)
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -128,6 +138,83 @@ def _hidden_repeats(findings: DataFrame, search: PassageSearch) -> DataFrame:
     return _later_stretches(shared, 1, search).withColumns({**source, "similarity": F.lit(1.0)}).drop("shift")
 
 
+def _in_words(passages: DataFrame, search: PassageSearch) -> DataFrame:
+    return passages.withColumns({end: F.col(end) + search.shingle_words - 1 for end in ("end", "source_end")})
+
+
+def _completed(passages: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the passages that min-hashes missed. First holders settle most of a large group of copies in linear time."""
+    borrowed = _borrowed_tokens(docs, search)
+    stretches = _open_stretches(borrowed, passages, docs, search)
+    tried = _first_holders(stretches)
+    passages = passages.unionByName(materialize(_compared(tried, stretches, docs, search)))
+
+    unsettled = Lookup.of(stretches.select("doc_id")).select_from(borrowed, "doc_id")
+    stretches = _open_stretches(unsettled, passages, docs, search)
+    holders = _first_holders(stretches).union(_later_holders(stretches, borrowed))
+    return passages.unionByName(_compared(holders.subtract(tried), stretches, docs, search))
+
+
+def _borrowed_tokens(docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """One row per document and token that an earlier document holds too."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(size // _PART_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = docs.mapInArrow(lambda batches: open_stretches.holdings(batches, search, parts), open_stretches.HOLDINGS)
+    groups = dealt.repartitionById(parts, "part").groupBy("part")
+    return materialize(groups.applyInArrow(open_stretches.borrowed, open_stretches.BORROWED))
+
+
+def _open_stretches(borrowed: DataFrame, passages: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches whose borrowed tokens could belong to a copy, and are not all in ``passages``."""
+    words = F.collect_list(F.struct("start", "end")).alias("covered")
+    tokens = F.collect_list(F.struct("token", "holders", "first_holder")).alias("borrowed")
+    covered = overlaps(passages, ["doc_id"]).groupBy("doc_id").agg(words)
+    borrowers = Lookup.of(borrowed.select("doc_id").distinct()).select_from(docs, "doc_id")
+    rows = borrowed.groupBy("doc_id").agg(tokens).join(covered, "doc_id", "left").join(borrowers, "doc_id")
+    schema = from_arrow_schema(open_stretches.STRETCH)
+    return materialize(rows.mapInArrow(lambda batches: open_stretches.stretches(batches, search), schema))
+
+
+def _first_holders(stretches: DataFrame) -> DataFrame:
+    return stretches.select("doc_id", "start", F.explode("first_holders").alias("source_id"))
+
+
+def _later_holders(stretches: DataFrame, borrowed: DataFrame) -> DataFrame:
+    """Per stretch, all earlier documents that borrowed one of its probes themselves."""
+    probes = Lookup.of(stretches.select("doc_id", "start", F.explode("probes").alias("token")))
+    pairs = probes.attach_to(borrowed.select("token", F.col("doc_id").alias("source_id")), "token")
+    return pairs.where(F.col("source_id") < F.col("doc_id")).select("doc_id", "start", "source_id").distinct()
+
+
+def _tiled(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Give each pair a ``tile``. Stretches with one ``leader`` share most sources, and so are kept together."""
+    group = F.pmod(F.xxhash64("leader"), F.lit(stretches.count() // _TILE_STRETCHES + 1)).alias("group")
+    pairs = materialize(Lookup.of(stretches.select("doc_id", "start", group)).attach_to(pairs, ["doc_id", "start"]))
+    sides = Lookup.of(pairs.groupBy("group").agg(F.ceil(F.sqrt(F.count("*") / _TILE_PAIRS)).alias("side")))
+    tile = F.xxhash64("group", *(F.pmod(F.xxhash64(name), F.col("side")) for name in ("doc_id", "source_id")))
+    return sides.attach_to(pairs, "group").withColumn("tile", tile)
+
+
+def _compared(pairs: DataFrame, stretches: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages that stretches have from the sources paired with them. Both travel once per tile, not per pair."""
+    pairs = _tiled(pairs, stretches)
+    asking = pairs.groupBy("tile", "doc_id", "start").agg(F.collect_list("source_id").alias("source_ids"))
+    asking = asking.join(stretches.select("doc_id", "start", "tokens", "is_open").hint("merge"), ["doc_id", "start"])
+    asked = pairs.select(F.col("tile").alias("source_tile"), "source_id").distinct()
+    sources = docs.withColumnRenamed("doc_id", "source_id")
+    sources = Lookup.of(pairs.select("source_id").distinct()).select_from(sources, "source_id")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A tile is small in bytes but long in work, so adaptive coalescing must not pack many into one task.
+    ours = asking.repartition(tasks, "tile").groupBy("tile")
+    theirs = asked.join(sources.hint("merge"), "source_id").repartition(tasks, "source_tile").groupBy("source_tile")
+    found = ours.cogroup(theirs).applyInArrow(
+        lambda own, other: open_stretches.verify(own, other, search), from_arrow_schema(open_stretches.PASSAGE)
+    )
+    source = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
+    place = ["doc_id", "start", "end"]
+    return _in_words(found.groupBy(place).agg(source).select(*place, "source.*"), search)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         words = Words.of(slab["text"], SPACES)

@@ -1,10 +1,11 @@
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 
 from lotline.llm.compact_windows import cartesian_nodes
 from lotline.llm.passages import remove_repeated_passages, repeated_passages
-from tests.llm.corpora import ODD_IDS, documents, odd_documents, runs, split_at_spaces, words
+from tests.llm.corpora import ODD_IDS, documents, edited, odd_documents, runs, split_at_spaces, words
 from tests.support import records
 
 
@@ -20,6 +21,26 @@ def verbatim_repeats(texts: dict[int, str]) -> dict[int, set[int]]:
     return repeated
 
 
+def near_repeats(texts: dict[int, str]) -> dict[int, set[int]]:
+    """The words of the shingles that any passage shares with an earlier, similar one that begins and ends alike."""
+    shingles, repeated = {doc_id: runs(split_at_spaces(text), 5) for doc_id, text in texts.items()}, defaultdict(set)
+    for (_, source), (doc_id, own) in combinations(sorted(shingles.items()), 2):
+        equal = [(here, there) for here, ours in enumerate(own) for there, run in enumerate(source) if ours == run]
+        for (first, source_first), (last, source_last) in combinations(equal, 2):
+            if min(last - first, source_last - source_first) >= 45:
+                ours, theirs = set(own[first : last + 1]), set(source[source_first : source_last + 1])
+                if len(ours & theirs) / len(ours | theirs) >= 0.8:
+                    shared = (place for place in range(first, last + 1) if own[place] in theirs)
+                    repeated[doc_id].update(*(range(place, place + 5) for place in shared))
+    return repeated
+
+
+def embedded(passages: list[list[str]]) -> dict[int, str]:
+    """Each passage from word 10 on, amid words that no other text has."""
+    own = [[f"own{number}.{place}" for place in range(20)] for number in range(len(passages))]
+    return {number: " ".join(own[number][:10] + passage + own[number][10:]) for number, passage in enumerate(passages)}
+
+
 def assert_complete_and_verified(texts: dict[int, str], passages: list[dict]) -> dict[int, set[int]]:
     covered = defaultdict(set)
     for found in passages:
@@ -62,6 +83,20 @@ def test_verbatim_near_hot_and_hidden_repeats_are_found_and_clean_texts_left_alo
     assert covered[20] == set(range(20, 80))
 
 
+def test_edited_copies_behind_earlier_fragments_agree_with_brute_force(spark):
+    hidden = words(3, 50)
+    planted = [hidden[:30], hidden[20:], hidden, [*hidden[:25], "changed", *hidden[26:]]]
+    for seed in range(10, 16):
+        source = words(seed, 90)
+        planted += [source[:40], source[25:65], source[50:], source]
+        planted += [edited(source, 10 * seed + changes, changes) for changes in (4, 3, 2)]
+    texts = embedded(planted)
+    covered = assert_complete_and_verified(texts, records(repeated_passages(documents(spark, texts.values()))))
+    expected = near_repeats(texts)
+    assert [doc_id for doc_id, places in expected.items() if not places <= covered[doc_id]] == []
+    assert set(covered) == set(expected) and covered[3] == set(range(10, 60))
+
+
 def test_repetitive_texts_agree_with_brute_force(spark):
     lines = [" ".join(words(seed, 13)) for seed in range(3)]
     chance = np.random.default_rng(5)
