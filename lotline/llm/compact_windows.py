@@ -36,6 +36,7 @@ class PassageSearch:
     """Passages of ``min_words`` or more are copies when their shingle sets have a Jaccard similarity of ``threshold``.
 
     Subsequences become candidates where ``agreeing_hashes`` of all ``hashes`` point to one place in an earlier text.
+    Passages that get too few of those votes are left to the exact search in ``open_stretches``.
     """
 
     min_words: int = 50

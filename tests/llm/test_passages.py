@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -97,6 +97,19 @@ def test_edited_copies_behind_earlier_fragments_agree_with_brute_force(spark):
     assert set(covered) == set(expected) and covered[3] == set(range(10, 60))
 
 
+def test_no_short_copy_with_one_edited_word_is_missed(spark):
+    edits = {"replaced": (50, ["new"], 26), "inserted": (50, ["new"], 25), "deleted": (51, [], 26)}
+    planted, kinds = [], {}
+    for seed, (kind, (length, added, resume)) in enumerate([*edits.items()] * 300):
+        source = words(seed, length)
+        planted += [source, [*source[:25], *added, *source[resume:]]]
+        kinds[len(planted) - 1] = kind
+    texts = embedded(planted)
+    covered = assert_complete_and_verified(texts, records(repeated_passages(documents(spark, texts.values()))))
+    missed = Counter(kind for copy, kind in kinds.items() if covered[copy] != set(range(10, 10 + len(planted[copy]))))
+    assert not missed
+
+
 def test_repetitive_texts_agree_with_brute_force(spark):
     lines = [" ".join(words(seed, 13)) for seed in range(3)]
     chance = np.random.default_rng(5)
