@@ -39,17 +39,14 @@ _SLAB_BYTES = 5 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on the labelled sample and on the model. All unlabelled documents are always used.
+    """The bound on the labelled sample, and what makes a cue telling. All unlabelled documents are always used.
 
-    About ``max_positives`` confirmed documents are drawn by a hash of their text. Of their ``candidate_cues`` most
-    widespread cues, the model weighs the ``max_cues`` with the most evidence, a log-likelihood ratio of at least
-    ``min_evidence``, among those with ``min_toxic_share`` of their uses in toxic documents. One task trains on about
-    ``shard_documents`` unlabelled documents.
+    About ``max_positives`` confirmed documents are drawn by a hash of their text. The model weighs every cue that
+    several of them have, with ``min_toxic_share`` of its uses in toxic documents and a log-likelihood ratio of at least
+    ``min_evidence``. One task trains on about ``shard_documents`` unlabelled documents.
     """
 
     max_positives: int = 20_000
-    candidate_cues: int = 1 << 17
-    max_cues: int = 1024
     min_evidence: float = 8.0
     min_toxic_share: float = 0.3
     shard_documents: int = 25_000
@@ -233,22 +230,27 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cue": named, **totals, "forms": np.append(forms, float(len(once_per_text)))})
 
 
-def _corpus_rates(docs: DataFrame, known: pa.Array) -> np.ndarray:
-    """The uses of each cue per word of the corpus. Every task sums its own texts first."""
+def _corpus_uses(docs: DataFrame) -> DataFrame:
+    """Partial sums of each cue's uses in the corpus. Words are counted first, so that each is cut into cues once.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(len(known) + 1)
+    The null cue counts all words.
+    """
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, _SLAB_BYTES):
             distinct, codes = Words.of(slab["text"], NON_ALPHANUMERIC).coded()
-            cues, origins = _cues_of(distinct)
-            features = places_in(cues, known)
-            uses += np.bincount(features[features >= 0], np.bincount(codes)[origins[features >= 0]], len(uses))
-            uses[-1] += len(codes)
-        yield pa.record_batch({"cue": np.flatnonzero(uses), "uses": uses[uses > 0]})
+            yield pa.record_batch({"text": distinct.cast(pa.string()), "uses": np.bincount(codes)})
+
+    def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches):
+            (cues, origins), uses = _cues_of(slab["text"]), slab["uses"].to_numpy()
+            cues = cues.dictionary_encode()
+            named = pa.concat_arrays([cues.dictionary, pa.nulls(1, pa.string())])
+            totals = np.append(np.bincount(cues.indices.to_numpy(), uses[origins]), uses.sum())
+            yield pa.record_batch({"cue": named, "corpus_uses": totals})
 
-    totals = docs.mapInArrow(count, "cue long, uses double").groupBy("cue").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.bincount(totals["cue"].to_numpy(), totals["uses"].to_numpy(), len(known) + 1).clip(1)
-    return uses[:-1] / uses[-1]
+    words = docs.mapInArrow(count_words, "text string, uses long").groupBy("text").agg(F.sum("uses").alias("uses"))
+    return words.mapInArrow(count_cues, "cue string, corpus_uses double")
 
 
 def _telling_cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> pa.Array:
@@ -256,20 +258,19 @@ def _telling_cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, tra
 
     Different forms in one document are separate evidence, which finds a stem in few documents. A repeated word is not.
     """
-    tally = (
+    tally = materialize(
         confirmed.mapInArrow(_tally_cues, "cue string, documents long, uses double, forms double")
+        .unionByName(_corpus_uses(unlabelled), allowMissingColumns=True)
         .groupBy("cue")
-        .agg(*(F.sum(name).alias(name) for name in ("documents", "uses", "forms")))
+        .agg(*(F.sum(name).alias(name) for name in ("documents", "uses", "forms", "corpus_uses")))
         .where(F.col("documents") > 1)
-        .orderBy(F.desc("documents"), "cue")
-        .limit(training.candidate_cues + 1)
-        .toArrow()
+        .withColumn("corpus_uses", F.greatest("corpus_uses", F.lit(1.0)))
     )
-    cues, forms, uses = tally["cue"].combine_chunks()[1:], tally["forms"].to_numpy(), tally["uses"].to_numpy()
-    if not len(cues):
-        return cues
-    lift = uses[1:] / uses[0] / _corpus_rates(unlabelled, cues)
+    words = tally.where(F.isnull("cue")).first()
+    if words is None or not words["uses"]:
+        return pa.array([], pa.string())
+    lift = F.col("uses") / words["uses"] / (F.col("corpus_uses") / words["corpus_uses"])
     is_favoured = (prior * lift >= training.min_toxic_share) & (lift > 1)
-    evidence = np.where(is_favoured, forms[1:] * (np.log(lift) - 1 + 1 / lift), 0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_cues]
-    return cues.take(best[evidence[best] >= training.min_evidence])
+    evidence = F.col("forms") * (F.log(lift) - 1 + 1 / lift)
+    telling = tally.where(F.isnotnull("cue") & is_favoured & (evidence >= training.min_evidence))
+    return telling.select("cue").toArrow()["cue"].combine_chunks().sort()

@@ -1,6 +1,7 @@
 """The abusive words here are made up: forms of the stems "grumbl" and "snarf"."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,22 @@ def test_three_confirmed_documents_teach_a_stem_that_they_use_in_several_forms(s
     assert tuples(model.score(corpus).where("predicted = 1"), "doc_id") == list(zip(range(0, 300, 10)))
 
 
+def test_every_telling_word_is_learnt_however_large_the_vocabulary(spark):
+    # All these words are made up. Each has eight cues, and the ordinary ones are in more confirmed documents.
+    chance = random.Random(1)
+    vocabulary = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(18_200)]
+    abusive, ordinary = vocabulary[:200], " ".join(vocabulary[200:])
+
+    def text(seed: int) -> str:
+        last = abusive[seed // 10 % 200] if seed % 10 == 0 else "fine"
+        return " ".join([ordinary * (seed < 90), *words(seed, 4, 50), last])
+
+    corpus = documents(spark, map(text, range(16_000)))
+    model = train(corpus.where("doc_id % 10 = 0"), corpus, 0.1)
+    predicted = tuples(model.score(documents(spark, map(text, range(20_000, 22_000)))).where("predicted = 1"), "doc_id")
+    assert predicted == list(zip(range(0, 2000, 10)))
+
+
 def test_odd_rows(spark):
     docs, model = odd_documents(spark), ToxicityModel({"la": 9.0}, -4.0)
     rows = records(model.score(docs))
