@@ -17,7 +17,10 @@ import pyarrow as pa
 from lotline.llm.arrays import LOW_32, bounds_of, nested, owners, packed, ranges, scramble, sorted_set, unpacked
 from lotline.llm.words import SPACES, Words, run_hashes, slabs
 
-WINDOW = "min_hash long, doc_id long, centre int, start int, end int"
+WINDOW = pa.schema(
+    dict.fromkeys(("min_hash", "doc_id"), pa.int64()) | dict.fromkeys(("centre", "start", "end"), pa.int32())
+)
+OPEN_START = pa.schema({"print": pa.int64(), "doc_id": pa.int64(), "start": pa.int32()})
 EXCERPT = "source_id long, excerpt_start long, excerpt_end long, excerpt binary"
 FINDING = (
     "doc_id long, open_starts array<int>, fingerprints array<long>, passages "
@@ -105,10 +108,9 @@ def excerpts(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
 
 def _aligned(own: np.ndarray, other: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the tokens that both sides hold. One that ``other`` repeats is taken ``shift`` on, if it fits."""
-    order = np.argsort(other, kind="stable")
-    anywhere = order.take(np.searchsorted(other[order], own), mode="clip")
-    in_line = (np.arange(len(own)) + shift).clip(0, len(other) - 1)
-    there = np.where(other[in_line] == own, in_line, anywhere)
+    order, there = np.argsort(other, kind="stable"), np.arange(shift, shift + len(own)).clip(0, len(other) - 1)
+    moved = np.flatnonzero(other[there] != own)
+    there[moved] = order.take(np.searchsorted(other[order], own[moved]), mode="clip")
     here = np.flatnonzero(other[there] == own)
     return here, there[here]
 
@@ -161,7 +163,12 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
             *(column.to_pylist() for column in places),
         ):
             own = tokens[bounds[text] : bounds[text + 1]][start:end]
-            here, there = _aligned(own, other, start + shift - excerpt_start)
+            offset = start + shift - excerpt_start
+            if offset >= 0 and np.array_equal(own, other[offset : offset + end - start]):
+                is_open[bounds[text] + start : bounds[text] + end - search.width + 1] = False
+                passages[text].append((start, end, source_id, start + shift, end + shift, 1.0))
+                continue
+            here, there = _aligned(own, other, offset)
             is_open[bounds[text] + start + _verbatim_starts(here, there, search.width)] = False
             passages[text] += [
                 (start + first, start + last, source_id, excerpt_start + low, excerpt_start + high, similarity)
@@ -178,3 +185,10 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
                 "passages": pa.array(passages, pa.list_(_PASSAGE)),
             }
         )
+
+
+def open_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per start that :func:`verify` left open, with its fingerprint."""
+    for batch in batches:
+        doc_ids = batch["doc_id"].take(batch["open_starts"].value_parent_indices())
+        yield pa.record_batch([batch["fingerprints"].flatten(), doc_ids, batch["open_starts"].flatten()], OPEN_START)

@@ -12,15 +12,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
-from lotline.llm.arrays import bounds_of, owners, packed, portions, ranges, sorted_set, unpacked
+from lotline.llm.arrays import bounds_of, portions, ranges, sorted_set, unpacked
+from lotline.llm.borrowed_tokens import LOAN
 from lotline.llm.compact_windows import PassageSearch
-from lotline.llm.words import SLAB_BYTES, slabs
+from lotline.llm.tile_sources import Sources
+from lotline.llm.words import slabs
 
-HOLDINGS = "part int, tokens binary, doc_ids binary"
-BORROWED = "doc_id long, token long, holders long, first_holder long"
 STRETCH = pa.schema(
     dict.fromkeys(("doc_id", "start", "leader"), pa.int64())
     | dict.fromkeys(("tokens", "is_open"), pa.binary())
@@ -34,42 +33,16 @@ PASSAGE = pa.schema(
 # Keeps rounding from ruling out a passage that is right at the threshold.
 _LEEWAY = 1e-6
 _RANGES_AT_ONCE = 1 << 20
-
-
-def holdings(batches: Iterator[pa.RecordBatch], search: PassageSearch, parts: int) -> Iterator[pa.RecordBatch]:
-    """Every token with its document's ID, dealt by token into packed ``parts``."""
-    for slab in slabs(batches):
-        tokens, bounds = search.tokens(slab)
-        columns = {"tokens": tokens, "doc_ids": slab["doc_id"].to_numpy()[owners(bounds)]}
-        part = (tokens % np.uint64(parts)).astype(np.min_scalar_type(parts))
-        order, counts = np.argsort(part, kind="stable"), np.bincount(part)
-        used = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch(
-            {"part": used} | {name: packed(values[order], bounds_of(counts[used])) for name, values in columns.items()}
-        )
-
-
-def borrowed(part: pa.Table) -> pa.Table:
-    """Each document's borrowed tokens, with the number of their earlier ``holders`` and the first of those."""
-    token, doc_id = (unpacked(part[name], np.int64)[0] for name in ("tokens", "doc_ids"))
-    order = np.argsort(token)
-    repeats = np.diff(token[order]) == 0
-    order = order[np.append(repeats, False) | np.append(False, repeats)]
-    order = order[np.lexsort((doc_id[order], token[order]))]
-    order = np.append(order[:1], order[1:][(np.diff(token[order]) != 0) | (np.diff(doc_id[order]) != 0)])
-    token, doc_id = token[order], doc_id[order]
-    later = np.flatnonzero(token[1:] == token[:-1]) + 1
-    first = np.searchsorted(token, token[later])
-    return pa.table(
-        {"doc_id": doc_id[later], "token": token[later], "holders": later - first, "first_holder": doc_id[first]}
-    )
+# So many starts are tried sooner than they are ruled out.
+_FEW_STARTS = 6
 
 
 def _previous(tokens: np.ndarray) -> np.ndarray:
     """The place where each token last occurred before, or -1."""
-    order, previous = np.argsort(tokens, kind="stable"), np.full(len(tokens), -1)
-    repeats = np.diff(tokens[order]) == 0
-    previous[order[1:][repeats]] = order[:-1][repeats]
+    ordered, previous = np.sort(tokens), np.full(len(tokens), -1)
+    if (repeats := ordered[1:] == ordered[:-1]).any():
+        order = np.argsort(tokens, kind="stable")
+        previous[order[1:][repeats]] = order[:-1][repeats]
     return previous
 
 
@@ -112,30 +85,39 @@ def _probes(holders: np.ndarray, is_first: np.ndarray, is_open: np.ndarray, sear
     return (holders > 0) & ~is_left
 
 
+def _leader(holders: np.ndarray, first_holder: np.ndarray, is_probe: np.ndarray) -> int:
+    """The first holder that a stretch has most from. Tokens that are rarer than its commonest probe weigh less."""
+    sources, source = np.unique(first_holder, return_inverse=True)
+    return sources[np.bincount(source, np.minimum(holders, holders[is_probe].max())).argmax()]
+
+
 def stretches(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The stretches that may hold a passage with open tokens: ``borrowed`` ones outside the ``covered`` words."""
+    """The stretches that may hold a passage with open tokens: borrowed ones outside the ``covered`` words.
+
+    Every source of a stretch is among its ``first_holders``, or has borrowed one of its ``probes``.
+    """
     for slab in slabs(batches):
         tokens, bounds = search.tokens(slab)
         found = []
-        for text, (doc_id, covered) in enumerate(zip(slab["doc_id"].to_pylist(), slab["covered"].to_pylist())):
+        for text, row in enumerate(slab.drop_columns("text").to_pylist()):
             own = tokens[bounds[text] : bounds[text + 1]].view(np.int64)
-            token, holders, first_holder = (column.to_numpy() for column in slab["borrowed"][text].values.flatten())
-            order = np.argsort(token)
-            entry = order.take(np.searchsorted(token[order], own), mode="clip")
-            holders = np.where(token[entry] == own, holders[entry], 0)
+            place, *loans = (np.frombuffer(row[name], dtype) for name, dtype in LOAN.items())
+            holders, first_holder = np.zeros((2, len(own)), np.int64)
+            holders[place], first_holder[place] = loans
             is_open = holders > 0
-            for words in covered or ():
+            for words in row["covered"] or ():
                 is_open[words["start"] : words["end"] - search.shingle_words + 1] = False
             if not is_open.any():
                 continue
             previous = _previous(own)
             for start, end in _possible_copies(holders > 0, previous < 0, is_open, search):
                 span = slice(start, end)
-                probes = entry[span][_probes(holders[span], previous[span] < start, is_open[span], search)]
-                sources, votes = np.unique(first_holder[probes], return_counts=True)
-                content, asked = (own[span].tobytes(), is_open[span].tobytes()), sorted_set(token[probes])
-                if len(probes):
-                    found.append((doc_id, start, sources[votes.argmax()], *content, asked, sources))
+                is_probe = _probes(holders[span], previous[span] < start, is_open[span], search)
+                if is_probe.any():
+                    leader = _leader(holders[span], first_holder[span], is_probe)
+                    asked = own[span][is_probe & (holders[span] > 1)], first_holder[span][is_probe]
+                    content = own[span].tobytes(), is_open[span].tobytes()
+                    found.append((row["doc_id"], start, leader, *content, *map(sorted_set, asked)))
         yield from _table(found, STRETCH).to_batches()
 
 
@@ -186,9 +168,12 @@ def _copies(
     (starts, other_starts), other_previous, opened = _run_starts(own, other), _previous(other), bounds_of(is_open)
     ends, other_ends = (len(side) - back for side, back in zip((own, other), _run_starts(own[::-1], other[::-1])))
     first_ends = np.maximum(starts + search.width, np.searchsorted(opened, opened[starts], "right"))
-    dilution = _least_dilution(previous, in_both[own], starts, ends, first_ends)
-    dilution += _least_dilution(other_previous, in_both[other], other_starts, other_ends, other_starts + search.width)
-    hopeful = search.threshold * (dilution - 1) <= 1 + _LEEWAY
+    other_first_ends = other_starts + search.width
+    hopeful = (first_ends <= len(own)) & (other_first_ends <= len(other))
+    if np.count_nonzero(hopeful) > _FEW_STARTS:
+        dilution = _least_dilution(previous, in_both[own], starts, ends, first_ends)
+        dilution += _least_dilution(other_previous, in_both[other], other_starts, other_ends, other_first_ends)
+        hopeful = search.threshold * (dilution - 1) <= 1 + _LEEWAY
     for start, other_start in zip(starts[hopeful].tolist(), other_starts[hopeful].tolist()):
         if opened[start] == opened[-1]:
             return
@@ -228,12 +213,15 @@ def _similar_end(
 
 
 def _from_sources(
-    own: np.ndarray, is_open: np.ndarray, sources: dict[int, np.ndarray], search: PassageSearch
+    own: np.ndarray, is_open: np.ndarray, sources: Sources, chosen: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int, int, int, int, float]]:
     """The passages of one stretch. Sources that agree verbatim where it matters are compared once."""
+    if not len(chosen := sources.hopeful(chosen, own, is_open)):
+        return
     (distinct, codes), is_first = np.unique(own, return_inverse=True), _previous(own) < 0
     is_open, compared = is_open.copy(), set()
-    for source_id, other in sources.items():
+    while len(chosen) and (open_before := np.count_nonzero(is_open)):
+        source_id, other, chosen = sources.ids[chosen[0]], sources.tokens(chosen[0]), chosen[1:]
         code = np.searchsorted(distinct[:-1], other)
         there = np.flatnonzero(distinct[code] == other)
         is_held = np.bincount(code[there], minlength=len(distinct))[codes] > 0
@@ -246,18 +234,20 @@ def _from_sources(
             for first, last, low, high, similarity in _copies(own[start:end], excerpt, is_open[start:end], search):
                 is_open[start + first : start + last] = False
                 yield start + first, start + last, source_id, places[0] + low, places[0] + high, similarity
+        if 0 < np.count_nonzero(is_open) < open_before:
+            chosen = sources.hopeful(chosen, own, is_open)
 
 
-def verify(stretches: pa.Table, sources: pa.Table, search: PassageSearch) -> pa.Table:
-    """Compare each stretch of a tile with the whole texts of its ``source_ids``."""
-    texts, found = {}, []
-    for batch in sources.to_batches():
-        for rows in portions(pc.binary_length(batch["text"]).to_numpy(), SLAB_BYTES):
-            tokens, bounds = search.tokens(batch[rows])
-            texts.update(zip(batch["source_id"][rows].to_pylist(), np.split(tokens, bounds[1:-1])))
-    for row in stretches.to_pylist():
+def verify(stretches: pa.Table, texts: pa.Table, search: PassageSearch) -> pa.Table:
+    """Compare each stretch of a tile with those of the tile's ``texts`` that could be its source."""
+    if not (len(stretches) and len(texts)):
+        return PASSAGE.empty_table()
+    sources, found = Sources(texts, unpacked(stretches["tokens"], np.uint64)[0], search), []
+    rows = stretches.select(["doc_id", "start", "tokens", "is_open"]).to_pylist()
+    for row, named, probes in zip(rows, stretches["first_holders"], stretches["probes"]):
         own, is_open = np.frombuffer(row["tokens"], np.uint64), np.frombuffer(row["is_open"], bool)
-        passages = _from_sources(own, is_open, {source: texts[source] for source in sorted(row["source_ids"])}, search)
+        chosen = sources.before(row["doc_id"], named.values.to_numpy(), probes.values.to_numpy().view(np.uint64))
+        passages = _from_sources(own, is_open, sources, chosen, search)
         found += [(row["doc_id"], row["start"] + first, row["start"] + last, *rest) for first, last, *rest in passages]
     return _table(found, PASSAGE)
 

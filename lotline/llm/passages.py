@@ -8,7 +8,8 @@
    that no source repeats verbatim, are therefore grouped by exact fingerprints.
 5. An edited copy can hide in the same way, or get too few votes. So all tokens of the corpus are counted, and a stretch
    that may still hold a copy is compared with every earlier document that could be its source, the first holders of
-   its tokens before the others. No hash is drawn in this step, and no group of holders is capped.
+   its tokens before the others. Stretches ask for their sources in groups and meet them in tiles, where a bound rules
+   out most pairs. No hash is drawn in this step, and no group of holders is capped.
 
 So every verbatim repeat is found. Of a near repeat that begins and ends with the same shingles as its source, every
 shingle that the two share lies in reported words. Nothing unverified is reported.
@@ -16,15 +17,17 @@ shingle that the two share lies in reported words. Nothing unverified is reporte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotline.llm import compact_windows, open_stretches
+from lotline.functions.text import digest
+from lotline.llm import borrowed_tokens, compact_windows, open_stretches, parcels
 from lotline.llm.arrays import packed, ranges, unpacked
 from lotline.llm.compact_windows import PassageSearch
 from lotline.llm.frames import join_groups, one_row_per_id, overlaps, salted, salts_seen, staged, texts
@@ -34,11 +37,14 @@ from lotline.sources.scratch import materialize
 
 # Excerpts begin and end on this grid of tokens, so that the many copies of one passage ask for the same few.
 _EXCERPT_GRID = 32
-# The tokens of about so much text are counted at a time.
-_PART_BYTES = 4 << 20
-# A tile of comparisons holds about so many stretches, and pairs of a stretch and a source, at most.
-_TILE_STRETCHES = 128
-_TILE_PAIRS = 4096
+# One task gets as many windows or tokens as about so much text has.
+_PART_BYTES = 12 << 20
+# All tokens together are larger than the corpus, so they are counted in so many shares, one on the disk at a time.
+_TOKEN_SHARES = 2
+# Stretches are pooled in groups of about so many. A group is larger only where more than that have one leader.
+_GROUP_STRETCHES = 256
+# A tile of comparisons holds about so many bytes of stretches, and as many of sources, at most.
+_TILE_BYTES = 4 << 20
 
 
 @staged
@@ -51,18 +57,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     without an ID are left out, and of rows that share one, the greatest text counts.
     """
     docs = one_row_per_id(texts(docs))
-    windows = docs.mapInArrow(lambda batches: compact_windows.windows(batches, search), compact_windows.WINDOW)
-    shared = materialize(_with_earliest(windows, "min_hash", "centre"))
-    everywhere = overlaps(shared, ["doc_id"], search.hashes)
-    stretches = everywhere.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("shared"))
-    suspects = materialize(stretches.join(_candidates(shared, docs, search), "doc_id", "full"))
-    findings = materialize(
-        _with_text(suspects, docs).mapInArrow(
-            lambda batches: compact_windows.verify(batches, search), compact_windows.FINDING
-        )
-    )
-    passages = findings.select("doc_id", F.inline("passages")).unionByName(_hidden_repeats(findings, search))
-    return _completed(materialize(_in_words(passages, search)), docs, search)
+    originals = _originals(docs)
+    size = originals.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
+    parts = max(size // _PART_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    return _completed(_by_min_hashes(docs, parts, search), docs, originals, parts, search)
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -89,6 +87,38 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     )
 
 
+def _originals(docs: DataFrame) -> DataFrame:
+    """The first document with each text, as ``source_id``. Its later ``copies`` have nothing to add as sources."""
+    alike = docs.groupBy(digest("text").alias("digest"), F.octet_length("text").alias("size"))
+    return materialize(alike.agg(F.min("doc_id").alias("source_id"), F.count("*").alias("copies")).drop("digest"))
+
+
+@staged
+def _by_min_hashes(docs: DataFrame, parts: int, search: PassageSearch) -> DataFrame:
+    """The passages that compact windows lead to. Their tables are freed before the exact search needs the disk."""
+    cut = partial(compact_windows.windows, search=search)
+    findings = _verified(_shared(docs, cut, compact_windows.WINDOW, "min_hash", "centre", parts), docs, search)
+    hidden = _hidden_repeats(findings, parts, search)
+    return _in_words(findings.select("doc_id", F.inline("passages")).unionByName(hidden), search)
+
+
+def _in_parts(rows: DataFrame, tasks: int, part: str = "part") -> GroupedData:
+    return rows.repartitionById(tasks, part).groupBy(part)
+
+
+def _shared(rows: DataFrame, expand: Callable, fields: pa.Schema, key: str, place: str, parts: int) -> DataFrame:
+    """:func:`_with_earliest` for the records that ``expand`` makes of batches. Only hot keys are joined as rows."""
+    dealt = rows.mapInArrow(
+        lambda batches: parcels.dealt_by_key(expand(batches), key, parts), parcels.schema(["is_hot", *fields.names])
+    )
+    schema = from_arrow_schema(fields).add("source_id", "long").add("shift", "integer")
+    found = materialize(
+        _in_parts(dealt, parts).applyInArrow(lambda part: parcels.with_earliest(part, key, place, fields), schema)
+    )
+    hot = _with_earliest(found.where(F.isnull("source_id")).select(fields.names), key, place)
+    return found.where(F.isnotnull("source_id")).drop(key).unionByName(materialize(hot))
+
+
 def _with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
     """The rows whose key several documents share, with the first of them as ``source_id`` and the ``shift`` to it."""
     rows = salted(rows)
@@ -96,7 +126,7 @@ def _with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
     groups = rows.groupBy(key).agg(earliest, F.max("doc_id").alias("latest"), salts_seen())
     joined = join_groups(rows, groups.where(F.col("earliest.doc_id") < F.col("latest")), [key])
     source = F.col("earliest.doc_id").alias("source_id"), (F.col("earliest")[place] - F.col(place)).alias("shift")
-    return joined.select("doc_id", "start", "end", *source)
+    return joined.select("*", *source).drop(key, "earliest", "latest")
 
 
 def _later_stretches(shared: DataFrame, depth: int, search: PassageSearch) -> DataFrame:
@@ -130,10 +160,22 @@ def _candidates(shared: DataFrame, docs: DataFrame, search: PassageSearch) -> Da
     return filled.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
 
 
-def _hidden_repeats(findings: DataFrame, search: PassageSearch) -> DataFrame:
+@staged
+def _verified(shared: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, the passages among its candidates, and the shared starts that none of them repeats verbatim."""
+    everywhere = overlaps(shared, ["doc_id"], search.hashes)
+    stretches = everywhere.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("shared"))
+    suspects = materialize(stretches.join(_candidates(shared, docs, search), "doc_id", "full"))
+    return _with_text(suspects, docs).mapInArrow(
+        lambda batches: compact_windows.verify(batches, search), compact_windows.FINDING
+    )
+
+
+def _hidden_repeats(findings: DataFrame, parts: int, search: PassageSearch) -> DataFrame:
     """Verbatim repeats among the starts that verification left open. A first occurrence is always among those."""
-    starts = findings.select("doc_id", F.inline(F.arrays_zip("open_starts", "fingerprints")).alias("start", "print"))
-    shared = _with_earliest(starts.withColumn("end", F.col("start") + 1), "print", "start")
+    left_open = findings.drop("passages")
+    starts = _shared(left_open, compact_windows.open_starts, compact_windows.OPEN_START, "print", "start", parts)
+    shared = starts.withColumn("end", F.col("start") + 1)
     source = {f"source_{side}": F.col(side) + F.col("shift") for side in ("start", "end")}
     return _later_stretches(shared, 1, search).withColumns({**source, "similarity": F.lit(1.0)}).drop("shift")
 
@@ -142,71 +184,98 @@ def _in_words(passages: DataFrame, search: PassageSearch) -> DataFrame:
     return passages.withColumns({end: F.col(end) + search.shingle_words - 1 for end in ("end", "source_end")})
 
 
-def _completed(passages: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+def _completed(
+    passages: DataFrame, docs: DataFrame, originals: DataFrame, parts: int, search: PassageSearch
+) -> DataFrame:
     """Add the passages that min-hashes missed. First holders settle most of a large group of copies in linear time."""
-    borrowed = _borrowed_tokens(docs, search)
-    stretches = _open_stretches(borrowed, passages, docs, search)
-    tried = _first_holders(stretches)
-    passages = passages.unionByName(materialize(_compared(tried, stretches, docs, search)))
-
-    unsettled = Lookup.of(stretches.select("doc_id")).select_from(borrowed, "doc_id")
-    stretches = _open_stretches(unsettled, passages, docs, search)
-    holders = _first_holders(stretches).union(_later_holders(stretches, borrowed))
-    return passages.unionByName(_compared(holders.subtract(tried), stretches, docs, search))
+    borrowed, covered = _borrowed_tokens(docs, parts, search), materialize(overlaps(passages, ["doc_id"]))
+    suspects = _suspects(borrowed, covered, docs, parts, search)
+    stretches = _open_stretches(suspects, covered, search).withColumn("probes", F.array().cast("array<long>"))
+    found = materialize(_compared(stretches, _first_holders(stretches), docs, originals, search))
 
+    tried = stretches.select("doc_id", "start", F.col("first_holders").alias("tried"))
+    untried = F.coalesce(F.array_except("first_holders", "tried"), "first_holders")
+    stretches = _open_stretches(suspects, overlaps(covered.union(found.select(covered.columns)), ["doc_id"]), search)
+    later = _later_holders(stretches, borrowed, parts)
+    stretches = stretches.join(tried, ["doc_id", "start"], "left").withColumn("first_holders", untried)
+    stretches = stretches.where(F.size("first_holders") + F.size("probes") > 0)
+    rest = _compared(stretches, _first_holders(stretches).union(later), docs, originals, search)
+    return passages.unionByName(found).unionByName(rest)
 
-def _borrowed_tokens(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """One row per document and token that an earlier document holds too."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(size // _PART_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = docs.mapInArrow(lambda batches: open_stretches.holdings(batches, search, parts), open_stretches.HOLDINGS)
-    groups = dealt.repartitionById(parts, "part").groupBy("part")
-    return materialize(groups.applyInArrow(open_stretches.borrowed, open_stretches.BORROWED))
 
+def _borrowed_tokens(docs: DataFrame, parts: int, search: PassageSearch) -> DataFrame:
+    """Parcels with the places of all tokens that an earlier document holds too."""
 
-def _open_stretches(borrowed: DataFrame, passages: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The stretches whose borrowed tokens could belong to a copy, and are not all in ``passages``."""
-    words = F.collect_list(F.struct("start", "end")).alias("covered")
-    tokens = F.collect_list(F.struct("token", "holders", "first_holder")).alias("borrowed")
-    covered = overlaps(passages, ["doc_id"]).groupBy("doc_id").agg(words)
-    borrowers = Lookup.of(borrowed.select("doc_id").distinct()).select_from(docs, "doc_id")
-    rows = borrowed.groupBy("doc_id").agg(tokens).join(covered, "doc_id", "left").join(borrowers, "doc_id")
-    schema = from_arrow_schema(open_stretches.STRETCH)
-    return materialize(rows.mapInArrow(lambda batches: open_stretches.stretches(batches, search), schema))
+    def counted(share: int) -> DataFrame:
+        wanted = range(share * parts, (share + 1) * parts)
+        deal = partial(borrowed_tokens.holdings, search=search, parts=_TOKEN_SHARES * parts, wanted=wanted)
+        dealt = _in_parts(docs.mapInArrow(lambda batches: deal(batches), borrowed_tokens.HOLDINGS), parts)
+        return dealt.applyInArrow(lambda part: borrowed_tokens.borrowed(part, parts), borrowed_tokens.BORROWED)
 
+    return reduce(DataFrame.union, (materialize(counted(share)) for share in range(_TOKEN_SHARES)))
 
-def _first_holders(stretches: DataFrame) -> DataFrame:
-    return stretches.select("doc_id", "start", F.explode("first_holders").alias("source_id"))
 
+def _suspects(borrowed: DataFrame, covered: DataFrame, docs: DataFrame, parts: int, search: PassageSearch) -> DataFrame:
+    """The documents that may hold a passage beyond the ``covered`` words, with their borrowed tokens and texts."""
+    covered = covered.withColumn("part", borrowed_tokens.document_part(F.col("doc_id"), parts).cast("int"))
+    both = _in_parts(borrowed.drop("key", "key_part"), parts).cogroup(_in_parts(covered, parts))
+    found = both.applyInArrow(lambda own, cut: borrowed_tokens.suspects(own, cut, search), borrowed_tokens.SUSPECT)
+    return materialize(_with_text(materialize(found), docs))
 
-def _later_holders(stretches: DataFrame, borrowed: DataFrame) -> DataFrame:
-    """Per stretch, all earlier documents that borrowed one of its probes themselves."""
-    probes = Lookup.of(stretches.select("doc_id", "start", F.explode("probes").alias("token")))
-    pairs = probes.attach_to(borrowed.select("token", F.col("doc_id").alias("source_id")), "token")
-    return pairs.where(F.col("source_id") < F.col("doc_id")).select("doc_id", "start", "source_id").distinct()
 
+def _open_stretches(suspects: DataFrame, covered: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches whose borrowed tokens could belong to a copy, and are not all in the ``covered`` words.
 
-def _tiled(pairs: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Give each pair a ``tile``. Stretches with one ``leader`` share most sources, and so are kept together."""
-    group = F.pmod(F.xxhash64("leader"), F.lit(stretches.count() // _TILE_STRETCHES + 1)).alias("group")
-    pairs = materialize(Lookup.of(stretches.select("doc_id", "start", group)).attach_to(pairs, ["doc_id", "start"]))
-    sides = Lookup.of(pairs.groupBy("group").agg(F.ceil(F.sqrt(F.count("*") / _TILE_PAIRS)).alias("side")))
-    tile = F.xxhash64("group", *(F.pmod(F.xxhash64(name), F.col("side")) for name in ("doc_id", "source_id")))
-    return sides.attach_to(pairs, "group").withColumn("tile", tile)
+    Stretches with one ``leader`` share most of their sources, and so get the same ``group``.
+    """
+    words = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
+    rows, schema = suspects.join(words.hint("merge"), "doc_id", "left"), from_arrow_schema(open_stretches.STRETCH)
+    stretches = materialize(rows.mapInArrow(lambda batches: open_stretches.stretches(batches, search), schema))
+    return stretches.withColumn("group", F.pmod(F.xxhash64("leader"), F.lit(stretches.count() // _GROUP_STRETCHES + 1)))
 
 
-def _compared(pairs: DataFrame, stretches: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages that stretches have from the sources paired with them. Both travel once per tile, not per pair."""
-    pairs = _tiled(pairs, stretches)
-    asking = pairs.groupBy("tile", "doc_id", "start").agg(F.collect_list("source_id").alias("source_ids"))
-    asking = asking.join(stretches.select("doc_id", "start", "tokens", "is_open").hint("merge"), ["doc_id", "start"])
-    asked = pairs.select(F.col("tile").alias("source_tile"), "source_id").distinct()
-    sources = docs.withColumnRenamed("doc_id", "source_id")
-    sources = Lookup.of(pairs.select("source_id").distinct()).select_from(sources, "source_id")
+def _first_holders(stretches: DataFrame) -> DataFrame:
+    return stretches.select("group", F.explode("first_holders").alias("source_id"))
+
+
+def _later_holders(stretches: DataFrame, borrowed: DataFrame, parts: int) -> DataFrame:
+    """Per group, the documents that borrowed one of its probes. It asks once, however many stretches have a probe."""
+    probes = stretches.select("group", "doc_id", F.explode("probes").alias("token"))
+    probes = probes.groupBy("group", "token").agg(F.max("doc_id").alias("latest"))
+    probes = probes.withColumn("part", F.pmod("token", F.lit(_TOKEN_SHARES * parts)).cast("int"))
+    held = _in_parts(borrowed.select("key_part", "key", "doc_id", "holders"), parts, "key_part")
+    found = held.cogroup(_in_parts(probes, parts)).applyInArrow(borrowed_tokens.later_holders, borrowed_tokens.HOLDERS)
+    holders = found.select("groups", F.explode("source_ids").alias("source_id"))
+    return holders.select(F.explode("groups").alias("group"), "source_id")
+
+
+def _tiled(stretches: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut each group's stretches into rows and its sources into columns. Every row meets every column in a ``tile``."""
+    sized = stretches.withColumn("size", F.octet_length("tokens"))
+    blocks = F.floor(F.sum("size") / _TILE_BYTES) + 1
+    heights = sized.groupBy("group").agg(blocks.alias("rows"))
+    grids = Lookup.of(heights.join(sources.groupBy("group").agg(blocks.alias("columns")), "group"))
+
+    def placed(side: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
+        side = grids.attach_to(side, "group").withColumn(own, F.pmod(F.xxhash64(*key), F.col(own)))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return side.withColumn("tile", F.xxhash64("group", "rows", "columns"))
+
+    return placed(stretches, ["doc_id", "start"], "rows", "columns"), placed(sources, ["source_id"], "columns", "rows")
+
+
+def _compared(
+    stretches: DataFrame, asked: DataFrame, docs: DataFrame, originals: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The passages that stretches have from the sources that their group ``asked`` for. Pairs never become rows."""
+    asking, asked = _tiled(stretches, materialize(asked.distinct().join(originals, "source_id")))
+    asking = asking.select("tile", "doc_id", "start", "tokens", "is_open", "probes", "first_holders")
+    asked = Lookup.of(asked.select(F.col("tile").alias("source_tile"), "source_id"))
+    sources = asked.attach_to(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A tile is small in bytes but long in work, so adaptive coalescing must not pack many into one task.
     ours = asking.repartition(tasks, "tile").groupBy("tile")
-    theirs = asked.join(sources.hint("merge"), "source_id").repartition(tasks, "source_tile").groupBy("source_tile")
+    theirs = sources.repartition(tasks, "source_tile").groupBy("source_tile")
     found = ours.cogroup(theirs).applyInArrow(
         lambda own, other: open_stretches.verify(own, other, search), from_arrow_schema(open_stretches.PASSAGE)
     )

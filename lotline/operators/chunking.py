@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.portions import text_portions
 from lotline.functions.text import WHITE_SPACE
 
 # Paragraphs, then lines, then words. Text with none of these is cut between characters.
@@ -59,8 +60,9 @@ def chunk_text(text: Column, chunking: Chunking = Chunking()) -> Column:
     """A text's chunks as an array. Where one ends depends on all before it, which no built-in function expresses."""
 
     @F.arrow_udf("array<string>")
-    def split_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([chunking.split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+    def split_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(batches):
+            yield pa.array([chunking.split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
 
     return split_texts(text)
 

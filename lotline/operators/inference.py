@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.portions import text_portions
 from lotline.models.encoders import Encoder
 from lotline.models.generators import Generator
 from lotline.models.loading import once_per_worker
@@ -26,9 +27,9 @@ def embed(text: Column, encoder: Encoder) -> Column:
     @F.arrow_udf("array<float>")
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = partial(once_per_worker, "encoder", encoder.identity, encoder.load)
-        for texts in batches:
+        for texts in text_portions(batches):
             parts = [np.asarray(model()(part), np.float32) for part in _slices(texts, encoder.batch_size)]
-            vectors = np.concatenate(parts) if parts else np.empty((0, size), np.float32)
+            vectors = np.concatenate(parts)
             if vectors.shape != (len(texts), size):
                 raise ValueError(f"{encoder.space} gave vectors of shape {vectors.shape} for {len(texts)} texts")
             yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * size, vectors.ravel())

@@ -2,9 +2,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
-from lotline.llm.compact_windows import cartesian_nodes
+from lotline.llm.compact_windows import PassageSearch, cartesian_nodes
 from lotline.llm.passages import remove_repeated_passages, repeated_passages
+from lotline.llm.tile_sources import Sources
 from tests.llm.corpora import ODD_IDS, documents, edited, odd_documents, runs, split_at_spaces, words
 from tests.support import records
 
@@ -117,6 +120,52 @@ def test_repetitive_texts_agree_with_brute_force(spark):
     assert_complete_and_verified(texts, records(repeated_passages(documents(spark, texts.values()))))
 
 
+def test_a_group_of_copies_just_under_the_threshold_is_not_saved_as_pairs_or_tokens(spark, monkeypatch):
+    base, saved, write = words(1, 120), [], DataFrameWriter.parquet
+
+    def counted_write(writer, path):
+        write(writer, path)
+        saved.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    copies = [[f"edit{copy}" if at % 30 == 15 else word for at, word in enumerate(base)] for copy in range(200)]
+    assert records(repeated_passages(documents(spark, map(" ".join, copies)))) == []
+    assert max(saved) < 25 * len(copies)
+
+
+def test_a_source_that_is_first_to_hold_no_token_is_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr("lotline.llm.passages._TILE_BYTES", 1500)
+    base = words(2, 70)
+    worded = [[word + "x" * (at in changed) for at, word in enumerate(base)] for changed in ([8], [20], [35])]
+    source = [word + "x" * (at in (8, 20, 35)) for at, word in enumerate(base)]
+    copies = [[*source[:at], f"edit{at}", *source[at + 1 :]] for at in range(40, 52)]
+    texts = embedded([*worded, *(edited(base, seed, 4) for seed in range(10)), source, source, *copies])
+    texts = {(number - 12) << 40: text for number, text in texts.items()}
+    found = records(repeated_passages(documents(spark, [(doc_id, text, "web") for doc_id, text in texts.items()])))
+    covered, expected = assert_complete_and_verified(texts, found), near_repeats(texts)
+    assert set(covered) == set(expected) and all(places <= covered[doc_id] for doc_id, places in expected.items())
+
+
+def test_the_bound_on_sources_keeps_every_true_one_and_rules_out_most_others():
+    search, chance, false_hopes = PassageSearch(), np.random.default_rng(7), []
+    for base in (words(1, 110), words(2, 40) + words(3, 25) + words(2, 40), words(4, 30) * 3, words(5, 110, 3)):
+        texts = []
+        for _ in range(14):
+            text = list(base)
+            for at in chance.integers(0, len(base), 3):
+                text[at : at + chance.integers(2)] = words(int(chance.integers(1000)), chance.integers(3))
+            texts.append(" ".join(text))
+        table = pa.table({"source_id": range(len(texts)), "text": texts})
+        sources = Sources(table, search.tokens(table.to_batches()[0])[0], search)
+        for copy in range(9, len(texts)):
+            own = sources.tokens(copy)
+            hopeful = set(sources.hopeful(np.arange(copy), own, np.ones(len(own), bool)))
+            true = {source for source in range(copy) if near_repeats({0: texts[source], 1: texts[copy]})}
+            assert true <= hopeful
+            false_hopes += [source in hopeful for source in set(range(copy)) - true]
+    assert len(false_hopes) > 20 and np.mean(false_hopes) < 0.5
+
+
 def test_later_copies_are_cut_and_the_rest_keeps_its_characters(spark):
     passage = " ".join(words(1, 55))
     texts = [f"First: {passage}", f" Déjà\tvu {passage.upper()}\n\n end ", passage + "\n", " other"]

@@ -4,6 +4,7 @@ import io
 import json
 import os
 import sys
+import tracemalloc
 import urllib.error
 import uuid
 from collections import Counter
@@ -22,6 +23,7 @@ from lotline.jobs.index import index_tree
 from lotline.models.encoders import Encoder, VectorSpace, onnx_encoder, sentence_encoder, token_count_encoder
 from lotline.models.generators import Generator, chat_generator
 from lotline.operators.answers import answers
+from lotline.operators.chunking import Chunking, chunk_text
 from lotline.operators.inference import embed
 from lotline.operators.scoring import Search
 from lotline.sources.collection import Collection, EncoderMismatchError, MissingCollectionError
@@ -137,6 +139,33 @@ def test_a_worker_loads_a_model_once_for_all_its_tasks_and_jobs(spark):
     assert len(loads) == len(dict(loads)) < 48
 
 
+def test_an_encoder_gets_a_batch_of_long_texts_in_small_portions(spark):
+    def measure(texts):
+        return [[len(text), sum(map(len, texts))] for text in texts]
+
+    texts = spark.range(100, numPartitions=1).selectExpr("id", "repeat('a', int(nullif(id, 0)) * 1000) as text")
+    encoder = Encoder(VectorSpace("sizes", 2), lambda: measure, batch_size=10_000)
+    vectors = dict(texts.select("id", embed(F.col("text"), encoder)).collect())
+    assert [vectors[number][0] for number in range(100)] == list(range(0, 100_000, 1000))
+    assert max(at_once for _, at_once in vectors.values()) <= 1 << 20
+
+
+def test_chunking_holds_only_a_portion_of_a_batch_as_python_strings(spark):
+    def split(text):
+        if text.startswith("0 "):
+            tracemalloc.start()
+        chunks, held = Chunking().split(text), tracemalloc.get_traced_memory()[0]
+        if text.startswith("99 "):
+            tracemalloc.stop()
+        return [str(held), *chunks]
+
+    texts = spark.range(100, numPartitions=1).selectExpr("id", "concat(id, ' ', repeat('a', 100000)) as text")
+    chunks = chunk_text(F.col("text"), SimpleNamespace(split=split))
+    rows = texts.select("id", chunks.alias("chunks")).selectExpr("id", "int(chunks[0])", "int(chunks[1])").collect()
+    assert [(number, first) for number, _, first in rows] == [(number, number) for number in range(100)]
+    assert max(held for _, held, _ in rows) < 3 << 20
+
+
 def test_an_encoder_with_the_wrong_vector_size_fails_the_job(spark):
     short = Encoder(VectorSpace("short", 4), lambda: lambda texts: np.ones((len(texts), 3)))
     with pytest.raises(Exception, match="shape"):
