@@ -21,7 +21,7 @@ WINDOW = pa.schema(
     dict.fromkeys(("min_hash", "doc_id"), pa.int64()) | dict.fromkeys(("centre", "start", "end"), pa.int32())
 )
 OPEN_START = pa.schema({"print": pa.int64(), "doc_id": pa.int64(), "start": pa.int32()})
-EXCERPT = "source_id long, excerpt_start long, excerpt_end long, excerpt binary"
+EXCERPT = "source_id long, excerpt_start long, excerpt_end long, salts long, excerpt binary"
 FINDING = (
     "doc_id long, open_starts array<int>, fingerprints array<long>, passages "
     "array<struct<start long, end long, source_id long, source_start long, source_end long, similarity double>>"
@@ -94,16 +94,15 @@ def windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterato
 
 
 def excerpts(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The tokens of each text in the ranges that are ``wanted`` from it."""
+    """The tokens of each text in the ranges that are ``wanted`` from it, with the ``salts`` of those who ask."""
     for slab in slabs(batches):
         tokens, bounds = search.tokens(slab)
         text = slab["wanted"].value_parent_indices().to_numpy()
-        start, end = (side.to_numpy() for side in slab["wanted"].flatten().flatten())
+        start, end, salts = (field.to_numpy() for field in slab["wanted"].flatten().flatten())
         counts = (np.minimum(end, np.diff(bounds)[text]) - start).clip(0)
         excerpt = packed(tokens[ranges(bounds[text] + start, counts)], bounds_of(counts))
-        yield pa.record_batch(
-            {"source_id": slab["doc_id"].take(text), "excerpt_start": start, "excerpt_end": end, "excerpt": excerpt}
-        )
+        key = {"source_id": slab["doc_id"].take(text), "excerpt_start": start, "excerpt_end": end}
+        yield pa.record_batch(key | {"salts": salts, "excerpt": excerpt})
 
 
 def _aligned(own: np.ndarray, other: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:

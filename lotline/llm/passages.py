@@ -45,6 +45,8 @@ _TOKEN_SHARES = 2
 _GROUP_STRETCHES = 256
 # A tile of comparisons holds about so many bytes of stretches, and as many of sources, at most.
 _TILE_BYTES = 4 << 20
+# A text can be in many tiles, so they are compared in waves. Each puts about this share of the corpus on the disk.
+_WAVE_SHARE = 0.5
 
 
 @staged
@@ -149,15 +151,14 @@ def _candidates(shared: DataFrame, docs: DataFrame, search: PassageSearch) -> Da
     }
     candidates = _later_stretches(shared, search.agreeing_hashes, search)
     candidates = materialize(candidates.withColumns({name: cells * _EXCERPT_GRID for name, cells in excerpt.items()}))
-    asked = candidates.select(F.col("source_id").alias("doc_id"), *excerpt).distinct()
-    sources = materialize(asked.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpt)).alias("wanted")))
+    key, rows = ["source_id", *excerpt], salted(candidates)
+    asked = rows.groupBy(key).agg(salts_seen()).withColumnRenamed("source_id", "doc_id")
+    sources = materialize(asked.groupBy("doc_id").agg(F.collect_list(F.struct(*excerpt, "salts")).alias("wanted")))
     excerpts = _with_text(sources, docs).mapInArrow(
         lambda batches: compact_windows.excerpts(batches, search), compact_windows.EXCERPT
     )
-    key, rows = ["source_id", *excerpt], salted(candidates)
-    filled = join_groups(rows, rows.groupBy(key).agg(salts_seen()).join(excerpts, key), key)
     candidate = F.struct("start", "end", "source_id", "shift", "excerpt_start", "excerpt")
-    return filled.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
+    return join_groups(rows, excerpts, key).groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
 
 
 @staged
@@ -165,7 +166,7 @@ def _verified(shared: DataFrame, docs: DataFrame, search: PassageSearch) -> Data
     """Per document, the passages among its candidates, and the shared starts that none of them repeats verbatim."""
     everywhere = overlaps(shared, ["doc_id"], search.hashes)
     stretches = everywhere.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("shared"))
-    suspects = materialize(stretches.join(_candidates(shared, docs, search), "doc_id", "full"))
+    suspects = materialize(materialize(stretches).join(_candidates(shared, docs, search), "doc_id", "full"))
     return _with_text(suspects, docs).mapInArrow(
         lambda batches: compact_windows.verify(batches, search), compact_windows.FINDING
     )
@@ -191,7 +192,7 @@ def _completed(
     borrowed, covered = _borrowed_tokens(docs, parts, search), materialize(overlaps(passages, ["doc_id"]))
     suspects = _suspects(borrowed, covered, docs, parts, search)
     stretches = _open_stretches(suspects, covered, search).withColumn("probes", F.array().cast("array<long>"))
-    found = materialize(_compared(stretches, _first_holders(stretches), docs, originals, search))
+    found = materialize(_compared(stretches, _first_holders(stretches), docs, originals, parts, search))
 
     tried = stretches.select("doc_id", "start", F.col("first_holders").alias("tried"))
     untried = F.coalesce(F.array_except("first_holders", "tried"), "first_holders")
@@ -199,7 +200,7 @@ def _completed(
     later = _later_holders(stretches, borrowed, parts)
     stretches = stretches.join(tried, ["doc_id", "start"], "left").withColumn("first_holders", untried)
     stretches = stretches.where(F.size("first_holders") + F.size("probes") > 0)
-    rest = _compared(stretches, _first_holders(stretches).union(later), docs, originals, search)
+    rest = _compared(stretches, _first_holders(stretches).union(later), docs, originals, parts, search)
     return passages.unionByName(found).unionByName(rest)
 
 
@@ -265,23 +266,31 @@ def _tiled(stretches: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _compared(
-    stretches: DataFrame, asked: DataFrame, docs: DataFrame, originals: DataFrame, search: PassageSearch
+    stretches: DataFrame, asked: DataFrame, docs: DataFrame, originals: DataFrame, parts: int, search: PassageSearch
 ) -> DataFrame:
     """The passages that stretches have from the sources that their group ``asked`` for. Pairs never become rows."""
     asking, asked = _tiled(stretches, materialize(asked.distinct().join(originals, "source_id")))
+    sizes = asked.select("size").union(asking.select(F.octet_length("tokens")))
+    waves = int((sizes.agg(F.sum("size")).first()[0] or 0) / (_WAVE_SHARE * parts * _PART_BYTES)) + 1
+    turns = (F.pmod("tile", F.lit(waves)) == wave for wave in range(waves))
+    by_wave = (materialize(_in_tiles(asking.where(turn), asked.where(turn), docs, parts, search)) for turn in turns)
+    source = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
+    place = ["doc_id", "start", "end"]
+    return _in_words(reduce(DataFrame.union, by_wave).groupBy(place).agg(source).select(*place, "source.*"), search)
+
+
+def _in_tiles(asking: DataFrame, asked: DataFrame, docs: DataFrame, parts: int, search: PassageSearch) -> DataFrame:
+    """Bring each tile's stretches together with the texts of its sources, and compare them."""
     asking = asking.select("tile", "doc_id", "start", "tokens", "is_open", "probes", "first_holders")
-    asked = Lookup.of(asked.select(F.col("tile").alias("source_tile"), "source_id"))
-    sources = asked.attach_to(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = Lookup.of(asked.select(F.col("tile").alias("source_tile"), "source_id"))
+    sources = wanted.attach_to(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(_WAVE_SHARE * parts))
     # A tile is small in bytes but long in work, so adaptive coalescing must not pack many into one task.
     ours = asking.repartition(tasks, "tile").groupBy("tile")
     theirs = sources.repartition(tasks, "source_tile").groupBy("source_tile")
-    found = ours.cogroup(theirs).applyInArrow(
+    return ours.cogroup(theirs).applyInArrow(
         lambda own, other: open_stretches.verify(own, other, search), from_arrow_schema(open_stretches.PASSAGE)
     )
-    source = F.min(F.struct("source_id", "source_start", "source_end", "similarity")).alias("source")
-    place = ["doc_id", "start", "end"]
-    return _in_words(found.groupBy(place).agg(source).select(*place, "source.*"), search)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

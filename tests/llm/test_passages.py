@@ -3,8 +3,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
+from lotline.llm import open_stretches
 from lotline.llm.compact_windows import PassageSearch, cartesian_nodes
 from lotline.llm.passages import remove_repeated_passages, repeated_passages
 from lotline.llm.tile_sources import Sources
@@ -146,6 +148,28 @@ def test_a_source_that_is_first_to_hold_no_token_is_found_across_tiles(spark, mo
     assert set(covered) == set(expected) and all(places <= covered[doc_id] for doc_id, places in expected.items())
 
 
+def test_texts_that_many_tiles_need_are_not_all_shuffled_at_once(spark, monkeypatch, tmp_path):
+    verify = open_stretches.verify
+
+    def measured_verify(stretches, sources, search):
+        with open(tmp_path / str(TaskContext.get().stageId()), "a") as sizes:
+            print(sum(map(len, sources["text"].to_pylist())), file=sizes)
+        return verify(stretches, sources, search)
+
+    monkeypatch.setattr(open_stretches, "verify", measured_verify)
+    monkeypatch.setattr("lotline.llm.passages._TILE_BYTES", 1500)
+    monkeypatch.setattr("lotline.llm.passages._PART_BYTES", 80_000)
+    base = words(1, 120)
+    unlike = [[f"edit{copy}" if at % 30 == 15 else word for at, word in enumerate(base)] for copy in range(20)]
+    hidden = words(3, 50)
+    texts = embedded([*unlike, hidden[:30], hidden[20:], hidden, [*hidden[:25], "changed", *hidden[26:]]])
+    covered = assert_complete_and_verified(texts, records(repeated_passages(documents(spark, texts.values()))))
+    expected = near_repeats(texts)
+    assert set(covered) == set(expected) and all(places <= covered[doc_id] for doc_id, places in expected.items())
+    per_stage = [sum(map(int, sizes.read_text().split())) for sizes in tmp_path.iterdir()]
+    assert max(per_stage) < 6 * sum(map(len, texts.values())) < sum(per_stage)
+
+
 def test_the_bound_on_sources_keeps_every_true_one_and_rules_out_most_others():
     search, chance, false_hopes = PassageSearch(), np.random.default_rng(7), []
     for base in (words(1, 110), words(2, 40) + words(3, 25) + words(2, 40), words(4, 30) * 3, words(5, 110, 3)):
