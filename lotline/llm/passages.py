@@ -37,8 +37,10 @@ from lotline.sources.scratch import materialize
 
 # Excerpts begin and end on this grid of tokens, so that the many copies of one passage ask for the same few.
 _EXCERPT_GRID = 32
-# One task gets as many windows or tokens as about so much text has.
+# One part has as many windows or tokens as about so much text has.
 _PART_BYTES = 12 << 20
+# Starting a Python task is costly, so each works through several parts, one in its memory at a time.
+_PARTS_PER_TASK = 6
 # All tokens together are larger than the corpus, so they are counted in so many shares, one on the disk at a time.
 _TOKEN_SHARES = 2
 # Stretches are pooled in groups of about so many. A group is larger only where more than that have one leader.
@@ -104,8 +106,12 @@ def _by_min_hashes(docs: DataFrame, parts: int, search: PassageSearch) -> DataFr
     return _in_words(findings.select("doc_id", F.inline("passages")).unionByName(hidden), search)
 
 
-def _in_parts(rows: DataFrame, tasks: int, part: str = "part") -> GroupedData:
-    return rows.repartitionById(tasks, part).groupBy(part)
+def _tasks(rows: DataFrame, parts: int) -> int:
+    return max(parts // _PARTS_PER_TASK, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _in_parts(rows: DataFrame, parts: int, part: str = "part") -> GroupedData:
+    return rows.repartitionById(min(parts, _tasks(rows, parts)), part).groupBy(part)
 
 
 def _shared(rows: DataFrame, expand: Callable, fields: pa.Schema, key: str, place: str, parts: int) -> DataFrame:
@@ -284,7 +290,7 @@ def _in_tiles(asking: DataFrame, asked: DataFrame, docs: DataFrame, parts: int,
     asking = asking.select("tile", "doc_id", "start", "tokens", "is_open", "probes", "first_holders")
     wanted = Lookup.of(asked.select(F.col("tile").alias("source_tile"), "source_id"))
     sources = wanted.attach_to(docs.withColumnRenamed("doc_id", "source_id"), "source_id")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(_WAVE_SHARE * parts))
+    tasks = _tasks(docs, parts)
     # A tile is small in bytes but long in work, so adaptive coalescing must not pack many into one task.
     ours = asking.repartition(tasks, "tile").groupBy("tile")
     theirs = sources.repartition(tasks, "source_tile").groupBy("source_tile")

@@ -130,8 +130,13 @@ def test_a_group_of_copies_just_under_the_threshold_is_not_saved_as_pairs_or_tok
         saved.append(spark.read.parquet(path).count())
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
+    under = [[f"edit{copy}" if at % 25 == 12 else word for at, word in enumerate(base)] for copy in range(200)]
+    assert records(repeated_passages(documents(spark, map(" ".join, under)))) == []
+    # With edits 30 words apart, the 59 words around one of them are just over the threshold.
     copies = [[f"edit{copy}" if at % 30 == 15 else word for at, word in enumerate(base)] for copy in range(200)]
-    assert records(repeated_passages(documents(spark, map(" ".join, copies)))) == []
+    texts = dict(enumerate(map(" ".join, copies)))
+    covered = assert_complete_and_verified(texts, records(repeated_passages(documents(spark, texts.values()))))
+    assert covered == dict.fromkeys(range(1, 200), set(range(16, 105)))
     assert max(saved) < 25 * len(copies)
 
 
