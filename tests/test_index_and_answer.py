@@ -150,7 +150,17 @@ def test_an_encoder_gets_a_batch_of_long_texts_in_small_portions(spark):
     assert max(at_once for _, at_once in vectors.values()) <= 1 << 20
 
 
-def test_chunking_holds_only_a_portion_of_a_batch_as_python_strings(spark):
+@pytest.fixture
+def default_batch_bytes(spark):
+    """Spark's own size of Arrow batches, whatever an earlier job has set on the shared session."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_chunking_holds_only_a_portion_of_a_batch_as_python_strings(spark, default_batch_bytes):
     def split(text):
         if text.startswith("0 "):
             tracemalloc.start()
