@@ -3,13 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # As Python strings, words and chunks, texts take many times their bytes, and one of Spark's batches can hold 64 MB.
 PORTION_BYTES = 512 << 10
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def portion_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs inside the block send Python about one portion at a time. The session then has its own size again.
+
+    A worker holds the whole batch that it works through, and would otherwise grow with the input of its task.
+    """
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, str(PORTION_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 def text_portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

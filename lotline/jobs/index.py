@@ -10,6 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.portions import portion_sized_batches
 from lotline.functions.text import digest
 from lotline.models.encoders import Encoder
 from lotline.operators.chunking import Chunking, chunk_documents
@@ -69,7 +70,8 @@ def index_texts(
     """
     counts = Observation()
     found = F.count("text").alias("documents"), F.count_if(F.isnull("text")).alias("unreadable")
-    staged = collection.stage(embedded_chunks(texts.observe(counts, *found), encoder, chunking), encoder.space)
+    with portion_sized_batches(texts.sparkSession):
+        staged = collection.stage(embedded_chunks(texts.observe(counts, *found), encoder, chunking), encoder.space)
     report = IndexReport(chunks=staged.added_count(CHUNKS), **counts.get)
     log.info("Cut %d documents into %d chunks", report.documents, report.chunks)
     if report.unreadable:
@@ -111,7 +113,8 @@ def as_texts(documents: DataFrame) -> DataFrame:
 
 def reembed(chunks: DataFrame, collection: Collection, encoder: Encoder) -> None:
     """Save existing chunks with their text and metadata, but with vectors from another encoder."""
-    _publish(collection.stage(with_embedding(chunks, "chunk_text", encoder), encoder.space))
+    with portion_sized_batches(chunks.sparkSession):
+        _publish(collection.stage(with_embedding(chunks, "chunk_text", encoder), encoder.space))
 
 
 def _publish(staged: Snapshot) -> None:

@@ -1,6 +1,7 @@
 """Very many small records on their way through a shuffle.
 
 The records that a task has for one ``part`` travel together in a *parcel*: one row, with a packed value per field.
+Those of one key leave their part in *bundles*, so a hot key is joined once per bundle and not once per record.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from collections.abc import Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 
-from lotline.llm.arrays import bounds_of, owners, packed, unpacked
+from lotline.llm.arrays import bounds_of, nested, owners, packed, scramble, unpacked
 
 Records = dict[str, np.ndarray]
 
 _RECORDS_AT_ONCE = 1 << 19
 # A key is hot where it has more than a few records, and more than one in so many.
 _FEW, _HOT_SHARE = 8, 2048
+# A key with more records than this gets several bundles, so that no row grows with a group of copies.
+_BUNDLE_RECORDS = 256
 
 
 def schema(fields: Iterable[str]) -> str:
@@ -60,30 +63,46 @@ def _by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def dealt_by_key(batches: Iterable[pa.RecordBatch], key: str, parts: int) -> Iterator[pa.RecordBatch]:
-    """Deal records by a hash. Where it ``is_hot``, one record goes to its part to say so, and the rest are spread."""
+    """Deal records by a hash. Where it ``is_hot``, one record goes to its part to say so, and the rest are spread.
+
+    They are spread a bundle's worth at a time, so that bundles are well filled even when there are many parts.
+    """
     for records in gathered(batches):
         order, bounds = _by_key(records[key])
-        is_hot, part = np.empty(len(order), bool), np.arange(len(order))
+        is_hot, part = np.empty(len(order), bool), np.empty(len(order), np.int64)
         is_hot[order] = (np.diff(bounds) > max(_FEW, len(order) // _HOT_SHARE))[owners(bounds)]
+        first_part = scramble(records["doc_id"][:1].view(np.uint64)).view(np.int64) % parts
+        part[order] = first_part + np.arange(len(order)) // _BUNDLE_RECORDS
         part[order[bounds[:-1]]] = records[key][order[bounds[:-1]]]
         yield pack(np.where(is_hot, part, records[key]) % parts, is_hot=is_hot, **records)
 
 
-def with_earliest(part: pa.Table, key: str, place: str, fields: pa.Schema) -> pa.Table:
-    """The records whose key several documents share, with the first of them as ``source_id`` and the ``shift`` to it.
+def bundle_schema(fields: pa.Schema, key: str) -> pa.Schema:
+    record = pa.struct([field for field in fields if field.name != key])
+    holders = {"source_id": pa.int64(), "source_place": pa.int32(), "latest": pa.int64()}
+    return pa.schema({key: pa.int64(), **holders, "records": pa.list_(record)})
+
+
+def bundles(part: pa.Table, key: str, place: str, fields: pa.Schema) -> pa.Table:
+    """The ``records`` of each key that several documents share, with its first occurrence and its ``latest`` holder.
 
-    The records of a hot key are not all here. They come back with their key instead of a source.
+    The records of a hot key are not all here. Only its bundles keep their key, and they name the holders in this part.
     """
     records = unpack(part, {field.name: field.type.to_pandas_dtype() for field in fields} | {"is_hot": bool})
-    order, bounds = _by_key(records[key])
+    order, bounds = _by_key(keys := records.pop(key))
     group, doc_id, at = owners(bounds), records["doc_id"][order], records[place][order]
 
     def per_key(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return combine.reduceat(values, bounds[:-1])[group]
-
-    is_hot, source_id = per_key(np.logical_or, records.pop("is_hot")[order]), per_key(np.minimum, doc_id)
-    shift = per_key(np.minimum, np.where(doc_id == source_id, at, at.max())) - at
-    kept = is_hot | (source_id < per_key(np.maximum, doc_id))
-    found, is_hot = {name: values[order[kept]] for name, values in records.items()}, is_hot[kept]
-    source = {"source_id": pa.array(source_id[kept], mask=is_hot), "shift": pa.array(shift[kept], mask=is_hot)}
-    return pa.table(found | {key: pa.array(found[key], mask=~is_hot)} | source)
+        return combine.reduceat(values, bounds[:-1])
+
+    is_hot = per_key(np.logical_or, records.pop("is_hot")[order])
+    source_id, latest = per_key(np.minimum, doc_id), per_key(np.maximum, doc_id)
+    source_place = per_key(np.minimum, np.where(doc_id == source_id[group], at, at.max()))
+    kept = np.flatnonzero((is_hot | (source_id < latest))[group])
+    starts = np.flatnonzero((kept - bounds[group[kept]]) % _BUNDLE_RECORDS == 0)
+    owner = group[kept[starts]]
+    hot_key = pa.array(keys[order[bounds[owner]]], mask=~is_hot[owner])
+    members = pa.StructArray.from_arrays([values[order[kept]] for values in records.values()], list(records))
+    holders = source_id[owner], source_place[owner], latest[owner]
+    columns = [hot_key, *holders, nested(members, np.append(starts, len(kept)))]
+    return pa.table(columns, schema=bundle_schema(fields, key))

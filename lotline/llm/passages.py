@@ -115,26 +115,30 @@ def _in_parts(rows: DataFrame, parts: int, part: str = "part") -> GroupedData:
 
 
 def _shared(rows: DataFrame, expand: Callable, fields: pa.Schema, key: str, place: str, parts: int) -> DataFrame:
-    """:func:`_with_earliest` for the records that ``expand`` makes of batches. Only hot keys are joined as rows."""
+    """Of the records that ``expand`` makes of batches, those whose key several documents share.
+
+    Each comes with the first of these documents as ``source_id``, and the ``shift`` to the key's place in it.
+    """
     dealt = rows.mapInArrow(
         lambda batches: parcels.dealt_by_key(expand(batches), key, parts), parcels.schema(["is_hot", *fields.names])
     )
-    schema = from_arrow_schema(fields).add("source_id", "long").add("shift", "integer")
-    found = materialize(
-        _in_parts(dealt, parts).applyInArrow(lambda part: parcels.with_earliest(part, key, place, fields), schema)
+    schema = from_arrow_schema(parcels.bundle_schema(fields, key))
+    bundles = materialize(
+        _in_parts(dealt, parts).applyInArrow(lambda part: parcels.bundles(part, key, place, fields), schema)
     )
-    hot = _with_earliest(found.where(F.isnull("source_id")).select(fields.names), key, place)
-    return found.where(F.isnotnull("source_id")).drop(key).unionByName(materialize(hot))
-
-
-def _with_earliest(rows: DataFrame, key: str, place: str) -> DataFrame:
-    """The rows whose key several documents share, with the first of them as ``source_id`` and the ``shift`` to it."""
-    rows = salted(rows)
-    earliest = F.min(F.struct("doc_id", place)).alias("earliest")
-    groups = rows.groupBy(key).agg(earliest, F.max("doc_id").alias("latest"), salts_seen())
-    joined = join_groups(rows, groups.where(F.col("earliest.doc_id") < F.col("latest")), [key])
-    source = F.col("earliest.doc_id").alias("source_id"), (F.col("earliest")[place] - F.col(place)).alias("shift")
-    return joined.select("*", *source).drop(key, "earliest", "latest")
+    hot = materialize(_with_earliest(bundles.where(F.isnotnull(key)), key))
+    settled = bundles.where(F.isnull(key)).select(hot.columns).union(hot)
+    shared = settled.select(F.inline("records"), "source_id", "source_place")
+    return shared.withColumn("shift", F.col("source_place") - F.col(place)).drop("source_place")
+
+
+def _with_earliest(bundles: DataFrame, key: str) -> DataFrame:
+    """The bundles of the hot keys that several documents share, each with its key's first occurrence in any part."""
+    rows = salted(bundles.withColumn("doc_id", F.col("records")[0]["doc_id"]))
+    earliest = F.min(F.struct("source_id", "source_place")).alias("earliest")
+    groups = rows.groupBy(key).agg(earliest, F.max("latest").alias("latest"), salts_seen())
+    groups = groups.where(F.col("earliest.source_id") < F.col("latest"))
+    return join_groups(rows, groups, [key]).select("records", "earliest.*")
 
 
 def _later_stretches(shared: DataFrame, depth: int, search: PassageSearch) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotline.functions.portions import portion_sized_batches
 from lotline.functions.text import digest
 from lotline.jobs.index import as_texts, embedded_chunks
 from lotline.models.encoders import Encoder
@@ -50,6 +51,7 @@ def start_index_updates(
         indexed = index.read_matching(INDEXED_VERSIONS, Lookup.of(arrived.select("file_path")), "file_path")
         changed = as_texts(changed_documents(spread(arrived), indexed))
         index = index.append(INDEXED_VERSIONS, arrived).fold(INDEXED_VERSIONS)
-        return with_replaced_documents(index, changed, embedded_chunks(changed, encoder, chunking))
+        with portion_sized_batches(batch.sparkSession):
+            return with_replaced_documents(index, changed, embedded_chunks(changed, encoder, chunking))
 
     return start_batches(messages, collection.path, step, schedule)

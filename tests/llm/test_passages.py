@@ -7,11 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 from lotline.llm import open_stretches
-from lotline.llm.compact_windows import PassageSearch, cartesian_nodes
-from lotline.llm.passages import remove_repeated_passages, repeated_passages
+from lotline.llm.compact_windows import OPEN_START, PassageSearch, cartesian_nodes
+from lotline.llm.frames import join_groups
+from lotline.llm.passages import _shared, remove_repeated_passages, repeated_passages
 from lotline.llm.tile_sources import Sources
 from tests.llm.corpora import ODD_IDS, documents, edited, odd_documents, runs, split_at_spaces, words
-from tests.support import records
+from tests.support import grouped, records, tuples
 
 
 def verbatim_repeats(texts: dict[int, str]) -> dict[int, set[int]]:
@@ -88,6 +89,31 @@ def test_verbatim_near_hot_and_hidden_repeats_are_found_and_clean_texts_left_alo
     assert covered[20] == set(range(20, 80))
 
 
+def test_hot_keys_are_joined_in_bundles_and_every_record_gets_the_first_occurrence(spark, monkeypatch):
+    joined = []
+
+    def counted_join(*sides):
+        joined.append((rows := join_groups(*sides)).count())
+        return rows
+
+    monkeypatch.setattr("lotline.llm.passages.join_groups", counted_join)
+    # Key 1 is hot in every task, key -2 only after its first occurrence, and key 3 within a single document.
+    key = """case when id % 2 = 0 then 1 when id = 41 or id > 9000 then -2 when id between 101 and 139 then 3
+        else 10 + id div 7 end"""
+    starts = spark.range(0, 12_000, numPartitions=4).selectExpr(
+        f"{key} as print", "id div 50 - 100 as doc_id", "int(49 - id % 50) as start"
+    )
+    expected = []
+    for holders in grouped(records(starts), "print").values():
+        places = [(row["doc_id"], row["start"]) for row in holders]
+        source_id, source_start = min(places)
+        if source_id < max(places)[0]:
+            expected += [(doc_id, start, source_id, source_start - start) for doc_id, start in places]
+    shared = _shared(starts, lambda batches: batches, OPEN_START, "print", "start", parts=500)
+    assert tuples(shared, "doc_id", "start", "source_id", "shift") == sorted(expected)
+    assert 0 < sum(joined) < 100
+
+
 def test_edited_copies_behind_earlier_fragments_agree_with_brute_force(spark):
     hidden = words(3, 50)
     planted = [hidden[:30], hidden[20:], hidden, [*hidden[:25], "changed", *hidden[26:]]]

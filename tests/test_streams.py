@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotline import schemas
+from lotline.functions.portions import text_portions
 from lotline.jobs.answer import Answering, read_answers
-from lotline.jobs.index import index_store, index_texts
+from lotline.jobs.index import index_store, index_texts, reembed
 from lotline.models.encoders import Encoder, token_count_encoder
 from lotline.models.generators import digest_generator
 from lotline.plans.rehearsal import stop_after
@@ -91,6 +92,35 @@ def test_each_alert_is_written_once_in_the_batch_that_first_passes(spark, out, r
     assert tuples(alerts.alert_summary(questions, out)) == [(1, 1, at(1), 2e9), (2, 1, at(1), 2e9), (4, 0, None, None)]
 
 
+@pytest.mark.parametrize("job", ["update", "build", "reembed"])
+def test_indexing_sends_python_small_batches_however_much_text_a_task_has(spark, tmp_path, out, monkeypatch, job):
+    def measured_portions(batches):
+        for batch in batches:
+            with open(tmp_path / "sizes", "a") as sizes:
+                print(batch.nbytes, file=sizes)
+            yield from text_portions([batch])
+
+    for step in ("chunking", "inference"):
+        monkeypatch.setattr(f"lotline.operators.{step}.text_portions", measured_portions)
+    collection, encoder = Collection(out), token_count_encoder()
+    paths, text = [f"a/{number}" for number in range(100)], "a" * 100_100
+    own_size = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    if job == "update":
+        messages = [message(offset, text, path) for offset, path in enumerate(paths)]
+        frame(spark, schemas.MESSAGE, messages).write.parquet(str(tmp_path / "inbox"))
+        stream = stream_parquet(spark, str(tmp_path / "inbox"), schemas.MESSAGE)
+        schedule = Schedule(str(tmp_path / "checkpoint"), drain=True)
+        start_index_updates(stream, collection, encoder, schedule).awaitTermination()
+    elif job == "build":
+        index_texts(frame(spark, TEXT, [(path, path, text) for path in paths]), collection, encoder)
+    else:
+        chunks = [{"doc_path": path, "chunk_id": 0, "chunk_text": text} for path in paths]
+        reembed(frame(spark, schemas.CHUNK, chunks), collection, encoder)
+    assert collection.open(spark).chunks.count() == (100 if job == "reembed" else 25_000)
+    assert max(map(int, (tmp_path / "sizes").read_text().split())) < 1 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == own_size
+
+
 def test_index_updates_replace_whole_documents_and_embed_only_changes(spark, tmp_path, out, run_with_crashes):
     collection, plain = Collection(out), token_count_encoder()
     built = [("a/kept", "kept", "kept"), ("a/long", "long", "word " * 300)]
