@@ -14,7 +14,9 @@ LOW_32 = (1 << 32) - 1
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    bounds = np.zeros(len(counts) + 1, np.int64)
+    bounds[1:] = counts
+    return np.add.accumulate(bounds, out=bounds)
 
 
 def owners(bounds: np.ndarray) -> np.ndarray:
@@ -49,9 +51,13 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers. The constants are those of the SplitMix64 finalizer."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def nested(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from lotline.llm.arrays import LOW_32, bounds_of, nested, owners, packed, ranges, scramble, sorted_set, unpacked
+from lotline.llm.arrays import LOW_32, bounds_of, nested, owners, packed, ranges, scramble, unpacked
 from lotline.llm.words import SPACES, Words, run_hashes, slabs
 
 WINDOW = pa.schema(
@@ -66,10 +66,12 @@ def cartesian_nodes(priorities: np.ndarray, bounds: np.ndarray, width: int) -> n
 
     Returns four rows: the node's text, its first token, its smallest token, and the token after its last.
     """
-    places = (np.arange(bounds[-1]) - bounds[owners(bounds)]).view(np.uint64)
-    keys = np.append((priorities << np.uint64(32)) | (places * np.uint64(_SHUFFLE) & np.uint64(LOW_32)), np.uint64(0))
+    places = np.arange(bounds[-1], dtype=np.uint32) - np.repeat(bounds[:-1].astype(np.uint32), np.diff(bounds))
+    keys = np.zeros(len(places) + 1, np.uint64)
+    np.left_shift(priorities, np.uint64(32), out=keys[:-1])
+    keys[:-1] |= places * np.uint32(_SHUFFLE)
     spans, nodes = np.stack([np.arange(len(bounds) - 1), bounds[:-1], bounds[1:]]), [np.empty((4, 0), np.int64)]
-    while (spans := spans[:, spans[2] - spans[1] >= width]).size:
+    while (spans := spans.compress(spans[2] - spans[1] >= width, axis=1)).size:
         text, left, right = spans
         smallest = np.minimum.reduceat(keys[: right[-1] + 1], spans[1:].T.ravel())[::2]
         centre = bounds[text] + (smallest * np.uint64(_UNSHUFFLE) & np.uint64(LOW_32)).view(np.int64)
@@ -107,13 +109,21 @@ def excerpts(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
 
 def _aligned(own: np.ndarray, other: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of the tokens that both sides hold. One that ``other`` repeats is taken ``shift`` on, if it fits."""
-    order, there = np.argsort(other, kind="stable"), np.arange(shift, shift + len(own)).clip(0, len(other) - 1)
-    moved = np.flatnonzero(other[there] != own)
-    there[moved] = order.take(np.searchsorted(other[order], own[moved]), mode="clip")
-    here = np.flatnonzero(other[there] == own)
+    order, there = other.argsort(kind="stable"), np.arange(shift, shift + len(own))
+    there = np.minimum(np.maximum(there, 0), len(other) - 1)
+    (moved,) = (other[there] != own).nonzero()
+    there[moved] = order.take(other.searchsorted(own[moved], sorter=order), mode="clip")
+    (here,) = (other[there] == own).nonzero()
     return here, there[here]
 
 
+def _distinct_count(*pieces: np.ndarray) -> int:
+    """The size of the union of some pieces, which are not all empty."""
+    tokens = np.concatenate(pieces)
+    tokens.sort()
+    return np.count_nonzero(tokens[1:] != tokens[:-1]) + 1
+
+
 def _similar_pieces(
     own: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndarray, search: PassageSearch
 ) -> Iterator[tuple[int, int, int, int, float]]:
@@ -121,24 +131,33 @@ def _similar_pieces(
     pending = [(here, there)] if len(here) else []
     while pending:
         here, there = pending.pop()
-        start, end, other_start, other_end = here[0], here[-1] + 1, there.min(), there.max() + 1
-        if min(end - start, other_end - other_start) < search.width:
+        start, end = int(here[0]), int(here[-1]) + 1
+        if end - start < search.width:
+            continue
+        other_start, other_end = int(there[there.argmin()]), int(there[there.argmax()]) + 1
+        if other_end - other_start < search.width:
             continue
-        ours, theirs = sorted_set(own[start:end]), sorted_set(other[other_start:other_end])
-        shared = np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours)
-        if (similarity := shared / (len(ours) + len(theirs) - shared)) >= search.threshold:
+        ours, theirs = own[start:end], other[other_start:other_end]
+        union = _distinct_count(ours, theirs)
+        if (similarity := (_distinct_count(ours) + _distinct_count(theirs) - union) / union) >= search.threshold:
             yield start, end, other_start, other_end, similarity
             continue
-        gaps = np.maximum(np.diff(here), np.abs(np.diff(there)))
-        widest = np.flatnonzero(gaps == gaps.max())
+        gaps = np.maximum(here[1:] - here[:-1], np.abs(there[1:] - there[:-1]))
+        (widest,) = (gaps == gaps[gaps.argmax()]).nonzero()
         cut = widest[len(widest) // 2] + 1
         pending += [(here[:cut], there[:cut]), (here[cut:], there[cut:])]
 
 
 def _verbatim_starts(here: np.ndarray, there: np.ndarray, width: int) -> np.ndarray:
     """Where ``width`` tokens follow each other on both sides."""
-    breaks = bounds_of((np.diff(here) != 1) | (np.diff(there) != 1))
-    return here[np.flatnonzero(breaks[width - 1 :] == breaks[: 1 - width])]
+    breaks = bounds_of((here[1:] - here[:-1] != 1) | (there[1:] - there[:-1] != 1))
+    return here[(breaks[width - 1 :] == breaks[: 1 - width]).nonzero()]
+
+
+def _fingerprints(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` tokens from each of some ascending starts. Tokens outside those runs are not hashed."""
+    counts = np.diff(starts, append=len(tokens)).clip(max=width)
+    return run_hashes(tokens[ranges(starts, counts)], width)[bounds_of(counts)[:-1]]
 
 
 def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -163,7 +182,7 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
         ):
             own = tokens[bounds[text] : bounds[text + 1]][start:end]
             offset = start + shift - excerpt_start
-            if offset >= 0 and np.array_equal(own, other[offset : offset + end - start]):
+            if offset >= 0 and own.tobytes() == other[offset : offset + end - start].tobytes():
                 is_open[bounds[text] + start : bounds[text] + end - search.width + 1] = False
                 passages[text].append((start, end, source_id, start + shift, end + shift, 1.0))
                 continue
@@ -180,7 +199,7 @@ def verify(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator
             {
                 "doc_id": slab["doc_id"],
                 "open_starts": nested((starts - bounds[owners(start_bounds)]).astype(np.int32), start_bounds),
-                "fingerprints": nested(run_hashes(tokens, search.width)[starts].view(np.int64), start_bounds),
+                "fingerprints": nested(_fingerprints(tokens, starts, search.width).view(np.int64), start_bounds),
                 "passages": pa.array(passages, pa.list_(_PASSAGE)),
             }
         )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from lotline.llm.arrays import bounds_of, portions, ranges, sorted_set, unpacked
+from lotline.llm.arrays import LOW_32, bounds_of, portions, ranges, sorted_set, unpacked
 from lotline.llm.borrowed_tokens import LOAN
 from lotline.llm.compact_windows import PassageSearch
 from lotline.llm.tile_sources import Sources
@@ -54,19 +54,25 @@ def _possible_copies(
     Other tokens count against a range at their first occurrence. They must be outweighed both by the held tokens in
     that range and by all distinct held tokens, which is the closer bound for repetitive text.
     """
-    held, against = np.flatnonzero(is_held), search.threshold * bounds_of(is_first & ~is_held)
-    balance = (1 - search.threshold) * bounds_of(is_held) - against
-    best_ahead = np.maximum.accumulate(balance[held + 1][::-1])[::-1]
+    (held,) = is_held.nonzero()
+    if not np.count_nonzero(is_open := is_open[held]) or held[-1] + 1 - held[0] < search.width:
+        return []
+    span = int(held[0]), int(held[-1]) + 1
+    if span[1] - span[0] == len(held):
+        return [span]
+    against = search.threshold * bounds_of(is_first & ~is_held)[held]
+    weight = (1 - search.threshold) * np.arange(len(held) + 1.0)
+    best_ahead = np.maximum.accumulate((weight[1:] - against)[::-1])[::-1]
     allowance = (1 - search.threshold) * np.count_nonzero(is_first & is_held) + _LEEWAY
-    reach = np.searchsorted(-best_ahead, _LEEWAY - balance[held], "right")
-    ends = held[np.minimum(reach, np.searchsorted(against[held], against[held] + allowance, "right")) - 1] + 1
-    opened = bounds_of(is_open & is_held)
-    fits = (ends - held >= search.width) & (opened[ends] > opened[held])
-    if not fits.any():
+    reach = (-best_ahead).searchsorted(_LEEWAY - (weight[:-1] - against), "right")
+    reach, opened = np.minimum(reach, against.searchsorted(against + allowance, "right")), bounds_of(is_open)
+    ends = held[reach - 1] + 1
+    (fits,) = ((ends - held >= search.width) & (opened[reach] > opened[:-1])).nonzero()
+    if not len(fits):
         return []
     starts, ends = held[fits], np.maximum.accumulate(ends[fits])
     apart = starts[1:] >= ends[:-1]
-    return list(zip(starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()))
+    return list(zip([int(starts[0]), *starts[1:][apart].tolist()], [*ends[:-1][apart].tolist(), int(ends[-1])]))
 
 
 def _probes(holders: np.ndarray, is_first: np.ndarray, is_open: np.ndarray, search: PassageSearch) -> np.ndarray:
@@ -140,14 +146,17 @@ def _least_dilution(
     """For each start, the fewest distinct tokens per distinct shared one, up to any end from its first end on."""
     (distinct, entry, back), ends = np.unique(starts, return_index=True, return_inverse=True), sorted_set(ends)
     places, least = np.arange(len(previous)), []
-    column = np.searchsorted(ends, places, "right")
+    # Both counts are summed in one number, that of the shared tokens in its upper half.
+    column, counts = np.searchsorted(ends, places, "right"), (is_shared.astype(np.int64) << 32) + 1
     for rows in portions(np.full(len(distinct), len(ends)), _RANGES_AT_ONCE):
         # A token is new to the ranges that hold it and start after its previous occurrence.
         height, width = len(distinct[rows]) + 1, len(ends) + 1
-        cells = [np.searchsorted(distinct[rows], edge, "right") * width + column for edge in (previous, places)]
-        steps = np.array([[np.bincount(at, counts, height * width) for counts in (None, is_shared)] for at in cells])
-        size, shared = (steps[0] - steps[1]).reshape(2, height, width).cumsum(1).cumsum(2)[:, :-1, :-1]
-        least.append(np.where(ends >= first_ends[entry[rows], None], size / shared.clip(1), np.inf).min(axis=1))
+        sums = np.zeros((height, width), np.int64)
+        for step, edge in ((np.add, previous), (np.subtract, places)):
+            step.at(sums.ravel(), distinct[rows].searchsorted(edge, "right") * width + column, counts)
+        sums = sums.cumsum(0, out=sums).cumsum(1, out=sums)[:-1, :-1]
+        dilution = (sums & LOW_32) / np.maximum(sums >> 32, 1)
+        least.append(dilution.min(axis=1, where=ends >= first_ends[entry[rows], None], initial=np.inf))
     return np.concatenate(least)[back]
 
 

@@ -19,6 +19,7 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 SLAB_BYTES = 1 << 20
 _LONG_WORD_BYTES = 32
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LENGTH_HASHES = scramble(np.arange(_LONG_WORD_BYTES + 1, dtype=np.uint64))
 
 
 def slabs(batches: Iterable[pa.RecordBatch], limit: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
@@ -54,13 +55,12 @@ class Words:
         data, text_bounds = unpacked(texts.fill_null(""), np.uint8)
         data = data.tobytes()
         inside = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), np.bool_)
-        continues = np.concatenate([[False], inside])
+        continues = np.zeros(len(inside) + 1, bool)
+        np.logical_and(inside[:-1], inside[1:], out=continues[1:-1])
         continues[text_bounds] = False
-        begins = inside & ~continues[:-1]
-        starts = np.flatnonzero(begins)
+        starts, lasts = np.flatnonzero(inside ^ continues[:-1]), np.flatnonzero(inside ^ continues[1:])
         letters = data.translate(bytes(range(256)).lower() if lower else None, separators)
-        offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
-        return cls(letters, offsets, np.searchsorted(starts, text_bounds), starts)
+        return cls(letters, bounds_of(lasts - starts + 1), np.searchsorted(starts, text_bounds), starts)
 
     @property
     def counts(self) -> np.ndarray:
@@ -79,8 +79,10 @@ class Words:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         starts, lengths = self.offsets[:-1], np.diff(self.offsets)
         eight_bytes = np.ndarray(len(self.letters) + 1, "<u8", self.letters + bytes(8), strides=(1,))
-        hashes = scramble(scramble(lengths.view(np.uint64)) ^ (eight_bytes[starts] & _FIRST_BYTES[lengths.clip(0, 8)]))
-        longer = np.flatnonzero(lengths > 8)
+        hashes = eight_bytes[starts]
+        hashes &= _FIRST_BYTES.take(lengths, mode="clip")
+        hashes ^= _LENGTH_HASHES.take(lengths, mode="clip")
+        hashes, longer = scramble(hashes), np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             rest = lengths[longer] - done
             more = eight_bytes[starts[longer] + done] & _FIRST_BYTES[rest.clip(0, 8)]

@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
-from lotline.llm import open_stretches
+from lotline.llm import compact_windows, open_stretches
 from lotline.llm.compact_windows import OPEN_START, PassageSearch, cartesian_nodes
 from lotline.llm.frames import join_groups
 from lotline.llm.passages import _shared, remove_repeated_passages, repeated_passages
 from lotline.llm.tile_sources import Sources
+from lotline.llm.words import run_hashes
 from tests.llm.corpora import ODD_IDS, documents, edited, odd_documents, runs, split_at_spaces, words
 from tests.support import grouped, records, tuples
 
@@ -114,6 +115,33 @@ def test_hot_keys_are_joined_in_bundles_and_every_record_gets_the_first_occurren
     assert 0 < sum(joined) < 100
 
 
+def test_only_the_tokens_of_open_starts_are_hashed_into_fingerprints(monkeypatch):
+    search, hashed = PassageSearch(), []
+
+    def counted_hashes(tokens, width):
+        hashed.append(len(tokens))
+        return run_hashes(tokens, width)
+
+    monkeypatch.setattr(compact_windows, "run_hashes", counted_hashes)
+    places = dict.fromkeys(("start", "end", "source_id", "shift", "excerpt_start"), pa.int64())
+    shared = [[(0, 3), (20, 21), (900, 902)], [], [(1949, 1951)]]
+    slab = pa.record_batch(
+        {
+            "doc_id": [0, 1, 2],
+            "text": [" ".join(words(seed, 2000)) for seed in range(3)],
+            "shared": pa.array(shared, pa.list_(pa.struct(dict.fromkeys(("start", "end"), pa.int64())))),
+            "candidates": pa.nulls(3, pa.list_(pa.struct(places | {"excerpt": pa.binary()}))),
+        }
+    )
+    found = pa.Table.from_batches(compact_windows.verify([slab, slab[1:2]], search)).to_pylist()
+    tokens, bounds = search.tokens(slab)
+    assert [row["open_starts"] for row in found] == [[0, 1, 2, 20, 900, 901], [], [1949, 1950], []]
+    for row in found:
+        of_all_starts = run_hashes(tokens[bounds[row["doc_id"]] :], search.width).view(np.int64)
+        assert row["fingerprints"] == of_all_starts[row["open_starts"]].tolist()
+    assert sum(hashed) == 66 + 47 + 47
+
+
 def test_edited_copies_behind_earlier_fragments_agree_with_brute_force(spark):
     hidden = words(3, 50)
     planted = [hidden[:30], hidden[20:], hidden, [*hidden[:25], "changed", *hidden[26:]]]
