@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotline.functions.portions import portion_sized_batches
 from lotline.functions.text import digest
 from lotline.models.encoders import Encoder
-from lotline.operators.chunking import Chunking, chunk_documents
+from lotline.operators.chunking import Chunking, chunk_batches, chunk_documents
 from lotline.operators.corpus import readable, tree_texts, unreadable, with_listing_metadata
-from lotline.operators.inference import with_embedding
+from lotline.operators.inference import embed_batches, with_embedding
 from lotline.operators.ordered import last_per_group
 from lotline.sources.collection import CHUNKS, INDEXED_VERSIONS, Collection
 from lotline.sources.file_tree import FileTree, open_tree
@@ -50,9 +51,20 @@ def read_corpus(spark: SparkSession, root: FileTree | str) -> Corpus:
 
 
 def embedded_chunks(texts: DataFrame, encoder: Encoder, chunking: Chunking = Chunking()) -> DataFrame:
-    """From ``doc_path``, ``source`` and ``text`` to chunks with metadata and vectors. This needs no shuffle."""
-    chunks = chunk_documents(with_listing_metadata(texts), chunking)
-    return with_embedding(chunks, "chunk_text", encoder)
+    """From ``doc_path``, ``source`` and ``text`` to chunks with metadata and vectors. This needs no shuffle.
+
+    Spark gives each Python step of a task a worker of its own, and even an idle one takes over 100 MB. So one step
+    both cuts and embeds, unless the encoder has the chunks dealt out to other tasks in between.
+    """
+    documents = with_listing_metadata(texts.select("doc_path", "source", "text"))
+    if encoder.tasks:
+        return with_embedding(chunk_documents(documents, chunking), "chunk_text", encoder)
+
+    def cut_and_embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return embed_batches(chunk_batches(batches, chunking), "chunk_text", encoder)
+
+    added = StructType.fromDDL("chunk_id int, chunk_text string, embedding array<float>")
+    return documents.mapInArrow(cut_and_embed, StructType([*documents.drop("text").schema.toNullable(), *added]))
 
 
 def index_texts(

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +57,17 @@ def _cuts_before(separator: str, text: str) -> list[int]:
     return [0, *(end for end in ends if end > 0)]
 
 
+def _chunk_lists(batches: Iterable[pa.Array], chunking: Chunking) -> Iterator[pa.ListArray]:
+    for texts in text_portions(batches):
+        yield pa.array([chunking.split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+
+
 def chunk_text(text: Column, chunking: Chunking = Chunking()) -> Column:
     """A text's chunks as an array. Where one ends depends on all before it, which no built-in function expresses."""
 
     @F.arrow_udf("array<string>")
     def split_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_portions(batches):
-            yield pa.array([chunking.split(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+        yield from _chunk_lists(batches, chunking)
 
     return split_texts(text)
 
@@ -73,6 +78,18 @@ def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> Da
     return documents.select("*", chunks).drop("text")
 
 
+def chunk_batches(documents: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
+    """:func:`chunk_documents` inside a task, for a step that goes on with the chunks in the same Python worker."""
+    for batch in documents:
+        copied = batch.select([name for name in batch.schema.names if name != "text"])
+        for lists in _chunk_lists([batch["text"]], chunking):
+            owners = lists.value_parent_indices().to_numpy()
+            numbers = np.arange(len(owners), dtype=np.int32) - lists.offsets.to_numpy()[owners]
+            columns = [*copied.take(owners).columns, numbers, lists.flatten()]
+            yield pa.record_batch(columns, names=[*copied.schema.names, "chunk_id", "chunk_text"])
+            copied = copied[len(lists) :]
+
+
 def chunk_totals(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row with the documents, those without chunks, the chunks and their total length."""
     sizes = F.posexplode_outer(chunk_text(F.col("text"), chunking)).alias("chunk_id", "chunk_text")

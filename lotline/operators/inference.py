@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,19 +20,22 @@ def _slices(texts: pa.Array, size: int) -> Iterator[list[str]]:
     return (texts.slice(start, size).to_pylist() for start in range(0, len(texts), size))
 
 
+def _vectors(batches: Iterable[pa.Array], encoder: Encoder) -> Iterator[pa.ListArray]:
+    model, size = partial(once_per_worker, "encoder", encoder.identity, encoder.load), encoder.space.size
+    for texts in text_portions(batches):
+        parts = [np.asarray(model()(part), np.float32) for part in _slices(texts, encoder.batch_size)]
+        vectors = np.concatenate(parts)
+        if vectors.shape != (len(texts), size):
+            raise ValueError(f"{encoder.space} gave vectors of shape {vectors.shape} for {len(texts)} texts")
+        yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * size, vectors.ravel())
+
+
 def embed(text: Column, encoder: Encoder) -> Column:
     """The text's vector. Null counts as empty text."""
-    size = encoder.space.size
 
     @F.arrow_udf("array<float>")
     def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = partial(once_per_worker, "encoder", encoder.identity, encoder.load)
-        for texts in text_portions(batches):
-            parts = [np.asarray(model()(part), np.float32) for part in _slices(texts, encoder.batch_size)]
-            vectors = np.concatenate(parts)
-            if vectors.shape != (len(texts), size):
-                raise ValueError(f"{encoder.space} gave vectors of shape {vectors.shape} for {len(texts)} texts")
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * size, vectors.ravel())
+        yield from _vectors(batches, encoder)
 
     return embed_texts(F.coalesce(text, F.lit("")))
 
@@ -43,6 +46,15 @@ def with_embedding(rows: DataFrame, text: str, encoder: Encoder) -> DataFrame:
     return dealt.withColumn("embedding", embed(F.col(text), encoder))
 
 
+def embed_batches(batches: Iterable[pa.RecordBatch], text: str, encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Add ``embedding`` inside a task, from a column without nulls. Vectors leave after each call of the model."""
+    for rows in batches:
+        texts, step = rows[text], encoder.batch_size
+        for vectors in _vectors((texts.slice(start, step) for start in range(0, len(texts), step)), encoder):
+            yield pa.record_batch([*rows[: len(vectors)].columns, vectors], names=[*rows.schema.names, "embedding"])
+            rows = rows[len(vectors) :]
+
+
 def generate(prompt: Column, generator: Generator) -> Column:
     """The reply to each prompt. A null prompt gives null and never reaches the model."""
 

@@ -12,6 +12,7 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from lotline import schemas
 from lotline.functions.prompts import ADVISER_INSTRUCTIONS, NO_DATA, NO_MATCHING_DATA
 from lotline.jobs.answer import Adviser, Answering, answer_all
-from lotline.jobs.index import index_tree
+from lotline.jobs.index import embedded_chunks, index_tree
 from lotline.models.encoders import Encoder, VectorSpace, onnx_encoder, sentence_encoder, token_count_encoder
 from lotline.models.generators import Generator, chat_generator
 from lotline.operators.answers import answers
-from lotline.operators.chunking import Chunking, chunk_text
-from lotline.operators.inference import embed
+from lotline.operators.chunking import Chunking, chunk_batches, chunk_text
+from lotline.operators.inference import embed, embed_batches
 from lotline.operators.scoring import Search
 from lotline.sources.collection import Collection, EncoderMismatchError, MissingCollectionError
 from tests import brute_force
@@ -176,6 +177,25 @@ def test_chunking_holds_only_a_portion_of_a_batch_as_python_strings(spark, defau
     assert max(held for _, held, _ in rows) < 3 << 20
 
 
+@pytest.mark.parametrize("batch_size", [7, 10_000])
+def test_chunks_and_vectors_are_the_same_whether_or_not_they_are_dealt_out(spark, batch_size):
+    long = " ".join(f"từ{number}" for number in range(70_000))
+    bodies = [None, "Quận 9, 70m2", " ", f"2 tỷ {long}", "", f"Quận 2 {long}", None, "nhà 3 tỷ " * 100, "cuối"]
+    rows = [(f"a/{number % 8}", str(number) if number % 2 else None, body) for number, body in enumerate(bodies)]
+    texts = frame(spark, {"doc_path": "string", "source": "string", "text": "string"}, rows).coalesce(1)
+    together, dealt = (embedded_chunks(texts, replace(ENCODER, batch_size=batch_size, tasks=n)) for n in (None, 2))
+    assert together.dtypes == dealt.dtypes
+    found = together.sort("doc_path", "chunk_id").collect()
+    assert found == dealt.sort("doc_path", "chunk_id").collect()
+    assert len(found) == sum(len(Chunking().split(body or "")) for body in bodies)
+
+
+def test_the_vectors_of_one_long_text_leave_the_worker_a_batch_at_a_time():
+    chunks = chunk_batches([pa.record_batch([["a" * 100_100]], names=["text"])], Chunking())
+    embedded = embed_batches(chunks, "chunk_text", replace(ENCODER, batch_size=100))
+    assert [len(batch) for batch in embedded] == [100, 100, 50]
+
+
 def test_an_encoder_with_the_wrong_vector_size_fails_the_job(spark):
     short = Encoder(VectorSpace("short", 4), lambda: lambda texts: np.ones((len(texts), 3)))
     with pytest.raises(Exception, match="shape"):

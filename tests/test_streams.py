@@ -1,5 +1,8 @@
 """The other streaming jobs, each crashed after every batch and restarted, with folding forced early."""
 
+import os
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +10,7 @@ from lotline import schemas
 from lotline.functions.portions import text_portions
 from lotline.jobs.answer import Answering, read_answers
 from lotline.jobs.index import index_store, index_texts, reembed
-from lotline.models.encoders import Encoder, token_count_encoder
+from lotline.models.encoders import Encoder, VectorSpace, token_count_encoder
 from lotline.models.generators import digest_generator
 from lotline.plans.rehearsal import stop_after
 from lotline.sources import snapshots
@@ -121,6 +124,21 @@ def test_indexing_sends_python_small_batches_however_much_text_a_task_has(spark,
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == own_size
 
 
+@pytest.mark.parametrize("job", ["update", "build"])
+def test_indexing_cuts_and_embeds_in_one_python_worker(spark, out, run_with_crashes, job):
+    collection, chunking = Collection(out), SimpleNamespace(split=lambda text: [str(os.getpid())])
+    encoder = Encoder(VectorSpace("workers", 1), lambda: lambda texts: [[os.getpid()]] * len(texts))
+    if job == "update":
+        run_with_crashes(
+            lambda stream, schedule: start_index_updates(stream, collection, encoder, schedule, chunking),
+            [message(0, "text")],
+        )
+    else:
+        index_texts(frame(spark, TEXT, [("a/1", "1", "text")]), collection, encoder, chunking)
+    [(cut_by, [embedded_by])] = tuples(collection.open(spark).chunks, "chunk_text", "embedding")
+    assert int(cut_by) == embedded_by
+
+
 def test_index_updates_replace_whole_documents_and_embed_only_changes(spark, tmp_path, out, run_with_crashes):
     collection, plain = Collection(out), token_count_encoder()
     built = [("a/kept", "kept", "kept"), ("a/long", "long", "word " * 300)]
