limit_ingest_rate: read only the files that hold a batch

Symptom: Under a rate cap, every micro-batch scanned the whole folder topic, so reading grew with the square of the backlog.
Evidence: Each of six batches read all 300,000 messages. A file's offset statistics span all its partitions, so the offset ranges skipped nothing.
Fix: Note each batch's files in the pass that plans its offset ranges, and let Spark leave the other files unopened. The batches are the same as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 564 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.92 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 109 -> 105 MB; at 6 GB of input CPU 3085 -> 2188 s, shuffle 4.86 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 45.22 -> 35.57 GB, longest task 33 -> 41 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 626 -> 675 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 5.92 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 109 -> 105 MB.

@@ -128,7 +128,7 @@ class FolderTopic:
         records = stream_parquet(spark, self.path, schemas.MESSAGE)
         if start != "earliest":
             records = records.where(_in_ranges((partition, first, _LAST_OFFSET) for partition, first in start.items()))
-        return records.select("msg_partition", "msg_offset") if partition_cap else records
+        return records.select("msg_partition", "msg_offset", _file_id().alias("file_id")) if partition_cap else records
 
     def portions(
         self, arrived: DataFrame, taken: Bookmark | None, partition_cap: int | None = None
@@ -136,6 +136,8 @@ class FolderTopic:
         """Cut a trigger's records beyond ``taken`` into batches with up to ``partition_cap`` from every partition.
 
         Offset ranges are planned from the positions alone, and each batch is read by its ranges from where it lies.
+        The plan names each batch's files too. Parquet's statistics span all the partitions in a file, whose offsets can
+        be far apart, so by the ranges alone every batch might read the whole topic.
         """
         if taken:
             arrived = arrived.where(F.coalesce(F.col("msg_offset") > offset_in_partition(taken), F.lit(True)))
@@ -143,9 +145,9 @@ class FolderTopic:
             yield arrived, None
             return
         records, planned = self.read(arrived.sparkSession), _planned_ranges(arrived, partition_cap).toLocalIterator()
-        for (ranges,), following in pairwise(chain(planned, [None])):
+        for (ranges, file_ids), following in pairwise(chain(planned, [None])):
             taken = {**(taken or {}), **{str(partition): last for partition, _, last in ranges}}
-            yield records.where(_in_ranges(ranges)), taken if following else None
+            yield records.where(_in_files(file_ids) & _in_ranges(ranges)), taken if following else None
 
 
 Topic = KafkaTopic | FolderTopic
@@ -162,18 +164,33 @@ def _numbered_within_partitions(messages: DataFrame) -> DataFrame:
 
 
 def _planned_ranges(positions: DataFrame, partition_cap: int) -> DataFrame:
-    """One row per batch, in order, which lists each partition with its first and last offset."""
+    """One row per batch, in order, which lists each partition with its first and last offset, and the batch's files."""
+    ranges = F.collect_list(F.struct("msg_partition", "first", "last"))
     return (
         with_sequence(positions)
-        .groupBy(F.expr(f"sequence div {partition_cap}").alias("batch"), "msg_partition")
+        .groupBy(F.expr(f"sequence div {partition_cap}").alias("batch"), "msg_partition", "file_id")
         .agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+        # This one shuffle serves both groupings and the final order.
+        .repartitionByRange("batch")
+        .groupBy("batch", "msg_partition")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_list("file_id").alias("file_ids"))
         .groupBy("batch")
-        .agg(F.collect_list(F.struct("msg_partition", "first", "last")).alias("ranges"))
+        .agg(ranges.alias("ranges"), F.array_distinct(F.flatten(F.collect_list("file_ids"))).alias("file_ids"))
         .orderBy("batch")
-        .select("ranges")
+        .select("ranges", "file_ids")
     )
 
 
+def _file_id() -> Column:
+    """A number for a record's file, which is narrower than its path. Files that share one are merely read together."""
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size")
+
+
+def _in_files(file_ids: list[int]) -> Column:
+    """Whether a record lies in one of these files, as a predicate by which Spark leaves the others unopened."""
+    return _file_id().isin(file_ids)
+
+
 def _in_ranges(ranges: Iterable[tuple[int, int, int]]) -> Column:
     """Whether a record lies in its partition's range, as a predicate by which Parquet skips the other records."""
     terms = [f"msg_partition = {number} and msg_offset between {first} and {last}" for number, first, last in ranges]

@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,7 +19,17 @@ from lotline.streaming import reports
 from lotline.streaming.batches import Schedule
 from lotline.streaming.ingest import IngestOptions, start_ingest
 from lotline.streaming.resends import SEEN
-from tests.support import at, frame, message, physical_plan, plain_read, stop_while_moving, tuples
+from tests.support import (
+    arrow_table,
+    at,
+    frame,
+    message,
+    physical_plan,
+    plain_read,
+    rows_scanned,
+    stop_while_moving,
+    tuples,
+)
 
 
 class Site:
@@ -146,6 +157,35 @@ def test_the_rate_cap_delays_messages_without_losing_any(spark, site):
     assert site.stored() == [offset**3 for offset in range(23)]
 
 
+def test_a_capped_batch_reads_only_the_files_that_hold_its_messages(site, monkeypatch):
+    scanned, portions = [], FolderTopic.portions
+
+    def measured_portions(*args, **options):
+        for batch, bookmark in portions(*args, **options):
+            scanned.append(rows_scanned(batch.select("msg_value"), "msg_value"))
+            yield batch, bookmark
+
+    monkeypatch.setattr(FolderTopic, "portions", measured_portions)
+    # The partitions' offsets are far apart, so the statistics of every file span the ranges of every batch.
+    for first in (0, 10, 20):
+        site.send(*(message(1000 * part + first + step, partition=part) for step in range(10) for part in range(3)))
+    site.ingest(max_rate=1)
+    assert site.stored() == [1000 * part + step for part in range(3) for step in range(30)]
+    assert scanned == [30, 30, 30]
+
+
+def test_a_capped_ingest_finds_odd_rows_in_unordered_files_with_odd_names(spark, site):
+    names = ["a b/same.parquet", "c/same.parquet", "50% [x] {y}+#.parquet"]
+    backlog = [*map(message, range(14)), message(3), (None, None, at(), 0, 14), message(None, partition=1)]
+    backlog.append(message(0, partition=1))
+    for number, name in enumerate(names):
+        (path := Path(site.topic.path, name)).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(schemas.MESSAGE, backlog[number::3][::-1]), path)
+    site.ingest(max_rate=1, record_intake=True, starting_offsets={0: 1, 1: 0})
+    assert site.stored() == sorted([*range(14), 3])
+    assert tuples(reports.combined_intake(spark, site.store_dir)) == [(0, 15, 14, 14, 10), (1, 1, 1, 0, 1)]
+
+
 def test_a_cap_can_be_lifted_in_the_middle_of_a_backlog(site):
     site.send(*(message(offset, partition=partition) for offset in range(12) for partition in range(5)))
     with pytest.raises(StreamingQueryException):
