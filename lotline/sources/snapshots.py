@@ -120,12 +120,15 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._read(table, self.parts_of(table))
 
-    def read_matching(self, table: Table, wanted: Lookup, key: str | list[str]) -> DataFrame:
+    def read_matching(
+        self, table: Table, wanted: Lookup, key: str | list[str], buckets: Sequence[int] | None = None
+    ) -> DataFrame:
         """The rows of a bucketed table whose key is wanted. Only the buckets of those keys are read.
 
-        Linked outside data has no buckets, and is read whole.
+        A caller that knows those ``buckets`` spares the keys a scan. Linked outside data has none, and is read whole.
         """
-        buckets = wanted.rows.agg(F.collect_set(table.bucket())).first()[0] if self.parts_of(table) else []
+        if buckets is None and self.parts_of(table):
+            buckets = wanted.rows.agg(F.collect_set(table.bucket())).first()[0]
         if not buckets:
             return schemas.no_rows(self.spark, table.schema)
         in_buckets = f"bucket is null or bucket in ({', '.join(map(str, sorted(buckets)))})"

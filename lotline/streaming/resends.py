@@ -6,7 +6,9 @@ the ingest keeps a narrow table of fingerprints, saved together with the documen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotline.functions.text import digest
@@ -32,12 +34,22 @@ def with_fingerprint(messages: DataFrame) -> DataFrame:
 
 def without_resends(store: Snapshot, messages: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Note a batch's fingerprinted messages as seen and return those that are new, one per set of copies."""
-    arrivals = Lookup.of(
+    arrivals = (
         messages.groupBy(F.unix_micros("msg_timestamp").alias("sent_micros"), "fingerprint")
         .agg(F.min(F.struct(*_POSITION)).alias("first"))
         .select(*_IDENTITY, "first.*")
     )
-    repeats = store.read_matching(SEEN, arrivals, _IDENTITY)
-    store = store.append(SEEN, arrivals.rows.join(repeats, _IDENTITY, "left_anti"))
+    store = store.append(SEEN, _unseen(store, arrivals))
     originals = messages.join(store.added(SEEN), _POSITION, "left_semi")
     return store.fold(SEEN, lambda rows: rows.repartitionByRange(*_IDENTITY)), originals
+
+
+def _unseen(store: Snapshot, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that no earlier batch had. Their buckets are noted while they are saved, which spares a scan."""
+    if not store.parts_of(SEEN):
+        return arrivals
+    noted = Observation()
+    saved = Lookup.of(arrivals.observe(noted, F.collect_set(SEEN.bucket()).alias("buckets")))
+    # The repeats are some of the arrivals, so the size measured for those bounds them too.
+    repeats = replace(saved, rows=store.read_matching(SEEN, saved, _IDENTITY, noted.get["buckets"]))
+    return repeats.remove_from(saved.rows, _IDENTITY)

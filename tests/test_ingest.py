@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from lotline import schemas
 from lotline.operators.lookup import Lookup
@@ -18,7 +19,7 @@ from lotline.sources.topics import FolderTopic
 from lotline.streaming import reports
 from lotline.streaming.batches import Schedule
 from lotline.streaming.ingest import IngestOptions, start_ingest
-from lotline.streaming.resends import SEEN
+from lotline.streaming.resends import SEEN, with_fingerprint, without_resends
 from tests.support import (
     arrow_table,
     at,
@@ -204,6 +205,31 @@ def test_a_very_late_message_reads_only_its_own_hour_of_the_history(spark, site)
     assert tuples(repeats, "msg_offset") == [(3,), (999,)]
 
 
+def test_fingerprints_are_set_aside_only_to_search_a_history_and_not_scanned_for_their_hours(spark, site, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(path) or write(writer, path))
+    monkeypatch.setattr(type(spark.range(0)), "first", lambda rows: pytest.fail("The fingerprints were scanned again"))
+
+    def batch(*messages):
+        return with_fingerprint(frame(spark, schemas.MESSAGE, messages))
+
+    store, new = without_resends(site.store(), batch(message(0), message(1), message(2, hours=5)))
+    assert tuples(new, "msg_offset") == [(0,), (2,)] and len(written) == 1
+    store, new = without_resends(store.commit(), batch(message(3, hours=5), message(4, hours=7)))
+    assert tuples(new, "msg_offset") == [(4,)] and len(written) == 3
+
+
+def test_resends_among_odd_rows_and_batches_without_documents(site):
+    keyless, timeless = (None, *message(1)[1:]), (*message(2)[:2], None, 0, 2)
+    site.send(message(0), message(0), keyless, timeless, message(None, "no offset"))
+    site.ingest(drop_resends=True)
+    site.send((None, None, at(), 0, 3))
+    site.ingest(drop_resends=True)
+    site.send(message(4), (*keyless[:4], 5), (*timeless[:4], 6), message(7, ""))
+    site.ingest(drop_resends=True)
+    assert site.stored() == [0, 0, 1, 2, 6, 7]
+
+
 def test_resends_are_dropped_across_restarts_while_rejects_are_kept(site):
     shared = Path(scratch.shared_folder(site.spark))
     scratch_before = set(shared.iterdir())
